@@ -1,21 +1,19 @@
-"""Daily snapshots of activity: date lists, bitmasks and growth states, and their daily load."""
+"""Daily snapshots of activity: date lists, bitmasks and growth states."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.bitmasks import pack_dates
-from tallyhouse.functions.conditions import present
+from tallyhouse.jobs.hits import ONE_DAY, dated
 from tallyhouse.operators.datelists import DateLists
 from tallyhouse.operators.growth import earlier_date_lists, growth_states
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.sources.warehouse import TableSpec, Warehouse
 
-ONE_DAY = timedelta(days=1)
-
 USERS_CUMULATED = TableSpec(
     "users_cumulated",
     "user_id bigint, dates_active array<date>, date date",
@@ -48,82 +46,66 @@ GROWTH_ACCOUNTING = TableSpec(
     partition_by=("date",),
 )
 
+USER_LISTS = DateLists(("user_id",))
+BROWSER_LISTS = DateLists(("user_id", "browser_type"), "device_activity_datelist")
+HOST_LISTS = DateLists(("host",), "host_activity_datelist")
+
 
 @dataclass(frozen=True)
 class DateListLoad:
-    """The loads of a table of date lists, fed with the matching kind of activity."""
+    """The loads of a ``table`` of date ``lists``, and how hits become its ``activity``."""
 
     table: TableSpec
     lists: DateLists
+    activity: Callable[[DataFrame], DataFrame]
+
+    def snapshot(self, hits: DataFrame, day: date) -> DataFrame:
+        """The date lists as of ``day``, straight from all hits."""
+        return self.lists.snapshot(self.activity(hits), day)
 
-    def seed(self, warehouse: Warehouse, activity: DataFrame, day: date) -> None:
+    def seed(self, warehouse: Warehouse, hits: DataFrame, day: date) -> None:
         """Store the snapshot of ``day``."""
-        warehouse.table(self.table).replace_partition(day, self.lists.snapshot(activity, day))
+        warehouse.table(self.table).replace_partition(day, self.snapshot(hits, day))
 
-    def advance(self, warehouse: Warehouse, activity: DataFrame, day: date) -> None:
+    def advance(self, warehouse: Warehouse, hits: DataFrame, day: date) -> None:
         """Add the snapshot of ``day``."""
         table = warehouse.table(self.table)
         previous = table.read_partition(day - ONE_DAY)
+        activity = self.activity(hits.where(F.to_date("event_time") == day))
         table.replace_partition(day, self.lists.advance(previous, activity, day))
 
 
-USERS = DateListLoad(USERS_CUMULATED, DateLists(("user_id",)))
-USER_BROWSERS = DateListLoad(
-    USER_DEVICES_CUMULATED, DateLists(("user_id", "browser_type"), "device_activity_datelist")
-)
-HOSTS = DateListLoad(HOSTS_CUMULATED, DateLists(("host",), "host_activity_datelist"))
-
-
-def dated(hits: DataFrame, *required: str) -> DataFrame:
-    """The hits that have a time and the ``required`` columns, with their ``event_date``."""
-    return hits.where(present("event_time", *required)).withColumn(
-        "event_date", F.to_date("event_time")
-    )
-
-
-def user_activity(hits: DataFrame) -> DataFrame:
-    """The activity that feeds ``USERS``; anonymous hits don't count."""
-    return dated(hits, "user_id").select("user_id", "event_date")
+USERS = DateListLoad(USERS_CUMULATED, USER_LISTS, lambda hits: dated(hits, "user_id"))
+HOSTS = DateListLoad(HOSTS_CUMULATED, HOST_LISTS, lambda hits: dated(hits, "host"))
 
 
-def host_activity(hits: DataFrame) -> DataFrame:
-    """The activity that feeds ``HOSTS``; anonymous hits count."""
-    return dated(hits, "host").select("host", "event_date")
-
-
-def browser_activity(hits: DataFrame, devices: DataFrame) -> DataFrame:
-    """The activity that feeds ``USER_BROWSERS``: a hit counts for each browser of its device."""
+def user_browsers(devices: DataFrame) -> DateListLoad:
+    """The loads per user and browser. A hit counts for each browser listed for its device."""
     browsers = devices.select("device_id", "browser_type").fillna("unknown").distinct()
-    visits = dated(hits, "user_id", "device_id").select("user_id", "device_id", "event_date")
-    return join_lookup(visits, browsers, ["device_id"]).drop("device_id")
 
+    def activity(hits: DataFrame) -> DataFrame:
+        visits = dated(hits, "user_id", "device_id").select("user_id", "device_id", "event_date")
+        return join_lookup(visits, browsers, ["device_id"])
 
-def user_date_lists(hits: DataFrame, day: date) -> DataFrame:
-    """The users' date lists as of ``day``, straight from the hits."""
-    return USERS.lists.snapshot(user_activity(hits), day)
+    return DateListLoad(USER_DEVICES_CUMULATED, BROWSER_LISTS, activity)
 
 
 def browser_maps(snapshot: DataFrame) -> DataFrame:
-    """A snapshot of ``USER_BROWSERS`` with one row per user, holding maps keyed by browser."""
-    lists = F.col(USER_BROWSERS.lists.dates)
+    """A snapshot of ``user_browsers`` with one row per user, holding maps keyed by browser."""
+    lists = BROWSER_LISTS.dates
     by_browser = F.map_from_entries(F.sort_array(F.collect_list(F.struct("browser_type", lists))))
     masks = F.transform_values(lists, lambda _, dates: pack_dates(dates, F.col("date")))
     return (
         snapshot.groupBy("user_id", "date")
-        .agg(by_browser.alias(USER_BROWSERS.lists.dates))
+        .agg(by_browser.alias(lists))
         .select("user_id", lists, masks.alias("datelist_int"), "date")
     )
 
 
-def advance_users(warehouse: Warehouse, hits: DataFrame, day: date) -> None:
-    """Add the users' date lists of ``day``."""
-    USERS.advance(warehouse, user_activity(hits), day)
-
-
 def load_bitmasks(warehouse: Warehouse, day: date) -> None:
     """Store the users' bitmasks of ``day``, packed from that day's stored date lists."""
     date_lists = warehouse.table(USERS_CUMULATED).read_partition(day)
-    warehouse.table(USER_DATELIST_INT).replace_partition(day, USERS.lists.bitmasks(date_lists))
+    warehouse.table(USER_DATELIST_INT).replace_partition(day, USER_LISTS.bitmasks(date_lists))
 
 
 def store_growth(warehouse: Warehouse, date_lists: DataFrame, day: date) -> None:
@@ -135,65 +117,11 @@ def store_growth(warehouse: Warehouse, date_lists: DataFrame, day: date) -> None
 def advance_growth(warehouse: Warehouse, hits: DataFrame, day: date) -> None:
     """Add the growth states of ``day``. The table carries its own date lists for this."""
     previous = warehouse.table(GROWTH_ACCOUNTING).read_partition(day - ONE_DAY)
-    activity = user_activity(hits).withColumn("user_id", F.col("user_id").cast("string"))
-    store_growth(warehouse, USERS.lists.advance(previous, activity, day), day)
+    activity = USERS.activity(hits).withColumn("user_id", F.col("user_id").cast("string"))
+    store_growth(warehouse, USER_LISTS.advance(previous, activity, day), day)
 
 
 def backfill_growth(warehouse: Warehouse, hits: DataFrame, last_day: date) -> None:
     """Store the growth states of every day through ``last_day``."""
-    date_lists = earlier_date_lists(user_date_lists(hits, last_day), ["user_id"])
-    warehouse.table(GROWTH_ACCOUNTING).replace_partitions(growth_states(date_lists, ["user_id"]))
-
-
-def seed_daily_tables(warehouse: Warehouse, hits: DataFrame, day: date) -> None:
-    """Store the date lists, bitmasks and growth states of ``day``, for ``catch_up`` to build on."""
-    USERS.seed(warehouse, user_activity(hits), day)
-    load_bitmasks(warehouse, day)
-    _load_growth(warehouse, day)
-
-
-def catch_up(
-    warehouse: Warehouse, hits: DataFrame, first_day: date, last_day: date
-) -> list[tuple[date, str]]:
-    """Load whatever the three daily tables lack in a range of days, and return what that was."""
-    return list(catch_up_stepwise(warehouse, hits, first_day, last_day))
-
-
-def catch_up_stepwise(
-    warehouse: Warehouse, hits: DataFrame, first_day: date, last_day: date
-) -> Iterator[tuple[date, str]]:
-    """``catch_up``, yielding the day and the table's name after each write.
-
-    The finished partitions are the only record of progress. A run can stop at any point, and
-    the next one carries on with the first partition that is missing.
-    """
-    loads = {
-        USERS_CUMULATED: lambda day: advance_users(warehouse, hits, day),
-        USER_DATELIST_INT: lambda day: load_bitmasks(warehouse, day),
-        GROWTH_ACCOUNTING: lambda day: _load_growth(warehouse, day),
-    }
-    for offset in range((last_day - first_day).days + 1):
-        day = first_day + offset * ONE_DAY
-        for spec, load in loads.items():
-            if not warehouse.table(spec).has_partition(day):
-                load(day)
-                yield day, spec.name
-
-
-def daily_user_summary(warehouse: Warehouse, first_day: date, last_day: date) -> DataFrame:
-    """Each user's active days, bitmask and daily state per date, from the three stored tables."""
-    date_lists, bitmasks, states = (
-        warehouse.table(spec).read().where(F.col("date").between(first_day, last_day))
-        for spec in (USERS_CUMULATED, USER_DATELIST_INT, GROWTH_ACCOUNTING)
-    )
-    key = ["user_id", "date"]
-    return (
-        date_lists.select(*key, F.size("dates_active").alias("days_active"))
-        .join(bitmasks, key)
-        .join(states.select(F.col("user_id").cast("long"), "date", "daily_active_state"), key)
-    )
-
-
-def _load_growth(warehouse: Warehouse, day: date) -> None:
-    # The day's date lists are already merged, so its states need no second join.
-    store_growth(warehouse, warehouse.table(USERS_CUMULATED).read_partition(day), day)
+    date_lists = earlier_date_lists(USERS.snapshot(hits, last_day), ["user_id"])
+    warehouse.table(GROWTH_ACCOUNTING).backfill(growth_states(date_lists, ["user_id"]))

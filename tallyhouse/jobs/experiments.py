@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import present
-from tallyhouse.jobs.activity import dated
+from tallyhouse.jobs.hits import dated
 from tallyhouse.operators.joins import join_lookup
 
 

@@ -9,6 +9,7 @@ from tallyhouse.operators.dedup import keep_greatest
 from tallyhouse.operators.grouping import aggregate_levels, leaders
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.sequences import best_stretch, longest_streak
+from tallyhouse.sources.scratch import materialize
 
 BOX_SCORE_KEY = ("game_id", "player_id")
 
@@ -65,7 +66,7 @@ def level_leaders(totals: DataFrame) -> DataFrame:
     is_team = F.col("aggregation_level") == "team"
     total = F.when(is_team, F.col("num_wins")).otherwise(F.col("total_points")).alias("total")
     contenders = totals.select("aggregation_level", "player_id", "team_id", "season", total)
-    return leaders(contenders, "total", within=["aggregation_level"])
+    return leaders(materialize(contenders, "totals"), "total", within=["aggregation_level"])
 
 
 def best_win_stretches(games: DataFrame, length: int = 90) -> DataFrame:

@@ -13,7 +13,7 @@ from tallyhouse.functions.times import utc_clock_time
 from tallyhouse.jobs.feed import timed_hits
 from tallyhouse.operators.joins import merge_by_key
 from tallyhouse.session import cached
-from tallyhouse.sources.warehouse import TableSpec, Warehouse
+from tallyhouse.sources.warehouse import TableSpec, Warehouse, among_values_of
 
 LEDGER = TableSpec(
     "hit_ledger",
@@ -31,7 +31,8 @@ DAILY_HOST_HITS = TableSpec(
 
 def merge_all_arrivals(warehouse: Warehouse, messages: DataFrame) -> None:
     """Merge each day on which messages arrived, oldest first."""
-    for day in _dates(messages.select(F.to_date("received_at"))):
+    days = messages.select(F.to_date("received_at")).distinct().collect()
+    for (day,) in sorted(days):
         merge_arrivals(warehouse, messages, day)
 
 
@@ -48,7 +49,7 @@ def merge_arrivals(warehouse: Warehouse, messages: DataFrame, day: date) -> None
     )
     ledger, counts = warehouse.table(LEDGER), warehouse.table(DAILY_HOST_HITS)
     with cached(arrived):
-        touched = F.col("event_date").isin(_dates(arrived.select("event_date")))
+        touched = among_values_of(arrived, "event_date")
         known = ledger.read().where(touched & (F.col("load_date") < day))
         ledger.replace_partitions(arrived.distinct().join(known, "digest", "left_anti"))
     new_hits = ledger.read().where(F.col("load_date") == day)
@@ -71,7 +72,3 @@ def _add_hits(stored: DataFrame, new_hits: DataFrame, day: date) -> DataFrame:
         *totals,
         F.when(applies, day).otherwise(old["last_changed_on"]).alias("last_changed_on"),
     )
-
-
-def _dates(one_column: DataFrame) -> list[date]:
-    return sorted(day for (day,) in one_column.distinct().collect())

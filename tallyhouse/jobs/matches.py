@@ -149,14 +149,12 @@ def top_maps(matches: DataFrame) -> DataFrame:
 
 def top_maps_per_medal(matches: DataFrame, medals: DataFrame) -> DataFrame:
     """For each medal, the maps on which it was won most often."""
-    per_match = (
-        medals.distinct()
-        .groupBy("match_id", "medal_id", "medal_name")
-        .agg(_total("medal_count").alias("won"))
-    )
     maps = matches.where(present("mapid")).select("match_id", "mapid", "map_name")
+    # Names stay grouping keys while the rows are many: a maximum of text would sort them all.
     totals = (
-        per_match.join(maps, "match_id")
+        join_lookup(medals.distinct(), maps, ["match_id"])
+        .groupBy("medal_id", "medal_name", "mapid", "map_name")
+        .agg(_total("medal_count").alias("won"))
         .groupBy("medal_id", "mapid")
         .agg(
             F.max("medal_name").alias("medal_name"),

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs.activity import ONE_DAY, dated
+from tallyhouse.jobs.hits import ONE_DAY, daily_hits, dated
 from tallyhouse.operators.daily_arrays import DailyArrays, sum_leading_days
 from tallyhouse.sources.catalog import replace_contents
 from tallyhouse.sources.warehouse import TableSpec, Warehouse
@@ -44,14 +44,10 @@ METRIC_ARRAYS = DailyArrays(("user_id",), ("metric_array",))
 HOST_ARRAYS = DailyArrays(("host",), ("hit_array", "unique_visitors"), month="month")
 
 
-def daily_user_hits(hits: DataFrame, name: str = "value") -> DataFrame:
-    """Each user's number of hits per ``event_date``, in the column ``name``."""
-    return dated(hits, "user_id").groupBy("user_id", "event_date").agg(F.count("*").alias(name))
-
-
 def user_hit_arrays(hits: DataFrame, last_day: date) -> DataFrame:
     """Each user's months through ``last_day``: daily hits, null when idle, and the first date."""
-    return _with_first_found(USER_HIT_ARRAYS.backfill(daily_user_hits(hits, "hit_array"), last_day))
+    daily = daily_hits(hits, "user_id", "hit_array")
+    return _with_first_found(USER_HIT_ARRAYS.backfill(daily, last_day))
 
 
 def seed_user_hits(warehouse: Warehouse, hits: DataFrame, day: date) -> None:
@@ -67,7 +63,7 @@ def advance_user_hits(warehouse: Warehouse, hits: DataFrame, day: date) -> None:
         return
     table = warehouse.table(MONTHLY_USER_HITS)
     previous = table.read_partition(day - ONE_DAY)
-    arrays = USER_HIT_ARRAYS.set_day(previous, daily_user_hits(hits, "hit_array"), day)
+    arrays = USER_HIT_ARRAYS.set_day(previous, daily_hits(hits, "user_id", "hit_array"), day)
     table.replace_partition(day, _with_first_found(arrays))
 
 
@@ -79,7 +75,7 @@ def backfill_user_hits(warehouse: Warehouse, hits: DataFrame, last_day: date) ->
         .withColumn("date_partition", F.explode(days))
         .withColumn("hit_array", F.slice("hit_array", 1, F.dayofmonth("date_partition")))
     )
-    warehouse.table(MONTHLY_USER_HITS).replace_partitions(partitions)
+    warehouse.table(MONTHLY_USER_HITS).backfill(partitions)
 
 
 def opening_day_totals(user_hits: DataFrame, partition: date) -> DataFrame:
@@ -97,6 +93,11 @@ def rebuild_opening_day_totals(
     replace_contents(opening_day_totals(spark.table(source_table), partition), target_table)
 
 
+def site_hits(hits: DataFrame) -> DataFrame:
+    """The daily values of the metric ``SITE_HITS``."""
+    return daily_hits(hits, "user_id", "value")
+
+
 def seed_metric(warehouse: Warehouse, metric: str, daily: DataFrame, last_day: date) -> None:
     """Store a metric's months through ``last_day``, from a ``value`` per user and date."""
     arrays = METRIC_ARRAYS.backfill(daily.withColumnRenamed("value", "metric_array"), last_day)

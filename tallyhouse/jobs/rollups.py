@@ -1,6 +1,6 @@
 """Hits reduced to one row per user and device, and the rollups that share that aggregate."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import present
@@ -55,7 +55,7 @@ def per_device(aggregate: DataFrame, devices: DataFrame) -> DataFrame:
     users = (
         aggregate.where(present("device_id"))
         .groupBy("device_id")
-        .agg(F.sort_array(F.collect_list("user_id")).alias("users"), F.count("*").alias("num_users"))
+        .agg(_sorted_users(), F.count("*").alias("num_users"))
     )
     return _device_types(devices).join(users, "device_id")
 
@@ -69,13 +69,15 @@ def device_user_pages(aggregate: DataFrame, devices: DataFrame, page_size: int)
         aggregate.where(present("device_id")), ["device_id"], ["user_id"], {"position": F.lit(1)}
     )
     page = F.ceil(F.col("position") / page_size).alias("page")
-    pages = numbered.groupBy("device_id", page).agg(
-        F.sort_array(F.collect_list("user_id")).alias("users")
-    )
+    pages = numbered.groupBy("device_id", page).agg(_sorted_users())
     return join_lookup(pages, _device_types(devices), ["device_id"]).select(
         "device_id", "device_type", "page", "users"
     )
 
 
+def _sorted_users() -> Column:
+    return F.sort_array(F.collect_list("user_id")).alias("users")
+
+
 def _device_types(devices: DataFrame) -> DataFrame:
     return devices.select("device_id", "device_type").distinct()

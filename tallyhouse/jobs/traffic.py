@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import present
 from tallyhouse.functions.labels import SubstringRules, label_by_substring
-from tallyhouse.jobs.activity import dated
+from tallyhouse.jobs.hits import daily_hits, dated
 from tallyhouse.operators import funnels, sketches, trends
 from tallyhouse.operators.grouping import aggregate_levels
 from tallyhouse.operators.joins import join_lookup
@@ -80,7 +80,7 @@ def channel_page_report(
 
 def host_trends(hits: DataFrame, last_day: date) -> DataFrame:
     """Each host's daily hits through ``last_day``, quiet days included, smoothed over weeks."""
-    daily = dated(hits, "host").groupBy("host", "event_date").agg(F.count("*").alias("num_hits"))
+    daily = daily_hits(hits, "host", "num_hits")
     return trends.smooth_weekly(trends.fill_quiet_days(daily, ["host"], last_day), ["host"])
 
 

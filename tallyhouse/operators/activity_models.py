@@ -5,9 +5,9 @@ Many users share a history, so equal examples are merged into weighted ones befo
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,11 +44,16 @@ def predict_return(
         # With one outcome or none there is nothing to tell apart; Laplace's rule gives a rate.
         rate = (outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2)
         return users.select(*date_lists.columns, F.lit(rate).alias("return_probability"))
-    learner = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=25, tol=1e-4)
-    model = learner.fit(examples.withColumn("features", array_to_vector("_features")))
-    return model.transform(users.withColumn("features", array_to_vector("_features"))).select(
-        *date_lists.columns, vector_to_array("probability")[1].alias("return_probability")
+    learner = GeneralizedLinearRegression(
+        family="binomial",
+        weightCol="weight",
+        predictionCol="return_probability",
+        regParam=1e-3,
+        tol=1e-3,
     )
+    model = learner.fit(examples.withColumn("features", array_to_vector("_features")))
+    scored = model.transform(users.withColumn("features", array_to_vector("_features")))
+    return scored.select(*date_lists.columns, "return_probability")
 
 
 def segment_patterns(bitmasks: DataFrame, num_segments: int = 8, seed: int = 1) -> DataFrame:
@@ -66,7 +71,8 @@ def segment_patterns(bitmasks: DataFrame, num_segments: int = 8, seed: int = 1)
     patterns = materialize(bitmasks.groupBy(mask).agg(F.count("*").alias("weight")), "patterns")
     band_cost = _squared_error(patterns, band, days)
     if band_cost > 0:
-        learner = KMeans(k=num_segments, seed=seed, weightCol="weight", predictionCol="segment")
+        k = min(num_segments, patterns.count())
+        learner = KMeans(k=k, maxIter=10, seed=seed, weightCol="weight", predictionCol="segment")
         model = learner.fit(patterns.withColumn("features", features))
         if model.summary.trainingCost <= band_cost:
             return model.transform(bitmasks.withColumn("features", features)).drop("features")
@@ -82,7 +88,8 @@ def _with_features(date_lists: DataFrame) -> DataFrame:
     def active_within(span: int) -> Column:
         return F.size(F.filter(ages, lambda age: age < span))
 
-    counts = [F.array_min(ages), F.array_max(ages), F.size(ages), *map(active_within, FEATURE_SPANS)]
+    counts = [F.array_min(ages), F.array_max(ages), F.size(ages)]
+    counts += [active_within(span) for span in FEATURE_SPANS]
     return (
         date_lists.where(F.col("dates_active")[0] <= asked_on)
         .withColumn("_ages", F.transform(known, lambda day: F.datediff(asked_on, day)))

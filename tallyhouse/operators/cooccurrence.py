@@ -4,7 +4,7 @@ Its input is memberships: one row per group and member, neither of them null. A
 members stands for n(n-1)/2 links, so only ``member_pairs``, whose result they are, lists them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.bitmasks import single_bit
@@ -55,9 +55,9 @@ def spanning_links(memberships: DataFrame, group: list[str], member: str) -> Dat
 def centrality(
     memberships: DataFrame, group: str, member: str, iterations: int = 10, damping: float = 0.85
 ) -> DataFrame:
-    """Each linked member's ``num_links`` and PageRank ``score``; ``member`` is a whole number.
+    """Each linked member's ``num_links`` and PageRank ``score``.
 
-    A link weighs the number of groups that its two members share.
+    A link weighs the number of groups that its two members share. Both ids are whole numbers.
     """
     rows = memberships.select(F.col(group).alias("group"), F.col(member).alias("member"))
     sizes = rows.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
@@ -82,19 +82,19 @@ def _page_rank(linked: DataFrame, members: DataFrame, iterations: int, damping:
     A member puts ``score / weight`` into each of its groups and receives each group's sum. That
     includes its own part, which a private group with a negative return takes back.
     """
-
-    def pool(group: Column, owner: Column) -> Column:
-        return F.struct(group.alias("group"), owner.alias("owner")).alias("pool")
-
-    nothing = F.lit(None)
-    shared = linked.select(
-        "member", pool(F.col("group"), nothing), F.lit(1).alias("returned"), nothing.alias("weight")
+    pool = ["group", "private"]
+    shared = linked.select("member", "group").withColumns(
+        {"private": F.lit(False), "returned": F.lit(1)}
     )
     private = members.select(
-        "member", pool(nothing, F.col("member")), -F.col("num_groups"), "weight"
+        "member",
+        F.col("member").alias("group"),
+        F.lit(True).alias("private"),
+        (-F.col("num_groups")).alias("returned"),
+        "weight",
     )
-    stakes = materialize(shared.union(private), "stakes")
-    hot_members, hot_pools = find_hot_keys(stakes, ["member"]), find_hot_keys(stakes, ["pool"])
+    stakes = materialize(shared.unionByName(private, allowMissingColumns=True), "stakes")
+    hot_members, hot_pools = find_hot_keys(stakes, ["member"]), find_hot_keys(stakes, pool)
     uniform = 1 / max(members.count(), 1)
 
     scores = members.select("member", F.lit(uniform).alias("score"), "weight")
@@ -103,13 +103,13 @@ def _page_rank(linked: DataFrame, members: DataFrame, iterations: int, damping:
             scores = materialize(scores, "scores")
         parts = scores.select("member", (F.col("score") / F.col("weight")).alias("part"))
         pools = (
-            join_salted(stakes.select("member", "pool"), parts, ["member"], hot_members)
-            .groupBy("pool")
+            join_salted(stakes.select("member", *pool), parts, ["member"], hot_members)
+            .groupBy(*pool)
             .agg(F.sum("part").alias("total"))
         )
         received = F.sum(F.col("total") * F.col("returned"))
         scores = (
-            join_salted(stakes, pools, ["pool"], hot_pools)
+            join_salted(stakes, pools, pool, hot_pools)
             .groupBy("member")
             .agg(
                 ((1 - damping) * uniform + damping * received).alias("score"),

@@ -12,8 +12,9 @@ from tallyhouse.functions.labels import first_match
 from tallyhouse.functions.statistics import Sample
 
 NUM_BUCKETS = 10_000
-# The z score beyond which a two-sided test rejects at the 5% level.
+# The z scores beyond which a two-sided test rejects at the 5% and at the 0.1% level.
 CRITICAL_Z = 1.96
+MISALLOCATION_Z = 3.29
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,29 @@ class Experiment:
             {"experiment": F.lit(self.name), "bucket": bucket.cast("int")}
         ).withColumn("cell", first_match(cells, F.lit(None)))
 
+    def check_allocation(self, assignments: DataFrame) -> DataFrame:
+        """Per cell: its units against the number that its weight promises.
+
+        A cell far off its share means that exposures were lost unevenly, and then no comparison
+        of the cells can be trusted.
+        """
+        total = F.count("cell")
+
+        def finding(cell: str, weight: float) -> Column:
+            share = weight / sum(self.weights.values())
+            size = F.count_if(F.col("cell") == cell)
+            z_score = F.try_divide(size - total * share, F.sqrt(total * share * (1 - share)))
+            return F.struct(
+                F.lit(cell).alias("cell"),
+                size.alias("num_users"),
+                (total * share).alias("expected_users"),
+                z_score.alias("z_score"),
+                (F.abs(z_score) > MISALLOCATION_Z).alias("is_misallocated"),
+            )
+
+        findings = F.array(*(finding(cell, weight) for cell, weight in self.weights.items()))
+        return assignments.agg(findings.alias("_findings")).select(F.inline("_findings"))
+
     def compare_rates(
         self, outcomes: DataFrame, success: str, control: str = "control", test: str = "test"
     ) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs import activity
-from tallyhouse.jobs.activity import HOSTS, ONE_DAY, USER_BROWSERS, USERS, DateListLoad
+from tallyhouse.jobs import activity, daily
+from tallyhouse.jobs.activity import BROWSER_LISTS, HOSTS, USER_LISTS, USERS, DateListLoad
+from tallyhouse.jobs.hits import ONE_DAY
 from tallyhouse.operators import activity_models, growth
 from tallyhouse.operators.datelists import with_activity_metrics
 from tallyhouse.plans.parameters import DAY_BEFORE, LAST_DAY
@@ -14,54 +15,52 @@ from tallyhouse.sources.warehouse import Warehouse
 
 def users_cumulated_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance every user's stored list of active dates by the last day."""
-    return _step(USERS, activity.user_activity(read_raw(spark, data_dir, "web_events")))
+    return _step(spark, data_dir, USERS)
 
 
 def user_devices_cumulated_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance the stored active dates of every user and browser by the last day."""
-    return _step(USER_BROWSERS, _browser_activity(spark, data_dir))
+    return _step(spark, data_dir, activity.user_browsers(read_raw(spark, data_dir, "devices")))
 
 
 def hosts_cumulated_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance every host's stored list of dates with traffic by the last day."""
-    return _step(HOSTS, activity.host_activity(read_raw(spark, data_dir, "web_events")))
+    return _step(spark, data_dir, HOSTS)
 
 
 def user_datelist_int(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack each user's last 32 days from the stored date lists into an integer, and store it."""
     hits, warehouse = read_raw(spark, data_dir, "web_events"), Warehouse.scratch(spark)
-    USERS.seed(warehouse, activity.user_activity(hits), LAST_DAY)
+    USERS.seed(warehouse, hits, LAST_DAY)
     activity.load_bitmasks(warehouse, LAST_DAY)
     return warehouse.table(activity.USER_DATELIST_INT).read_partition(LAST_DAY)
 
 
 def user_devices_datelist_int(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the last 32 days of each user on each browser into an integer."""
-    lists = USER_BROWSERS.lists
-    return lists.bitmasks(lists.snapshot(_browser_activity(spark, data_dir), LAST_DAY))
+    return BROWSER_LISTS.bitmasks(_browser_lists(spark, data_dir))
 
 
 def user_browser_activity_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each user one row, with maps from browser to its date list and to its bitmask."""
-    snapshot = USER_BROWSERS.lists.snapshot(_browser_activity(spark, data_dir), LAST_DAY)
-    return activity.browser_maps(snapshot)
+    return activity.browser_maps(_browser_lists(spark, data_dir))
 
 
 def user_activity_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read monthly, weekly and previous-week activity off each user's bitmask."""
-    return with_activity_metrics(USERS.lists.bitmasks(_date_lists(spark, data_dir)).drop("date"))
+    return with_activity_metrics(USER_LISTS.bitmasks(_date_lists(spark, data_dir)).drop("date"))
 
 
 def user_activity_metrics_before_today(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the same metrics off a bitmask that leaves out the snapshot's own, unfinished day."""
-    bitmasks = USERS.lists.bitmasks(_date_lists(spark, data_dir), include_today=False)
+    bitmasks = USER_LISTS.bitmasks(_date_lists(spark, data_dir), include_today=False)
     return with_activity_metrics(bitmasks.drop("date"))
 
 
 def growth_accounting_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance every user's stored daily and weekly lifecycle state by the last day."""
     hits, warehouse = read_raw(spark, data_dir, "web_events"), Warehouse.scratch(spark)
-    activity.store_growth(warehouse, activity.user_date_lists(hits, DAY_BEFORE), DAY_BEFORE)
+    activity.store_growth(warehouse, USERS.snapshot(hits, DAY_BEFORE), DAY_BEFORE)
     activity.advance_growth(warehouse, hits, LAST_DAY)
     return warehouse.table(activity.GROWTH_ACCOUNTING).read_partition(LAST_DAY)
 
@@ -77,12 +76,12 @@ def daily_load_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off a backlog of four days, with a stop after the third day's first table."""
     hits, warehouse = read_raw(spark, data_dir, "web_events"), Warehouse.scratch(spark)
     first_day = LAST_DAY - 3 * ONE_DAY
-    activity.seed_daily_tables(warehouse, hits, first_day - ONE_DAY)
-    for day, _ in activity.catch_up_stepwise(warehouse, hits, first_day, LAST_DAY):
+    daily.seed_user_tables(warehouse, hits, first_day - ONE_DAY)
+    for day, _ in daily.catch_up_stepwise(warehouse, hits, first_day, LAST_DAY):
         if day == DAY_BEFORE:
             break
-    activity.catch_up(warehouse, hits, first_day, LAST_DAY)
-    return activity.daily_user_summary(warehouse, first_day, LAST_DAY)
+    daily.catch_up(warehouse, hits, first_day, LAST_DAY)
+    return daily.user_summary(warehouse, first_day, LAST_DAY)
 
 
 def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,24 +116,24 @@ def user_return_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_activity_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn eight groups of monthly active users with similar 32-day patterns."""
-    bitmasks = USERS.lists.bitmasks(_stored_date_lists(spark, data_dir)).drop("date")
+    bitmasks = USER_LISTS.bitmasks(_stored_date_lists(spark, data_dir)).drop("date")
     return activity_models.segment_patterns(bitmasks.where(F.col("datelist_int") != 0))
 
 
-def _step(load: DateListLoad, active: DataFrame) -> DataFrame:
-    warehouse = Warehouse.scratch(active.sparkSession)
-    load.seed(warehouse, active, DAY_BEFORE)
-    load.advance(warehouse, active, LAST_DAY)
+def _step(spark: SparkSession, data_dir: str, load: DateListLoad) -> DataFrame:
+    hits, warehouse = read_raw(spark, data_dir, "web_events"), Warehouse.scratch(spark)
+    load.seed(warehouse, hits, DAY_BEFORE)
+    load.advance(warehouse, hits, LAST_DAY)
     return warehouse.table(load.table).read_partition(LAST_DAY)
 
 
-def _browser_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    hits, devices = read_raw(spark, data_dir, "web_events"), read_raw(spark, data_dir, "devices")
-    return activity.browser_activity(hits, devices)
+def _browser_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    load = activity.user_browsers(read_raw(spark, data_dir, "devices"))
+    return load.snapshot(read_raw(spark, data_dir, "web_events"), LAST_DAY)
 
 
 def _date_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.user_date_lists(read_raw(spark, data_dir, "web_events"), LAST_DAY)
+    return USERS.snapshot(read_raw(spark, data_dir, "web_events"), LAST_DAY)
 
 
 def _stored_date_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,9 +31,15 @@ def experiment_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def experiment_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the button colour, paragraph and tasks that each exposed user is shown."""
-    exposures = read_raw(spark, data_dir, "web_events").where(F.col("url") == EXPERIMENT_PAGE)
-    treated = with_parameters(COLOR_TEST.assign(_users(exposures), "user_id"), VARIANTS, DEFAULTS)
-    return experiments.tasks_shown(treated.select("user_id", *DEFAULTS), TASK_IDS, EVEN_TASK_COLORS)
+    assigned = COLOR_TEST.assign(_exposed_users(spark, data_dir), "user_id")
+    treated = with_parameters(assigned, VARIANTS, DEFAULTS).select("user_id", *DEFAULTS)
+    return experiments.tasks_shown(treated, TASK_IDS, EVEN_TASK_COLORS)
+
+
+def experiment_allocation_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the exposed users really split between the cells as the weights say."""
+    assigned = SPLIT_TEST.assign(_exposed_users(spark, data_dir), "user_id")
+    return SPLIT_TEST.check_allocation(assigned)
 
 
 def experiment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +67,10 @@ def _users(hits: DataFrame) -> DataFrame:
     return hits.where(present("user_id")).select("user_id").distinct()
 
 
+def _exposed_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _users(read_raw(spark, data_dir, "web_events").where(F.col("url") == EXPERIMENT_PAGE))
+
+
 def _signup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = read_raw(spark, data_dir, "web_events")
     outcomes = experiments.signup_outcomes(hits, EXPERIMENT_PAGE, SIGNUP_PAGE)

@@ -45,6 +45,18 @@ EXPERIMENT_TREATMENTS = f"""
            if(button_color IN ('Red', 'Orange'), 2, 1) AS task_id
     FROM web_events WHERE url = '/tasks' AND user_id IS NOT NULL"""
 
+EXPERIMENT_ALLOCATION_CHECK = f"""
+    WITH exposed AS (
+        SELECT DISTINCT user_id, {_CELL} AS cell FROM web_events
+        WHERE url = '/tasks' AND user_id IS NOT NULL),
+    sizes AS (
+        SELECT cell, count(user_id) AS num_users, sum(count(user_id)) OVER () / 2 AS expected_users
+        FROM (VALUES ('control'), ('test')) cells(cell) LEFT JOIN exposed USING (cell)
+        GROUP BY cell)
+    SELECT *, (num_users - expected_users) / nullif(sqrt(expected_users / 2), 0) AS z_score,
+           abs(z_score) > 3.29 AS is_misallocated
+    FROM sizes"""
+
 EXPERIMENT_METRICS = f"""
     WITH {_OUTCOMES}
     SELECT cell, count(*) AS num_users,

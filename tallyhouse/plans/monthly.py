@@ -32,7 +32,7 @@ def monthly_hits_position_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def array_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the last day into the metric arrays in place, and then again, to no effect."""
-    daily = monthly.daily_user_hits(read_raw(spark, data_dir, "web_events"))
+    daily = monthly.site_hits(read_raw(spark, data_dir, "web_events"))
     warehouse = Warehouse.scratch(spark)
     monthly.seed_metric(warehouse, SITE_HITS, daily, DAY_BEFORE)
     monthly.merge_metric(warehouse, SITE_HITS, daily, LAST_DAY)
@@ -42,7 +42,7 @@ def array_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def array_metrics_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the stored metric arrays back into a total per metric and day."""
-    daily = monthly.daily_user_hits(read_raw(spark, data_dir, "web_events"))
+    daily = monthly.site_hits(read_raw(spark, data_dir, "web_events"))
     warehouse = Warehouse.scratch(spark)
     monthly.seed_metric(warehouse, SITE_HITS, daily, LAST_DAY)
     arrays = warehouse.table(monthly.ARRAY_METRICS).read()

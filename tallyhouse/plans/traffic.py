@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import traffic
-from tallyhouse.operators.custom_rules import register_rule
+from tallyhouse.operators.custom_rules import Record, map_records, register_rule
 from tallyhouse.plans.parameters import CHANNEL_RULES, LAST_DAY, SIGNUP_DONE, SIGNUP_PAGE
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.warehouse import Warehouse
@@ -91,5 +91,18 @@ def referrer_domain_custom_rule(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def search_terms_custom_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count hits per page and search term, by an analyst's own rule from record to record."""
+
+    def parse_address(record: Record) -> Record:
+        page, _, query = (record["url"] or "").partition("?")
+        terms = (part.removeprefix("q=") for part in query.split("&") if part.startswith("q="))
+        return {"page": page, "search_term": next(terms, None), "hits": record["count"]}
+
+    addresses = _hits(spark, data_dir).groupBy("url").count()
+    parsed = map_records(addresses, parse_address, "page string, search_term string, hits bigint")
+    return parsed.groupBy("page", "search_term").agg(F.sum("hits").alias("num_hits"))
+
+
 def _hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "web_events")

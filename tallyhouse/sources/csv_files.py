@@ -51,6 +51,12 @@ def read_csv_inferred(
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
-    # Spark reads text equal to nullValue as null, besides empty fields. By default that would
-    # swallow "" as well, so it is set to text that no file holds.
-    return spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid4().hex, mode="FAILFAST")
+    return spark.read.options(
+        **_DIALECT,
+        multiLine=True,
+        mode="FAILFAST",
+        # Text equal to this is read as null, besides empty fields. The default would swallow "".
+        nullValue=uuid4().hex,
+        # The default is the NUL character, which the parser would then drop next to a quote.
+        charToEscapeQuoteEscaping='"',
+    )

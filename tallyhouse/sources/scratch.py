@@ -40,7 +40,8 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="tallyhouse-")
+        folder = f"{tempfile.gettempdir()}/tallyhouse-{uuid4().hex}"
+        create_until_exit(spark, folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

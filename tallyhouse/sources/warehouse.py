@@ -9,7 +9,7 @@ import hashlib
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,6 +45,16 @@ class TableSpec:
     buckets: Buckets | None = None
 
 
+def among_values_of(rows: DataFrame, column: str) -> Column:
+    """A filter for the values that the partition ``column`` has in ``rows``, null included.
+
+    The values, one per partition, become literals, so that Spark opens no other partition.
+    """
+    values = [row[column] for row in rows.select(column).distinct().collect()]
+    listed = F.col(column).isin(values)
+    return listed | F.col(column).isNull() if None in values else listed
+
+
 class Warehouse:
     """A folder with one subfolder per table, and the catalog database that can name them."""
 
@@ -62,6 +72,11 @@ class Warehouse:
         """The table that ``spec`` declares. It has no rows until it is first written."""
         return Table(self, spec)
 
+    def create_database(self) -> None:
+        """Enter the warehouse in the session's catalog, unless it is there."""
+        statement = f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :root"
+        self.spark.sql(statement, {"root": self.root})
+
 
 class Table:
     """One table of a warehouse. Its first partition column names its snapshots, if it has any."""
@@ -71,15 +86,19 @@ class Table:
         self.spark = warehouse.spark
         self.spec = spec
         self.path = f"{warehouse.root}/{spec.name}"
+        self.catalog_name = f"{warehouse.database}.{spec.name}"
         self.schema = StructType.fromDDL(spec.columns)
 
     def read(self) -> DataFrame:
         """All stored rows."""
         if not folders.exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema).limit(0)
-        if self.spec.buckets:
-            return self.spark.table(self.register())
-        return self._scan(self.path)
+        if not self.spec.buckets:
+            return self._scan(self.path)
+        # Only the catalog can tell a scan that the files are bucketed.
+        if not self.spark.catalog.tableExists(self.catalog_name):
+            self.register()
+        return self.spark.table(self.catalog_name)
 
     def has_partition(self, period: Period) -> bool:
         """Whether the partition was written to the end."""
@@ -95,6 +114,10 @@ class Table:
             raise MissingPartitionError(f"{self.spec.name} has no partition {period}")
         return self._scan(self._partition_path(period))
 
+    def read_touched_by(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall in."""
+        return self.read().where(among_values_of(rows, self.spec.partition_by[0]))
+
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table. ``rows`` must not be read from it."""
         if self.spec.buckets:
@@ -119,6 +142,14 @@ class Table:
             raise ValueError(f"{self.spec.name} is not partitioned")
         self._writer(self.conform(rows), "dynamic").parquet(self.path)
 
+    def backfill(self, rows: DataFrame) -> None:
+        """``replace_partitions`` for rows that span many partitions.
+
+        They are first gathered by partition into pieces of even size. Otherwise every task
+        would leave a small file in every partition.
+        """
+        self.replace_partitions(rows.hint("rebalance", *self.spec.partition_by))
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, one per key, in place of the stored rows with the same keys.
 
@@ -130,14 +161,12 @@ class Table:
             self.replace_partitions(rows)
             return
         with cached(rows):
-            column = self.spec.partition_by[0]
-            touched = [row[column] for row in rows.select(column).distinct().collect()]
-            stored = self.read().where(F.col(column).isin(touched)).alias("stored")
+            stored = self.read_touched_by(rows).alias("stored")
             same_key = all_of(
                 F.col(f"stored.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.spec.key
             )
             kept = stored.join(rows.alias("new"), same_key, "left_anti")
-            self.replace_partitions(kept.unionByName(rows).hint("rebalance", column))
+            self.backfill(kept.unionByName(rows))
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, in its order and with its types."""
@@ -145,8 +174,8 @@ class Table:
 
     def register(self) -> str:
         """Enter the table in the session's catalog, for use from SQL, and return its name."""
-        name = self._catalog_name()
-        layout = ""
+        self.warehouse.create_database()
+        name, layout = self.catalog_name, ""
         if self.spec.partition_by:
             layout += f" PARTITIONED BY ({', '.join(self.spec.partition_by)})"
         if buckets := self.spec.buckets:
@@ -164,21 +193,17 @@ class Table:
         self.spark.catalog.refreshTable(name)
         return name
 
-    def _catalog_name(self) -> str:
-        database, root = self.warehouse.database, self.warehouse.root
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :root", {"root": root})
-        return f"{database}.{self.spec.name}"
-
     def _replace_buckets(self, rows: DataFrame, buckets: Buckets) -> None:
         # Each bucket of a partition goes to one task, so that it becomes one sorted file.
-        bucket = F.pmod(F.hash(buckets.column), F.lit(buckets.count))
-        gathered = self.conform(rows).repartition(
-            shuffle_partitions(self.spark), *self.spec.partition_by, bucket
-        )
-        writer = self._writer(gathered, "static")
-        writer.bucketBy(buckets.count, buckets.column).sortBy(buckets.column).saveAsTable(
-            self._catalog_name(), format="parquet", path=self.path
-        )
+        rows = self.conform(rows)
+        if self.spec.partition_by:
+            bucket = F.pmod(F.hash(buckets.column), buckets.count)
+            rows = rows.repartition(shuffle_partitions(self.spark), *self.spec.partition_by, bucket)
+        else:
+            rows = rows.repartition(buckets.count, buckets.column)
+        self.warehouse.create_database()
+        writer = self._writer(rows, "static").bucketBy(buckets.count, buckets.column)
+        writer.sortBy(buckets.column).saveAsTable(self.catalog_name, "parquet", path=self.path)
 
     def _writer(
         self, rows: DataFrame, overwrite_mode: str, partition_by: list[str] | None = None

@@ -1,12 +1,11 @@
 """Where a stream keeps its progress, when it runs, and the ways that it can write."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.session import cached
 from tallyhouse.sources import folders
 from tallyhouse.sources.warehouse import Table
 
@@ -52,8 +51,7 @@ class StreamRun:
 
         def deliver(batch: DataFrame, batch_id: int) -> None:
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with cached(batch):
-                handle(batch, f"{stream_id}:{batch_id}")
+            handle(batch, f"{stream_id}:{batch_id}")
 
         return self.start(rows.writeStream.outputMode(mode).foreachBatch(deliver))
 
@@ -62,3 +60,14 @@ class StreamRun:
         if not folders.exists(spark, f"{self.checkpoint}/state"):
             return None
         return spark.read.format("statestore").load(self.checkpoint)
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all the streams have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.arrays import extend
-from tallyhouse.jobs.monthly import daily_user_hits
+from tallyhouse.jobs.hits import daily_hits
 from tallyhouse.operators.joins import merge_by_key
 from tallyhouse.session import cached
 from tallyhouse.sources.warehouse import Table, TableSpec
@@ -42,17 +42,16 @@ def merge_delivery(
     """
     shard = F.pmod(F.xxhash64("user_id"), num_shards).cast("int").alias("shard")
     arrived = (
-        daily_user_hits(hits)
+        daily_hits(hits, "user_id", "hits")
         .groupBy("user_id")
-        .agg(F.collect_list("event_date").alias("dates_active"), F.sum("value").alias("num_hits"))
+        .agg(F.collect_list("event_date").alias("dates_active"), F.sum("hits").alias("num_hits"))
     )
     old, new = F.col("previous"), F.col("current")
     applies = new.isNotNull() & ~old["last_delivery"].eqNullSafe(delivery)
     dates = F.sort_array(F.array_distinct(extend(old["dates_active"], new["dates_active"])))
     num_hits = F.zeroifnull(old["num_hits"]) + F.when(applies, new["num_hits"]).otherwise(0)
     with cached(arrived):
-        touched = [row.shard for row in arrived.select(shard).distinct().collect()]
-        stored = target.read().where(F.col("shard").isin(touched))
+        stored = target.read_touched_by(arrived.select(shard))
         merged = merge_by_key(stored, arrived, ["user_id"]).select(
             "user_id",
             F.array_min(dates).alias("first_active_date"),
@@ -62,4 +61,4 @@ def merge_delivery(
             F.when(applies, delivery).otherwise(old["last_delivery"]).alias("last_delivery"),
             shard,
         )
-        target.replace_partitions(merged)
+        target.backfill(merged)

@@ -50,6 +50,11 @@ def connect(data_dir: Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def data_files(folder: Path | str) -> set[Path]:
+    """The Parquet files under ``folder``. Each write gives its files new names."""
+    return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
