@@ -17,11 +17,13 @@ from tallyhouse.operators.joins import join_lookup
 from tallyhouse.session import run_together
 from tallyhouse.sources.csv_files import read_csv_inferred
 from tallyhouse.sources.layout import compare_layouts
-from tallyhouse.sources.warehouse import Buckets, TableSpec, Warehouse
+from tallyhouse.sources.warehouse import Buckets, Table, TableSpec, Warehouse
 
 PLAYER_KEY = ["match_id", "player_gamertag"]
 PLAYER_TOTALS = ("player_total_kills", "player_total_deaths")
 MATCH_FACTS = ("is_team_game", "playlist_id", "completion_date")
+MEDAL_FACTS = ("medal_id", "medal_name", "medal_count")
+MATCH_BUCKETS = Buckets("match_id", 16)
 SORT_ORDERS = ((), ("playlist_id",), ("mapid",), ("playlist_id", "mapid"), ("match_id",))
 
 MATCHES = TableSpec(
@@ -51,14 +53,14 @@ MEDALS = TableSpec(
 class MatchTables:
     """The match tables, all in the same buckets by match, so that they join without a shuffle.
 
-    A join reads each bucket in one task, so ``num_buckets`` should grow with the data: about
-    one per gigabyte of the largest table. Readers must use the number that the writer used.
+    The number of buckets should grow with the data, to a few per gigabyte of the largest table.
+    Readers must use the number that the writer used.
     """
 
-    def __init__(self, warehouse: Warehouse, num_buckets: int = 16):
+    def __init__(self, warehouse: Warehouse, buckets: Buckets = MATCH_BUCKETS):
         self.spark = warehouse.spark
         self.matches, self.matches_by_day, self.details, self.medals = (
-            warehouse.table(replace(spec, buckets=Buckets("match_id", num_buckets)))
+            warehouse.table(replace(spec, buckets=buckets))
             for spec in (MATCHES, MATCHES_BY_DAY, DETAILS, MEDALS)
         )
 
@@ -96,11 +98,27 @@ class MatchTables:
         return self._results_in(self.matches_by_day.read().where(F.col("completion_day") == day))
 
     def results_with_medals(self) -> DataFrame:
-        """A row per result and medal type won, or one without a medal; totals repeat on each."""
+        """A row per result and medal type won, or one without a medal; totals repeat on each.
+
+        Spark would shuffle a join on match and player, as only the match is bucketed. Stacking
+        the two tables and grouping them by both columns stays within the buckets.
+        """
+
+        def part(table: Table, name: str, columns: tuple[str, ...]) -> DataFrame:
+            # Spark's union keeps track of the buckets only if the key columns get fresh names.
+            return table.read().select(*PLAYER_KEY, F.struct(*columns)).toDF("match", "tag", name)
+
+        players = (
+            part(self.details, "totals", PLAYER_TOTALS)
+            .unionByName(part(self.medals, "medal", MEDAL_FACTS), allowMissingColumns=True)
+            .groupBy("match", "tag")
+            .agg(F.max("totals"), F.collect_list("medal"))
+            .toDF(*PLAYER_KEY, "totals", "medals")
+            .where(present("totals"))
+        )
         return (
-            self.details.read()
-            .join(self.matches.read().hint("merge"), "match_id")
-            .join(self.medals.read().hint("merge"), PLAYER_KEY, "left")
+            players.join(self.matches.read().hint("merge"), "match_id")
+            .select("*", "totals.*", F.inline_outer("medals"))
             .select(
                 *PLAYER_KEY,
                 "medal_id",

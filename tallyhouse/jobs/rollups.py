@@ -1,6 +1,6 @@
 """Hits reduced to one row per user and device, and the rollups that share that aggregate."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import present
@@ -9,6 +9,8 @@ from tallyhouse.operators.sequences import running_totals
 from tallyhouse.sources.csv_files import read_csv_inferred
 from tallyhouse.sources.warehouse import TableSpec, Warehouse
 
+PACKS_PER_DEVICE = 256
+
 STAGED_AGGREGATE = TableSpec(
     "events_aggregated_staging",
     "user_id bigint, device_id bigint, event_counts bigint, host_array array<string>, ds string",
@@ -49,13 +51,17 @@ def per_user(aggregate: DataFrame) -> DataFrame:
 def per_device(aggregate: DataFrame, devices: DataFrame) -> DataFrame:
     """Each listed device's sorted users, in one row.
 
-    A row takes eight bytes per user and Spark allows it 2 GB. Where a device can have hundreds
-    of millions of users, ``device_user_pages`` gives the same lists in rows of bounded size.
+    A popular device's users are first packed into arrays by many tasks, and the last task only
+    merges those, at eight bytes per user. Spark allows a row 2 GB. Where a device can have
+    hundreds of millions of users, ``device_user_pages`` gives the same lists in bounded rows.
     """
     users = (
         aggregate.where(present("device_id"))
+        .groupBy("device_id", F.pmod(F.hash("user_id"), PACKS_PER_DEVICE))
+        .agg(F.collect_list("user_id").alias("pack"))
         .groupBy("device_id")
-        .agg(_sorted_users(), F.count("*").alias("num_users"))
+        .agg(F.sort_array(F.flatten(F.collect_list("pack"))).alias("users"))
+        .withColumn("num_users", F.size("users").cast("long"))
     )
     return _device_types(devices).join(users, "device_id")
 
@@ -69,15 +75,13 @@ def device_user_pages(aggregate: DataFrame, devices: DataFrame, page_size: int)
         aggregate.where(present("device_id")), ["device_id"], ["user_id"], {"position": F.lit(1)}
     )
     page = F.ceil(F.col("position") / page_size).alias("page")
-    pages = numbered.groupBy("device_id", page).agg(_sorted_users())
+    pages = numbered.groupBy("device_id", page).agg(
+        F.sort_array(F.collect_list("user_id")).alias("users")
+    )
     return join_lookup(pages, _device_types(devices), ["device_id"]).select(
         "device_id", "device_type", "page", "users"
     )
 
 
-def _sorted_users() -> Column:
-    return F.sort_array(F.collect_list("user_id")).alias("users")
-
-
 def _device_types(devices: DataFrame) -> DataFrame:
     return devices.select("device_id", "device_type").distinct()

@@ -20,7 +20,7 @@ def users_cumulated_step(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_devices_cumulated_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance the stored active dates of every user and browser by the last day."""
-    return _step(spark, data_dir, activity.user_browsers(read_raw(spark, data_dir, "devices")))
+    return _step(spark, data_dir, _user_browsers(spark, data_dir))
 
 
 def hosts_cumulated_step(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +38,14 @@ def user_datelist_int(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_devices_datelist_int(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the last 32 days of each user on each browser into an integer."""
-    return BROWSER_LISTS.bitmasks(_browser_lists(spark, data_dir))
+    snapshot = _stored_snapshot(spark, data_dir, _user_browsers(spark, data_dir))
+    return BROWSER_LISTS.bitmasks(snapshot)
 
 
 def user_browser_activity_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each user one row, with maps from browser to its date list and to its bitmask."""
-    return activity.browser_maps(_browser_lists(spark, data_dir))
+    hits = read_raw(spark, data_dir, "web_events")
+    return activity.browser_maps(_user_browsers(spark, data_dir).snapshot(hits, LAST_DAY))
 
 
 def user_activity_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,14 +111,14 @@ def daily_growth_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_return_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast, a week before the last day, who comes back in that week; and show who did."""
     as_of = LAST_DAY - 7 * ONE_DAY
-    forecast = activity_models.predict_return(_stored_date_lists(spark, data_dir), as_of)
+    forecast = activity_models.predict_return(_stored_snapshot(spark, data_dir, USERS), as_of)
     returned = F.array_max("dates_active") > as_of
     return forecast.select("user_id", "return_probability", returned.alias("returned"))
 
 
 def user_activity_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn eight groups of monthly active users with similar 32-day patterns."""
-    bitmasks = USER_LISTS.bitmasks(_stored_date_lists(spark, data_dir)).drop("date")
+    bitmasks = USER_LISTS.bitmasks(_stored_snapshot(spark, data_dir, USERS)).drop("date")
     return activity_models.segment_patterns(bitmasks.where(F.col("datelist_int") != 0))
 
 
@@ -127,17 +129,15 @@ def _step(spark: SparkSession, data_dir: str, load: DateListLoad) -> DataFrame:
     return warehouse.table(load.table).read_partition(LAST_DAY)
 
 
-def _browser_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    load = activity.user_browsers(read_raw(spark, data_dir, "devices"))
-    return load.snapshot(read_raw(spark, data_dir, "web_events"), LAST_DAY)
-
-
 def _date_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return USERS.snapshot(read_raw(spark, data_dir, "web_events"), LAST_DAY)
 
 
-def _stored_date_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date lists from a table, for the models, which read them to train and again to score."""
-    table = Warehouse.scratch(spark).table(activity.USERS_CUMULATED)
-    table.replace_partition(LAST_DAY, _date_lists(spark, data_dir))
-    return table.read_partition(LAST_DAY)
+def _stored_snapshot(spark: SparkSession, data_dir: str, load: DateListLoad) -> DataFrame:
+    warehouse = Warehouse.scratch(spark)
+    load.seed(warehouse, read_raw(spark, data_dir, "web_events"), LAST_DAY)
+    return warehouse.table(load.table).read_partition(LAST_DAY)
+
+
+def _user_browsers(spark: SparkSession, data_dir: str) -> DateListLoad:
+    return activity.user_browsers(read_raw(spark, data_dir, "devices"))

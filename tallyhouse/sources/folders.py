@@ -1,6 +1,6 @@
 """Folders on whatever file system a path names, through the session's Hadoop client."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -9,6 +9,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute address with its file system's scheme."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of everything under ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` and ``length`` of each data file under ``path``; none of them is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(path).select("path", "length")
+
+
 def holds_finished_write(spark: SparkSession, path: str) -> bool:
     """Whether a write to the folder ``path`` was committed.
 

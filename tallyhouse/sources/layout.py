@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.session import run_together, shuffle_partitions
+from tallyhouse.sources.folders import data_files
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.warehouse import Table
 
@@ -15,9 +16,8 @@ MAX_ORDERED_FILES = 100_000
 
 
 def file_stats(spark: SparkSession, path: str) -> DataFrame:
-    """``num_files`` and ``size_bytes`` of the data files under ``path``; none of them is opened."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load(path).agg(
+    """``num_files`` and ``size_bytes`` of the data files under ``path``."""
+    return data_files(spark, path).agg(
         F.count("*").alias("num_files"), F.coalesce(F.sum("length"), F.lit(0)).alias("size_bytes")
     )
 
@@ -46,9 +46,10 @@ def compare_layouts(
 
 
 def write_in_total_order(rows: DataFrame, path: str, order_by: Sequence[str]) -> None:
-    """Write Parquet files that, read in name order, ascend by ``order_by`` with nulls first.
+    """Write a new folder of Parquet files that, in name order, ascend by ``order_by``.
 
-    The files' ranges are cut on a row hash too, so a large run of equal rows spans many files.
+    Nulls come first. The files' ranges are cut on a row hash too, so that a long run of equal
+    rows spans many files.
     """
     num_files = min(shuffle_partitions(rows.sparkSession), MAX_ORDERED_FILES)
     ordered = (
@@ -57,7 +58,7 @@ def write_in_total_order(rows: DataFrame, path: str, order_by: Sequence[str]) ->
         .drop("_spread")
         .sortWithinPartitions(*order_by)
     )
-    ordered.write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(path)
+    ordered.write.option("maxRecordsPerFile", 0).parquet(path)
 
 
 def group_positions(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
@@ -71,6 +72,7 @@ def group_positions(spark: SparkSession, path: str, keys: Sequence[str]) -> Data
         .groupBy(F.col("_metadata.file_name").alias("_file"), *keys)
         .agg((F.min(index) + 1).alias("_first"), (F.max(index) + 1).alias("_last"))
     )
+    # This window has no partitions, but it sees only one row per file.
     earlier_files = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         pieces.groupBy("_file")

@@ -6,6 +6,7 @@ takes one writer at a time.
 """
 
 import hashlib
+import re
 from dataclasses import dataclass
 from datetime import date
 
@@ -27,10 +28,15 @@ class MissingPartitionError(LookupError):
 
 @dataclass(frozen=True)
 class Buckets:
-    """Hash buckets. Tables with equal buckets join on their column without a shuffle."""
+    """Hash buckets. Tables with equal buckets join on their column without a shuffle.
+
+    Such a join reads each bucket in one task. Once a bucket exceeds ``max_bytes``, through growth
+    or a hot key, the table is read as plain files instead, which Spark can split and shuffle.
+    """
 
     column: str
     count: int
+    max_bytes: int = 2**30
 
 
 @dataclass(frozen=True)
@@ -61,7 +67,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.database = database or f"tallyhouse_{hashlib.sha256(root.encode()).hexdigest()[:12]}"
+        digest = hashlib.sha256(folders.qualified(spark, root).encode()).hexdigest()
+        self.database = database or f"tallyhouse_{digest[:12]}"
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -75,7 +82,7 @@ class Warehouse:
     def create_database(self) -> None:
         """Enter the warehouse in the session's catalog, unless it is there."""
         statement = f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :root"
-        self.spark.sql(statement, {"root": self.root})
+        self.spark.sql(statement, {"root": folders.qualified(self.spark, self.root)})
 
 
 class Table:
@@ -93,7 +100,7 @@ class Table:
         """All stored rows."""
         if not folders.exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema).limit(0)
-        if not self.spec.buckets:
+        if not self.spec.buckets or self._has_outgrown(self.spec.buckets):
             return self._scan(self.path)
         # Only the catalog can tell a scan that the files are bucketed.
         if not self.spark.catalog.tableExists(self.catalog_name):
@@ -186,21 +193,26 @@ class Table:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({self.spec.columns}) USING parquet{layout}"
             " LOCATION :path",
-            {"path": self.path},
+            {"path": folders.qualified(self.spark, self.path)},
         )
         if self.spec.partition_by and folders.exists(self.spark, self.path):
             self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(name)
         return name
 
+    def _has_outgrown(self, buckets: Buckets) -> bool:
+        if folders.total_bytes(self.spark, self.path) <= buckets.max_bytes:
+            return False
+        bucket = F.regexp_extract("path", r"_(\d+)\.[^/]*$", 1)
+        sizes = folders.data_files(self.spark, self.path).groupBy(bucket).sum("length")
+        return not sizes.where(F.col("sum(length)") > buckets.max_bytes).isEmpty()
+
     def _replace_buckets(self, rows: DataFrame, buckets: Buckets) -> None:
-        # Each bucket of a partition goes to one task, so that it becomes one sorted file.
-        rows = self.conform(rows)
-        if self.spec.partition_by:
-            bucket = F.pmod(F.hash(buckets.column), buckets.count)
-            rows = rows.repartition(shuffle_partitions(self.spark), *self.spec.partition_by, bucket)
-        else:
-            rows = rows.repartition(buckets.count, buckets.column)
+        # In ranges of equal size, a small bucket becomes one file and a large one is shared out.
+        bucket = F.pmod(F.hash(buckets.column), buckets.count)
+        rows = self.conform(rows).repartitionByRange(
+            shuffle_partitions(self.spark), *self.spec.partition_by, bucket, *self.spec.key
+        )
         self.warehouse.create_database()
         writer = self._writer(rows, "static").bucketBy(buckets.count, buckets.column)
         writer.sortBy(buckets.column).saveAsTable(self.catalog_name, "parquet", path=self.path)
@@ -220,4 +232,6 @@ class Table:
         return reader.parquet(path).select(*self.schema.names)
 
     def _partition_path(self, period: Period) -> str:
+        if not re.fullmatch(r"[\w.-]+", str(period)):
+            raise ValueError(f"{period!r} is no valid partition name")
         return f"{self.path}/{self.spec.partition_by[0]}={period}"

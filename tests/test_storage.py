@@ -1,5 +1,6 @@
 """Warehouse tables, CSV files, file layouts and scratch space."""
 
+import os
 import random
 from datetime import datetime
 from pathlib import Path
@@ -16,7 +17,7 @@ from tallyhouse.sources import layout
 from tallyhouse.sources.csv_files import read_csv_inferred, read_csv_text, write_csv
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.warehouse import TableSpec, Warehouse
+from tallyhouse.sources.warehouse import Buckets, TableSpec, Warehouse
 from tests.support import assert_rows, at, data_files, day, physical_plan
 
 NOTES = TableSpec(
@@ -76,6 +77,17 @@ def test_replace_drops_old_partitions_whatever_the_session_says(spark, frame, wa
     assert_rows(spark.sql(f"SELECT k, part, note FROM {table.register()}"), [(1, 2, "a")])
 
 
+def test_a_partition_label_cannot_lead_out_of_the_table(frame, warehouse):
+    with pytest.raises(ValueError, match="partition name"):
+        warehouse.table(NOTES).replace_partition("1/../../other", frame(NOTES.columns, []))
+
+
+def test_a_warehouse_under_a_relative_path_can_be_registered(spark, frame, tmp_path):
+    table = Warehouse(spark, os.path.relpath(tmp_path)).table(NOTES)
+    table.replace(frame(NOTES.columns, [(1, 1, "a")]))
+    assert_rows(spark.table(table.register()), table.read())
+
+
 def test_a_failed_merge_leaves_the_stored_rows(frame, warehouse):
     table = warehouse.table(NOTES)
     table.replace(frame(NOTES.columns, [(1, 1, "a")]))
@@ -163,10 +175,11 @@ def test_rollups_share_the_staged_aggregate(raw, warehouse, export):
 def test_bucketed_tables_join_without_a_shuffle_in_any_catalog(spark, raw, warehouse, export):
     listed = raw("matches", "match_id completion_date", [("01", at(1)), ("1", None)])
     details = raw("match_details", "match_id player_gamertag", [("01", "007")] * 2 + [("1", "7")])
-    MatchTables(warehouse, num_buckets=4).load_files(export("m", listed), export("d", details))
+    buckets = Buckets("match_id", 4)
+    MatchTables(warehouse, buckets).load_files(export("m", listed), export("d", details))
 
     elsewhere = Warehouse(spark, warehouse.root, database=f"{warehouse.database}_again")
-    results = MatchTables(elsewhere, num_buckets=4).results()
+    results = MatchTables(elsewhere, buckets).results()
     assert "Exchange" not in physical_plan(results)
     assert_rows(
         results.select("match_id", "player_gamertag", "ds"),
@@ -174,8 +187,22 @@ def test_bucketed_tables_join_without_a_shuffle_in_any_catalog(spark, raw, wareh
     )
 
 
+def test_star_join_shuffles_only_once_a_bucket_is_too_large(spark, sample_dir, warehouse):
+    names = ("matches", "match_details", "medals_matches_players")
+    tables = MatchTables(warehouse)
+    tables.load(*(read_raw(spark, str(sample_dir), name) for name in names))
+    medal_bytes = sum(path.stat().st_size for path in data_files(tables.medals.path))
+    within, outgrown = (
+        MatchTables(warehouse, Buckets("match_id", 16, limit)).results_with_medals()
+        for limit in (medal_bytes // 2, 100)
+    )
+    assert "Exchange" not in physical_plan(within)
+    assert "Bucketed: true" not in physical_plan(outgrown)
+    assert_rows(outgrown, within)
+
+
 def test_one_days_results_read_only_that_day(raw, warehouse):
-    tables = MatchTables(warehouse, num_buckets=2)
+    tables = MatchTables(warehouse, Buckets("match_id", 2))
     tables.load_by_day(
         raw("matches", "match_id completion_date", [("a", at(1)), ("b", at(2))]),
         raw("match_details", "match_id player_gamertag", [("a", "x"), ("b", "x")]),
@@ -189,11 +216,12 @@ def test_one_days_results_read_only_that_day(raw, warehouse):
 
 def test_a_run_of_equal_rows_spans_files_and_keeps_its_positions(spark, tmp_path):
     key = F.when(F.col("id") >= 100, "hot").when(F.col("id") >= 10, "a").alias("k")
-    layout.write_in_total_order(spark.range(1000).select("id", key), str(tmp_path), ["k"])
-    contents = [pq.read_table(path)["k"].to_pylist() for path in sorted(data_files(tmp_path))]
+    folder = str(tmp_path / "export")
+    layout.write_in_total_order(spark.range(1000).select("id", key), folder, ["k"])
+    contents = [pq.read_table(path)["k"].to_pylist() for path in sorted(data_files(folder))]
     assert sum(contents, []) == [None] * 10 + ["a"] * 90 + ["hot"] * 900
     assert max(map(len, contents)) < 500
-    positions = layout.group_positions(spark, str(tmp_path), ["k"])
+    positions = layout.group_positions(spark, folder, ["k"])
     assert_rows(positions, [(None, 1, 10), ("a", 11, 100), ("hot", 101, 1000)])
 
 
