@@ -1,14 +1,17 @@
 """The command line: run a report, load a table, or follow the traffic feed."""
 
 import inspect
+import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import actors, daily, graph, late_arrivals, monthly, players
+from tallyhouse.operators.audits import ConstraintViolation
 from tallyhouse.plans.registry import PLANS
 from tallyhouse.session import build_session
 from tallyhouse.sources.database import Database, DeliveryTable
@@ -29,15 +32,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, plan in PLANS.items():
             print(f"{name}: {inspect.getdoc(plan)}")
         return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         options.command(build_session(master=options.master), options)
     except MissingPartitionError as error:
         raise SystemExit(f"{error}: load that period first, or start over with --seed") from error
+    except (AnalysisException, ConstraintViolation) as error:
+        raise SystemExit(str(error)) from error
 
 
 def report(spark: SparkSession, options: Namespace) -> None:
     """Run a plan, and show its first rows or write all of them."""
     result = PLANS[options.plan](spark, options.data)
+    if options.sort:
+        result = result.orderBy(*options.sort)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -80,7 +89,7 @@ def catch_up(spark: SparkSession, options: Namespace) -> None:
     """Load whatever the users' date lists, bitmasks and growth states lack in a range of days."""
     hits, warehouse = read_raw(spark, options.data, "web_events"), _warehouse(spark, options)
     for day, table in daily.catch_up_stepwise(warehouse, hits, options.first, options.last):
-        print(f"loaded {table} for {day}")
+        print(f"loaded {table} for {day}", flush=True)
 
 
 def merge_arrivals(spark: SparkSession, options: Namespace) -> None:
@@ -185,6 +194,7 @@ def _parser() -> ArgumentParser:
     reports = add(report, data)
     reports.add_argument("plan", choices=PLANS, metavar="PLAN")
     reports.add_argument("--output", help="new folder for the result, as Parquet")
+    reports.add_argument("--sort", action="append", metavar="COLUMN", help="order by this column")
     reports.add_argument("--rows", type=int, default=20, help="how many rows to show")
     add(load_players, periodic).add_argument("season", type=int)
     add(load_actors, periodic).add_argument("year", type=int)

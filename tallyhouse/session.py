@@ -1,5 +1,6 @@
 """Building a Spark session, and small helpers for working with one."""
 
+import os
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,8 +23,10 @@ DEFAULT_SETTINGS = {
 # On one machine the data is small, and start-up and file creation take most of the time.
 LOCAL_SETTINGS = {
     "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"

@@ -6,6 +6,7 @@ takes one writer at a time.
 """
 
 import hashlib
+import logging
 import re
 from dataclasses import dataclass
 from datetime import date
@@ -19,6 +20,8 @@ from tallyhouse.session import cached, shuffle_partitions
 from tallyhouse.sources import folders
 from tallyhouse.sources.scratch import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 Period = int | date | str
 
 
@@ -131,12 +134,14 @@ class Table:
             self._replace_buckets(rows, self.spec.buckets)
         else:
             self._writer(self.conform(rows), "static").parquet(self.path)
+        logger.info("replaced %s", self.path)
 
     def replace_partition(self, period: Period, rows: DataFrame) -> None:
         """Replace one partition, even with no rows. ``rows`` may be read from the others."""
         column, *inner_columns = self.spec.partition_by
         stored = self.conform(rows.withColumn(column, F.lit(period))).drop(column)
         self._writer(stored, "static", inner_columns).parquet(self._partition_path(period))
+        logger.info("replaced partition %s of %s", period, self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, and keep the others.
@@ -148,6 +153,7 @@ class Table:
         if not self.spec.partition_by:
             raise ValueError(f"{self.spec.name} is not partitioned")
         self._writer(self.conform(rows), "dynamic").parquet(self.path)
+        logger.info("replaced partitions of %s", self.path)
 
     def backfill(self, rows: DataFrame) -> None:
         """``replace_partitions`` for rows that span many partitions.

@@ -51,7 +51,7 @@ class HitCounts:
         return run.append_to(self._count(hits), target)
 
     def closed_and_open(self, target: Table, run: StreamRun) -> DataFrame:
-        """All windows of a stopped ``append_closed``: those written and those in its checkpoint."""
+        """All windows after ``append_closed`` has ended: those written and those still open."""
         state = run.open_groups(target.spark)
         if state is None:
             return target.read()

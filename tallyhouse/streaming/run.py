@@ -57,8 +57,10 @@ class StreamRun:
 
     def open_groups(self, spark: SparkSession) -> DataFrame | None:
         """The ``key`` and ``value`` of each group in the stream's state; None before it has any."""
-        if not folders.exists(spark, f"{self.checkpoint}/state"):
+        if not folders.holds_finished_write(spark, f"{self.checkpoint}/commits"):
             return None
+        # State can be read only once the session's stream manager is up, which this access does.
+        _ = spark.streams
         return spark.read.format("statestore").load(self.checkpoint)
 
 

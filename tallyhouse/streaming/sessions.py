@@ -48,7 +48,7 @@ def append_closed(
 
 
 def closed_and_open(target: Table, run: StreamRun) -> DataFrame:
-    """All sessions of a stopped ``append_closed``: those written and those in its checkpoint."""
+    """All sessions after ``append_closed`` has ended: those written and those still open."""
     state = run.open_groups(target.spark)
     if state is None:
         return target.read()

@@ -1,6 +1,8 @@
 """Streams across deliveries, restarts and failures. All messages are made up for the tests."""
 
 import json
+import subprocess
+import sys
 from datetime import UTC, datetime
 
 import pytest
@@ -86,6 +88,21 @@ def test_a_window_closes_fifteen_seconds_after_its_end(deliver, warehouse):
     assert_rows(counts.closed_and_open(target, run), [*closed, (at(1, "00:05"), "h", 3)])
 
 
+def test_another_application_can_read_the_open_windows(deliver, warehouse, pytestconfig):
+    target = warehouse.table(hit_counts.HITS_BY_HOST)
+    run = StreamRun.of(target)
+    HitCounts().append_closed(deliver(hit("00:01")), target, run).awaitTermination()
+    script = (
+        "from tallyhouse.session import build_session;"
+        "from tallyhouse.streaming.run import StreamRun;"
+        f"print({run!r}.open_groups(build_session(master='local[1]')).count())"
+    )
+    output = subprocess.check_output(
+        [sys.executable, "-c", script], cwd=pytestconfig.rootpath, text=True, timeout=300
+    )
+    assert output.split() == ["1"]
+
+
 def test_running_counts_resume_and_take_late_messages(deliver, warehouse):
     target = warehouse.table(hit_counts.RUNNING_HITS_BY_HOST)
 
