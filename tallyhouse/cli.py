@@ -6,20 +6,21 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs import actors, daily, graph, late_arrivals, monthly, players
+from tallyhouse.jobs import actors, daily, feed, graph, late_arrivals, monthly, players
 from tallyhouse.operators.audits import ConstraintViolation
-from tallyhouse.plans.registry import PLANS
+from tallyhouse.plans.registry import PLANS, Plan
 from tallyhouse.session import build_session
 from tallyhouse.sources.database import Database, DeliveryTable
 from tallyhouse.sources.raw import read_raw, stream_raw
 from tallyhouse.sources.topics import KafkaTopic
 from tallyhouse.sources.warehouse import MissingPartitionError, Table, TableSpec, Warehouse
-from tallyhouse.streaming import events, hit_counts, sessions
-from tallyhouse.streaming.hit_counts import HitCounts
+from tallyhouse.streaming import events, sessions, user_activity
+from tallyhouse.streaming.hit_counts import BY_HOST, BY_REFERRER, HITS_BY_HOST, HITS_BY_REFERRER
 from tallyhouse.streaming.run import StreamRun, await_all
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -44,7 +45,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def report(spark: SparkSession, options: Namespace) -> None:
     """Run a plan, and show its first rows or write all of them."""
-    result = PLANS[options.plan](spark, options.data)
+    plan = PLANS[options.plan]
+    period = [_period(plan, options.period)] if options.period else []
+    result = plan(spark, options.data, *period)
     if options.sort:
         result = result.orderBy(*options.sort)
     if options.output:
@@ -120,44 +123,75 @@ def opening_days(spark: SparkSession, options: Namespace) -> None:
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
-    """Run streams over the traffic feed, from a Kafka topic or from the raw table's files."""
-    messages, warehouse = _feed(spark, options), _warehouse(spark, options)
+    """Run streams that keep tables of the warehouse current."""
+    warehouse, messages = _warehouse(spark, options), partial(_feed, spark, options)
 
     def into(spec: TableSpec) -> tuple[Table, StreamRun]:
         target = warehouse.table(spec)
         return target, StreamRun.of(target, options.interval)
 
     starts = {
-        "archive": lambda: events.archive_messages(messages, *into(events.MESSAGE_ARCHIVE)),
+        "archive": lambda: events.archive_messages(messages(), *into(events.MESSAGE_ARCHIVE)),
         "events": lambda: events.process_events(
-            messages, read_raw(spark, options.data, "ip_ranges"), *into(events.PROCESSED_EVENTS)
+            messages(), _ip_ranges(spark, options), *into(events.PROCESSED_EVENTS)
         ),
-        "hosts": lambda: HitCounts().append_closed(messages, *into(hit_counts.HITS_BY_HOST)),
-        "referrers": lambda: HitCounts(("host", "referrer")).append_closed(
-            messages, *into(hit_counts.HITS_BY_REFERRER)
+        "hosts": lambda: BY_HOST.append_closed(messages(), *into(HITS_BY_HOST)),
+        "referrers": lambda: BY_REFERRER.append_closed(messages(), *into(HITS_BY_REFERRER)),
+        "sessions": lambda: sessions.append_closed(messages(), *into(sessions.SESSIONS)),
+        "users": lambda: user_activity.keep_current(
+            stream_raw(spark, options.data, "web_events"), *into(user_activity.USER_ACTIVITY)
         ),
-        "sessions": lambda: sessions.append_closed(messages, *into(sessions.SESSIONS)),
     }
     await_all([starts[job]() for job in dict.fromkeys(options.jobs)])
 
 
 def stream_to_database(spark: SparkSession, options: Namespace) -> None:
-    """Append the traffic feed's decoded events to a table of a relational database."""
+    """Append the feed's located events or its window counts to a relational database."""
+    messages = _feed(spark, options)
+    if options.job == "events":
+        rows = feed.located_events(messages, _ip_ranges(spark, options))
+    else:
+        rows = {"hosts": BY_HOST, "referrers": BY_REFERRER}[options.job].closed_windows(messages)
     database = Database(options.url, _credentials("DATABASE", "user", "password"))
     target = DeliveryTable(spark, database, options.table)
     run = StreamRun(options.checkpoint, options.interval)
-    events.send_events(_feed(spark, options), target.append, run).awaitTermination()
+    run.for_each_delivery(rows, target.append).awaitTermination()
+
+
+def publish(spark: SparkSession, options: Namespace) -> None:
+    """Publish the feed's located events to a Kafka topic as JSON."""
+    messages, ip_ranges = _feed(spark, options), _ip_ranges(spark, options)
+    run = StreamRun(options.checkpoint, options.interval)
+    events.publish_events(messages, ip_ranges, _topic(*options.to), run).awaitTermination()
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse)
 
 
+def _ip_ranges(spark: SparkSession, options: Namespace) -> DataFrame:
+    return read_raw(spark, options.data, "ip_ranges")
+
+
 def _feed(spark: SparkSession, options: Namespace) -> DataFrame:
-    if not options.kafka:
-        return stream_raw(spark, options.data, "traffic_messages")
-    topic = KafkaTopic(*options.kafka, **_credentials("KAFKA", "username", "password"))
-    return topic.subscribe(spark)
+    if options.kafka:
+        return _topic(*options.kafka).subscribe(spark)
+    return stream_raw(spark, options.data, "traffic_messages")
+
+
+def _topic(servers: str, name: str) -> KafkaTopic:
+    return KafkaTopic(servers, name, **_credentials("KAFKA", "username", "password"))
+
+
+def _period(plan: Plan, text: str) -> int | date:
+    """``text`` as the kind of period that ``plan`` takes."""
+    if not plan.__defaults__:
+        raise SystemExit(f"{plan.__name__} doesn't depend on a period")
+    (default,) = plan.__defaults__
+    try:
+        return date.fromisoformat(text) if isinstance(default, date) else int(text)
+    except ValueError as error:
+        raise SystemExit(f"{plan.__name__} takes a period like {default}") from error
 
 
 def _credentials(service: str, *names: str) -> dict[str, str]:
@@ -176,9 +210,11 @@ def _parser() -> ArgumentParser:
     tables = ArgumentParser(add_help=False)
     tables.add_argument("--source", required=True, help="catalog table to read")
     tables.add_argument("--target", required=True, help="existing catalog table to replace")
-    feed = ArgumentParser(add_help=False)
-    feed.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"))
-    feed.add_argument("--interval", help="keep running and poll this often, like '10 seconds'")
+    live = ArgumentParser(add_help=False)
+    live.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="read the feed here")
+    live.add_argument("--interval", help="keep running and poll this often, like '10 seconds'")
+    outbound = ArgumentParser(add_help=False, parents=[data, live])
+    outbound.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
 
     parser = ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit set")
@@ -193,6 +229,7 @@ def _parser() -> ArgumentParser:
 
     reports = add(report, data)
     reports.add_argument("plan", choices=PLANS, metavar="PLAN")
+    reports.add_argument("--period", help="the day, season or year to report on")
     reports.add_argument("--output", help="new folder for the result, as Parquet")
     reports.add_argument("--sort", action="append", metavar="COLUMN", help="order by this column")
     reports.add_argument("--rows", type=int, default=20, help="how many rows to show")
@@ -207,10 +244,13 @@ def _parser() -> ArgumentParser:
     add(players_scd, tables)
     add(team_vertices, tables)
     add(opening_days, tables).add_argument("partition", type=date.fromisoformat)
-    jobs = ("archive", "events", "hosts", "referrers", "sessions")
-    add(stream, warehouse, feed).add_argument("jobs", nargs="+", choices=jobs)
-    database = add(stream_to_database, data, feed)
+    jobs = ("archive", "events", "hosts", "referrers", "sessions", "users")
+    add(stream, warehouse, live).add_argument("jobs", nargs="+", choices=jobs)
+    database = add(stream_to_database, outbound)
+    database.add_argument("job", choices=("events", "hosts", "referrers"))
     database.add_argument("--url", required=True, help="JDBC address of the database")
     database.add_argument("--table", required=True)
-    database.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
+    add(publish, outbound).add_argument(
+        "--to", required=True, nargs=2, metavar=("SERVERS", "TOPIC")
+    )
     return parser

@@ -124,4 +124,5 @@ def advance_growth(warehouse: Warehouse, hits: DataFrame, day: date) -> None:
 def backfill_growth(warehouse: Warehouse, hits: DataFrame, last_day: date) -> None:
     """Store the growth states of every day through ``last_day``."""
     date_lists = earlier_date_lists(USERS.snapshot(hits, last_day), ["user_id"])
-    warehouse.table(GROWTH_ACCOUNTING).backfill(growth_states(date_lists, ["user_id"]))
+    states = growth_states(date_lists, ["user_id"])
+    warehouse.table(GROWTH_ACCOUNTING).replace_partitions(states, gather=True)

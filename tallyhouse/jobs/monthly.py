@@ -75,7 +75,7 @@ def backfill_user_hits(warehouse: Warehouse, hits: DataFrame, last_day: date) ->
         .withColumn("date_partition", F.explode(days))
         .withColumn("hit_array", F.slice("hit_array", 1, F.dayofmonth("date_partition")))
     )
-    warehouse.table(MONTHLY_USER_HITS).backfill(partitions)
+    warehouse.table(MONTHLY_USER_HITS).replace_partitions(partitions, gather=True)
 
 
 def opening_day_totals(user_hits: DataFrame, partition: date) -> DataFrame:

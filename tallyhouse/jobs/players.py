@@ -100,7 +100,7 @@ def seed_players(warehouse: Warehouse, player_seasons: DataFrame, season: int) -
 def backfill_players(warehouse: Warehouse, player_seasons: DataFrame, last_season: int) -> None:
     """Store the snapshot of every season through ``last_season``."""
     snapshots = DIMENSION.backfill(observations(player_seasons), last_season)
-    warehouse.table(PLAYERS).backfill(snapshots)
+    warehouse.table(PLAYERS).replace_partitions(snapshots, gather=True)
 
 
 def advance_players(warehouse: Warehouse, player_seasons: DataFrame, season: int) -> None:

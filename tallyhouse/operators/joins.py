@@ -1,5 +1,6 @@
 """Joins that stay balanced when a few keys hold most of the rows."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,9 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 STREAM_SALTS = 16
 
+# For each number of salts, the hashes of the keys that are split that many ways.
+HotKeys = dict[int, list[int]]
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -37,22 +41,27 @@ def fits_in_broadcast(rows: DataFrame) -> bool:
     return int(size) <= _broadcast_limit(rows.sparkSession)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys that have more rows than ``spark.tallyhouse.hotKeyRows``."""
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    hottest = counts.where(F.col("count") > threshold).orderBy(F.desc("count"))
-    return [row.key_hash for row in hottest.take(MAX_HOT_KEYS)]
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys with more rows than ``spark.tallyhouse.hotKeyRows``, and how far to split each.
+
+    A key gets about four salts for each task that it could fill, which evens out the chance
+    that two salts hash to the same task.
+    """
+    spark = rows.sparkSession
+    threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    counts = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > threshold)
+    max_tasks = shuffle_partitions(spark)
+    hot_keys = defaultdict(list)
+    for key_hash, count in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS):
+        tasks = min(2 ** (count // threshold).bit_length(), max_tasks)
+        hot_keys[4 * tasks].append(key_hash)
+    return dict(hot_keys)
 
 
 def join_salted(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    hot_keys: Sequence[int],
-    how: str = "inner",
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot_keys: HotKeys, how: str = "inner"
 ) -> DataFrame:
-    """Join with the rows of each hot key spread over all tasks and its lookup rows copied there.
+    """Join with the rows of each hot key spread over many tasks and its lookup rows copied there.
 
     ``hot_keys`` come from ``find_hot_keys``; a loop that joins the same rows finds them once.
     """
@@ -60,10 +69,8 @@ def join_salted(
         return rows.join(lookup, list(keys), how)
     if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
         raise TypeError(f"the join keys {list(keys)} must have the same types on both sides")
-    is_hot = F.xxhash64(*keys).isin(list(hot_keys))
-    # Several salts per task even out the chance that two of them hash to the same one.
-    salts = F.when(is_hot, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
-    return _join_on_salt(rows, lookup, keys, how, salts)
+    tiers = (F.when(F.xxhash64(*keys).isin(hashes), salts) for salts, hashes in hot_keys.items())
+    return _join_on_salt(rows, lookup, keys, how, F.coalesce(*tiers, F.lit(1)))
 
 
 def merge_by_key(previous: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:

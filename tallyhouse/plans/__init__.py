@@ -1,6 +1,8 @@
 """Ready-made runs of the jobs: each plan takes ``(spark, data_dir)`` and returns its result.
 
-A plan that maintains tables does so in a scratch warehouse and reads its result back from there.
-Beside each module, ``<module>_sql`` states the same results as plain DuckDB queries, each under
-its plan's name in capitals. They are written for clarity, not speed, and serve the tests.
+A plan that depends on a day, season or year takes it as an optional third argument. One that
+maintains tables does so in a scratch warehouse and reads its result back from there.
+
+Beside each module, ``<module>_sql`` states the results for the default periods as DuckDB
+queries, each under its plan's name in capitals. They favour clarity over speed and serve the tests.
 """

@@ -1,5 +1,7 @@
 """Plans for date lists, bitmasks, growth accounting, retention and the models built on them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,135 +10,150 @@ from tallyhouse.jobs.activity import BROWSER_LISTS, HOSTS, USER_LISTS, USERS, Da
 from tallyhouse.jobs.hits import ONE_DAY
 from tallyhouse.operators import activity_models, growth
 from tallyhouse.operators.datelists import with_activity_metrics
-from tallyhouse.plans.parameters import DAY_BEFORE, LAST_DAY
+from tallyhouse.plans.parameters import LAST_DAY
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def users_cumulated_step(spark: SparkSession, data_dir: str) -> DataFrame:
+def users_cumulated_step(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
     """Advance every user's stored list of active dates by the last day."""
-    return _step(spark, data_dir, USERS)
+    return _step(spark, data_dir, USERS, day)
 
 
-def user_devices_cumulated_step(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_devices_cumulated_step(
+    spark: SparkSession, data_dir: str, day: date = LAST_DAY
+) -> DataFrame:
     """Advance the stored active dates of every user and browser by the last day."""
-    return _step(spark, data_dir, _user_browsers(spark, data_dir))
+    return _step(spark, data_dir, _user_browsers(spark, data_dir), day)
 
 
-def hosts_cumulated_step(spark: SparkSession, data_dir: str) -> DataFrame:
+def hosts_cumulated_step(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
     """Advance every host's stored list of dates with traffic by the last day."""
-    return _step(spark, data_dir, HOSTS)
+    return _step(spark, data_dir, HOSTS, day)
 
 
-def user_datelist_int(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_datelist_int(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
     """Pack each user's last 32 days from the stored date lists into an integer, and store it."""
     hits, warehouse = read_raw(spark, data_dir, "web_events"), Warehouse.scratch(spark)
-    USERS.seed(warehouse, hits, LAST_DAY)
-    activity.load_bitmasks(warehouse, LAST_DAY)
-    return warehouse.table(activity.USER_DATELIST_INT).read_partition(LAST_DAY)
+    USERS.seed(warehouse, hits, day)
+    activity.load_bitmasks(warehouse, day)
+    return warehouse.table(activity.USER_DATELIST_INT).read_partition(day)
 
 
-def user_devices_datelist_int(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_devices_datelist_int(
+    spark: SparkSession, data_dir: str, day: date = LAST_DAY
+) -> DataFrame:
     """Pack the last 32 days of each user on each browser into an integer."""
-    snapshot = _stored_snapshot(spark, data_dir, _user_browsers(spark, data_dir))
+    snapshot = _stored_snapshot(spark, data_dir, _user_browsers(spark, data_dir), day)
     return BROWSER_LISTS.bitmasks(snapshot)
 
 
-def user_browser_activity_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_browser_activity_maps(
+    spark: SparkSession, data_dir: str, day: date = LAST_DAY
+) -> DataFrame:
     """Give each user one row, with maps from browser to its date list and to its bitmask."""
     hits = read_raw(spark, data_dir, "web_events")
-    return activity.browser_maps(_user_browsers(spark, data_dir).snapshot(hits, LAST_DAY))
+    return activity.browser_maps(_user_browsers(spark, data_dir).snapshot(hits, day))
 
 
-def user_activity_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_activity_metrics(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
     """Read monthly, weekly and previous-week activity off each user's bitmask."""
-    return with_activity_metrics(USER_LISTS.bitmasks(_date_lists(spark, data_dir)).drop("date"))
+    bitmasks = USER_LISTS.bitmasks(_date_lists(spark, data_dir, day))
+    return with_activity_metrics(bitmasks.drop("date"))
 
 
-def user_activity_metrics_before_today(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_activity_metrics_before_today(
+    spark: SparkSession, data_dir: str, day: date = LAST_DAY
+) -> DataFrame:
     """Read the same metrics off a bitmask that leaves out the snapshot's own, unfinished day."""
-    bitmasks = USER_LISTS.bitmasks(_date_lists(spark, data_dir), include_today=False)
+    bitmasks = USER_LISTS.bitmasks(_date_lists(spark, data_dir, day), include_today=False)
     return with_activity_metrics(bitmasks.drop("date"))
 
 
-def growth_accounting_step(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_accounting_step(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
     """Advance every user's stored daily and weekly lifecycle state by the last day."""
     hits, warehouse = read_raw(spark, data_dir, "web_events"), Warehouse.scratch(spark)
-    activity.store_growth(warehouse, USERS.snapshot(hits, DAY_BEFORE), DAY_BEFORE)
-    activity.advance_growth(warehouse, hits, LAST_DAY)
-    return warehouse.table(activity.GROWTH_ACCOUNTING).read_partition(LAST_DAY)
+    activity.store_growth(warehouse, USERS.snapshot(hits, day - ONE_DAY), day - ONE_DAY)
+    activity.advance_growth(warehouse, hits, day)
+    return warehouse.table(activity.GROWTH_ACCOUNTING).read_partition(day)
 
 
-def growth_accounting_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_accounting_backfill(
+    spark: SparkSession, data_dir: str, day: date = LAST_DAY
+) -> DataFrame:
     """Load every user's lifecycle states for every day in one run."""
     warehouse = Warehouse.scratch(spark)
-    activity.backfill_growth(warehouse, read_raw(spark, data_dir, "web_events"), LAST_DAY)
+    activity.backfill_growth(warehouse, read_raw(spark, data_dir, "web_events"), day)
     return warehouse.table(activity.GROWTH_ACCOUNTING).read().drop("dates_active")
 
 
-def daily_load_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_load_catch_up(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
     """Work off a backlog of four days, with a stop after the third day's first table."""
     hits, warehouse = read_raw(spark, data_dir, "web_events"), Warehouse.scratch(spark)
-    first_day = LAST_DAY - 3 * ONE_DAY
+    first_day = day - 3 * ONE_DAY
     daily.seed_user_tables(warehouse, hits, first_day - ONE_DAY)
-    for day, _ in daily.catch_up_stepwise(warehouse, hits, first_day, LAST_DAY):
-        if day == DAY_BEFORE:
+    for loaded_day, _ in daily.catch_up_stepwise(warehouse, hits, first_day, day):
+        if loaded_day == day - ONE_DAY:
             break
-    daily.catch_up(warehouse, hits, first_day, LAST_DAY)
-    return daily.user_summary(warehouse, first_day, LAST_DAY)
+    daily.catch_up(warehouse, hits, first_day, day)
+    return daily.user_summary(warehouse, first_day, day)
 
 
-def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_curve(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
     """Report the share of users who are active N days after their first visit."""
-    return growth.retention_curve(_date_lists(spark, data_dir))
+    return growth.retention_curve(_date_lists(spark, data_dir, day))
 
 
-def retention_by_first_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_by_first_weekday(
+    spark: SparkSession, data_dir: str, day: date = LAST_DAY
+) -> DataFrame:
     """Read a retention curve per weekday of the first visit off the stored growth table."""
     weekday = F.dayname("first_active_date").alias("first_weekday")
-    states = growth_accounting_backfill(spark, data_dir)
+    states = growth_accounting_backfill(spark, data_dir, day)
     return growth.retention_curve_from_states(states, by=[weekday])
 
 
-def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention_matrix(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
     """Compare the weekly retention of weekly cohorts of new users."""
-    return growth.weekly_cohorts(_date_lists(spark, data_dir))
+    return growth.weekly_cohorts(_date_lists(spark, data_dir, day))
 
 
-def daily_growth_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_growth_report(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
     """Report each day's active users and the flows between lifecycle states."""
-    return growth.daily_growth(_date_lists(spark, data_dir))
+    return growth.daily_growth(_date_lists(spark, data_dir, day))
 
 
-def user_return_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_return_prediction(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
     """Forecast, a week before the last day, who comes back in that week; and show who did."""
-    as_of = LAST_DAY - 7 * ONE_DAY
-    forecast = activity_models.predict_return(_stored_snapshot(spark, data_dir, USERS), as_of)
+    as_of = day - 7 * ONE_DAY
+    forecast = activity_models.predict_return(_stored_snapshot(spark, data_dir, USERS, day), as_of)
     returned = F.array_max("dates_active") > as_of
     return forecast.select("user_id", "return_probability", returned.alias("returned"))
 
 
-def user_activity_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_activity_segments(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
     """Learn eight groups of monthly active users with similar 32-day patterns."""
-    bitmasks = USER_LISTS.bitmasks(_stored_snapshot(spark, data_dir, USERS)).drop("date")
+    bitmasks = USER_LISTS.bitmasks(_stored_snapshot(spark, data_dir, USERS, day)).drop("date")
     return activity_models.segment_patterns(bitmasks.where(F.col("datelist_int") != 0))
 
 
-def _step(spark: SparkSession, data_dir: str, load: DateListLoad) -> DataFrame:
+def _step(spark: SparkSession, data_dir: str, load: DateListLoad, day: date) -> DataFrame:
     hits, warehouse = read_raw(spark, data_dir, "web_events"), Warehouse.scratch(spark)
-    load.seed(warehouse, hits, DAY_BEFORE)
-    load.advance(warehouse, hits, LAST_DAY)
-    return warehouse.table(load.table).read_partition(LAST_DAY)
+    load.seed(warehouse, hits, day - ONE_DAY)
+    load.advance(warehouse, hits, day)
+    return warehouse.table(load.table).read_partition(day)
 
 
-def _date_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return USERS.snapshot(read_raw(spark, data_dir, "web_events"), LAST_DAY)
+def _date_lists(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
+    return USERS.snapshot(read_raw(spark, data_dir, "web_events"), day)
 
 
-def _stored_snapshot(spark: SparkSession, data_dir: str, load: DateListLoad) -> DataFrame:
+def _stored_snapshot(
+    spark: SparkSession, data_dir: str, load: DateListLoad, day: date
+) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    load.seed(warehouse, read_raw(spark, data_dir, "web_events"), LAST_DAY)
-    return warehouse.table(load.table).read_partition(LAST_DAY)
+    load.seed(warehouse, read_raw(spark, data_dir, "web_events"), day)
+    return warehouse.table(load.table).read_partition(day)
 
 
 def _user_browsers(spark: SparkSession, data_dir: str) -> DateListLoad:

@@ -8,55 +8,67 @@ from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def players_cumulative_step(spark: SparkSession, data_dir: str) -> DataFrame:
+def players_cumulative_step(
+    spark: SparkSession, data_dir: str, season: int = LAST_SEASON
+) -> DataFrame:
     """Advance the stored players snapshot by the last season."""
     seasons, warehouse = read_raw(spark, data_dir, "player_seasons"), Warehouse.scratch(spark)
-    players.seed_players(warehouse, seasons, LAST_SEASON - 1)
-    players.advance_players(warehouse, seasons, LAST_SEASON)
-    return warehouse.table(players.PLAYERS).read_partition(LAST_SEASON)
+    players.seed_players(warehouse, seasons, season - 1)
+    players.advance_players(warehouse, seasons, season)
+    return warehouse.table(players.PLAYERS).read_partition(season)
 
 
-def players_cumulative_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def players_cumulative_backfill(
+    spark: SparkSession, data_dir: str, season: int = LAST_SEASON
+) -> DataFrame:
     """Load the players snapshot of every season in one run."""
     warehouse = Warehouse.scratch(spark)
-    players.backfill_players(warehouse, read_raw(spark, data_dir, "player_seasons"), LAST_SEASON)
+    players.backfill_players(warehouse, read_raw(spark, data_dir, "player_seasons"), season)
     return warehouse.table(players.PLAYERS).read()
 
 
-def players_scd_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def players_scd_job(spark: SparkSession, data_dir: str, season: int = LAST_SEASON) -> DataFrame:
     """Rebuild the catalog table that holds the history of each player's scoring class."""
     warehouse = Warehouse.scratch(spark)
     source, target = warehouse.table(players.PLAYER_STATES), warehouse.table(players.PLAYERS_SCD)
-    source.replace(players.states(read_raw(spark, data_dir, "player_seasons"), LAST_SEASON))
+    source.replace(players.states(read_raw(spark, data_dir, "player_seasons"), season))
     players.rebuild_class_history(spark, source.register(), target.register())
     return target.read()
 
 
-def players_scd_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def players_scd_incremental(
+    spark: SparkSession, data_dir: str, season: int = LAST_SEASON
+) -> DataFrame:
     """Advance the stored history of players' class and activity by the last season."""
     seasons, warehouse = read_raw(spark, data_dir, "player_seasons"), Warehouse.scratch(spark)
-    players.seed_history(warehouse, players.states(seasons, LAST_SEASON - 1), LAST_SEASON - 1)
-    snapshot = players.states(seasons, LAST_SEASON, first=LAST_SEASON)
-    players.advance_history(warehouse, snapshot, LAST_SEASON)
-    return warehouse.table(players.PLAYERS_HISTORY).read_partition(LAST_SEASON)
+    players.seed_history(warehouse, players.states(seasons, season - 1), season - 1)
+    snapshot = players.states(seasons, season, first=season)
+    players.advance_history(warehouse, snapshot, season)
+    return warehouse.table(players.PLAYERS_HISTORY).read_partition(season)
 
 
-def players_season_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def players_season_history(
+    spark: SparkSession, data_dir: str, season: int = LAST_SEASON
+) -> DataFrame:
     """Expand the last snapshot's history arrays to a row per player and season."""
     seasons = read_raw(spark, data_dir, "player_seasons")
-    return players.season_rows(players.snapshot(seasons, LAST_SEASON))
+    return players.season_rows(players.snapshot(seasons, season))
 
 
-def players_scoring_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def players_scoring_ratio(
+    spark: SparkSession, data_dir: str, season: int = LAST_SEASON
+) -> DataFrame:
     """Compare each player's latest points per game with their first."""
     seasons = read_raw(spark, data_dir, "player_seasons")
-    return players.scoring_ratios(players.snapshot(seasons, LAST_SEASON))
+    return players.scoring_ratios(players.snapshot(seasons, season))
 
 
-def player_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_state_changes(
+    spark: SparkSession, data_dir: str, season: int = LAST_SEASON
+) -> DataFrame:
     """Label each player's season as entering, staying in, leaving or rejoining the league."""
     seasons = read_raw(spark, data_dir, "player_seasons")
-    return players.state_changes(players.states(seasons, LAST_SEASON))
+    return players.state_changes(players.states(seasons, season))
 
 
 def player_attribute_scd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,27 +77,33 @@ def player_attribute_scd(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.attribute_history(seasons, ("height", "college"))
 
 
-def actors_cumulative_step(spark: SparkSession, data_dir: str) -> DataFrame:
+def actors_cumulative_step(
+    spark: SparkSession, data_dir: str, year: int = LAST_FILM_YEAR
+) -> DataFrame:
     """Advance the stored actors snapshot by the last year's films."""
     films, warehouse = read_raw(spark, data_dir, "actor_films"), Warehouse.scratch(spark)
-    actors.seed_actors(warehouse, films, LAST_FILM_YEAR - 1)
-    actors.advance_actors(warehouse, films, LAST_FILM_YEAR)
-    snapshot = warehouse.table(actors.ACTORS).read_partition(LAST_FILM_YEAR)
+    actors.seed_actors(warehouse, films, year - 1)
+    actors.advance_actors(warehouse, films, year)
+    snapshot = warehouse.table(actors.ACTORS).read_partition(year)
     return snapshot.drop("years_since_last_active")
 
 
-def actors_scd_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def actors_scd_backfill(
+    spark: SparkSession, data_dir: str, year: int = LAST_FILM_YEAR
+) -> DataFrame:
     """Build the whole history of actors' quality class and activity in one run."""
     films, warehouse = read_raw(spark, data_dir, "actor_films"), Warehouse.scratch(spark)
-    actors.seed_history(warehouse, actors.states(films, LAST_FILM_YEAR), LAST_FILM_YEAR)
-    history = warehouse.table(actors.ACTORS_HISTORY).read_partition(LAST_FILM_YEAR)
+    actors.seed_history(warehouse, actors.states(films, year), year)
+    history = warehouse.table(actors.ACTORS_HISTORY).read_partition(year)
     return history.drop("current_year")
 
 
-def actors_scd_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def actors_scd_incremental(
+    spark: SparkSession, data_dir: str, year: int = LAST_FILM_YEAR
+) -> DataFrame:
     """Advance the stored history of actors' class and activity by the last year."""
     films, warehouse = read_raw(spark, data_dir, "actor_films"), Warehouse.scratch(spark)
-    actors.seed_history(warehouse, actors.states(films, LAST_FILM_YEAR - 1), LAST_FILM_YEAR - 1)
-    snapshot = actors.states(films, LAST_FILM_YEAR, first=LAST_FILM_YEAR)
-    actors.advance_history(warehouse, snapshot, LAST_FILM_YEAR)
-    return warehouse.table(actors.ACTORS_HISTORY).read_partition(LAST_FILM_YEAR)
+    actors.seed_history(warehouse, actors.states(films, year - 1), year - 1)
+    snapshot = actors.states(films, year, first=year)
+    actors.advance_history(warehouse, snapshot, year)
+    return warehouse.table(actors.ACTORS_HISTORY).read_partition(year)

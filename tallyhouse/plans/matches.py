@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import matches
 from tallyhouse.jobs.matches import MatchTables
+from tallyhouse.plans.parameters import MATCH_DAY
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.warehouse import Warehouse
 
-MATCH_DAY = date(2016, 1, 1)
 
-
-def matches_day_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def matches_day_join(spark: SparkSession, data_dir: str, day: date = MATCH_DAY) -> DataFrame:
     """Fetch one day's player results from tables stored by day and bucketed by match."""
     listed, details, _ = _sources(spark, data_dir)
     tables = MatchTables(Warehouse.scratch(spark))
     tables.load_by_day(listed, details)
-    return tables.results_on(MATCH_DAY)
+    return tables.results_on(day)
 
 
 def match_star_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,27 +1,34 @@
 """Plans for the reduced fact tables, which hold a month of daily counts in each row."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import monthly
+from tallyhouse.jobs.hits import ONE_DAY
 from tallyhouse.jobs.monthly import SITE_HITS
 from tallyhouse.operators.daily_arrays import daily_totals, sum_leading_days
-from tallyhouse.plans.parameters import DAY_BEFORE, LAST_DAY
+from tallyhouse.plans.parameters import LAST_DAY
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def monthly_user_site_hits_step(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_user_site_hits_step(
+    spark: SparkSession, data_dir: str, day: date = LAST_DAY
+) -> DataFrame:
     """Append the last day's hits to each user's array for the month, as a new partition."""
     hits, warehouse = read_raw(spark, data_dir, "web_events"), Warehouse.scratch(spark)
-    monthly.seed_user_hits(warehouse, hits, DAY_BEFORE)
-    monthly.advance_user_hits(warehouse, hits, LAST_DAY)
-    return warehouse.table(monthly.MONTHLY_USER_HITS).read_partition(LAST_DAY)
+    monthly.seed_user_hits(warehouse, hits, day - ONE_DAY)
+    monthly.advance_user_hits(warehouse, hits, day)
+    return warehouse.table(monthly.MONTHLY_USER_HITS).read_partition(day)
 
 
-def monthly_hits_position_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_hits_position_sums(
+    spark: SparkSession, data_dir: str, day: date = LAST_DAY
+) -> DataFrame:
     """Total a month's first two days straight from the arrays, for each daily partition."""
     warehouse = Warehouse.scratch(spark)
-    monthly.backfill_user_hits(warehouse, read_raw(spark, data_dir, "web_events"), LAST_DAY)
+    monthly.backfill_user_hits(warehouse, read_raw(spark, data_dir, "web_events"), day)
     return sum_leading_days(
         warehouse.table(monthly.MONTHLY_USER_HITS).read(),
         ["date_partition", "month_start"],
@@ -30,28 +37,32 @@ def monthly_hits_position_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def array_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def array_metrics_upsert(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
     """Merge the last day into the metric arrays in place, and then again, to no effect."""
     daily = monthly.site_hits(read_raw(spark, data_dir, "web_events"))
     warehouse = Warehouse.scratch(spark)
-    monthly.seed_metric(warehouse, SITE_HITS, daily, DAY_BEFORE)
-    monthly.merge_metric(warehouse, SITE_HITS, daily, LAST_DAY)
-    monthly.merge_metric(warehouse, SITE_HITS, daily, LAST_DAY)
+    monthly.seed_metric(warehouse, SITE_HITS, daily, day - ONE_DAY)
+    monthly.merge_metric(warehouse, SITE_HITS, daily, day)
+    monthly.merge_metric(warehouse, SITE_HITS, daily, day)
     return warehouse.table(monthly.ARRAY_METRICS).read()
 
 
-def array_metrics_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def array_metrics_daily_totals(
+    spark: SparkSession, data_dir: str, day: date = LAST_DAY
+) -> DataFrame:
     """Turn the stored metric arrays back into a total per metric and day."""
     daily = monthly.site_hits(read_raw(spark, data_dir, "web_events"))
     warehouse = Warehouse.scratch(spark)
-    monthly.seed_metric(warehouse, SITE_HITS, daily, LAST_DAY)
+    monthly.seed_metric(warehouse, SITE_HITS, daily, day)
     arrays = warehouse.table(monthly.ARRAY_METRICS).read()
     return daily_totals(arrays, ["metric_name"], "month_start", "metric_array")
 
 
-def host_activity_reduced_step(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_activity_reduced_step(
+    spark: SparkSession, data_dir: str, day: date = LAST_DAY
+) -> DataFrame:
     """Merge the last day into each host's monthly arrays of hits and unique visitors."""
     hits, warehouse = read_raw(spark, data_dir, "web_events"), Warehouse.scratch(spark)
-    monthly.seed_host_activity(warehouse, hits, DAY_BEFORE)
-    monthly.merge_host_activity(warehouse, hits, LAST_DAY)
+    monthly.seed_host_activity(warehouse, hits, day - ONE_DAY)
+    monthly.merge_host_activity(warehouse, hits, day)
     return warehouse.table(monthly.HOST_ACTIVITY).read()

@@ -1,9 +1,9 @@
-"""The periods, pages and rules that the plans run with."""
+"""The plans' default periods, and the pages and rules that they run with."""
 
 from datetime import date
 
 LAST_DAY = date(2023, 3, 31)
-DAY_BEFORE = date(2023, 3, 30)
+MATCH_DAY = date(2016, 1, 1)
 LAST_SEASON = 2022
 LAST_FILM_YEAR = 2022
 

@@ -2,6 +2,7 @@
 
 import re
 import string
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,9 +54,9 @@ def rolling_traffic_report_calendar(spark: SparkSession, data_dir: str) -> DataF
     return traffic.channel_page_report(hits, devices, CHANNEL_RULES, calendar=True)
 
 
-def host_trend_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_trend_smoothing(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
     """Smooth each host's daily hits over weeks and compare week on week."""
-    return traffic.host_trends(_hits(spark, data_dir), LAST_DAY)
+    return traffic.host_trends(_hits(spark, data_dir), day)
 
 
 def rolling_unique_visitors_approx(spark: SparkSession, data_dir: str) -> DataFrame:

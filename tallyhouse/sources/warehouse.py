@@ -143,26 +143,24 @@ class Table:
         self._writer(stored, "static", inner_columns).parquet(self._partition_path(period))
         logger.info("replaced partition %s of %s", period, self.path)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, gather: bool = False) -> None:
         """Replace the partitions that ``rows`` fall in, and keep the others.
 
         ``rows`` may be read from those same partitions: Spark stages the new files and swaps
         them in once every task has succeeded. The swap goes partition by partition, so a
         reader that runs during it can see a mix.
+
+        ``gather`` first shuffles the rows by partition into pieces of even size. Rows that span
+        many partitions need it, or every task would leave a small file in each of them.
         """
         if not self.spec.partition_by:
             raise ValueError(f"{self.spec.name} is not partitioned")
-        self._writer(self.conform(rows), "dynamic").parquet(self.path)
+        rows = self.conform(rows)
+        if gather:
+            rows = rows.hint("rebalance", *self.spec.partition_by)
+        self._writer(rows, "dynamic").parquet(self.path)
         logger.info("replaced partitions of %s", self.path)
 
-    def backfill(self, rows: DataFrame) -> None:
-        """``replace_partitions`` for rows that span many partitions.
-
-        They are first gathered by partition into pieces of even size. Otherwise every task
-        would leave a small file in every partition.
-        """
-        self.replace_partitions(rows.hint("rebalance", *self.spec.partition_by))
-
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, one per key, in place of the stored rows with the same keys.
 
@@ -179,7 +177,7 @@ class Table:
                 F.col(f"stored.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.spec.key
             )
             kept = stored.join(rows.alias("new"), same_key, "left_anti")
-            self.backfill(kept.unionByName(rows))
+            self.replace_partitions(kept.unionByName(rows), gather=True)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, in its order and with its types."""

@@ -37,18 +37,20 @@ class HitCounts:
     busy host costs no more than a quiet one.
     """
 
-    keys: tuple[str, ...] = ("host",)
+    keys: tuple[str, ...]
     window: str = "5 minutes"
+    lateness: str = "15 seconds"
 
-    def append_closed(
-        self, messages: DataFrame, target: Table, run: StreamRun, lateness: str = "15 seconds"
-    ) -> StreamingQuery:
-        """Append each window once, when event time has passed its end by ``lateness``.
+    def closed_windows(self, messages: DataFrame) -> DataFrame:
+        """A stream with each window once, when event time has passed its end by ``lateness``.
 
-        Messages that come after that are dropped, so a written row never changes.
+        Messages that come after that are dropped, so an emitted row never changes.
         """
-        hits = timed_hits(messages).withWatermark("event_time", lateness)
-        return run.append_to(self._count(hits), target)
+        return self._count(timed_hits(messages).withWatermark("event_time", self.lateness))
+
+    def append_closed(self, messages: DataFrame, target: Table, run: StreamRun) -> StreamingQuery:
+        """Append the ``closed_windows`` to a table."""
+        return run.append_to(self.closed_windows(messages), target)
 
     def closed_and_open(self, target: Table, run: StreamRun) -> DataFrame:
         """All windows after ``append_closed`` has ended: those written and those still open."""
@@ -74,3 +76,7 @@ class HitCounts:
         return windows.select(
             start.alias("event_hour"), *self.keys, F.col("count").alias("num_hits")
         )
+
+
+BY_HOST = HitCounts(("host",))
+BY_REFERRER = HitCounts(("host", "referrer"))

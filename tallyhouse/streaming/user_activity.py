@@ -61,4 +61,4 @@ def merge_delivery(
             F.when(applies, delivery).otherwise(old["last_delivery"]).alias("last_delivery"),
             shard,
         )
-        target.backfill(merged)
+        target.replace_partitions(merged, gather=True)

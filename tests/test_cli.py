@@ -6,8 +6,9 @@ from tallyhouse import cli
 from tallyhouse.jobs import activity, actors, players
 from tallyhouse.plans import activity_sql, dimensions_sql, feed_sql, matches_sql
 from tallyhouse.plans.registry import PLANS
-from tallyhouse.streaming import events
-from tests.support import assert_matches_sql, day
+from tallyhouse.sources.database import DeliveryTable, embedded_database
+from tallyhouse.streaming import events, hit_counts
+from tests.support import assert_matches_sql, assert_rows, day
 
 
 @pytest.fixture(autouse=True)
@@ -41,6 +42,18 @@ def test_report_writes_its_result(spark, data_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(output), matches_sql.TOP_MAP, data_dir)
 
 
+def test_report_takes_the_kind_of_period_that_its_plan_has(data_dir, capsys):
+    def report(plan, period):
+        cli.main(["report", plan, "--data", str(data_dir), "--period", period, "--rows", "1"])
+
+    report("user_datelist_int", "2023-02-14")
+    assert "2023-02-14" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="like 2022"):
+        report("player_state_changes", "2023-02-14")
+    with pytest.raises(SystemExit, match="doesn't depend"):
+        report("top_map", "2022")
+
+
 @pytest.mark.parametrize(
     ("command", "history", "sql"),
     [
@@ -71,3 +84,15 @@ def test_streams_work_off_the_backlog_together(run, warehouse, data_dir):
     assert_matches_sql(archive, "SELECT * FROM traffic_messages", data_dir)
     processed = warehouse.table(events.PROCESSED_EVENTS).read()
     assert_matches_sql(processed, feed_sql.STREAM_PROCESSED_EVENTS, data_dir)
+
+
+def test_closed_windows_reach_a_database_as_they_reach_a_table(
+    spark, run, warehouse, data_dir, tmp_path
+):
+    database = embedded_database(spark, str(tmp_path))
+    target = f"--url {database.url} --table windows --checkpoint {tmp_path}/progress"
+    cli.main(["stream-to-database", "hosts", "--data", str(data_dir), *target.split()])
+    run("stream hosts")
+    stored = warehouse.table(hit_counts.HITS_BY_HOST).read()
+    assert not stored.isEmpty()
+    assert_rows(DeliveryTable(spark, database, "windows").read(), stored)

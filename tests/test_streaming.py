@@ -13,7 +13,7 @@ from tallyhouse.sources.database import DeliveryTable, IncompleteDeliveryError,
 from tallyhouse.sources.raw import RAW_SCHEMAS, stream_raw
 from tallyhouse.sources.topics import FolderTopic, KafkaTopic, broker_messages
 from tallyhouse.streaming import events, hit_counts, sessions, user_activity
-from tallyhouse.streaming.hit_counts import HitCounts
+from tallyhouse.streaming.hit_counts import BY_HOST
 from tallyhouse.streaming.run import StreamRun, await_all
 from tests.awkward_tables import BROKEN_PAYLOADS
 from tests.support import assert_rows, at, data_files, day
@@ -75,23 +75,23 @@ def test_a_restart_neither_loses_nor_repeats_events(deliver, ip_ranges, warehous
 
 def test_a_window_closes_fifteen_seconds_after_its_end(deliver, warehouse):
     target = warehouse.table(hit_counts.HITS_BY_HOST)
-    counts, run = HitCounts(), StreamRun.of(target)
+    run = StreamRun.of(target)
 
     def written_after(*payloads):
-        counts.append_closed(deliver(*payloads), target, run).awaitTermination()
+        BY_HOST.append_closed(deliver(*payloads), target, run).awaitTermination()
         return target.read()
 
     closed = [(at(1, "00:00"), "h", 2), (at(1, "00:00"), None, 0)]
     assert_rows(written_after(hit("00:01"), hit("00:01", host=None), hit("00:05:14.999")), [])
     assert_rows(written_after(hit("00:02"), hit("00:05:15")), closed)
     assert_rows(written_after(hit("00:03"), hit("00:05")), closed)
-    assert_rows(counts.closed_and_open(target, run), [*closed, (at(1, "00:05"), "h", 3)])
+    assert_rows(BY_HOST.closed_and_open(target, run), [*closed, (at(1, "00:05"), "h", 3)])
 
 
 def test_another_application_can_read_the_open_windows(deliver, warehouse, pytestconfig):
     target = warehouse.table(hit_counts.HITS_BY_HOST)
     run = StreamRun.of(target)
-    HitCounts().append_closed(deliver(hit("00:01")), target, run).awaitTermination()
+    BY_HOST.append_closed(deliver(hit("00:01")), target, run).awaitTermination()
     script = (
         "from tallyhouse.session import build_session;"
         "from tallyhouse.streaming.run import StreamRun;"
@@ -107,7 +107,7 @@ def test_running_counts_resume_and_take_late_messages(deliver, warehouse):
     target = warehouse.table(hit_counts.RUNNING_HITS_BY_HOST)
 
     def messages_read(stream):
-        query = HitCounts().keep_current(stream, target, StreamRun.of(target))
+        query = BY_HOST.keep_current(stream, target, StreamRun.of(target))
         query.awaitTermination()
         return sum(progress.numInputRows for progress in query.recentProgress)
 
