@@ -85,9 +85,10 @@ def revenue_outcomes(events: DataFrame, horizon: timedelta = timedelta(hours=168
     )
     # Spark orders NaN above infinity, so this leaves out both.
     finite = F.abs("value") < float("inf")
-    purchases = events.where((F.col("event_type") == "purchase") & finite).distinct()
+    purchases = events.where((F.col("event_type") == "purchase") & finite)
+    unique = purchases.distinct().select("user_id", "ts", "value")
     spent = (
-        join_lookup(purchases.select("user_id", "ts", "value"), exposures, ["user_id"])
+        join_lookup(unique, exposures, ["user_id"], hot_keys_in=purchases)
         .where((F.col("ts") > F.col("exposed_at")) & (F.col("ts") <= F.col("exposed_at") + horizon))
         .groupBy("user_id")
         .agg(F.sum("value").alias("revenue"))

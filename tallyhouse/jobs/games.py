@@ -39,11 +39,10 @@ def points_and_wins(game_details: DataFrame, games: DataFrame) -> DataFrame:
     winner = F.when(home_team_wins == 1, F.col("home_team_id")).when(
         home_team_wins == 0, F.col("visitor_team_id")
     )
-    appearances = join_lookup(
-        box_scores(game_details, "team_id").where(present("team_id")), results, ["game_id"]
-    ).withColumn("won", F.col("team_id") == winner)
+    scores = box_scores(game_details, "team_id").where(present("team_id"))
+    appearances = join_lookup(scores, results, ["game_id"], hot_keys_in=game_details)
     groups = aggregate_levels(
-        appearances,
+        appearances.withColumn("won", F.col("team_id") == winner),
         {
             "player_team": ("player_id", "team_id"),
             "player_season": ("player_id", "season"),
@@ -100,7 +99,7 @@ def scoring_streaks(game_details: DataFrame, games: DataFrame, above: float = 10
         .groupBy(*BOX_SCORE_KEY)
         .agg(F.max("pts").alias("pts"))
     )
-    played = join_lookup(points, dates, ["game_id"])
+    played = join_lookup(points, dates, ["game_id"], hot_keys_in=game_details)
     streaks = longest_streak(played, ["player_id"], ["game_date", "game_id"], F.col("pts") > above)
     return streaks.withColumnRenamed("num_rows", "num_games")
 
@@ -112,7 +111,7 @@ def points_by_prior_class(
     seasons = games.where(present("season")).groupBy("game_id").agg(F.max("season").alias("season"))
     scored = box_scores(game_details, "player_name").where(present("pts"))
     player_seasons = (
-        join_lookup(scored, seasons, ["game_id"])
+        join_lookup(scored, seasons, ["game_id"], hot_keys_in=game_details)
         .groupBy("season", "player_id", "player_name")
         .agg(F.count("*").alias("appearances"), F.sum("pts").alias("points"))
     )

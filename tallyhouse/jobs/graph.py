@@ -131,11 +131,13 @@ def player_pairs(played: DataFrame) -> DataFrame:
 
 def named_player_pairs(game_details: DataFrame) -> DataFrame:
     """``player_pairs`` with names, which join on last so that the pairs shuffle without them."""
-    pairs, names = player_pairs(appearances(game_details)), player_names(game_details)
+    played = materialize(appearances(game_details), "appearances")
+    pairs, names = player_pairs(played), materialize(player_names(game_details), "names")
     ends = []
     for side in ("left", "right"):
         player_id, name = f"{side}_player_id", f"{side}_player_name"
-        pairs = join_lookup(pairs, names.toDF(player_id, name), [player_id])
+        regulars = played.select(F.col("player_id").alias(player_id))
+        pairs = join_lookup(pairs, names.toDF(player_id, name), [player_id], hot_keys_in=regulars)
         ends += [player_id, name]
     return pairs.select(*ends, "edge_type", *PAIR_PROPERTIES)
 
@@ -186,14 +188,14 @@ def store_graph(warehouse: Warehouse, vertices: DataFrame, edges: DataFrame) ->
 def graph_summary(warehouse: Warehouse) -> DataFrame:
     """The stored rows of each type, and how many edges have an end that is no stored vertex."""
     vertices, edges = warehouse.table(VERTICES).read(), warehouse.table(EDGES).read()
-    edges = edges.select(*EDGES.key)
+    checked = edges.select(*EDGES.key)
     for end in ("subject", "object"):
         keys = [f"{end}_identifier", f"{end}_type"]
         stored = vertices.select(*VERTICES.key, F.lit(True)).toDF(*keys, f"{end}_stored")
-        edges = join_lookup(edges, stored, keys, "left")
+        checked = join_lookup(checked, stored, keys, "left", hot_keys_in=edges)
     dangling = ~present("subject_stored", "object_stored")
     rows = vertices.select(F.lit(VERTICES.name), "type", F.lit(False)).union(
-        edges.select(F.lit(EDGES.name), "edge_type", dangling)
+        checked.select(F.lit(EDGES.name), "edge_type", dangling)
     )
     return (
         rows.toDF("table_name", "type", "dangling")

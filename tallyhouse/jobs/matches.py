@@ -170,7 +170,7 @@ def top_maps_per_medal(matches: DataFrame, medals: DataFrame) -> DataFrame:
     maps = matches.where(present("mapid")).select("match_id", "mapid", "map_name")
     # Names stay grouping keys while the rows are many: a maximum of text would sort them all.
     totals = (
-        join_lookup(medals.distinct(), maps, ["match_id"])
+        join_lookup(medals.distinct(), maps, ["match_id"], hot_keys_in=medals)
         .groupBy("medal_id", "medal_name", "mapid", "map_name")
         .agg(_total("medal_count").alias("won"))
         .groupBy("medal_id", "mapid")
@@ -196,7 +196,7 @@ def dashboard_extract(matches: DataFrame, details: DataFrame, medals: DataFrame)
     )
     match_medals = _medal_totals(medals, ["match_id"])
     match_rows = groups.join(match_medals, "match_id", "left").withColumn("is_match", F.lit(True))
-    player_rows = join_lookup(details.distinct(), groups, ["match_id"])
+    player_rows = join_lookup(details.distinct(), groups, ["match_id"], hot_keys_in=details)
     return (
         match_rows.unionByName(player_rows, allowMissingColumns=True)
         .groupBy(*group)
@@ -215,7 +215,7 @@ def compare_match_layouts(
 ) -> DataFrame:
     """Store the players' results once in each of the ``SORT_ORDERS`` and mark the smallest."""
     results = details.distinct().join(_medal_totals(medals, PLAYER_KEY), PLAYER_KEY, "left")
-    rows = join_lookup(results, matches, ["match_id"])
+    rows = join_lookup(results, matches, ["match_id"], hot_keys_in=details)
     tables = {}
     for order in SORT_ORDERS:
         label = ",".join(order) or "unsorted"

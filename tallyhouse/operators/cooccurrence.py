@@ -126,17 +126,21 @@ def _count_links(linked: DataFrame, members: DataFrame) -> DataFrame:
     The other groups add whoever is not in that one, as sets of 64 members to a word.
     """
     member = F.col("member").cast("long")
-    rosters = linked.groupBy("group", F.shiftright(member, 6).alias("word")).agg(
-        F.bit_or(single_bit(member.bitwiseAND(63))).alias("bits")
+    rosters = materialize(
+        linked.groupBy("group", F.shiftright(member, 6).alias("word")).agg(
+            F.bit_or(single_bit(member.bitwiseAND(63))).alias("bits")
+        ),
+        "rosters",
     )
     largest = members.select("member", F.col("largest.group").alias("largest"))
     others = join_lookup(linked.select("member", "group"), largest, ["member"]).where(
         F.col("group") != F.col("largest")
     )
-    met = (
+    met = materialize(
         join_lookup(others, rosters, ["group"])
         .groupBy("member", "largest", "word")
-        .agg(F.bit_or("bits").alias("met"))
+        .agg(F.bit_or("bits").alias("met")),
+        "partners",
     )
     known = rosters.withColumnRenamed("group", "largest")
     unknown = F.col("met").bitwiseAND(F.bitwise_not(F.coalesce("bits", F.lit(0))))

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import extend
@@ -37,27 +37,31 @@ class CumulativeDimension:
     def backfill(self, observations: DataFrame, last: int, first: int | None = None) -> DataFrame:
         """The snapshots from ``first``, or from each entity's own first period, through ``last``.
 
-        It takes one shuffle, and the snapshots are unfolded only after it.
+        Each observation is cumulated once and then repeated for the periods until the next one.
+        That takes one shuffle, and the snapshots are unfolded only after it.
         """
-        period = F.col(self.period)
-        observation = F.struct(self.period, *self.static, *self.history, *self.latest)
-        start = F.greatest(F.col("_timeline")[0][self.period], F.lit(first))
-        unfolded = (
-            observations.where(period <= last)
-            .groupBy(*self.keys)
-            .agg(F.sort_array(F.collect_list(observation)).alias("_timeline"))
-            .withColumn(self.period, F.explode(F.sequence(start, F.lit(last), F.lit(1))))
-            .withColumn("_seen", F.filter("_timeline", lambda row: row[self.period] <= period))
-        )
-        seen = F.col("_seen")
-        newest = F.element_at(seen, -1)
-        return unfolded.select(
+        timeline = Window.partitionBy(*self.keys).orderBy(self.period)
+        so_far = timeline.rowsBetween(Window.unboundedPreceding, 0)
+        cumulated = observations.where(F.col(self.period) <= last).select(
             *self.keys,
-            *(F.get(F.array_compact(seen[name]), 0).alias(name) for name in self.static),
-            *(F.flatten(seen[name]).alias(name) for name in self.history),
-            *(newest[name].alias(name) for name in self.latest),
-            *self._activity(period - newest[self.period]),
-            period,
+            *(F.first(name, ignorenulls=True).over(so_far).alias(name) for name in self.static),
+            *(F.flatten(F.collect_list(name).over(so_far)).alias(name) for name in self.history),
+            *self.latest,
+            F.col(self.period).alias("_observed"),
+            F.greatest(self.period, F.lit(first)).alias("_from"),
+            (F.lead(self.period, 1, last + 1).over(timeline) - 1).alias("_until"),
+        )
+        return (
+            cumulated.where(F.col("_from") <= F.col("_until"))
+            .withColumn(self.period, F.explode(F.sequence("_from", "_until")))
+            .select(
+                *self.keys,
+                *self.static,
+                *self.history,
+                *self.latest,
+                *self._activity(F.col(self.period) - F.col("_observed")),
+                self.period,
+            )
         )
 
     def advance(self, previous: DataFrame, observations: DataFrame, period: int) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.arrays import set_position
 from tallyhouse.operators.joins import merge_by_key
 
+LONGEST_MONTH = 31
+
 
 @dataclass(frozen=True)
 class DailyArrays:
@@ -26,21 +28,19 @@ class DailyArrays:
 
     def backfill(self, daily: DataFrame, last_day: date) -> DataFrame:
         """All months through ``last_day``; only the arrays of its own month may end early."""
-        month_end = F.least(F.last_day(self.month), F.lit(last_day))
-        days = F.sequence(F.lit(1), F.dayofmonth(month_end))
+        on_days = [F.col("_day") == day for day in range(1, LONGEST_MONTH + 1)]
+        length = F.dayofmonth(F.least(F.last_day(self.month), F.lit(last_day)))
 
         def values(measure: str) -> Column:
-            totals = F.col("_totals")
-            return F.transform(
-                days, lambda day: self._filled(F.try_element_at(totals, day)[measure])
-            )
+            totals = (self._filled(F.max(F.when(on_day, F.col(measure)))) for on_day in on_days)
+            return F.slice(F.array(*totals), 1, length)
 
-        entry = F.struct(F.dayofmonth("event_date"), F.struct(*self.measures))
         return (
             daily.where(F.col("event_date") <= last_day)
-            .groupBy(*self.keys, F.trunc("event_date", "month").alias(self.month))
-            .agg(F.map_from_entries(F.collect_list(entry)).alias("_totals"))
-            .select(*self.keys, self.month, *(values(name).alias(name) for name in self.measures))
+            .withColumn("_day", F.dayofmonth("event_date"))
+            .withColumn(self.month, F.trunc("event_date", "month"))
+            .groupBy(*self.keys, self.month)
+            .agg(*(values(name).alias(name) for name in self.measures))
         )
 
     def set_day(self, stored: DataFrame, daily: DataFrame, day: date) -> DataFrame:

@@ -28,7 +28,7 @@ def page_conversion(hits: DataFrame, goal: str, include_exits: bool = False) ->
     if not include_exits:
         counted = counted.where(time < F.col("_last_hit"))
     return (
-        counted.select("user_id", time, "url", (time < F.col("_last_goal")).alias("_converts"))
+        counted.select(*_USER_DAY, time, "url", (time < F.col("_last_goal")).alias("_converts"))
         .distinct()
         .groupBy("url")
         .agg(

@@ -21,18 +21,26 @@ HotKeys = dict[int, list[int]]
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot_keys_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``lookup`` that has few rows per key.
 
     The lookup is broadcast if its size allows. Otherwise the hot keys are found and salted. A
     stream's hot keys can't be known ahead, so all of its keys are salted a few ways.
+
+    Finding them takes a pass over ``rows``. Where those are costly to compute, ``hot_keys_in``
+    names a table with the same hot keys, such as the raw table that they come from.
     """
     if fits_in_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if rows.isStreaming:
         return _join_on_salt(rows, lookup, keys, how, F.lit(STREAM_SALTS))
-    return join_salted(rows, lookup, keys, find_hot_keys(rows, keys), how)
+    hot_keys = find_hot_keys(rows if hot_keys_in is None else hot_keys_in, keys)
+    return join_salted(rows, lookup, keys, hot_keys, how)
 
 
 def fits_in_broadcast(rows: DataFrame) -> bool:

@@ -5,6 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import is_local
 from tallyhouse.sources.folders import create_until_exit
 
 
@@ -38,7 +39,7 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = f"{tempfile.gettempdir()}/tallyhouse-{uuid4().hex}"
         create_until_exit(spark, folder)

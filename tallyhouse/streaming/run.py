@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.session import is_local, session_settings, shuffle_partitions
 from tallyhouse.sources import folders
 from tallyhouse.sources.warehouse import Table
 
@@ -28,18 +29,26 @@ class StreamRun:
         """The run of the stream that writes ``target``, checkpointed in the table's warehouse."""
         return cls(f"{target.warehouse.root}/checkpoints/{target.spec.name}", interval)
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start the stream behind ``writer``."""
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start the stream behind ``writer``.
+
+        Spark never merges a stream's partitions, and each one saves its state in every batch.
+        On one machine there are therefore no more of them than cores.
+        """
         if self.interval:
             writer = writer.trigger(processingTime=self.interval)
         else:
             writer = writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", self.checkpoint).start()
+        partitions = shuffle_partitions(spark)
+        if is_local(spark):
+            partitions = min(partitions, spark.sparkContext.defaultParallelism)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            return writer.option("checkpointLocation", self.checkpoint).start()
 
     def append_to(self, rows: DataFrame, table: Table) -> StreamingQuery:
         """Append each row exactly once to a table that only this stream writes."""
         writer = table.conform(rows).writeStream.format("parquet").option("path", table.path)
-        return self.start(writer.partitionBy(*table.spec.partition_by))
+        return self.start(rows.sparkSession, writer.partitionBy(*table.spec.partition_by))
 
     def for_each_delivery(
         self, rows: DataFrame, handle: DeliveryHandler, mode: str = "append"
@@ -53,7 +62,8 @@ class StreamRun:
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(batch, f"{stream_id}:{batch_id}")
 
-        return self.start(rows.writeStream.outputMode(mode).foreachBatch(deliver))
+        writer = rows.writeStream.outputMode(mode).foreachBatch(deliver)
+        return self.start(rows.sparkSession, writer)
 
     def open_groups(self, spark: SparkSession) -> DataFrame | None:
         """The ``key`` and ``value`` of each group in the stream's state; None before it has any."""
