@@ -5,7 +5,7 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -84,14 +84,19 @@ def load_actors(spark: SparkSession, options: Namespace) -> None:
 def load_day(spark: SparkSession, options: Namespace) -> None:
     """Load one day of every table that is built from web hits."""
     hits, devices = (read_raw(spark, options.data, table) for table in ("web_events", "devices"))
-    load = daily.seed_all if options.seed else daily.advance_all
-    load(_warehouse(spark, options), hits, devices, options.day)
+    warehouse, day = _warehouse(spark, options), options.day
+    if options.seed:
+        daily.seed_all(warehouse, hits, devices, day)
+    else:
+        first_day = day - timedelta(days=options.restate)
+        daily.load_days(warehouse, hits, daily.all_steps(devices), first_day, day)
 
 
 def catch_up(spark: SparkSession, options: Namespace) -> None:
-    """Load whatever the users' date lists, bitmasks and growth states lack in a range of days."""
-    hits, warehouse = read_raw(spark, options.data, "web_events"), _warehouse(spark, options)
-    for day, table in daily.catch_up_stepwise(warehouse, hits, options.first, options.last):
+    """Load whatever the tables of load-day lack in a range of days."""
+    hits, devices = (read_raw(spark, options.data, table) for table in ("web_events", "devices"))
+    warehouse, steps = _warehouse(spark, options), daily.all_steps(devices)
+    for day, table in daily.catch_up_stepwise(warehouse, hits, steps, options.first, options.last):
         print(f"loaded {table} for {day}", flush=True)
 
 
@@ -235,7 +240,11 @@ def _parser() -> ArgumentParser:
     reports.add_argument("--rows", type=int, default=20, help="how many rows to show")
     add(load_players, periodic).add_argument("season", type=int)
     add(load_actors, periodic).add_argument("year", type=int)
-    add(load_day, periodic).add_argument("day", type=date.fromisoformat)
+    one_day = add(load_day, periodic)
+    one_day.add_argument("day", type=date.fromisoformat)
+    one_day.add_argument(
+        "--restate", type=int, default=0, metavar="N", help="first reload N days, for late hits"
+    )
     backlog = add(catch_up, warehouse)
     backlog.add_argument("first", type=date.fromisoformat)
     backlog.add_argument("last", type=date.fromisoformat)

@@ -1,6 +1,6 @@
 """The daily load: the tables that are built from web hits, in the order that they depend on."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from datetime import date
 from functools import partial
 
@@ -10,12 +10,38 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs import activity, monthly, traffic
 from tallyhouse.jobs.activity import GROWTH_ACCOUNTING, USER_DATELIST_INT, USERS, USERS_CUMULATED
 from tallyhouse.jobs.hits import ONE_DAY
-from tallyhouse.session import cached, run_together
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.session import run_together
+from tallyhouse.sources.warehouse import TableSpec, Warehouse
+
+# A day's steps in order, each under the table whose partition for that day it writes last.
+Steps = Mapping[TableSpec, Callable[[Warehouse, DataFrame, date], None]]
+
+USER_STEPS: Steps = {
+    USERS_CUMULATED: USERS.advance,
+    USER_DATELIST_INT: lambda warehouse, _, day: activity.load_bitmasks(warehouse, day),
+    GROWTH_ACCOUNTING: lambda warehouse, _, day: _load_growth(warehouse, day),
+}
+
+
+def all_steps(devices: DataFrame) -> Steps:
+    """The ``USER_STEPS``, followed by those of every other table that is built from hits."""
+    return {
+        **USER_STEPS,
+        activity.USER_DEVICES_CUMULATED: activity.user_browsers(devices).advance,
+        activity.HOSTS_CUMULATED: activity.HOSTS.advance,
+        monthly.MONTHLY_USER_HITS: _advance_monthly_tables,
+    }
+
+
+def seed_user_tables(warehouse: Warehouse, hits: DataFrame, day: date) -> None:
+    """Store the tables of the ``USER_STEPS`` as of ``day``, from all hits up to it."""
+    USERS.seed(warehouse, hits, day)
+    activity.load_bitmasks(warehouse, day)
+    _load_growth(warehouse, day)
 
 
 def seed_all(warehouse: Warehouse, hits: DataFrame, devices: DataFrame, day: date) -> None:
-    """Store every table as of ``day``, from all hits up to it."""
+    """Store the tables of ``all_steps`` as of ``day``, from all hits up to it."""
     so_far = hits.where(F.to_date("event_time") <= day)
     run_together(
         warehouse.spark,
@@ -29,60 +55,37 @@ def seed_all(warehouse: Warehouse, hits: DataFrame, devices: DataFrame, day: dat
     )
 
 
-def advance_all(warehouse: Warehouse, hits: DataFrame, devices: DataFrame, day: date) -> None:
-    """Advance every table by ``day``, reading that day's hits once for all of them."""
-    with cached(hits.where(F.to_date("event_time") == day).drop("url", "referrer")) as today:
-        # This goes first, so that a skipped day stops the load before any table has changed.
-        USERS.advance(warehouse, today, day)
-        site_hits = monthly.site_hits(today)
-        run_together(
-            warehouse.spark,
-            partial(activity.load_bitmasks, warehouse, day),
-            partial(_load_growth, warehouse, day),
-            partial(activity.user_browsers(devices).advance, warehouse, today, day),
-            partial(activity.HOSTS.advance, warehouse, today, day),
-            partial(monthly.advance_user_hits, warehouse, today, day),
-            partial(monthly.merge_metric, warehouse, monthly.SITE_HITS, site_hits, day),
-            partial(monthly.merge_host_activity, warehouse, today, day),
-            partial(traffic.store_visitor_sketches, warehouse, today),
-        )
-
-
-def seed_user_tables(warehouse: Warehouse, hits: DataFrame, day: date) -> None:
-    """Store the date lists, bitmasks and growth states of ``day``, for ``catch_up`` to build on."""
-    USERS.seed(warehouse, hits, day)
-    activity.load_bitmasks(warehouse, day)
-    _load_growth(warehouse, day)
-
-
 def catch_up(
-    warehouse: Warehouse, hits: DataFrame, first_day: date, last_day: date
+    warehouse: Warehouse, hits: DataFrame, steps: Steps, first_day: date, last_day: date
 ) -> list[tuple[date, str]]:
-    """Load whatever the three user tables lack in a range of days, and return what that was."""
-    return list(catch_up_stepwise(warehouse, hits, first_day, last_day))
+    """Run the steps that aren't finished in a range of days, and return their days and tables."""
+    return list(catch_up_stepwise(warehouse, hits, steps, first_day, last_day))
 
 
 def catch_up_stepwise(
-    warehouse: Warehouse, hits: DataFrame, first_day: date, last_day: date
+    warehouse: Warehouse, hits: DataFrame, steps: Steps, first_day: date, last_day: date
 ) -> Iterator[tuple[date, str]]:
-    """``catch_up``, yielding the day and the table's name after each write.
+    """``catch_up``, yielding the day and the table's name after each step.
 
     The finished partitions are the only record of progress. A run can stop at any point, and
     the next one carries on with the first partition that is missing.
     """
-    loads = {
-        USERS_CUMULATED: partial(USERS.advance, warehouse, hits),
-        USER_DATELIST_INT: partial(activity.load_bitmasks, warehouse),
-        GROWTH_ACCOUNTING: partial(_load_growth, warehouse),
-    }
-    for offset in range((last_day - first_day).days + 1):
-        day = first_day + offset * ONE_DAY
-        for spec, load in loads.items():
+    for day in _days(first_day, last_day):
+        for spec, step in steps.items():
             if not warehouse.table(spec).has_partition(day):
-                load(day)
+                step(warehouse, hits, day)
                 yield day, spec.name
 
 
+def load_days(
+    warehouse: Warehouse, hits: DataFrame, steps: Steps, first_day: date, last_day: date
+) -> None:
+    """Run every step in a range of days, finished or not, as is needed when hits came late."""
+    for day in _days(first_day, last_day):
+        for step in steps.values():
+            step(warehouse, hits, day)
+
+
 def user_summary(warehouse: Warehouse, first_day: date, last_day: date) -> DataFrame:
     """Each user's active days, bitmask and daily state per date, from the three user tables."""
     date_lists, bitmasks, states = (
@@ -100,3 +103,19 @@ def user_summary(warehouse: Warehouse, first_day: date, last_day: date) -> DataF
 def _load_growth(warehouse: Warehouse, day: date) -> None:
     # The day's date lists are already merged, so its states need no second join.
     activity.store_growth(warehouse, warehouse.table(USERS_CUMULATED).read_partition(day), day)
+
+
+def _advance_monthly_tables(warehouse: Warehouse, hits: DataFrame, day: date) -> None:
+    # These merges leave no partition for the day, so they come before the write that does.
+    today = hits.where(F.to_date("event_time") == day)
+    run_together(
+        warehouse.spark,
+        partial(monthly.merge_metric, warehouse, monthly.SITE_HITS, monthly.site_hits(today), day),
+        partial(monthly.merge_host_activity, warehouse, today, day),
+        partial(traffic.store_visitor_sketches, warehouse, today),
+    )
+    monthly.advance_user_hits(warehouse, today, day)
+
+
+def _days(first_day: date, last_day: date) -> list[date]:
+    return [first_day + offset * ONE_DAY for offset in range((last_day - first_day).days + 1)]

@@ -1,7 +1,8 @@
 """Daily hit counts per host that stay right when messages come days late or twice.
 
-A ledger remembers the SHA-256 digest of each payload and the load that first brought it. Equal
-payloads have equal event dates, so a load consults only the dates that it touches.
+A ledger holds the SHA-256 digest of each payload that each load brought. A hit belongs to the
+earliest load with its digest. Equal payloads have equal event dates, so a load has to consult
+and restate only the dates that it touches.
 """
 
 from datetime import date
@@ -11,14 +12,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import utc_clock_time
 from tallyhouse.jobs.feed import timed_hits
-from tallyhouse.operators.joins import merge_by_key
-from tallyhouse.session import cached
 from tallyhouse.sources.warehouse import TableSpec, Warehouse, among_values_of
 
 LEDGER = TableSpec(
     "hit_ledger",
     "digest binary, host string, load_date date, event_date date",
-    key=("digest",),
+    key=("digest", "load_date"),
     partition_by=("load_date", "event_date"),
 )
 DAILY_HOST_HITS = TableSpec(
@@ -37,38 +36,26 @@ def merge_all_arrivals(warehouse: Warehouse, messages: DataFrame) -> None:
 
 
 def merge_arrivals(warehouse: Warehouse, messages: DataFrame, day: date) -> None:
-    """Merge the messages received on ``day``. Days must first be merged in order.
-
-    A load can be repeated at any later time, also after a failure between its two writes.
-    """
+    """Merge the messages received on ``day``. Loads may be repeated and may come in any order."""
     arrived = timed_hits(messages.where(F.to_date("received_at") == day)).select(
         F.unhex(F.sha2("payload", 256)).alias("digest"),
         "host",
-        F.lit(day).alias("load_date"),
         F.to_date(utc_clock_time(F.col("event_time"))).alias("event_date"),
     )
-    ledger, counts = warehouse.table(LEDGER), warehouse.table(DAILY_HOST_HITS)
-    with cached(arrived):
-        touched = among_values_of(arrived, "event_date")
-        known = ledger.read().where(touched & (F.col("load_date") < day))
-        ledger.replace_partitions(arrived.distinct().join(known, "digest", "left_anti"))
-    new_hits = ledger.read().where(F.col("load_date") == day)
-    counts.replace_partitions(_add_hits(counts.read().where(touched), new_hits, day))
-
-
-def _add_hits(stored: DataFrame, new_hits: DataFrame, day: date) -> DataFrame:
-    """Add the hits of the load of ``day`` to the stored rows that don't include it yet."""
-    added = new_hits.groupBy(*DAILY_HOST_HITS.key).agg(
-        F.count("*").alias("num_hits"), F.count_if(F.col("event_date") < day).alias("late_hits")
-    )
-    old, new = F.col("previous"), F.col("current")
-    applies = new.isNotNull() & (old.isNull() | (old["last_changed_on"] < day))
-    totals = (
-        (F.zeroifnull(old[name]) + F.when(applies, new[name]).otherwise(0)).alias(name)
-        for name in ("num_hits", "late_hits")
-    )
-    return merge_by_key(stored, added, DAILY_HOST_HITS.key).select(
-        *DAILY_HOST_HITS.key,
-        *totals,
-        F.when(applies, day).otherwise(old["last_changed_on"]).alias("last_changed_on"),
+    ledger = warehouse.table(LEDGER)
+    ledger.replace_partition(day, arrived)
+    touched = among_values_of(ledger.read_partition(day), "event_date")
+    warehouse.table(DAILY_HOST_HITS).replace_partitions(_count_hits(ledger.read().where(touched)))
+
+
+def _count_hits(ledger: DataFrame) -> DataFrame:
+    return (
+        ledger.groupBy(*DAILY_HOST_HITS.key, "digest")
+        .agg(F.min("load_date").alias("first_load"))
+        .groupBy(*DAILY_HOST_HITS.key)
+        .agg(
+            F.count("*").alias("num_hits"),
+            F.count_if(F.col("first_load") > F.col("event_date")).alias("late_hits"),
+            F.max("first_load").alias("last_changed_on"),
+        )
     )

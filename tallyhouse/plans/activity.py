@@ -92,10 +92,10 @@ def daily_load_catch_up(spark: SparkSession, data_dir: str, day: date = LAST_DAY
     hits, warehouse = read_raw(spark, data_dir, "web_events"), Warehouse.scratch(spark)
     first_day = day - 3 * ONE_DAY
     daily.seed_user_tables(warehouse, hits, first_day - ONE_DAY)
-    for loaded_day, _ in daily.catch_up_stepwise(warehouse, hits, first_day, day):
+    for loaded_day, _ in daily.catch_up_stepwise(warehouse, hits, daily.USER_STEPS, first_day, day):
         if loaded_day == day - ONE_DAY:
             break
-    daily.catch_up(warehouse, hits, first_day, day)
+    daily.catch_up(warehouse, hits, daily.USER_STEPS, first_day, day)
     return daily.user_summary(warehouse, first_day, day)
 
 

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import HOT_KEY_ROWS_SETTING
 from tallyhouse.session import build_session, session_settings
 from tallyhouse.sources.raw import RAW_SCHEMAS
 from tallyhouse.sources.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -53,9 +53,8 @@ def awkward_dir(spark, tmp_path_factory) -> Path:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Plan as for large tables: nothing is broadcast, and a few rows make a key hot."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "5"}
-    with session_settings(spark, settings):
+    """Plan the test's queries as for large tables."""
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

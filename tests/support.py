@@ -9,8 +9,11 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.joins import HOT_KEY_ROWS_SETTING
 from tallyhouse.sources.raw import RAW_SCHEMAS
 
+# Settings under which nothing is broadcast and a few rows make a key hot.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "5"}
 JSON_COLUMNS = ("properties", "geodata")
 
 

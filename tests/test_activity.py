@@ -62,25 +62,25 @@ def test_growth_report_has_a_row_for_days_without_monthly_users(frame):
 def test_catch_up_completes_a_stopped_day_and_redoes_nothing(visits, warehouse):
     hits = visits((1, 1), (1, 3), (2, 2))
     daily.seed_user_tables(warehouse, hits, day(1))
-    first_run = daily.catch_up_stepwise(warehouse, hits, day(2), day(3))
+    first_run = daily.catch_up_stepwise(warehouse, hits, daily.USER_STEPS, day(2), day(3))
     assert [next(first_run) for _ in range(4)][-1] == (day(3), "users_cumulated")
     # What a run that was killed in the middle of the next write leaves behind.
     Path(warehouse.root, "user_datelist_int", f"date={day(3)}", "_temporary").mkdir(parents=True)
     finished = data_files(warehouse.root)
 
-    assert daily.catch_up(warehouse, hits, day(2), day(3)) == [
+    assert daily.catch_up(warehouse, hits, daily.USER_STEPS, day(2), day(3)) == [
         (day(3), "user_datelist_int"),
         (day(3), "users_growth_accounting"),
     ]
     assert finished < data_files(warehouse.root)
-    assert daily.catch_up(warehouse, hits, day(2), day(3)) == []
+    assert daily.catch_up(warehouse, hits, daily.USER_STEPS, day(2), day(3)) == []
     assert_rows(
         daily.user_summary(warehouse, day(3), day(3)),
         [(1, day(3), 2, 0xA0000000, "Resurrected"), (2, day(3), 1, 0x40000000, "Churned")],
     )
 
 
-def test_daily_load_across_a_month_end_equals_a_fresh_seed(spark, raw, warehouse, tmp_path):
+def test_a_restated_day_after_a_month_end_equals_a_fresh_seed(spark, raw, warehouse, tmp_path):
     hits = raw(
         "web_events",
         "user_id event_time host device_id",
@@ -88,10 +88,11 @@ def test_daily_load_across_a_month_end_equals_a_fresh_seed(spark, raw, warehouse
     )
     devices = raw("devices", "device_id browser_type", [(1, "x"), (1, None)])
     daily.seed_all(warehouse, hits, devices, date(2023, 2, 28))
+    steps = daily.all_steps(devices)
     with pytest.raises(MissingPartitionError):
-        daily.advance_all(warehouse, hits, devices, day(2))
-    daily.advance_all(warehouse, hits, devices, day(1))
-    daily.advance_all(warehouse, hits, devices, day(1))
+        daily.load_days(warehouse, hits, steps, day(2), day(2))
+    daily.catch_up(warehouse, hits.where("host = 'a'"), steps, day(1), day(1))
+    daily.load_days(warehouse, hits, steps, day(1), day(1))
 
     fresh = Warehouse(spark, str(tmp_path / "fresh"))
     daily.seed_all(fresh, hits, devices, day(1))

@@ -73,7 +73,7 @@ def test_a_dimension_is_seeded_and_then_advanced(run, warehouse, data_dir, comma
 def test_catch_up_follows_a_seeded_day(run, warehouse, data_dir, capsys):
     run("load-day 2023-03-30 --seed")
     run("catch-up 2023-03-30 2023-03-31")
-    assert capsys.readouterr().out.count("for 2023-03-31") == 3
+    assert capsys.readouterr().out.count("for 2023-03-31") == 6
     states = warehouse.table(activity.GROWTH_ACCOUNTING).read_partition(day(31))
     assert_matches_sql(states, activity_sql.GROWTH_ACCOUNTING_STEP, data_dir)
 

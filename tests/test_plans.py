@@ -1,11 +1,13 @@
 """Every plan against the DuckDB query that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from tallyhouse.plans.registry import PLANS
-from tests.support import assert_matches_sql
+from tallyhouse.session import session_settings
+from tests.support import AS_IF_LARGE, assert_matches_sql
 
 SQL = {
     name: getattr(import_module(f"{plan.__module__}_sql"), name.upper(), None)
@@ -14,14 +16,29 @@ SQL = {
 EXACT_PLANS = [name for name, sql in SQL.items() if sql]
 
 
-@pytest.mark.parametrize("name", EXACT_PLANS)
-def test_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(PLANS[name](spark, str(sample_dir)), SQL[name], sample_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir):
+    """The outcome of each selected test. They run a few at a time, as one leaves cores idle."""
+    cases = {"sample": (sample_dir, {}), "awkward_as_if_large": (awkward_dir, AS_IF_LARGE)}
+
+    def compare(name, tables):
+        session, (data_dir, settings) = spark.newSession(), cases[tables]
+        with session_settings(session, settings):
+            assert_matches_sql(PLANS[name](session, str(data_dir)), SQL[name], data_dir)
+
+    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (params["name"], params["tables"]): pool.submit(compare, **params)
+        for params in (item.callspec.params for item in selected)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward_as_if_large"])
 @pytest.mark.parametrize("name", EXACT_PLANS)
-def test_awkward_tables_planned_as_if_large(spark, awkward_dir, as_if_large, name):
-    assert_matches_sql(PLANS[name](spark, str(awkward_dir)), SQL[name], awkward_dir)
+def test_plan_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 def test_only_estimates_models_and_file_sizes_go_without_sql():
