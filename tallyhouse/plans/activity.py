@@ -16,19 +16,19 @@ from tallyhouse.sources.warehouse import Warehouse
 
 
 def users_cumulated_step(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
-    """Advance every user's stored list of active dates by the last day."""
+    """Advance every user's stored list of active dates by one day."""
     return _step(spark, data_dir, USERS, day)
 
 
 def user_devices_cumulated_step(
     spark: SparkSession, data_dir: str, day: date = LAST_DAY
 ) -> DataFrame:
-    """Advance the stored active dates of every user and browser by the last day."""
+    """Advance the stored active dates of every user and browser by one day."""
     return _step(spark, data_dir, _user_browsers(spark, data_dir), day)
 
 
 def hosts_cumulated_step(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
-    """Advance every host's stored list of dates with traffic by the last day."""
+    """Advance every host's stored list of dates with traffic by one day."""
     return _step(spark, data_dir, HOSTS, day)
 
 
@@ -65,13 +65,13 @@ def user_activity_metrics(spark: SparkSession, data_dir: str, day: date = LAST_D
 def user_activity_metrics_before_today(
     spark: SparkSession, data_dir: str, day: date = LAST_DAY
 ) -> DataFrame:
-    """Read the same metrics off a bitmask that leaves out the snapshot's own, unfinished day."""
+    """Read users' activity metrics off a bitmask that leaves out the snapshot's own day."""
     bitmasks = USER_LISTS.bitmasks(_date_lists(spark, data_dir, day), include_today=False)
     return with_activity_metrics(bitmasks.drop("date"))
 
 
 def growth_accounting_step(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
-    """Advance every user's stored daily and weekly lifecycle state by the last day."""
+    """Advance every user's stored daily and weekly lifecycle state by one day."""
     hits, warehouse = read_raw(spark, data_dir, "web_events"), Warehouse.scratch(spark)
     activity.store_growth(warehouse, USERS.snapshot(hits, day - ONE_DAY), day - ONE_DAY)
     activity.advance_growth(warehouse, hits, day)
@@ -124,7 +124,7 @@ def daily_growth_report(spark: SparkSession, data_dir: str, day: date = LAST_DAY
 
 
 def user_return_prediction(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
-    """Forecast, a week before the last day, who comes back in that week; and show who did."""
+    """Forecast, from a week earlier, who comes back in the week up to the day, and who did."""
     as_of = day - 7 * ONE_DAY
     forecast = activity_models.predict_return(_stored_snapshot(spark, data_dir, USERS, day), as_of)
     returned = F.array_max("dates_active") > as_of

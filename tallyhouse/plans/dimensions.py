@@ -11,7 +11,7 @@ from tallyhouse.sources.warehouse import Warehouse
 def players_cumulative_step(
     spark: SparkSession, data_dir: str, season: int = LAST_SEASON
 ) -> DataFrame:
-    """Advance the stored players snapshot by the last season."""
+    """Advance the stored players snapshot by one season."""
     seasons, warehouse = read_raw(spark, data_dir, "player_seasons"), Warehouse.scratch(spark)
     players.seed_players(warehouse, seasons, season - 1)
     players.advance_players(warehouse, seasons, season)
@@ -39,7 +39,7 @@ def players_scd_job(spark: SparkSession, data_dir: str, season: int = LAST_SEASO
 def players_scd_incremental(
     spark: SparkSession, data_dir: str, season: int = LAST_SEASON
 ) -> DataFrame:
-    """Advance the stored history of players' class and activity by the last season."""
+    """Advance the stored history of players' class and activity by one season."""
     seasons, warehouse = read_raw(spark, data_dir, "player_seasons"), Warehouse.scratch(spark)
     players.seed_history(warehouse, players.states(seasons, season - 1), season - 1)
     snapshot = players.states(seasons, season, first=season)
@@ -80,7 +80,7 @@ def player_attribute_scd(spark: SparkSession, data_dir: str) -> DataFrame:
 def actors_cumulative_step(
     spark: SparkSession, data_dir: str, year: int = LAST_FILM_YEAR
 ) -> DataFrame:
-    """Advance the stored actors snapshot by the last year's films."""
+    """Advance the stored actors snapshot by one year's films."""
     films, warehouse = read_raw(spark, data_dir, "actor_films"), Warehouse.scratch(spark)
     actors.seed_actors(warehouse, films, year - 1)
     actors.advance_actors(warehouse, films, year)
@@ -101,7 +101,7 @@ def actors_scd_backfill(
 def actors_scd_incremental(
     spark: SparkSession, data_dir: str, year: int = LAST_FILM_YEAR
 ) -> DataFrame:
-    """Advance the stored history of actors' class and activity by the last year."""
+    """Advance the stored history of actors' class and activity by one year."""
     films, warehouse = read_raw(spark, data_dir, "actor_films"), Warehouse.scratch(spark)
     actors.seed_history(warehouse, actors.states(films, year - 1), year - 1)
     snapshot = actors.states(films, year, first=year)

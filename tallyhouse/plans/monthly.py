@@ -16,7 +16,7 @@ from tallyhouse.sources.warehouse import Warehouse
 def monthly_user_site_hits_step(
     spark: SparkSession, data_dir: str, day: date = LAST_DAY
 ) -> DataFrame:
-    """Append the last day's hits to each user's array for the month, as a new partition."""
+    """Append one day's hits to each user's array for the month, as a new partition."""
     hits, warehouse = read_raw(spark, data_dir, "web_events"), Warehouse.scratch(spark)
     monthly.seed_user_hits(warehouse, hits, day - ONE_DAY)
     monthly.advance_user_hits(warehouse, hits, day)
@@ -38,7 +38,7 @@ def monthly_hits_position_sums(
 
 
 def array_metrics_upsert(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
-    """Merge the last day into the metric arrays in place, and then again, to no effect."""
+    """Merge one day into the metric arrays in place, and then again, to no effect."""
     daily = monthly.site_hits(read_raw(spark, data_dir, "web_events"))
     warehouse = Warehouse.scratch(spark)
     monthly.seed_metric(warehouse, SITE_HITS, daily, day - ONE_DAY)
@@ -61,7 +61,7 @@ def array_metrics_daily_totals(
 def host_activity_reduced_step(
     spark: SparkSession, data_dir: str, day: date = LAST_DAY
 ) -> DataFrame:
-    """Merge the last day into each host's monthly arrays of hits and unique visitors."""
+    """Merge one day into each host's monthly arrays of hits and unique visitors."""
     hits, warehouse = read_raw(spark, data_dir, "web_events"), Warehouse.scratch(spark)
     monthly.seed_host_activity(warehouse, hits, day - ONE_DAY)
     monthly.merge_host_activity(warehouse, hits, day)

@@ -43,7 +43,7 @@ def device_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_user_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the same users in pages of 100, so that no row grows with a device's popularity."""
+    """List each device's users in pages of 100, so that no row grows with its popularity."""
     devices = read_raw(spark, data_dir, "devices")
     return rollups.device_user_pages(_aggregate(spark, data_dir), devices, page_size=100)
 

@@ -20,7 +20,7 @@ def funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funnel_conversion_with_exits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the same shares, counting the hits after which the user left as not converting."""
+    """Find each busy page's conversion, counting a day's last hits as not converting."""
     return traffic.converting_pages(_hits(spark, data_dir), SIGNUP_DONE, include_exits=True)
 
 
@@ -49,7 +49,7 @@ def rolling_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_traffic_report_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the same with weeks of seven calendar days that don't overlap."""
+    """Report daily hits per channel and page, with weeks of seven calendar days."""
     hits, devices = _hits(spark, data_dir), read_raw(spark, data_dir, "devices")
     return traffic.channel_page_report(hits, devices, CHANNEL_RULES, calendar=True)
 

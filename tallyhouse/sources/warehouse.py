@@ -138,6 +138,7 @@ class Table:
 
     def replace_partition(self, period: Period, rows: DataFrame) -> None:
         """Replace one partition, even with no rows. ``rows`` may be read from the others."""
+        self._require_plain_partitions()
         column, *inner_columns = self.spec.partition_by
         stored = self.conform(rows.withColumn(column, F.lit(period))).drop(column)
         self._writer(stored, "static", inner_columns).parquet(self._partition_path(period))
@@ -153,8 +154,7 @@ class Table:
         ``gather`` first shuffles the rows by partition into pieces of even size. Rows that span
         many partitions need it, or every task would leave a small file in each of them.
         """
-        if not self.spec.partition_by:
-            raise ValueError(f"{self.spec.name} is not partitioned")
+        self._require_plain_partitions()
         rows = self.conform(rows)
         if gather:
             rows = rows.hint("rebalance", *self.spec.partition_by)
@@ -204,6 +204,10 @@ class Table:
         self.spark.catalog.refreshTable(name)
         return name
 
+    def _require_plain_partitions(self) -> None:
+        if not self.spec.partition_by or self.spec.buckets:
+            raise ValueError(f"{self.spec.name} can only be replaced as a whole")
+
     def _has_outgrown(self, buckets: Buckets) -> bool:
         if folders.total_bytes(self.spark, self.path) <= buckets.max_bytes:
             return False

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.times import utc_clock_time
-from tallyhouse.jobs.feed import timed_hits
 from tallyhouse.sources.warehouse import Table, TableSpec
+from tallyhouse.streaming.event_time import clock_time, streamed_hits
 from tallyhouse.streaming.run import StreamRun
 
 HITS_BY_HOST = TableSpec(
@@ -46,7 +45,7 @@ class HitCounts:
 
         Messages that come after that are dropped, so an emitted row never changes.
         """
-        return self._count(timed_hits(messages).withWatermark("event_time", self.lateness))
+        return self._count(streamed_hits(messages, self.lateness))
 
     def append_closed(self, messages: DataFrame, target: Table, run: StreamRun) -> StreamingQuery:
         """Append the ``closed_windows`` to a table."""
@@ -64,18 +63,17 @@ class HitCounts:
 
         No window ever closes, so the checkpoint keeps a count for each row of the table.
         """
-        counts = self._count(timed_hits(messages)).withColumn("event_date", F.to_date("event_hour"))
-        return run.for_each_delivery(counts, lambda rows, _: target.upsert(rows), "update")
+        counts = self._count(streamed_hits(messages, lateness=None))
+        dated = counts.withColumn("event_date", F.to_date("event_hour"))
+        return run.for_each_delivery(dated, lambda rows, _: target.upsert(rows), "update")
 
     def _count(self, hits: DataFrame) -> DataFrame:
-        windows = hits.groupBy(F.window("event_time", self.window), *self.keys)
+        windows = hits.groupBy(F.window("stream_time", self.window), *self.keys)
         return self._rows(windows.agg(F.count("host").alias("count")))
 
     def _rows(self, windows: DataFrame) -> DataFrame:
-        start = utc_clock_time(F.col("window.start"))
-        return windows.select(
-            start.alias("event_hour"), *self.keys, F.col("count").alias("num_hits")
-        )
+        start = clock_time("window.start").alias("event_hour")
+        return windows.select(start, *self.keys, F.col("count").alias("num_hits"))
 
 
 BY_HOST = HitCounts(("host",))

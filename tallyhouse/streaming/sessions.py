@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.times import utc_clock_time
-from tallyhouse.jobs.feed import timed_hits
 from tallyhouse.session import session_settings
 from tallyhouse.sources.warehouse import Table, TableSpec
+from tallyhouse.streaming.event_time import clock_time, streamed_hits
 from tallyhouse.streaming.run import StreamRun
 
 VISITOR = ("ip", "host")
@@ -38,9 +37,8 @@ def append_closed(
 ) -> StreamingQuery:
     """Append each session once, when event time has passed its end by ``lateness``."""
     sessions = (
-        timed_hits(messages)
-        .withWatermark("event_time", lateness)
-        .groupBy(*VISITOR, F.session_window("event_time", f"{gap.total_seconds()} seconds"))
+        streamed_hits(messages, lateness)
+        .groupBy(*VISITOR, F.session_window("stream_time", f"{gap.total_seconds()} seconds"))
         .count()
     )
     with session_settings(messages.sparkSession, _MERGE_BEFORE_SHUFFLE):
@@ -58,7 +56,7 @@ def closed_and_open(target: Table, run: StreamRun) -> DataFrame:
 def _rows(sessions: DataFrame) -> DataFrame:
     return sessions.select(
         *VISITOR,
-        utc_clock_time(F.col("session_window.start")).alias("session_start"),
-        utc_clock_time(F.col("session_window.end")).alias("session_end"),
+        clock_time("session_window.start").alias("session_start"),
+        clock_time("session_window.end").alias("session_end"),
         F.col("count").alias("num_events"),
     )

@@ -17,6 +17,7 @@ from tallyhouse.sources.raw import RAW_SCHEMAS
 from tests.support import at
 
 TEXTS = [None, "", "NULL", " a ", "a", "A", 'say "hi", twice', "back\\slash\n", "é", "\uff5e", "😀"]
+# Deliberately corrupted messages, made up for the tests.
 BROKEN_PAYLOADS = [None, "", "null", "[]", "7", "timed out", '{"host":"a"', '{"host":"a"} extra']
 
 

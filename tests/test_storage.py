@@ -108,6 +108,7 @@ def test_a_cluster_must_name_its_checkpoint_folder():
 
 def test_any_text_survives_csv(spark, frame, export):
     chance = random.Random(2)
+    # Garbled text, made up for the test.
     pieces = [",", '"', "\\", "\n", "\r", "\r\n", "\t", " ", "#", "\0", "a", "é", "😀", "NULL"]
     texts = [None, *("".join(chance.choices(pieces, k=n % 5)) for n in range(2000))]
     rows = [(chance.choice(texts), chance.choice(texts)) for _ in texts] + [(None, None), ("", "")]
@@ -208,7 +209,8 @@ def test_one_days_results_read_only_that_day(raw, warehouse):
         raw("match_details", "match_id player_gamertag", [("a", "x"), ("b", "x")]),
     )
     for path in data_files(f"{tables.matches_by_day.path}/completion_day={day(2)}"):
-        path.write_text("made up for the test: reading this file would fail")
+        # Corrupt content, made up for the test: reading this file would fail.
+        path.write_text("not Parquet")
     results = tables.results_on(day(1))
     assert "Exchange" not in physical_plan(results)
     assert_rows(results.select("match_id"), [("a",)])

@@ -88,6 +88,23 @@ def test_a_window_closes_fifteen_seconds_after_its_end(deliver, warehouse):
     assert_rows(BY_HOST.closed_and_open(target, run), [*closed, (at(1, "00:05"), "h", 3)])
 
 
+def test_a_backlog_keeps_times_before_1970(deliver, warehouse):
+    times = [datetime(1, 1, 1), datetime(1969, 12, 31, 23, 55)]
+    stream = deliver(*(hit("00:00", event_time=f"{time.isoformat()}.000Z") for time in times))
+    windows, visits = warehouse.table(hit_counts.HITS_BY_HOST), warehouse.table(sessions.SESSIONS)
+    await_all(
+        [
+            BY_HOST.append_closed(stream, windows, StreamRun.of(windows)),
+            sessions.append_closed(stream, visits, StreamRun.of(visits)),
+        ]
+    )
+    all_windows = BY_HOST.closed_and_open(windows, StreamRun.of(windows))
+    all_visits = sessions.closed_and_open(visits, StreamRun.of(visits))
+    expected = [(time.isoformat(" "),) for time in times]
+    assert_rows(all_windows.selectExpr("string(event_hour)"), expected)
+    assert_rows(all_visits.selectExpr("string(session_start)"), expected)
+
+
 def test_another_application_can_read_the_open_windows(deliver, warehouse, pytestconfig):
     target = warehouse.table(hit_counts.HITS_BY_HOST)
     run = StreamRun.of(target)
