@@ -118,4 +118,6 @@ def _advance_monthly_tables(warehouse: Warehouse, hits: DataFrame, day: date) ->
 
 
 def _days(first_day: date, last_day: date) -> list[date]:
+    if first_day > last_day:
+        raise ValueError(f"the range of days ends on {last_day}, before it begins on {first_day}")
     return [first_day + offset * ONE_DAY for offset in range((last_day - first_day).days + 1)]

@@ -44,9 +44,14 @@ def with_devices(hits: DataFrame, devices: DataFrame) -> DataFrame:
 
 def load_events(warehouse: Warehouse, hit_files: str, device_files: str) -> None:
     """Replace the events table with the hits in the CSV files, read as text."""
-    hits = read_csv_text(warehouse.spark, hit_files)
-    hits = hits.withColumn("event_time", F.col("event_time").cast("timestamp_ntz"))
-    families = read_csv_text(warehouse.spark, device_files).select(
+    hits, devices = (read_csv_text(warehouse.spark, files) for files in (hit_files, device_files))
+    timed = hits.withColumn("event_time", F.col("event_time").cast("timestamp_ntz"))
+    store_events(warehouse, timed, devices)
+
+
+def store_events(warehouse: Warehouse, hits: DataFrame, devices: DataFrame) -> None:
+    """Replace the events table with ``hits`` and the families of their devices."""
+    families = devices.select(
         "device_id",
         F.col("browser_type").alias("browser_family"),
         F.col("os_type").alias("os_family"),

@@ -54,7 +54,6 @@ class MatchTables:
     """The match tables, all in the same buckets by match, so that they join without a shuffle.
 
     The number of buckets should grow with the data, to a few per gigabyte of the largest table.
-    Readers must use the number that the writer used.
     """
 
     def __init__(self, warehouse: Warehouse, buckets: Buckets = MATCH_BUCKETS):
@@ -137,6 +136,15 @@ class MatchTables:
         return joined.select(*PLAYER_KEY, *PLAYER_TOTALS, *MATCH_FACTS)
 
 
+def plain_results(matches: DataFrame, details: DataFrame) -> DataFrame:
+    """Each player's result in each listed match, straight from the raw tables.
+
+    Buckets pay off over many joins; for a single one this is cheaper.
+    """
+    facts = matches.select("match_id", *MATCH_FACTS)
+    return join_lookup(details.distinct(), facts, ["match_id"], hot_keys_in=details)
+
+
 def top_killers(details: DataFrame) -> DataFrame:
     """The players with the highest mean kills per match."""
     kills = details.where(present("player_total_kills")).select(*PLAYER_KEY, "player_total_kills")

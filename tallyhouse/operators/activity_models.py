@@ -16,6 +16,8 @@ from tallyhouse.sources.scratch import materialize
 
 # The spans of days, ending on the day of the forecast, in which active days are counted.
 FEATURE_SPANS = (3, 7, 14, 32)
+# The numbers of active days at which the second, third and fourth plain band of users begin.
+BAND_STARTS = (2, 4, 8)
 
 
 def predict_return(
@@ -65,8 +67,8 @@ def segment_patterns(bitmasks: DataFrame, num_segments: int = 8, seed: int = 1)
     mask = F.col("datelist_int")
     days = [F.getbit(mask, F.lit(bit)).cast("double") for bit in range(MASK_DAYS)]
     features = array_to_vector(F.array(*days))
-    band = F.least(F.floor(F.log2(active_days(mask) + 0.5)), F.lit(min(num_segments, 4) - 1))
-    band = F.greatest(band, F.lit(0)).cast("int")
+    passed = ((active_days(mask) >= start).cast("int") for start in BAND_STARTS[: num_segments - 1])
+    band = sum(passed, F.lit(0))
 
     patterns = materialize(bitmasks.groupBy(mask).agg(F.count("*").alias("weight")), "patterns")
     band_cost = _squared_error(patterns, band, days)

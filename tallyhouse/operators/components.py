@@ -17,11 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after its smallest node. A link from a node to itself just lists it.
     """
-    listed = materialize(
-        links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("peer"))
-        .distinct(),
-        "links",
-    )
+    oriented = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("peer"))
+    listed = materialize(oriented.distinct(), "links")
     downward = listed.where(F.col("node") != F.col("peer"))
     while not _are_stars(downward):
         downward = materialize(_small_star(materialize(_large_star(downward), "links")), "links")
@@ -41,7 +38,7 @@ def _large_star(downward: DataFrame) -> DataFrame:
     """Move each link's lower end on to that end's own smallest neighbour."""
     next_peers = downward.groupBy(F.col("node").alias("_end")).agg(F.min("peer").alias("_next"))
     moved = join_lookup(downward, next_peers.withColumnRenamed("_end", "peer"), ["peer"], "left")
-    return moved.select("node", F.coalesce("_next", "peer").alias("peer")).distinct()
+    return moved.select("node", F.coalesce("_next", "peer").alias("peer"))
 
 
 def _small_star(downward: DataFrame) -> DataFrame:

@@ -4,12 +4,14 @@ Its input is memberships: one row per group and member, neither of them null. A
 members stands for n(n-1)/2 links, so only ``member_pairs``, whose result they are, lists them.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.bitmasks import single_bit
 from tallyhouse.operators.joins import find_hot_keys, join_lookup, join_salted
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import run_together, shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 # How many iterations of a loop go into one plan before its lineage is cut.
@@ -70,10 +72,12 @@ def centrality(
         ),
         "members",
     )
-    ranked = _count_links(linked, members).join(
-        _page_rank(linked, members, iterations, damping), "member"
+    links, scores = run_together(
+        memberships.sparkSession,
+        partial(_count_links, linked, members),
+        partial(_page_rank, linked, members, iterations, damping),
     )
-    return ranked.withColumnRenamed("member", member)
+    return links.join(scores, "member").withColumnRenamed("member", member)
 
 
 def _page_rank(linked: DataFrame, members: DataFrame, iterations: int, damping: float) -> DataFrame:

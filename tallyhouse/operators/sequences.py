@@ -26,36 +26,18 @@ def running_totals(
         values.repartitionByRange("_key", *order_by).withColumn("_range", F.spark_partition_id()),
         "ranges",
     )
-    earlier_ranges = (
-        Window.partitionBy("_key").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carries = (
-        ranges.groupBy("_key", "_range")
-        .agg(*(F.sum(name).alias(name) for name in totals))
-        .select(
-            "_key",
-            "_range",
-            F.count("*").over(earlier_ranges).alias("_earlier"),
-            F.struct(*(F.sum(name).over(earlier_ranges).alias(name) for name in totals)).alias(
-                "_carry"
-            ),
-        )
-        .where(F.col("_earlier") > 0)
-    )
     so_far = (
         Window.partitionBy("_key", "_range")
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-    # Only the first key of a range can have earlier rows, so there are fewer carries than ranges.
-    return ranges.join(F.broadcast(carries), ["_key", "_range"], "left").select(
-        "_key.*",
-        *order_by,
-        *(
-            (F.sum(name).over(so_far) + F.coalesce(F.col("_carry")[name], F.lit(0))).alias(name)
-            for name in totals
-        ),
+    sums = (
+        (F.zeroifnull(F.col("_carry")[name]) + F.sum(name).over(so_far)).alias(name)
+        for name in totals
     )
+    # Only the first key of a range can have earlier rows, so there are fewer carries than ranges.
+    carries = F.broadcast(_carries(ranges, list(totals)))
+    return ranges.join(carries, ["_key", "_range"], "left").select("_key.*", *order_by, *sums)
 
 
 def longest_streak(
@@ -96,3 +78,17 @@ def best_stretch(
         .agg(F.count("*").alias("num_rows"), F.max(ranked).alias("_best"))
         .select(*keys, "num_rows", *(f"_best.{name}" for name in ("best_total", *order_by)))
     )
+
+
+def _carries(ranges: DataFrame, names: Sequence[str]) -> DataFrame:
+    """For each key that continues in a range: the ``_carry`` of its sums in earlier ranges."""
+    earlier = (
+        Window.partitionBy("_key").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carry = F.struct(*(F.sum(name).over(earlier).alias(name) for name in names))
+    return (
+        ranges.groupBy("_key", "_range")
+        .agg(*(F.sum(name).alias(name) for name in names))
+        .select("_key", "_range", F.when(F.count("*").over(earlier) > 0, carry).alias("_carry"))
+        .where(F.col("_carry").isNotNull())
+    )

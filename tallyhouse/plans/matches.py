@@ -19,6 +19,12 @@ def matches_day_join(spark: SparkSession, data_dir: str, day: date = MATCH_DAY)
     return tables.results_on(day)
 
 
+def matches_plain_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join player results to matches without buckets: by broadcast if they fit, else by shuffle."""
+    listed, details, _ = _sources(spark, data_dir)
+    return matches.plain_results(listed, details)
+
+
 def match_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the bucketed matches, player results and medals without a shuffle."""
     tables = MatchTables(Warehouse.scratch(spark))

@@ -4,11 +4,12 @@ _UNIQUE = """
     details AS (SELECT DISTINCT * FROM match_details),
     medals AS (SELECT DISTINCT * FROM medals_matches_players)"""
 
-MATCHES_DAY_JOIN = f"""
+MATCHES_PLAIN_JOIN = f"""
     WITH {_UNIQUE}
     SELECT details.*, is_team_game, playlist_id, completion_date
-    FROM details JOIN matches USING (match_id)
-    WHERE completion_date::DATE = DATE '2016-01-01'"""
+    FROM details JOIN matches USING (match_id)"""
+
+MATCHES_DAY_JOIN = f"{MATCHES_PLAIN_JOIN} WHERE completion_date::DATE = DATE '2016-01-01'"
 
 MATCH_STAR_JOIN = f"""
     WITH {_UNIQUE}

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import audits, event_files, rollups
+from tallyhouse.sources.layout import partition_stats
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.warehouse import Warehouse
@@ -32,6 +33,14 @@ def events_layout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_files.compare_event_layouts(Warehouse.scratch(spark), hits, devices)
 
 
+def events_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the events table and report each year's rows, files and bytes."""
+    hits, devices = read_raw(spark, data_dir, "web_events"), read_raw(spark, data_dir, "devices")
+    warehouse = Warehouse.scratch(spark)
+    event_files.store_events(warehouse, hits, devices)
+    return partition_stats(warehouse.table(event_files.EVENTS))
+
+
 def user_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the user and device aggregate up to each user's hits and devices."""
     return rollups.per_user(_aggregate(spark, data_dir))

@@ -41,6 +41,12 @@ def holds_finished_write(spark: SparkSession, path: str) -> bool:
     )
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is one."""
+    file_system, location = _resolve(spark, path)
+    file_system.createNewFile(location)
+
+
 def create_until_exit(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed again when the application ends."""
     file_system, location = _resolve(spark, path)

@@ -22,6 +22,20 @@ def file_stats(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def partition_stats(table: Table) -> DataFrame:
+    """Per partition with rows: ``num_rows``, ``num_files`` and ``size_bytes``.
+
+    It shows which partitions have many small files, or are much larger than the others.
+    """
+    partition = table.spec.partition_by
+    files = table.read().groupBy(*partition, "_metadata.file_path", "_metadata.file_size").count()
+    return files.groupBy(*partition).agg(
+        F.sum("count").alias("num_rows"),
+        F.count("*").alias("num_files"),
+        F.sum("file_size").alias("size_bytes"),
+    )
+
+
 def compare_layouts(
     rows: DataFrame, cluster_by: Sequence[str], layouts: Mapping[str, Table]
 ) -> DataFrame:

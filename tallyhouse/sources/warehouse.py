@@ -34,7 +34,8 @@ class Buckets:
     """Hash buckets. Tables with equal buckets join on their column without a shuffle.
 
     Such a join reads each bucket in one task. Once a bucket exceeds ``max_bytes``, through growth
-    or a hot key, the table is read as plain files instead, which Spark can split and shuffle.
+    or a hot key, the table is read as plain files instead, which Spark can split and shuffle. So
+    is a table that was written in other buckets.
     """
 
     column: str
@@ -103,7 +104,7 @@ class Table:
         """All stored rows."""
         if not folders.exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema).limit(0)
-        if not self.spec.buckets or self._has_outgrown(self.spec.buckets):
+        if not self.spec.buckets or not self._can_use(self.spec.buckets):
             return self._scan(self.path)
         # Only the catalog can tell a scan that the files are bucketed.
         if not self.spark.catalog.tableExists(self.catalog_name):
@@ -208,12 +209,18 @@ class Table:
         if not self.spec.partition_by or self.spec.buckets:
             raise ValueError(f"{self.spec.name} can only be replaced as a whole")
 
-    def _has_outgrown(self, buckets: Buckets) -> bool:
-        if folders.total_bytes(self.spark, self.path) <= buckets.max_bytes:
+    def _can_use(self, buckets: Buckets) -> bool:
+        """Whether the files were written in just these buckets, and each one fits a task."""
+        if not folders.exists(self.spark, self._bucket_marker(buckets)):
             return False
+        if folders.total_bytes(self.spark, self.path) <= buckets.max_bytes:
+            return True
         bucket = F.regexp_extract("path", r"_(\d+)\.[^/]*$", 1)
         sizes = folders.data_files(self.spark, self.path).groupBy(bucket).sum("length")
-        return not sizes.where(F.col("sum(length)") > buckets.max_bytes).isEmpty()
+        return sizes.where(F.col("sum(length)") > buckets.max_bytes).isEmpty()
+
+    def _bucket_marker(self, buckets: Buckets) -> str:
+        return f"{self.path}/_{buckets.count}_buckets_by_{buckets.column}"
 
     def _replace_buckets(self, rows: DataFrame, buckets: Buckets) -> None:
         # In ranges of equal size, a small bucket becomes one file and a large one is shared out.
@@ -224,6 +231,7 @@ class Table:
         self.warehouse.create_database()
         writer = self._writer(rows, "static").bucketBy(buckets.count, buckets.column)
         writer.sortBy(buckets.column).saveAsTable(self.catalog_name, "parquet", path=self.path)
+        folders.touch(self.spark, self._bucket_marker(buckets))
 
     def _writer(
         self, rows: DataFrame, overwrite_mode: str, partition_by: list[str] | None = None

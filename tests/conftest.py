@@ -51,6 +51,12 @@ def awkward_dir(spark, tmp_path_factory) -> Path:
     return folder
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> Path:
+    """Each of the two folders of raw tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
     """Plan the test's queries as for large tables."""

@@ -80,6 +80,11 @@ def test_catch_up_completes_a_stopped_day_and_redoes_nothing(visits, warehouse):
     )
 
 
+def test_a_backwards_range_of_days_is_refused(visits, warehouse):
+    with pytest.raises(ValueError, match="before it begins"):
+        daily.catch_up(warehouse, visits(), daily.USER_STEPS, day(3), day(2))
+
+
 def test_a_restated_day_after_a_month_end_equals_a_fresh_seed(spark, raw, warehouse, tmp_path):
     hits = raw(
         "web_events",

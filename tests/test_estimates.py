@@ -28,9 +28,9 @@ def squared_error(patterns: np.ndarray, segments: np.ndarray) -> float:
     return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
 
 
-def test_visitor_estimates_are_close_to_the_exact_counts(spark, sample_dir):
-    estimates = traffic_plans.rolling_unique_visitors_approx(spark, str(sample_dir)).collect()
-    exact = connect(sample_dir).sql(
+def test_visitor_estimates_are_close_to_the_exact_counts(spark, data_dir):
+    estimates = traffic_plans.rolling_unique_visitors_approx(spark, str(data_dir)).collect()
+    exact = connect(data_dir).sql(
         f"""
         WITH user_days AS ({USER_DAYS})
         SELECT host, d.day, sum(hits) FILTER (u.day = d.day),
@@ -58,9 +58,9 @@ def test_sketches_of_a_huge_host_stay_small_and_merge(spark, warehouse):
     assert max(len(row.visitors) for row in stored) < 17_000
 
 
-def test_percentiles_are_values_of_nearly_the_right_rank(spark, sample_dir):
-    estimates = traffic_plans.hits_per_visitor_percentiles_approx(spark, str(sample_dir)).collect()
-    exact = connect(sample_dir).sql(f"SELECT host, list(hits) FROM ({USER_DAYS}) GROUP BY host")
+def test_percentiles_are_values_of_nearly_the_right_rank(spark, data_dir):
+    estimates = traffic_plans.hits_per_visitor_percentiles_approx(spark, str(data_dir)).collect()
+    exact = connect(data_dir).sql(f"SELECT host, list(hits) FROM ({USER_DAYS}) GROUP BY host")
     values_by_host = {host: np.array(values) for host, values in exact.fetchall()}
     assert len(estimates) == len(values_by_host)
     for row in estimates:
@@ -110,8 +110,8 @@ def test_forecast_without_anything_to_learn_from_is_even(frame):
     assert predict_return(newcomers, day(24)).first().return_probability == 0.5
 
 
-def test_segments_fit_better_than_bands_of_active_days(spark, sample_dir):
-    rows = activity_plans.user_activity_segments(spark, str(sample_dir)).collect()
+def test_segments_fit_better_than_bands_of_active_days(spark, data_dir):
+    rows = activity_plans.user_activity_segments(spark, str(data_dir)).collect()
     _, masks, segments = map(np.array, zip(*rows))
     patterns = (masks[:, None] >> np.arange(32)) & 1
     bands = np.digitize(patterns.sum(axis=1), [2, 4, 8])

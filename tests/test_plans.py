@@ -48,5 +48,6 @@ def test_only_estimates_models_and_file_sizes_go_without_sql():
         "user_return_prediction",
         "user_activity_segments",
         "events_layout_comparison",
+        "events_partition_stats",
         "match_layout_comparison",
     }

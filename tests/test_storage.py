@@ -2,9 +2,11 @@
 
 import os
 import random
+from collections import defaultdict
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs import event_files, matches, rollups
 from tallyhouse.jobs.matches import MatchTables
+from tallyhouse.plans.tables import events_partition_stats
 from tallyhouse.session import session_settings
 from tallyhouse.sources import layout
 from tallyhouse.sources.csv_files import read_csv_inferred, read_csv_text, write_csv
@@ -140,6 +143,21 @@ def test_events_are_stored_by_year_in_sorted_files(raw, warehouse, export):
     assert all(is_sorted(path, "event_date", "host") for path in data_files(table.path))
 
 
+def test_partition_stats_equal_the_files_on_disk(spark, awkward_dir):
+    stats = events_partition_stats(spark, str(awkward_dir))
+    files = defaultdict(list)
+    for address in stats.inputFiles():
+        path = Path(urlparse(address).path)
+        year = path.parent.name.removeprefix("event_year=")
+        files[int(year) if year.isdigit() else None].append(path)
+    expected = []
+    for year, paths in files.items():
+        num_rows = sum(pq.read_metadata(path).num_rows for path in paths)
+        expected.append((year, num_rows, len(paths), sum(path.stat().st_size for path in paths)))
+    assert set(files) == {2022, 2023, None}
+    assert_rows(stats, expected)
+
+
 def test_unfit_records_go_to_quarantine_with_the_reason(frame, raw, warehouse, export):
     hits = frame(
         ", ".join(f"{name} string" for name in HITS.split()),
@@ -188,6 +206,15 @@ def test_bucketed_tables_join_without_a_shuffle_in_any_catalog(spark, raw, wareh
     )
 
 
+def test_a_reader_that_expects_other_buckets_loses_no_rows(spark, raw, warehouse):
+    listed = raw("matches", "match_id", [(str(number),) for number in range(40)])
+    details = raw("match_details", "match_id", [(str(number),) for number in range(40)])
+    MatchTables(warehouse, Buckets("match_id", 8)).load(listed, details)
+    elsewhere = Warehouse(spark, warehouse.root, database=f"{warehouse.database}_again")
+    results = MatchTables(elsewhere, Buckets("match_id", 3)).results()
+    assert_rows(results.select("match_id"), listed)
+
+
 def test_star_join_shuffles_only_once_a_bucket_is_too_large(spark, sample_dir, warehouse):
     names = ("matches", "match_details", "medals_matches_players")
     tables = MatchTables(warehouse)
@@ -227,8 +254,8 @@ def test_a_run_of_equal_rows_spans_files_and_keeps_its_positions(spark, tmp_path
     assert_rows(positions, [(None, 1, 10), ("a", 11, 100), ("hot", 101, 1000)])
 
 
-def test_event_layouts_are_measured_as_they_lie_on_disk(spark, sample_dir, warehouse):
-    hits, devices = (read_raw(spark, str(sample_dir), name) for name in ("web_events", "devices"))
+def test_event_layouts_are_measured_as_they_lie_on_disk(spark, data_dir, warehouse):
+    hits, devices = (read_raw(spark, str(data_dir), name) for name in ("web_events", "devices"))
     num_rows = hits.join(devices, "device_id", "left").count()
     measured = event_files.compare_event_layouts(warehouse, hits, devices)
     files = {name: data_files(f"{warehouse.root}/events_{name}") for name in ("sorted", "unsorted")}
@@ -243,9 +270,9 @@ def test_event_layouts_are_measured_as_they_lie_on_disk(spark, sample_dir, wareh
     assert not all(is_sorted(path, "event_date", "host") for path in files["unsorted"])
 
 
-def test_match_layouts_hold_the_same_rows_in_the_same_files(spark, sample_dir, warehouse):
+def test_match_layouts_hold_the_same_rows_in_the_same_files(spark, data_dir, warehouse):
     names = ("matches", "match_details", "medals_matches_players")
-    listed, details, medals = (read_raw(spark, str(sample_dir), name) for name in names)
+    listed, details, medals = (read_raw(spark, str(data_dir), name) for name in names)
     measured = matches.compare_match_layouts(warehouse, listed, details, medals).collect()
 
     divisions = set()
