@@ -11,5 +11,5 @@ def replace_contents(rows: DataFrame, table: str) -> None:
     ``insertInto`` matches columns by position, so they are first put in the table's order.
     """
     spark = rows.sparkSession
-    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "STATIC"}):
         rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)

@@ -134,7 +134,7 @@ class Table:
         if self.spec.buckets:
             self._replace_buckets(rows, self.spec.buckets)
         else:
-            self._writer(self.conform(rows), "static").parquet(self.path)
+            self._writer(self.conform(rows), "STATIC").parquet(self.path)
         logger.info("replaced %s", self.path)
 
     def replace_partition(self, period: Period, rows: DataFrame) -> None:
@@ -142,7 +142,7 @@ class Table:
         self._require_plain_partitions()
         column, *inner_columns = self.spec.partition_by
         stored = self.conform(rows.withColumn(column, F.lit(period))).drop(column)
-        self._writer(stored, "static", inner_columns).parquet(self._partition_path(period))
+        self._writer(stored, "STATIC", inner_columns).parquet(self._partition_path(period))
         logger.info("replaced partition %s of %s", period, self.path)
 
     def replace_partitions(self, rows: DataFrame, gather: bool = False) -> None:
@@ -159,7 +159,7 @@ class Table:
         rows = self.conform(rows)
         if gather:
             rows = rows.hint("rebalance", *self.spec.partition_by)
-        self._writer(rows, "dynamic").parquet(self.path)
+        self._writer(rows, "DYNAMIC").parquet(self.path)
         logger.info("replaced partitions of %s", self.path)
 
     def upsert(self, rows: DataFrame) -> None:
@@ -182,7 +182,8 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, in its order and with its types."""
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        types = {field.name: field.dataType.simpleString() for field in self.schema}
+        return rows.selectExpr(*(f"CAST(`{name}` AS {types[name]}) AS `{name}`" for name in types))
 
     def register(self) -> str:
         """Enter the table in the session's catalog, for use from SQL, and return its name."""
@@ -229,7 +230,7 @@ class Table:
             shuffle_partitions(self.spark), *self.spec.partition_by, bucket, *self.spec.key
         )
         self.warehouse.create_database()
-        writer = self._writer(rows, "static").bucketBy(buckets.count, buckets.column)
+        writer = self._writer(rows, "STATIC").bucketBy(buckets.count, buckets.column)
         writer.sortBy(buckets.column).saveAsTable(self.catalog_name, "parquet", path=self.path)
         folders.touch(self.spark, self._bucket_marker(buckets))
 
@@ -240,6 +241,7 @@ class Table:
             partition_by = list(self.spec.partition_by)
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*partition_by, *self.spec.sort_by)
+        # The mode comes in capitals, as Spark would upper-case it by the machine's locale.
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         return writer.partitionBy(partition_by)
 
