@@ -38,6 +38,7 @@ DIMENSION = CumulativeDimension(
     latest=("quality_class",),
     idle="years_since_last_active",
 )
+STATES = replace(DIMENSION, static=(), history=())
 STATE_HISTORY = Type2History(("actorid",), "current_year", ("quality_class", "is_active"))
 
 
@@ -53,10 +54,14 @@ def observations(actor_films: DataFrame) -> DataFrame:
     )
 
 
-def states(actor_films: DataFrame, last: int, first: int | None = None) -> DataFrame:
+def states(actor_films: DataFrame, last_year: int) -> DataFrame:
     """The actors table without names and films: class and activity in every year."""
-    narrow = replace(DIMENSION, static=(), history=())
-    return narrow.backfill(observations(actor_films), last, first)
+    return STATES.backfill(observations(actor_films), last_year)
+
+
+def states_in(actor_films: DataFrame, year: int) -> DataFrame:
+    """The ``states`` of one year."""
+    return STATES.snapshot(observations(actor_films), year)
 
 
 def seed_actors(warehouse: Warehouse, actor_films: DataFrame, year: int) -> None:

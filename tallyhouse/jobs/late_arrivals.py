@@ -17,7 +17,6 @@ from tallyhouse.sources.warehouse import TableSpec, Warehouse, among_values_of
 LEDGER = TableSpec(
     "hit_ledger",
     "digest binary, host string, load_date date, event_date date",
-    key=("digest", "load_date"),
     partition_by=("load_date", "event_date"),
 )
 DAILY_HOST_HITS = TableSpec(

@@ -53,6 +53,7 @@ DIMENSION = CumulativeDimension(
     latest=("scoring_class",),
     idle="years_since_last_active",
 )
+STATES = replace(DIMENSION, static=(), history=())
 CLASS_HISTORY = Type2History(("player_name",), "current_season", ("scoring_class",))
 STATE_HISTORY = Type2History(
     ("player_name",), "current_season", ("scoring_class", "is_active"), "start_season", "end_season"
@@ -81,10 +82,14 @@ def season_classes(player_seasons: DataFrame) -> DataFrame:
     )
 
 
-def states(player_seasons: DataFrame, last: int, first: int | None = None) -> DataFrame:
+def states(player_seasons: DataFrame, last_season: int) -> DataFrame:
     """The players table without static columns and arrays: class and activity in every season."""
-    narrow = replace(DIMENSION, static=(), history=())
-    return narrow.backfill(season_classes(player_seasons), last, first)
+    return STATES.backfill(season_classes(player_seasons), last_season)
+
+
+def states_in(player_seasons: DataFrame, season: int) -> DataFrame:
+    """The ``states`` of one season."""
+    return STATES.snapshot(season_classes(player_seasons), season)
 
 
 def snapshot(player_seasons: DataFrame, season: int) -> DataFrame:

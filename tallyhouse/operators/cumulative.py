@@ -32,10 +32,28 @@ class CumulativeDimension:
 
     def snapshot(self, observations: DataFrame, period: int) -> DataFrame:
         """The snapshot of one period, built from all observations up to it."""
-        return self.backfill(observations, last=period, first=period)
+        observed = F.col(self.period)
 
-    def backfill(self, observations: DataFrame, last: int, first: int | None = None) -> DataFrame:
-        """The snapshots from ``first``, or from each entity's own first period, through ``last``.
+        def earliest(name: str) -> Column:
+            return F.min_by(name, F.when(F.col(name).isNotNull(), observed))
+
+        def all_entries(name: str) -> Column:
+            return F.flatten(F.sort_array(F.collect_list(F.struct(observed, name)))[name])
+
+        return (
+            observations.where(observed <= period)
+            .groupBy(*self.keys)
+            .agg(
+                *(earliest(name).alias(name) for name in self.static),
+                *(all_entries(name).alias(name) for name in self.history),
+                *(F.max_by(name, observed).alias(name) for name in self.latest),
+                *self._activity(period - F.max(observed)),
+            )
+            .withColumn(self.period, F.lit(period))
+        )
+
+    def backfill(self, observations: DataFrame, last: int) -> DataFrame:
+        """The snapshots from each entity's first period through ``last``.
 
         Each observation is cumulated once and then repeated for the periods until the next one.
         That takes one shuffle, and the snapshots are unfolded only after it.
@@ -48,20 +66,16 @@ class CumulativeDimension:
             *(F.flatten(F.collect_list(name).over(so_far)).alias(name) for name in self.history),
             *self.latest,
             F.col(self.period).alias("_observed"),
-            F.greatest(self.period, F.lit(first)).alias("_from"),
             (F.lead(self.period, 1, last + 1).over(timeline) - 1).alias("_until"),
         )
-        return (
-            cumulated.where(F.col("_from") <= F.col("_until"))
-            .withColumn(self.period, F.explode(F.sequence("_from", "_until")))
-            .select(
-                *self.keys,
-                *self.static,
-                *self.history,
-                *self.latest,
-                *self._activity(F.col(self.period) - F.col("_observed")),
-                self.period,
-            )
+        unfolded = cumulated.withColumn(self.period, F.explode(F.sequence("_observed", "_until")))
+        return unfolded.select(
+            *self.keys,
+            *self.static,
+            *self.history,
+            *self.latest,
+            *self._activity(F.col(self.period) - F.col("_observed")),
+            self.period,
         )
 
     def advance(self, previous: DataFrame, observations: DataFrame, period: int) -> DataFrame:

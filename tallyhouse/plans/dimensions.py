@@ -42,8 +42,7 @@ def players_scd_incremental(
     """Advance the stored history of players' class and activity by one season."""
     seasons, warehouse = read_raw(spark, data_dir, "player_seasons"), Warehouse.scratch(spark)
     players.seed_history(warehouse, players.states(seasons, season - 1), season - 1)
-    snapshot = players.states(seasons, season, first=season)
-    players.advance_history(warehouse, snapshot, season)
+    players.advance_history(warehouse, players.states_in(seasons, season), season)
     return warehouse.table(players.PLAYERS_HISTORY).read_partition(season)
 
 
@@ -104,6 +103,5 @@ def actors_scd_incremental(
     """Advance the stored history of actors' class and activity by one year."""
     films, warehouse = read_raw(spark, data_dir, "actor_films"), Warehouse.scratch(spark)
     actors.seed_history(warehouse, actors.states(films, year - 1), year - 1)
-    snapshot = actors.states(films, year, first=year)
-    actors.advance_history(warehouse, snapshot, year)
+    actors.advance_history(warehouse, actors.states_in(films, year), year)
     return warehouse.table(actors.ACTORS_HISTORY).read_partition(year)

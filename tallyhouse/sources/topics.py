@@ -38,13 +38,15 @@ class KafkaTopic:
     username: str | None = None
     password: str = field(default="", repr=False)
     starting_offsets: str = "latest"
+    connector: str = "kafka"
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        return broker_messages(spark.readStream.load(format="kafka", **self.reader_options()))
+        records = spark.readStream.format(self.connector).options(**self.reader_options()).load()
+        return broker_messages(records)
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
-        values = messages.select(F.col("payload").alias("value"))
-        return values.writeStream.format("kafka").options(topic=self.name, **self._connection())
+        writer = messages.select(F.col("payload").alias("value")).writeStream
+        return writer.format(self.connector).options(topic=self.name, **self._connection())
 
     def reader_options(self) -> dict[str, str]:
         """The options of Spark's Kafka source for this topic."""

@@ -5,6 +5,7 @@ rows. Rows are matched to a table's columns by name and cast to the declared typ
 takes one writer at a time.
 """
 
+import atexit
 import hashlib
 import logging
 import re
@@ -77,7 +78,15 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse that lasts until the application ends."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        warehouse = cls(spark, scratch_folder(spark, "warehouse"))
+
+        def leave_catalog() -> None:
+            if SparkSession.getActiveSession():
+                spark.sql(f"DROP DATABASE IF EXISTS {warehouse.database} CASCADE")
+
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(leave_catalog)
+        return warehouse
 
     def table(self, spec: TableSpec) -> "Table":
         """The table that ``spec`` declares. It has no rows until it is first written."""

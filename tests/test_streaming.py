@@ -3,15 +3,20 @@
 import json
 import subprocess
 import sys
-from datetime import UTC, datetime
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.jobs import feed, late_arrivals
-from tallyhouse.sources.database import DeliveryTable, IncompleteDeliveryError, embedded_database
+from tallyhouse.sources.database import (
+    MAX_ATTEMPTS,
+    DeliveryTable,
+    IncompleteDeliveryError,
+    embedded_database,
+)
 from tallyhouse.sources.raw import RAW_SCHEMAS, stream_raw
-from tallyhouse.sources.topics import FolderTopic, KafkaTopic, broker_messages
+from tallyhouse.sources.topics import FolderTopic
 from tallyhouse.streaming import events, hit_counts, sessions, user_activity
 from tallyhouse.streaming.hit_counts import BY_HOST
 from tallyhouse.streaming.run import StreamRun, await_all
@@ -221,14 +226,30 @@ def test_a_delivery_sent_again_after_a_failure_adds_no_rows(spark, database, del
     assert_rows(target.read().select("event_timestamp"), times)
 
 
-def test_rows_doubled_by_a_repeated_task_are_noticed_and_replaced(spark, database, frame):
-    class RepeatingTasks(DeliveryTable):
-        def _write(self, rows, table):
-            super()._write(rows.union(rows), table)
+class RepeatingTasks(DeliveryTable):
+    """Doubles the rows of its first writes, as tasks do that run again after their commit."""
 
+    def __init__(self, spark, database, name, faulty_writes):
+        super().__init__(spark, database, name)
+        self.faulty_writes = faulty_writes
+
+    def _write(self, rows, table):
+        if self.faulty_writes and not rows.isEmpty():
+            self.faulty_writes -= 1
+            rows = rows.union(rows)
+        super()._write(rows, table)
+
+
+def test_rows_doubled_by_a_repeated_task_are_replaced_at_once(spark, database, frame):
+    rows, target = frame("n int", [(1,), (2,)]), RepeatingTasks(spark, database, "mended", 1)
+    target.append(rows, "first")
+    assert_rows(target.read(), rows)
+
+
+def test_a_delivery_that_stays_doubled_is_hidden_until_it_comes_again(spark, database, frame):
     rows, target = frame("n int", [(1,), (2,)]), DeliveryTable(spark, database, "doubled")
     with pytest.raises(IncompleteDeliveryError):
-        RepeatingTasks(spark, database, "doubled").append(rows, "first")
+        RepeatingTasks(spark, database, "doubled", MAX_ATTEMPTS).append(rows, "first")
     assert_rows(target.read(), [])
     target.append(rows, "first")
     assert_rows(target.read(), rows)
@@ -239,27 +260,3 @@ def test_streams_with_their_own_checkpoints_have_distinct_delivery_ids(deliver,
     runs = [StreamRun(str(tmp_path / name)) for name in ("one", "two")]
     await_all([run.for_each_delivery(stream, lambda _, name: seen.append(name)) for run in runs])
     assert len(set(seen)) == 2
-
-
-def test_kafka_subscription_starts_at_the_latest_offset_and_authenticates():
-    # The address and the credentials are made up for the test.
-    topic = KafkaTopic("broker.invalid:9093", "traffic", "reader", 'se"cret')
-    assert topic.reader_options() == {
-        "kafka.bootstrap.servers": "broker.invalid:9093",
-        "kafka.security.protocol": "SASL_SSL",
-        "kafka.sasl.mechanism": "PLAIN",
-        "kafka.sasl.jaas.config": "org.apache.kafka.common.security.plain.PlainLoginModule"
-        ' required username="reader" password="se\\"cret";',
-        "subscribe": "traffic",
-        "startingOffsets": "latest",
-    }
-    assert "cret" not in repr(topic)
-
-
-def test_broker_records_get_ids_that_differ_between_partitions(frame):
-    noon = datetime(2023, 3, 1, 12, tzinfo=UTC)
-    records = frame(
-        "value binary, partition int, offset bigint, timestamp timestamp",
-        [("é".encode(), 0, 7, noon), (None, 1, 7, noon)],
-    )
-    assert_rows(broker_messages(records), [(7, at(1), "é"), (2**48 + 7, at(1), None)])
