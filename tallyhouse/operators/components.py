@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,21 +17,30 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after its smallest node. A link from a node to itself just lists it.
     """
+    labels = component_labels(links)
+    sizes = labels.groupBy("component_id").agg(F.count("*").alias("component_size"))
+    return join_lookup(labels, sizes, ["component_id"]).select(
+        "node", "component_id", "component_size"
+    )
+
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """As ``connected_components``, without the sizes."""
     oriented = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("peer"))
     listed = materialize(oriented.distinct(), "links")
     downward = listed.where(F.col("node") != F.col("peer"))
+    superseded = []
     while not _are_stars(downward):
-        downward = materialize(_small_star(materialize(_large_star(downward), "links")), "links")
+        moved = materialize(_large_star(downward), "links")
+        downward = materialize(_small_star(moved), "links")
+        release(moved, *superseded)
+        superseded = [downward]
     alone = listed.select(F.explode(F.array("node", "peer")).alias("node"))
-    labels = (
+    return (
         downward.unionByName(alone.withColumn("peer", F.col("node")))
         .groupBy("node")
         .agg(F.min("peer").alias("component_id"))
     )
-    sizes = labels.groupBy("component_id").agg(F.count("*").alias("component_size"))
-    return join_lookup(labels, sizes, ["component_id"]).select(
-        "node", "component_id", "component_size"
-    )
 
 
 def _large_star(downward: DataFrame) -> DataFrame:

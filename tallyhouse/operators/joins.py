@@ -1,23 +1,19 @@
 """Joins that stay balanced when a few keys hold most of the rows."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import all_of
 from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.scratch import materialize, release
 
 HOT_KEY_ROWS_SETTING = "spark.tallyhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
-# Salting only changes where rows meet. Keys beyond the hottest thousand join unsalted, and each
-# of them holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
-STREAM_SALTS = 16
-
-# For each number of salts, the hashes of the keys that are split that many ways.
-HotKeys = dict[int, list[int]]
+# A hot key gets this many salts for each task that it could fill, which evens out the chance that
+# two salts hash to the same task.
+SALTS_PER_TASK = 4
 
 
 def join_lookup(
@@ -30,7 +26,7 @@ def join_lookup(
     """Join ``rows``, which may have hot keys, to a ``lookup`` that has few rows per key.
 
     The lookup is broadcast if its size allows. Otherwise the hot keys are found and salted. A
-    stream's hot keys can't be known ahead, so all of its keys are salted a few ways.
+    stream's hot keys can't be known ahead, so each of its keys is spread over all tasks.
 
     Finding them takes a pass over ``rows``. Where those are costly to compute, ``hot_keys_in``
     names a table with the same hot keys, such as the raw table that they come from.
@@ -38,7 +34,9 @@ def join_lookup(
     if fits_in_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if rows.isStreaming:
-        return _join_on_salt(rows, lookup, keys, how, F.lit(STREAM_SALTS))
+        salts = F.lit(shuffle_partitions(rows.sparkSession))
+        sides = (side.withColumn("_salts", salts) for side in (rows, lookup))
+        return _join_on_salt(*sides, keys, how)
     hot_keys = find_hot_keys(rows if hot_keys_in is None else hot_keys_in, keys)
     return join_salted(rows, lookup, keys, hot_keys, how)
 
@@ -49,36 +47,45 @@ def fits_in_broadcast(rows: DataFrame) -> bool:
     return int(size) <= _broadcast_limit(rows.sparkSession)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys with more rows than ``spark.tallyhouse.hotKeyRows``, and how far to split each.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Every key that could overload a task, with its number of ``_salts``; None without any.
 
-    A key gets about four salts for each task that it could fill, which evens out the chance
-    that two salts hash to the same task.
+    Such a key has more rows than ``spark.tallyhouse.hotKeyRows``, and at least a quarter of what
+    a task gets when all rows of that kind are shared out evenly. So there can be no more than
+    four per task, however large the table is, and they are safe to broadcast.
     """
     spark = rows.sparkSession
     threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    counts = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > threshold)
-    max_tasks = shuffle_partitions(spark)
-    hot_keys = defaultdict(list)
-    for key_hash, count in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS):
-        tasks = min(2 ** (count // threshold).bit_length(), max_tasks)
-        hot_keys[4 * tasks].append(key_hash)
-    return dict(hot_keys)
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    large = materialize(counts.where(F.col("_rows") > threshold), "hot-keys")
+    total = large.agg(F.sum("_rows")).first()[0]
+    if total is None:
+        release(large)
+        return None
+    max_salts = SALTS_PER_TASK * shuffle_partitions(spark)
+    salts = F.least(SALTS_PER_TASK * F.ceil(F.col("_rows") / threshold), F.lit(max_salts))
+    return large.where(F.col("_rows") >= total / max_salts).select(*keys, salts.alias("_salts"))
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot_keys: HotKeys, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    hot_keys: DataFrame | None,
+    how: str = "inner",
 ) -> DataFrame:
     """Join with the rows of each hot key spread over many tasks and its lookup rows copied there.
 
     ``hot_keys`` come from ``find_hot_keys``; a loop that joins the same rows finds them once.
     """
-    if not hot_keys:
+    if hot_keys is None:
         return rows.join(lookup, list(keys), how)
-    if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
-        raise TypeError(f"the join keys {list(keys)} must have the same types on both sides")
-    tiers = (F.when(F.xxhash64(*keys).isin(hashes), salts) for salts, hashes in hot_keys.items())
-    return _join_on_salt(rows, lookup, keys, how, F.coalesce(*tiers, F.lit(1)))
+    if hot_keys.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        # The union widens the keys as the join will, which can make two of them equal.
+        widened = hot_keys.unionByName(lookup.select(*keys).limit(0), allowMissingColumns=True)
+        hot_keys = widened.groupBy(*keys).agg(F.max("_salts").alias("_salts"))
+    sides = (side.join(F.broadcast(hot_keys), list(keys), "left") for side in (rows, lookup))
+    return _join_on_salt(*sides, keys, how)
 
 
 def merge_by_key(previous: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -95,16 +102,20 @@ def merge_by_key(previous: DataFrame, current: DataFrame, keys: Sequence[str]) -
     )
 
 
-def _join_on_salt(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, salts: Column
-) -> DataFrame:
+def _join_on_salt(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join two sides whose column ``_salts`` says how far to split each key; null means one."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
+    salts = F.coalesce("_salts", F.lit(1))
+    hashable = (
+        rows[position].cast("string") if "map<" in kind or "variant" in kind else rows[position]
+        for position, (_, kind) in enumerate(rows.dtypes)
+    )
     # Unlike a random number, this salt is the same when a lost task runs again. The partition
     # id also separates rows that are exact copies of each other.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

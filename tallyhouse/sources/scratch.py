@@ -2,11 +2,16 @@
 
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.session import is_local
-from tallyhouse.sources.folders import create_until_exit
+from tallyhouse.session import is_local, session_settings
+from tallyhouse.sources.folders import create_until_exit, remove_created
+
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -16,16 +21,26 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, free_shuffles: bool = False) -> DataFrame:
     """Write ``rows`` to a scratch table and read them back.
 
     This cuts their lineage, fixes values that could differ on recomputation, and gives the
-    optimizer their true size.
+    optimizer their true size. With ``free_shuffles``, Spark drops the shuffle files behind the
+    rows as soon as they are written, instead of at some later garbage collection.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, label)
+    with session_settings(spark, FREE_SHUFFLES if free_shuffles else {}):
+        rows.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of ``materialize`` that nothing will read again."""
+    for table in tables:
+        remove_created(table.sparkSession, _folders.pop(table))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from tallyhouse.operators.dedup import keep_greatest, keep_least
 from tallyhouse.operators.grouping import aggregate_levels, leaders
 from tallyhouse.operators.joins import find_hot_keys, join_lookup, join_salted, merge_by_key
 from tallyhouse.session import session_settings
-from tests.support import assert_rows, physical_plan
+from tests.support import AS_IF_LARGE, assert_rows, physical_plan
 
 
 @pytest.fixture
@@ -44,8 +44,27 @@ def test_salting_refuses_what_it_would_get_wrong(skewed, lookup, as_if_large):
     hot_keys = find_hot_keys(skewed, ["k"])
     with pytest.raises(ValueError, match="full join"):
         join_salted(skewed, lookup, ["k"], hot_keys, "full")
-    with pytest.raises(TypeError, match="same types"):
-        join_salted(skewed, lookup.withColumn("k", F.col("k").cast("int")), ["k"], hot_keys)
+
+
+@pytest.mark.parametrize("key_type", ["int", "double", "decimal(38,0)", "string"])
+def test_both_paths_take_mixed_key_types_and_maps(spark, skewed, lookup, key_type):
+    rows = skewed.withColumn("tags", F.array(F.create_map(F.lit("v"), "v")))
+    other = lookup.withColumn("k", F.col("k").cast(key_type))
+    broadcast = join_lookup(rows, other, ["k"], "left")
+    expected = broadcast.collect()
+    with session_settings(spark, AS_IF_LARGE):
+        salted = join_lookup(rows, other, ["k"], "left")
+        assert "_salt" in physical_plan(salted)
+        assert salted.dtypes == broadcast.dtypes
+        assert_rows(salted, expected)
+
+
+def test_every_hot_key_is_salted_however_many_there_are(spark, as_if_large):
+    rows = spark.range(12_000).withColumn("k", F.col("id") % 1_200)
+    names = spark.range(1_200).select(F.col("id").alias("k"), F.hex("id").alias("name"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "400"}):
+        assert find_hot_keys(rows, ["k"]).where("_salts > 1").count() == 1_200
+        assert_rows(join_lookup(rows, names, ["k"]), rows.join(names, "k"))
 
 
 def test_merge_lines_up_null_keys(frame):
