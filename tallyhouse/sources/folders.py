@@ -47,6 +47,31 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Rename the files in ``folder`` whose names end in ``old``, to end in ``new``."""
+    for name in names_in(spark, folder):
+        if name.endswith(old):
+            move(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix(old)}{new}")
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the files and folders directly in ``folder``, if that exists."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is still free."""
+    file_system, location = _resolve(spark, target)
+    if file_system.exists(location):
+        raise FileExistsError(target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def create_until_exit(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed again when the application ends."""
     file_system, location = _resolve(spark, path)
