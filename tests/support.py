@@ -10,7 +10,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.joins import HOT_KEY_ROWS_SETTING
-from tallyhouse.sources.raw import RAW_SCHEMAS
 
 # Settings under which nothing is broadcast and a few rows make a key hot.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "5"}
@@ -45,11 +44,9 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: Path) -> None:
 def connect(data_dir: Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each raw table in ``data_dir``."""
     database = duckdb.connect()
-    for table in RAW_SCHEMAS:
-        path = data_dir / f"{table}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(table)
+    for path in data_dir.glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        database.read_parquet(str(files)).create_view(path.stem)
     return database
 
 
