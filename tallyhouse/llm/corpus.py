@@ -12,7 +12,6 @@ from tallyhouse.session import shuffle_partitions
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
-    "labels": "doc_id bigint, quality bigint, toxic bigint",
 }
 WORD = r"[^\x20\x09-\x0D]+"
 
