@@ -12,25 +12,28 @@ from tallyhouse.jobs.hits import ONE_DAY, dated
 from tallyhouse.operators.datelists import DateLists
 from tallyhouse.operators.growth import earlier_date_lists, growth_states
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.sources.warehouse import TableSpec, Warehouse
+from tallyhouse.sources.warehouse import Buckets, TableSpec, Warehouse
 
 USERS_CUMULATED = TableSpec(
     "users_cumulated",
     "user_id bigint, dates_active array<date>, date date",
     key=("user_id", "date"),
     partition_by=("date",),
+    buckets=Buckets(("user_id",)),
 )
 USER_DEVICES_CUMULATED = TableSpec(
     "user_devices_cumulated",
     "user_id bigint, browser_type string, device_activity_datelist array<date>, date date",
     key=("user_id", "browser_type", "date"),
     partition_by=("date",),
+    buckets=Buckets(("user_id", "browser_type")),
 )
 HOSTS_CUMULATED = TableSpec(
     "hosts_cumulated",
     "host string, host_activity_datelist array<date>, date date",
     key=("host", "date"),
     partition_by=("date",),
+    buckets=Buckets(("host",)),
 )
 USER_DATELIST_INT = TableSpec(
     "user_datelist_int",
@@ -44,6 +47,7 @@ GROWTH_ACCOUNTING = TableSpec(
     weekly_active_state string, dates_active array<date>, date date""",
     key=("user_id", "date"),
     partition_by=("date",),
+    buckets=Buckets(("user_id",)),
 )
 
 USER_LISTS = DateLists(("user_id",))
@@ -69,10 +73,10 @@ class DateListLoad:
 
     def advance(self, warehouse: Warehouse, hits: DataFrame, day: date) -> None:
         """Add the snapshot of ``day``."""
-        table = warehouse.table(self.table)
-        previous = table.read_partition(day - ONE_DAY)
         activity = self.activity(hits.where(F.to_date("event_time") == day))
-        table.replace_partition(day, self.lists.advance(previous, activity, day))
+        warehouse.table(self.table).advance(
+            day - ONE_DAY, day, lambda previous: self.lists.advance(previous, activity, day)
+        )
 
 
 USERS = DateListLoad(USERS_CUMULATED, USER_LISTS, lambda hits: dated(hits, "user_id"))
@@ -116,13 +120,17 @@ def store_growth(warehouse: Warehouse, date_lists: DataFrame, day: date) -> None
 
 def advance_growth(warehouse: Warehouse, hits: DataFrame, day: date) -> None:
     """Add the growth states of ``day``. The table carries its own date lists for this."""
-    previous = warehouse.table(GROWTH_ACCOUNTING).read_partition(day - ONE_DAY)
     activity = USERS.activity(hits).withColumn("user_id", F.col("user_id").cast("string"))
-    store_growth(warehouse, USER_LISTS.advance(previous, activity, day), day)
+    warehouse.table(GROWTH_ACCOUNTING).advance(
+        day - ONE_DAY,
+        day,
+        lambda previous: growth_states(USER_LISTS.advance(previous, activity, day), ["user_id"]),
+    )
 
 
 def backfill_growth(warehouse: Warehouse, hits: DataFrame, last_day: date) -> None:
     """Store the growth states of every day through ``last_day``."""
-    date_lists = earlier_date_lists(USERS.snapshot(hits, last_day), ["user_id"])
-    states = growth_states(date_lists, ["user_id"])
-    warehouse.table(GROWTH_ACCOUNTING).replace_partitions(states, gather=True)
+    warehouse.table(GROWTH_ACCOUNTING).backfill(
+        USERS.snapshot(hits, last_day),
+        lambda lists: growth_states(earlier_date_lists(lists, ["user_id"]), ["user_id"]),
+    )

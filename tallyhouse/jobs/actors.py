@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.labels import tier
 from tallyhouse.operators.cumulative import CumulativeDimension
 from tallyhouse.operators.type2 import Type2History
-from tallyhouse.sources.warehouse import TableSpec, Warehouse
+from tallyhouse.sources.warehouse import Buckets, TableSpec, Warehouse
 
 # Mean ratings above which an actor's year is in each quality class; all others are "bad".
 QUALITY_CLASSES = ((8, "star"), (7, "good"), (6, "average"))
@@ -21,6 +21,7 @@ ACTORS = TableSpec(
     quality_class string, is_active boolean, current_year int, years_since_last_active int""",
     key=("actorid", "current_year"),
     partition_by=("current_year",),
+    buckets=Buckets(("actorid",)),
 )
 ACTORS_HISTORY = TableSpec(
     "actors_history_scd",
@@ -28,6 +29,7 @@ ACTORS_HISTORY = TableSpec(
     current_year int""",
     key=("actorid", "start_date", "current_year"),
     partition_by=("current_year",),
+    buckets=Buckets(("actorid",)),
 )
 
 DIMENSION = CumulativeDimension(
@@ -72,9 +74,10 @@ def seed_actors(warehouse: Warehouse, actor_films: DataFrame, year: int) -> None
 
 def advance_actors(warehouse: Warehouse, actor_films: DataFrame, year: int) -> None:
     """Add the snapshot of ``year``."""
-    table = warehouse.table(ACTORS)
-    previous = table.read_partition(year - 1)
-    table.replace_partition(year, DIMENSION.advance(previous, observations(actor_films), year))
+    observed = observations(actor_films)
+    warehouse.table(ACTORS).advance(
+        year - 1, year, lambda previous: DIMENSION.advance(previous, observed, year)
+    )
 
 
 def seed_history(warehouse: Warehouse, actors: DataFrame, year: int) -> None:
@@ -85,6 +88,6 @@ def seed_history(warehouse: Warehouse, actors: DataFrame, year: int) -> None:
 
 def advance_history(warehouse: Warehouse, actors: DataFrame, year: int) -> None:
     """Add the history as of ``year``, reading only that year's snapshot of ``actors``."""
-    table = warehouse.table(ACTORS_HISTORY)
-    previous = table.read_partition(year - 1)
-    table.replace_partition(year, STATE_HISTORY.advance(previous, actors, year))
+    warehouse.table(ACTORS_HISTORY).advance(
+        year - 1, year, lambda previous: STATE_HISTORY.advance(previous, actors, year)
+    )

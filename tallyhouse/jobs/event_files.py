@@ -51,15 +51,20 @@ def load_events(warehouse: Warehouse, hit_files: str, device_files: str) -> None
 
 def store_events(warehouse: Warehouse, hits: DataFrame, devices: DataFrame) -> None:
     """Replace the events table with ``hits`` and the families of their devices."""
+    warehouse.table(EVENTS).replace(events(hits, devices))
+
+
+def events(hits: DataFrame, devices: DataFrame) -> DataFrame:
+    """The rows of the events table."""
     families = devices.select(
         "device_id",
         F.col("browser_type").alias("browser_family"),
         F.col("os_type").alias("os_family"),
         F.col("device_type").alias("device_family"),
     )
-    events = with_devices(hits, families).withColumn("event_year", F.year("event_date"))
+    rows = with_devices(hits, families).withColumn("event_year", F.year("event_date"))
     # Files that span few dates let a query for some days skip most of a year.
-    warehouse.table(EVENTS).replace(events.hint("rebalance", "event_date"))
+    return rows.hint("rebalance", "event_date")
 
 
 def enrich_typed(warehouse: Warehouse, hit_files: str, device_files: str) -> DataFrame:

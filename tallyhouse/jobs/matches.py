@@ -4,6 +4,7 @@ Repeated rows of ``match_details`` and of the medals are exact copies, so ``dist
 columns that a report needs, key included, leaves one row per key.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -14,16 +15,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.conditions import present
 from tallyhouse.operators.grouping import leaders
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.session import run_together
 from tallyhouse.sources.csv_files import read_csv_inferred
 from tallyhouse.sources.layout import compare_layouts
-from tallyhouse.sources.warehouse import Buckets, Table, TableSpec, Warehouse
+from tallyhouse.sources.warehouse import Buckets, Draft, Table, TableSpec, Warehouse
 
 PLAYER_KEY = ["match_id", "player_gamertag"]
 PLAYER_TOTALS = ("player_total_kills", "player_total_deaths")
 MATCH_FACTS = ("is_team_game", "playlist_id", "completion_date")
 MEDAL_FACTS = ("medal_id", "medal_name", "medal_count")
-MATCH_BUCKETS = Buckets("match_id", 16)
+DEFAULT_BUCKETS = 16
 SORT_ORDERS = ((), ("playlist_id",), ("mapid",), ("playlist_id", "mapid"), ("match_id",))
 
 MATCHES = TableSpec(
@@ -53,22 +53,29 @@ MEDALS = TableSpec(
 class MatchTables:
     """The match tables, all in the same buckets by match, so that they join without a shuffle.
 
-    The number of buckets should grow with the data, to a few per gigabyte of the largest table.
+    The number of ``buckets`` matters only to loads, and should grow with the data, to a few per
+    gigabyte of the largest table. Reads use the number that the tables were stored with.
     """
 
-    def __init__(self, warehouse: Warehouse, buckets: Buckets = MATCH_BUCKETS):
-        self.spark = warehouse.spark
+    def __init__(self, warehouse: Warehouse, buckets: int = DEFAULT_BUCKETS):
+        self.warehouse, self.spark = warehouse, warehouse.spark
         self.matches, self.matches_by_day, self.details, self.medals = (
-            warehouse.table(replace(spec, buckets=buckets))
+            warehouse.table(replace(spec, buckets=Buckets(("match_id",), buckets)))
             for spec in (MATCHES, MATCHES_BY_DAY, DETAILS, MEDALS)
         )
 
     def load(self, matches: DataFrame, details: DataFrame, medals: DataFrame | None = None) -> None:
         """Replace the matches, the players' results and, if given, their medals."""
+        self.warehouse.publish_together(*self.drafts(matches, details, medals))
+
+    def drafts(
+        self, matches: DataFrame, details: DataFrame, medals: DataFrame | None = None
+    ) -> list[Callable[[], Draft]]:
+        """The writes of ``load``, for a caller that publishes them along with others."""
         loads = {self.matches: matches, self.details: details.distinct()}
         if medals is not None:
             loads[self.medals] = medals.distinct()
-        run_together(self.spark, *(partial(table.replace, rows) for table, rows in loads.items()))
+        return [partial(table.draft, rows) for table, rows in loads.items()]
 
     def load_files(self, match_files: str, detail_files: str) -> None:
         """Replace the matches and the players' results from CSV files."""
@@ -81,10 +88,9 @@ class MatchTables:
     def load_by_day(self, matches: DataFrame, details: DataFrame) -> None:
         """Replace the tables that ``results_on`` reads."""
         dated = matches.withColumn("completion_day", F.to_date("completion_date"))
-        run_together(
-            self.spark,
-            partial(self.matches_by_day.replace, dated),
-            partial(self.details.replace, details.distinct()),
+        self.warehouse.publish_together(
+            partial(self.matches_by_day.draft, dated),
+            partial(self.details.draft, details.distinct()),
         )
 
     def results(self) -> DataFrame:

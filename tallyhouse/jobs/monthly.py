@@ -1,14 +1,23 @@
 """Reduced fact tables: a month of daily hit counts in one row per user or host."""
 
+from dataclasses import dataclass
 from datetime import date
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.hits import ONE_DAY, daily_hits, dated
 from tallyhouse.operators.daily_arrays import DailyArrays, sum_leading_days
+from tallyhouse.sources import folders
 from tallyhouse.sources.catalog import replace_contents
-from tallyhouse.sources.warehouse import TableSpec, Warehouse
+from tallyhouse.sources.warehouse import (
+    Buckets,
+    MissingPartitionError,
+    Table,
+    TableSpec,
+    Warehouse,
+)
 
 SITE_HITS = "site_hits"
 OPENING_DAYS = ("num_hits_first_day", "num_hits_second_day", "num_hits_third_day")
@@ -19,6 +28,7 @@ MONTHLY_USER_HITS = TableSpec(
     date_partition date""",
     key=("user_id", "month_start", "date_partition"),
     partition_by=("date_partition",),
+    buckets=Buckets(("user_id",)),
 )
 MONTHLY_USER_HITS_SUMMARY = TableSpec(
     "monthly_user_site_hits_agg",
@@ -31,12 +41,14 @@ ARRAY_METRICS = TableSpec(
     "user_id bigint, month_start date, metric_name string, metric_array array<double>",
     key=("user_id", "month_start", "metric_name"),
     partition_by=("month_start", "metric_name"),
+    buckets=Buckets(("user_id",)),
 )
 HOST_ACTIVITY = TableSpec(
     "host_activity_reduced",
     "month date, host string, hit_array array<bigint>, unique_visitors array<bigint>",
     key=("month", "host"),
     partition_by=("month",),
+    buckets=Buckets(("host",)),
 )
 
 USER_HIT_ARRAYS = DailyArrays(("user_id",), ("hit_array",), fill=None)
@@ -44,6 +56,52 @@ METRIC_ARRAYS = DailyArrays(("user_id",), ("metric_array",))
 HOST_ARRAYS = DailyArrays(("host",), ("hit_array", "unique_visitors"), month="month")
 
 
+@dataclass(frozen=True)
+class ArraysInPlace:
+    """Monthly ``arrays`` that are updated in their ``table``, under further partition ``labels``.
+
+    A day that was never loaded would read as a day without traffic. So the last loaded day is
+    recorded after each write, and a merge that would skip a day is refused.
+    """
+
+    table: Table
+    arrays: DailyArrays
+    labels: tuple[str, ...] = ()
+
+    def seed(self, daily: DataFrame, last_day: date) -> None:
+        """Store all months through ``last_day``."""
+        labels = dict(zip(self.table.spec.partition_by[1:], map(F.lit, self.labels), strict=True))
+        self.table.backfill(
+            daily.where(F.col("event_date") <= last_day),
+            lambda totals: self.arrays.backfill(totals, last_day).withColumns(labels),
+        )
+        self._record(last_day)
+
+    def merge(self, daily: DataFrame, day: date) -> None:
+        """Set ``day``. Only the first of a month can begin a table that was never seeded."""
+        month = (day.replace(day=1), *self.labels)
+        self.table.recover()
+        is_stored = self.table.has_partition(month)
+        recorded = folders.read_text(self.table.spark, self._record_path)
+        loaded = date.fromisoformat(recorded) if recorded else month[0] - ONE_DAY
+        if day > loaded + ONE_DAY:
+            raise MissingPartitionError(f"{self.table.spec.name} lacks the day {loaded + ONE_DAY}")
+        if is_stored:
+            self.table.advance(month, month, lambda rows: self.arrays.set_day(rows, daily, day))
+        else:
+            nothing = self.table.spark.createDataFrame([], self.table.schema).limit(0)
+            self.table.replace_partition(month, self.arrays.set_day(nothing, daily, day))
+        self._record(max(day, loaded))
+
+    def _record(self, day: date) -> None:
+        folders.write_text(self.table.spark, self._record_path, day.isoformat())
+
+    @property
+    def _record_path(self) -> str:
+        name = quote(".".join((self.table.spec.name, *self.labels)), safe="")
+        return f"{self.table.warehouse.root}/_loaded_through/{name}"
+
+
 def user_hit_arrays(hits: DataFrame, last_day: date) -> DataFrame:
     """Each user's months through ``last_day``: daily hits, null when idle, and the first date."""
     daily = daily_hits(hits, "user_id", "hit_array")
@@ -61,21 +119,23 @@ def advance_user_hits(warehouse: Warehouse, hits: DataFrame, day: date) -> None:
     if day.day == 1:
         seed_user_hits(warehouse, hits, day)
         return
-    table = warehouse.table(MONTHLY_USER_HITS)
-    previous = table.read_partition(day - ONE_DAY)
-    arrays = USER_HIT_ARRAYS.set_day(previous, daily_hits(hits, "user_id", "hit_array"), day)
-    table.replace_partition(day, _with_first_found(arrays))
+    daily = daily_hits(hits, "user_id", "hit_array")
+    warehouse.table(MONTHLY_USER_HITS).advance(
+        day - ONE_DAY,
+        day,
+        lambda previous: _with_first_found(USER_HIT_ARRAYS.set_day(previous, daily, day)),
+    )
 
 
 def backfill_user_hits(warehouse: Warehouse, hits: DataFrame, last_day: date) -> None:
     """Store the partition of every day through ``last_day``, each cut from its month's arrays."""
     days = F.sequence("first_found_date", F.date_add("month_start", F.size("hit_array") - 1))
-    partitions = (
-        user_hit_arrays(hits, last_day)
-        .withColumn("date_partition", F.explode(days))
-        .withColumn("hit_array", F.slice("hit_array", 1, F.dayofmonth("date_partition")))
-    )
-    warehouse.table(MONTHLY_USER_HITS).replace_partitions(partitions, gather=True)
+    so_far = F.slice("hit_array", 1, F.dayofmonth("date_partition"))
+
+    def unfold(months: DataFrame) -> DataFrame:
+        return months.withColumn("date_partition", F.explode(days)).withColumn("hit_array", so_far)
+
+    warehouse.table(MONTHLY_USER_HITS).backfill(user_hit_arrays(hits, last_day), unfold)
 
 
 def opening_day_totals(user_hits: DataFrame, partition: date) -> DataFrame:
@@ -100,30 +160,25 @@ def site_hits(hits: DataFrame) -> DataFrame:
 
 def seed_metric(warehouse: Warehouse, metric: str, daily: DataFrame, last_day: date) -> None:
     """Store a metric's months through ``last_day``, from a ``value`` per user and date."""
-    arrays = METRIC_ARRAYS.backfill(daily.withColumnRenamed("value", "metric_array"), last_day)
-    warehouse.table(ARRAY_METRICS).replace_partitions(
-        arrays.withColumn("metric_name", F.lit(metric))
-    )
+    stored = ArraysInPlace(warehouse.table(ARRAY_METRICS), METRIC_ARRAYS, (metric,))
+    stored.seed(daily.withColumnRenamed("value", "metric_array"), last_day)
 
 
 def merge_metric(warehouse: Warehouse, metric: str, daily: DataFrame, day: date) -> None:
     """Set ``day`` in the metric's arrays. Other months and metrics are neither read nor written."""
-    table = warehouse.table(ARRAY_METRICS)
-    stored = table.read().where(F.col("metric_name") == metric)
-    arrays = METRIC_ARRAYS.set_day(stored, daily.withColumnRenamed("value", "metric_array"), day)
-    table.replace_partitions(arrays.withColumn("metric_name", F.lit(metric)))
+    stored = ArraysInPlace(warehouse.table(ARRAY_METRICS), METRIC_ARRAYS, (metric,))
+    stored.merge(daily.withColumnRenamed("value", "metric_array"), day)
 
 
 def seed_host_activity(warehouse: Warehouse, hits: DataFrame, last_day: date) -> None:
     """Store the hosts' months through ``last_day``."""
-    arrays = HOST_ARRAYS.backfill(_daily_host_totals(hits), last_day)
-    warehouse.table(HOST_ACTIVITY).replace_partitions(arrays)
+    stored = ArraysInPlace(warehouse.table(HOST_ACTIVITY), HOST_ARRAYS)
+    stored.seed(_daily_host_totals(hits), last_day)
 
 
 def merge_host_activity(warehouse: Warehouse, hits: DataFrame, day: date) -> None:
     """Set ``day`` in the hosts' arrays. Other months are neither read nor written."""
-    table = warehouse.table(HOST_ACTIVITY)
-    table.replace_partitions(HOST_ARRAYS.set_day(table.read(), _daily_host_totals(hits), day))
+    ArraysInPlace(warehouse.table(HOST_ACTIVITY), HOST_ARRAYS).merge(_daily_host_totals(hits), day)
 
 
 def _daily_host_totals(hits: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tallyhouse.operators.cumulative import CumulativeDimension
 from tallyhouse.operators.dedup import keep_greatest
 from tallyhouse.operators.type2 import Type2History
 from tallyhouse.sources.catalog import replace_contents
-from tallyhouse.sources.warehouse import TableSpec, Warehouse
+from tallyhouse.sources.warehouse import Buckets, TableSpec, Warehouse
 
 # Points per game above which a player is in each scoring class; all others are "bad".
 SCORING_CLASSES = ((20, "star"), (15, "good"), (10, "average"))
@@ -26,6 +26,7 @@ PLAYERS = TableSpec(
     scoring_class string, years_since_last_active int, is_active boolean, current_season int""",
     key=("player_name", "current_season"),
     partition_by=("current_season",),
+    buckets=Buckets(("player_name",)),
 )
 PLAYER_STATES = TableSpec(
     "player_states",
@@ -43,6 +44,7 @@ PLAYERS_HISTORY = TableSpec(
     end_season int, current_season int""",
     key=("player_name", "start_season", "current_season"),
     partition_by=("current_season",),
+    buckets=Buckets(("player_name",)),
 )
 
 DIMENSION = CumulativeDimension(
@@ -104,16 +106,16 @@ def seed_players(warehouse: Warehouse, player_seasons: DataFrame, season: int) -
 
 def backfill_players(warehouse: Warehouse, player_seasons: DataFrame, last_season: int) -> None:
     """Store the snapshot of every season through ``last_season``."""
-    snapshots = DIMENSION.backfill(observations(player_seasons), last_season)
-    warehouse.table(PLAYERS).replace_partitions(snapshots, gather=True)
+    warehouse.table(PLAYERS).backfill(
+        observations(player_seasons), lambda observed: DIMENSION.backfill(observed, last_season)
+    )
 
 
 def advance_players(warehouse: Warehouse, player_seasons: DataFrame, season: int) -> None:
     """Add the snapshot of ``season``."""
-    table = warehouse.table(PLAYERS)
-    previous = table.read_partition(season - 1)
-    table.replace_partition(
-        season, DIMENSION.advance(previous, observations(player_seasons), season)
+    observed = observations(player_seasons)
+    warehouse.table(PLAYERS).advance(
+        season - 1, season, lambda previous: DIMENSION.advance(previous, observed, season)
     )
 
 
@@ -130,9 +132,9 @@ def seed_history(warehouse: Warehouse, players: DataFrame, season: int) -> None:
 
 def advance_history(warehouse: Warehouse, players: DataFrame, season: int) -> None:
     """Add the history as of ``season``, reading only that season's snapshot of ``players``."""
-    table = warehouse.table(PLAYERS_HISTORY)
-    previous = table.read_partition(season - 1)
-    table.replace_partition(season, STATE_HISTORY.advance(previous, players, season))
+    warehouse.table(PLAYERS_HISTORY).advance(
+        season - 1, season, lambda previous: STATE_HISTORY.advance(previous, players, season)
+    )
 
 
 def attribute_history(player_seasons: DataFrame, tracked: tuple[str, ...]) -> DataFrame:

@@ -20,7 +20,7 @@ class CumulativeDimension:
     * ``latest`` columns hold the values of the last observation, null or not,
     * the ``idle`` column counts the periods since then, and ``is_active`` says that it is 0.
 
-    Advancing period by period gives the same rows as a backfill.
+    Advancing period by period gives the same rows as a backfill. Keys are never null.
     """
 
     keys: tuple[str, ...]
@@ -83,7 +83,7 @@ class CumulativeDimension:
         arrivals = observations.where(F.col(self.period) == period)
         old, new = F.col("previous"), F.col("current")
         observed = new.isNotNull()
-        return merge_by_key(previous, arrivals, self.keys).select(
+        return merge_by_key(previous, arrivals, self.keys, null_keys=False).select(
             *self.keys,
             *(F.coalesce(old[name], new[name]).alias(name) for name in self.static),
             *(extend(old[name], new[name]).alias(name) for name in self.history),

@@ -18,7 +18,7 @@ class DailyArrays:
     """Rows of the ``keys``, the first day of the ``month`` and one array per measure.
 
     They are built from daily totals: one row per key and ``event_date``, with a column for each
-    of the ``measures``. Days without a total hold ``fill``, which may be None.
+    of the ``measures``. Days without a total hold ``fill``, which may be None. Keys are never null.
     """
 
     keys: tuple[str, ...]
@@ -51,7 +51,8 @@ class DailyArrays:
         """
         month_start = day.replace(day=1)
         stored = stored.where(F.col(self.month) == month_start).select(*self.keys, *self.measures)
-        merged = merge_by_key(stored, daily.where(F.col("event_date") == day), self.keys)
+        totals = daily.where(F.col("event_date") == day)
+        merged = merge_by_key(stored, totals, self.keys, null_keys=False)
         stored_days = stored.agg(F.max(F.size(self.measures[0]))).scalar()
         blank = F.array_repeat(F.lit(self.fill), stored_days)
 

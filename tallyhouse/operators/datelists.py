@@ -16,6 +16,7 @@ class DateLists:
     """Snapshots of the ``keys``, their active ``dates`` oldest first, and the snapshot's ``date``.
 
     They are built from activity: rows with the keys and an ``event_date``, repeated at will.
+    Keys are never null.
     """
 
     keys: tuple[str, ...]
@@ -36,7 +37,8 @@ class DateLists:
         """The snapshot of ``day``, from the one before it and that day's activity."""
         active = activity.where(F.col("event_date") == day).select(*self.keys).distinct()
         today = F.when(F.col("current").isNotNull(), F.array(F.lit(day)))
-        return merge_by_key(previous.select(*self.keys, self.dates), active, self.keys).select(
+        lists = previous.select(*self.keys, self.dates)
+        return merge_by_key(lists, active, self.keys, null_keys=False).select(
             *self.keys,
             extend(F.col("previous")[self.dates], today).alias(self.dates),
             F.lit(day).alias("date"),

@@ -91,11 +91,14 @@ def daily_growth(date_lists: DataFrame) -> DataFrame:
     return report.withColumn("net_growth", gained - F.col("churned_users"))
 
 
-def retention_curve(date_lists: DataFrame) -> DataFrame:
-    """Per day since the first visit: the users observed that long, and the share then active."""
-    dates = F.col("dates_active")
-    cohorts = _cohort_activity(date_lists, cohort=dates[0], period_days=1)
-    return cohorts.groupBy(F.col("_age").alias("days_since_first_active")).agg(
+def retention_curve(date_lists: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
+    """Per day since the first visit: the users observed that long, and the share then active.
+
+    There is a curve for each group ``by`` expressions on the ``first_active_date``.
+    """
+    cohorts = _cohort_activity(date_lists, cohort=F.col("dates_active")[0], period_days=1)
+    cohorts = cohorts.withColumnRenamed("_cohort", "first_active_date")
+    return cohorts.groupBy(*by, F.col("_age").alias("days_since_first_active")).agg(
         (F.sum("active_users") / F.sum("cohort_size")).alias("pct_active"),
         F.sum("cohort_size").alias("num_users"),
     )

@@ -1,5 +1,6 @@
 """Joins that stay balanced when a few keys hold most of the rows."""
 
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,15 +89,21 @@ def join_salted(
     return _join_on_salt(*sides, keys, how)
 
 
-def merge_by_key(previous: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_by_key(
+    previous: DataFrame, current: DataFrame, keys: Sequence[str], null_keys: bool = True
+) -> DataFrame:
     """Line up two tables of one row per key, as every incremental load must.
 
     The result has the keys and the structs ``previous`` and ``current``, each holding that
-    side's row or null where it lacks the key. Null keys equal each other.
+    side's row or null where it lacks the key. Null keys equal each other. Where there are no
+    ``null_keys``, a bucketed ``previous`` stays in place and only ``current`` moves.
     """
+    if not null_keys and (buckets := _hash_partitions(previous)):
+        current = current.repartition(buckets, *keys).hint("merge")
     left = previous.select(*keys, F.struct(*previous.columns).alias("previous")).alias("l")
     right = current.select(*keys, F.struct(*current.columns).alias("current")).alias("r")
-    same_key = all_of(F.col(f"l.{key}").eqNullSafe(F.col(f"r.{key}")) for key in keys)
+    equal = F.equal_null if null_keys else operator.eq
+    same_key = all_of(equal(F.col(f"l.{key}"), F.col(f"r.{key}")) for key in keys)
     return left.join(right, same_key, "full").select(
         *(F.coalesce(f"l.{key}", f"r.{key}").alias(key) for key in keys), "previous", "current"
     )
@@ -118,5 +125,11 @@ def _join_on_salt(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _hash_partitions(rows: DataFrame) -> int | None:
+    """How many partitions ``rows`` are hashed into, if they are."""
+    layout = rows._jdf.queryExecution().sparkPlan().outputPartitioning()
+    return layout.numPartitions() if layout.toString().startswith("hashpartitioning") else None
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -13,7 +13,7 @@ class Type2History:
     """The history of the ``tracked`` columns of states given once per entity and ``period``.
 
     ``start`` and ``end`` name the columns for a run's first and last period, both included.
-    Null equals null, so a stretch of missing values is one run.
+    Null equals null, so a stretch of missing values is one run. Keys are never null.
     """
 
     keys: tuple[str, ...]
@@ -50,7 +50,7 @@ class Type2History:
     def advance(self, history: DataFrame, states: DataFrame, period: int) -> DataFrame:
         """The history as of ``period``, from the one as of the period before and the new states.
 
-        Only open runs, which end in the period before, are shuffled. An entity without a new
+        Only open runs, which end in the period before, are joined. An entity without a new
         state keeps its run unextended. The result equals ``build`` if no entity skips a period.
         """
         history = history.select(*self.keys, *self.tracked, self.start, self.end)
@@ -59,6 +59,7 @@ class Type2History:
             history.where(is_open),
             states.where(F.col(self.period) == period).select(*self.keys, *self.tracked),
             self.keys,
+            null_keys=False,
         )
         old, new, now = F.col("previous"), F.col("current"), F.lit(period)
         unchanged = old.isNotNull() & new.isNotNull() & (self._state(old) == self._state(new))

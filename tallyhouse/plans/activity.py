@@ -107,10 +107,9 @@ def retention_curve(spark: SparkSession, data_dir: str, day: date = LAST_DAY) ->
 def retention_by_first_weekday(
     spark: SparkSession, data_dir: str, day: date = LAST_DAY
 ) -> DataFrame:
-    """Read a retention curve per weekday of the first visit off the stored growth table."""
+    """Report a retention curve per weekday of the first visit."""
     weekday = F.dayname("first_active_date").alias("first_weekday")
-    states = growth_accounting_backfill(spark, data_dir, day)
-    return growth.retention_curve_from_states(states, by=[weekday])
+    return growth.retention_curve(_date_lists(spark, data_dir, day), by=[weekday])
 
 
 def cohort_retention_matrix(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:

@@ -92,6 +92,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     Waits for all of them, then returns their results in order or raises the first failure.
     """
     inherit_job_properties = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
         futures = [pool.submit(inherit_job_properties(action)) for action in actions]
         return [future.result() for future in futures]

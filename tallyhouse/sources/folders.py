@@ -1,5 +1,7 @@
 """Folders on whatever file system a path names, through the session's Hadoop client."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -15,36 +17,26 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of everything under ``path``."""
-    file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def data_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``path`` and ``length`` of each data file under ``path``; none of them is opened."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     return reader.load(path).select("path", "length")
 
 
-def holds_finished_write(spark: SparkSession, path: str) -> bool:
-    """Whether a write to the folder ``path`` was committed.
-
-    A write that is running or was killed leaves its ``_temporary`` folder behind, and one that
-    failed leaves the folder empty.
-    """
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file; None if there is none."""
     file_system, location = _resolve(spark, path)
-    return (
-        file_system.exists(location)
-        and file_system.listStatusIterator(location).hasNext()
-        and not exists(spark, f"{path}/_temporary")
-    )
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, unless there is one."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Set the content of a small file."""
     file_system, location = _resolve(spark, path)
-    file_system.createNewFile(location)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
 
 
 def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
@@ -67,7 +59,8 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     file_system, location = _resolve(spark, target)
     if file_system.exists(location):
         raise FileExistsError(target)
-    file_system.mkdirs(location.getParent())
+    if not file_system.exists(location.getParent()):
+        file_system.mkdirs(location.getParent())
     if not file_system.rename(_resolve(spark, source)[1], location):
         raise OSError(f"cannot move {source} to {target}")
 
@@ -82,13 +75,19 @@ def create_until_exit(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
-def remove_created(spark: SparkSession, path: str) -> None:
-    """Remove a folder from ``create_until_exit`` ahead of time. Any other path is left alone."""
+def keep_after_exit(spark: SparkSession, path: str) -> None:
+    """Let a folder from ``create_until_exit`` outlast the application after all."""
+    file_system, location = _resolve(spark, path)
+    file_system.cancelDeleteOnExit(location)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the running application wrote itself."""
     file_system, location = _resolve(spark, path)
-    if file_system.cancelDeleteOnExit(location):
-        file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+    file_system.delete(location, True)
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,5 +1,6 @@
 """How rows lie in files: exports in total order, and what a sort order does to stored size."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
@@ -36,6 +37,19 @@ def partition_stats(table: Table) -> DataFrame:
     )
 
 
+def compact(table: Table, target_bytes: int = 128 * 2**20) -> list[str]:
+    """Merge the files of each partition that has more than its bytes call for, and name those.
+
+    The new files are sorted as the table declares and stay under twice ``target_bytes``. Each
+    partition is swapped in when it is complete, so a failure loses and doubles nothing, and a
+    second run finds nothing to do.
+    """
+    if len(table.spec.partition_by) != 1 or table.spec.buckets:
+        raise ValueError("only a table with one partition column and no buckets can be compacted")
+    table.recover()
+    return [period for period in table.periods() if _compact(table, period, target_bytes)]
+
+
 def compare_layouts(
     rows: DataFrame, cluster_by: Sequence[str], layouts: Mapping[str, Table]
 ) -> DataFrame:
@@ -101,3 +115,25 @@ def group_positions(spark: SparkSession, path: str, keys: Sequence[str]) -> Data
             F.max(F.col("_offset") + F.col("_last")).alias("last_position"),
         )
     )
+
+
+def _compact(table: Table, period: str, target_bytes: int) -> bool:
+    spark, folder = table.spark, f"{table.path}/{table.spec.partition_by[0]}={period}"
+    num_files, size = file_stats(spark, folder).first()
+    needed = max(math.ceil(size / target_bytes), 1)
+    # Sorted files are smaller, which must not make them look as if they were still too many.
+    done = [num_files, size, target_bytes]
+    if num_files <= needed or (table.commit(period) or {}).get("compacted") == done:
+        return False
+    rows = table.scan(table.path, folder)
+    spread = rows.withColumn("_spread", F.xxhash64(F.spark_partition_id(), *rows.columns))
+    # Ranges let readers skip files, but hold equal numbers of rows, not of bytes.
+    in_ranges = spread.repartitionByRange(needed, *table.spec.sort_by, "_spread")
+    for dealt in (in_ranges, rows.repartition(needed)):
+        draft = table.draft(dealt, period)
+        sizes = data_files(spark, draft.staging.path)
+        count, total, largest = sizes.agg(F.count("*"), F.sum("length"), F.max("length")).first()
+        if largest <= 2 * target_bytes:
+            break
+    draft.publish(compacted=[count, total, target_bytes])
+    return True

@@ -28,6 +28,9 @@ RAW_SCHEMAS = {
         draft_year string, draft_round string, draft_number string, gp float, pts float,
         reb float, ast float, netrtg float, oreb_pct float, dreb_pct float, usg_pct float,
         ts_pct float, ast_pct float, season int""",
+    "player_season_corrections": """
+        correction_id bigint, received_on date, player_name string, season int, pts float,
+        is_withdrawn boolean""",
     "teams": """
         line_no bigint, team_id bigint, abbreviation string, nickname string, city string,
         arena string, yearfounded bigint""",

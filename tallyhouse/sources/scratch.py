@@ -7,7 +7,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import is_local, session_settings
-from tallyhouse.sources.folders import create_until_exit, remove_created
+from tallyhouse.sources.folders import create_until_exit, remove_own
 
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -40,7 +40,7 @@ def materialize(rows: DataFrame, label: str, free_shuffles: bool = False) -> Dat
 def release(*tables: DataFrame) -> None:
     """Free the space of results of ``materialize`` that nothing will read again."""
     for table in tables:
-        remove_created(table.sparkSession, _folders.pop(table))
+        remove_own(table.sparkSession, _folders.pop(table))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -1,29 +1,36 @@
 """Declared Parquet tables in a warehouse folder.
 
 Every write replaces a table or some of its partitions, so running a load again never doubles
-rows. Rows are matched to a table's columns by name and cast to the declared types. A table
-takes one writer at a time.
+rows, and a write that fails leaves the earlier ones (see ``staging``). Rows are matched to a
+table's columns by name and cast to the declared types. A table takes one writer at a time.
 """
 
 import atexit
 import hashlib
 import logging
 import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.conditions import all_of
-from tallyhouse.session import cached, shuffle_partitions
+from tallyhouse.session import cached, run_together
 from tallyhouse.sources import folders
 from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.staging import Staging, commit_of
 
 logger = logging.getLogger(__name__)
 
-Period = int | date | str
+BUCKETS_SETTING = "spark.tallyhouse.buckets"
+
+# The value of a table's first partition column, or a tuple of those of its first few.
+Period = int | date | str | tuple
+Step = Callable[[DataFrame], DataFrame]
 
 
 class MissingPartitionError(LookupError):
@@ -32,16 +39,15 @@ class MissingPartitionError(LookupError):
 
 @dataclass(frozen=True)
 class Buckets:
-    """Hash buckets. Tables with equal buckets join on their column without a shuffle.
+    """Hash buckets. A join or grouping on their ``columns`` doesn't shuffle the stored rows.
 
-    Such a join reads each bucket in one task. Once a bucket exceeds ``max_bytes``, through growth
-    or a hot key, the table is read as plain files instead, which Spark can split and shuffle. So
-    is a table that was written in other buckets.
+    Each bucket is then read by one task, so their ``count`` should grow with the table. It is
+    chosen on writing, by default from ``spark.tallyhouse.buckets`` or else the cluster's cores.
+    Readers and later partitions take it from what is stored.
     """
 
-    column: str
-    count: int
-    max_bytes: int = 2**30
+    columns: tuple[str, ...]
+    count: int | None = None
 
 
 @dataclass(frozen=True)
@@ -66,6 +72,26 @@ def among_values_of(rows: DataFrame, column: str) -> Column:
     return listed | F.col(column).isNull() if None in values else listed
 
 
+def with_stored_values(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], replaced: Sequence[str] | None
+) -> DataFrame:
+    """``rows``, in which stored keys keep their values outside the ``replaced`` columns.
+
+    None stands for all columns.
+    """
+    if replaced is None:
+        return rows
+    if unknown := set(replaced) - set(rows.columns):
+        raise ValueError(f"there are no columns {sorted(unknown)} to replace")
+    known = stored.withColumn("_is_stored", F.lit(True)).alias("stored")
+
+    def value(name: str) -> Column:
+        stays = F.col("_is_stored") & F.lit(name not in replaced)
+        return F.when(stays, F.col(f"stored.{name}")).otherwise(F.col(f"new.{name}")).alias(name)
+
+    return rows.alias("new").join(known, _same_key(key), "left").select(*map(value, rows.columns))
+
+
 class Warehouse:
     """A folder with one subfolder per table, and the catalog database that can name them."""
 
@@ -92,10 +118,17 @@ class Warehouse:
         """The table that ``spec`` declares. It has no rows until it is first written."""
         return Table(self, spec)
 
+    def publish_together(self, *writes: Callable[[], "Draft"]) -> None:
+        """Run the ``writes`` at once, and publish their drafts only if all of them succeed."""
+        for draft in run_together(self.spark, *writes):
+            draft.publish()
+
     def create_database(self) -> None:
         """Enter the warehouse in the session's catalog, unless it is there."""
-        statement = f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :root"
-        self.spark.sql(statement, {"root": folders.qualified(self.spark, self.root)})
+        statement = f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :folder"
+        # Dropping a database deletes its folder, so that must not be the one with the tables.
+        folder = folders.qualified(self.spark, f"{self.root}/_catalog")
+        self.spark.sql(statement, {"folder": folder})
 
 
 class Table:
@@ -109,20 +142,50 @@ class Table:
         self.catalog_name = f"{warehouse.database}.{spec.name}"
         self.schema = StructType.fromDDL(spec.columns)
 
-    def read(self) -> DataFrame:
-        """All stored rows."""
-        if not folders.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        if not self.spec.buckets or not self._can_use(self.spec.buckets):
-            return self._scan(self.path)
-        # Only the catalog can tell a scan that the files are bucketed.
-        if not self.spark.catalog.tableExists(self.catalog_name):
-            self.register()
-        return self.spark.table(self.catalog_name)
+    def read(self, bucketed: bool = True) -> DataFrame:
+        """All stored rows, in the buckets that the whole table was written in, if any.
+
+        Without ``bucketed`` they are read as plain files, which Spark can split finely.
+        """
+        if bucketed and self.stored_buckets():
+            # Only the catalog can tell a scan that the files are bucketed.
+            return self.spark.table(self.register()).select(*self.schema.names)
+        if folders.exists(self.spark, self.path):
+            rows = self.scan(self.path, self.path)
+        else:
+            rows = self.spark.createDataFrame([], self.schema).limit(0)
+        for staging in self._unfinished():
+            for folder in staging.in_transit():
+                rows = rows.union(self.scan(staging.path, folder))
+        return rows
+
+    def periods(self) -> list[str]:
+        """The values of the first partition column, as the folders spell them."""
+        prefix = f"{self.spec.partition_by[0]}="
+        names = folders.names_in(self.spark, self.path)
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    def commit(self, period: Period = ()) -> dict | None:
+        """What the last committed write of the table, or of one partition, recorded."""
+        part = self._part(period)
+        if not folders.exists(self.spark, f"{self.path}{part}"):
+            return None
+        while not (found := commit_of(self.spark, f"{self.path}{part}")) and part:
+            part = part.rpartition("/")[0]
+        return found
+
+    def stored_buckets(self, period: Period = ()) -> int | None:
+        """The number of buckets that the table, or one partition, was written in."""
+        commit = self.commit(period) if self.spec.buckets else None
+        is_declared = commit and commit["bucketed_by"] == list(self.spec.buckets.columns)
+        return commit["buckets"] if is_declared else None
 
     def has_partition(self, period: Period) -> bool:
-        """Whether the partition was written to the end."""
-        return folders.holds_finished_write(self.spark, self._partition_path(period))
+        """Whether a write of the partition, or of each one inside it, was committed."""
+        if self.commit(period):
+            return True
+        inside = self._leaves(self.path, self._part(period))
+        return bool(inside) and all(commit_of(self.spark, self.path + part) for part in inside)
 
     def read_partition(self, period: Period) -> DataFrame:
         """The rows of one partition, found without listing the others.
@@ -132,62 +195,112 @@ class Table:
         """
         if not self.has_partition(period):
             raise MissingPartitionError(f"{self.spec.name} has no partition {period}")
-        return self._scan(self._partition_path(period))
-
-    def read_touched_by(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall in."""
-        return self.read().where(among_values_of(rows, self.spec.partition_by[0]))
+        return self.scan(self.path, f"{self.path}{self._part(period)}")
+
+    def read_buckets(self, period: Period) -> DataFrame:
+        """As ``read_partition``, in the partition's buckets. ``period`` names it in full."""
+        if not (count := self.stored_buckets(period)):
+            return self.read_partition(period)
+        fields = [field for field in self.schema if field.name not in self.spec.partition_by]
+        name = f"{self.catalog_name}_{uuid4().hex}"
+        self._declare(name, StructType(fields).toDDL(), (), count, self.path + self._part(period))
+        rows = self.spark.table(name)
+        self.spark.sql(f"DROP TABLE {name}")
+        return self._labelled(rows, period).select(*self.schema.names)
+
+    def recover(self) -> None:
+        """Finish a swap that was cut short. A writer does so before it reads what it builds on."""
+        for staging in self._unfinished():
+            staging.finish()
+
+    def draft(
+        self, rows: DataFrame, period: Period | None = (), buckets: int | None = None
+    ) -> "Draft":
+        """Write ``rows`` beside the table; nothing changes until the draft is published.
+
+        It will replace the whole table, or the partition ``period``, or with None the partitions
+        that the rows fall in. ``buckets`` says that tasks already hold them in that many.
+        """
+        part = self._part(() if period is None else period)
+        named = self.spec.partition_by[: part.count("/")]
+        rows = self.conform(self._labelled(rows, period) if named else rows).drop(*named)
+        if self.spec.buckets and not buckets:
+            buckets = self._bucket_count(is_whole=period == ())
+            rows = rows.repartition(buckets, *self.spec.buckets.columns)
+        inner = self.spec.partition_by[len(named) :]
+        if self.spec.sort_by:
+            rows = rows.sortWithinPartitions(*inner, *self.spec.sort_by)
+
+        self.recover()
+        staging = Staging.begin(self.spark, self.warehouse.root, self.spec.name)
+        writer, path = rows.write.partitionBy(*inner), f"{staging.path}{part}"
+        columns = self.spec.buckets.columns if buckets else ()
+        if buckets:
+            # Spark writes buckets only to a catalog table. Dropping this entry leaves the files.
+            name = f"{self.catalog_name}_{uuid4().hex}"
+            self.warehouse.create_database()
+            writer = writer.bucketBy(buckets, *columns).sortBy(*columns)
+            writer.saveAsTable(name, "parquet", path=folders.qualified(self.spark, path))
+            self.spark.sql(f"DROP TABLE {name}")
+        else:
+            writer.parquet(path)
+        parts = self._leaves(staging.path) if period is None else [part]
+        return Draft(self, staging, parts, {"buckets": buckets, "bucketed_by": columns})
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table. ``rows`` must not be read from it."""
-        if self.spec.buckets:
-            self._replace_buckets(rows, self.spec.buckets)
-        else:
-            self._writer(self.conform(rows), "STATIC").parquet(self.path)
-        logger.info("replaced %s", self.path)
+        """Replace the whole table. ``rows`` may be read from it, as in all writes."""
+        self.draft(rows).publish()
 
     def replace_partition(self, period: Period, rows: DataFrame) -> None:
-        """Replace one partition, even with no rows. ``rows`` may be read from the others."""
-        self._require_plain_partitions()
-        column, *inner_columns = self.spec.partition_by
-        stored = self.conform(rows.withColumn(column, F.lit(period))).drop(column)
-        self._writer(stored, "STATIC", inner_columns).parquet(self._partition_path(period))
-        logger.info("replaced partition %s of %s", period, self.path)
+        """Replace one partition, even with no rows."""
+        self.draft(rows, period).publish()
 
     def replace_partitions(self, rows: DataFrame, gather: bool = False) -> None:
         """Replace the partitions that ``rows`` fall in, and keep the others.
 
-        ``rows`` may be read from those same partitions: Spark stages the new files and swaps
-        them in once every task has succeeded. The swap goes partition by partition, so a
-        reader that runs during it can see a mix.
+        They are swapped one by one, so a reader that runs meanwhile can see a mix.
 
         ``gather`` first shuffles the rows by partition into pieces of even size. Rows that span
         many partitions need it, or every task would leave a small file in each of them.
         """
-        self._require_plain_partitions()
-        rows = self.conform(rows)
         if gather:
-            rows = rows.hint("rebalance", *self.spec.partition_by)
-        self._writer(rows, "DYNAMIC").parquet(self.path)
-        logger.info("replaced partitions of %s", self.path)
+            rows = self.conform(rows).hint("rebalance", *self.spec.partition_by)
+        self.draft(rows, None).publish()
+
+    def advance(self, previous: Period, period: Period, step: Step) -> None:
+        """Replace the partition ``period`` with what ``step`` makes of the ``previous`` one.
+
+        A step that leaves keys where they are, as ``merge_by_key`` does, shuffles no stored row.
+        """
+        self.recover()
+        rows = step(self.read_buckets(previous))
+        self.draft(rows, period, self.stored_buckets(previous)).publish()
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows``, one per key, in place of the stored rows with the same keys.
+    def backfill(self, compact: DataFrame, unfold: Step) -> None:
+        """Replace the partitions that ``unfold`` spreads each key's ``compact`` rows over.
 
-        Only the partitions that ``rows`` fall in are read and rewritten, so a row's key must
-        determine its partition.
+        The rows are dealt to their buckets first, so the many unfolded ones are never shuffled.
         """
-        rows = self.conform(rows)
-        if not folders.exists(self.spark, self.path):
-            self.replace_partitions(rows)
-            return
+        keys = {c: F.col(c).cast(self.schema[c].dataType) for c in self.spec.buckets.columns}
+        count = self._bucket_count(is_whole=False)
+        dealt = compact.withColumns(keys).repartition(count, *keys)
+        self.draft(unfold(dealt), None, count).publish()
+
+    def upsert(self, rows: DataFrame, columns: Sequence[str] | None = None) -> None:
+        """Insert ``rows``, one per key. A stored key takes their ``columns``, by default all.
+
+        The partitions that ``rows`` fall in are rewritten, so a row's key must determine its
+        partition. Changes that are spread over all partitions call for a ``VersionedTable``.
+        """
+        self.recover()
+        rows, key = self.conform(rows), self.spec.key
         with cached(rows):
-            stored = self.read_touched_by(rows).alias("stored")
-            same_key = all_of(
-                F.col(f"stored.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.spec.key
-            )
-            kept = stored.join(rows.alias("new"), same_key, "left_anti")
-            self.replace_partitions(kept.unionByName(rows), gather=True)
+            stored = self.read()
+            if self.spec.partition_by:
+                stored = stored.where(among_values_of(rows, self.spec.partition_by[0]))
+            kept = stored.alias("stored").join(rows.alias("new"), _same_key(key), "left_anti")
+            changed = with_stored_values(rows, stored, key, columns)
+            self.replace_partitions(kept.unionByName(changed), gather=True)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, in its order and with its types."""
@@ -195,70 +308,85 @@ class Table:
         return rows.selectExpr(*(f"CAST(`{name}` AS {types[name]}) AS `{name}`" for name in types))
 
     def register(self) -> str:
-        """Enter the table in the session's catalog, for use from SQL, and return its name."""
+        """Enter the table as it is now in the session's catalog, and return its name there."""
+        name, partition_by = self.catalog_name, self.spec.partition_by
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self._declare(name, self.spec.columns, partition_by, self.stored_buckets(), self.path)
+        if partition_by and folders.exists(self.spark, self.path):
+            self.spark.sql(f"REPAIR TABLE {name}")
+        return name
+
+    def scan(self, base: str, folder: str) -> DataFrame:
+        """The rows in a ``folder`` at or below ``base``, which is laid out like the table."""
+        reader = self.spark.read.schema(self.schema).option("basePath", base)
+        return reader.parquet(folder).select(*self.schema.names)
+
+    def _unfinished(self) -> list[Staging]:
+        return list(Staging.unfinished(self.spark, self.warehouse.root, self.spec.name))
+
+    def _declare(
+        self, name: str, columns: str, partition_by: Sequence[str], buckets: int | None, path: str
+    ) -> None:
+        layout = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        if buckets:
+            keys = ", ".join(self.spec.buckets.columns)
+            layout += f" CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {buckets} BUCKETS"
         self.warehouse.create_database()
-        name, layout = self.catalog_name, ""
-        if self.spec.partition_by:
-            layout += f" PARTITIONED BY ({', '.join(self.spec.partition_by)})"
-        if buckets := self.spec.buckets:
-            layout += (
-                f" CLUSTERED BY ({buckets.column}) SORTED BY ({buckets.column})"
-                f" INTO {buckets.count} BUCKETS"
-            )
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({self.spec.columns}) USING parquet{layout}"
-            " LOCATION :path",
-            {"path": folders.qualified(self.spark, self.path)},
+            f"CREATE TABLE {name} ({columns}) USING parquet{layout} LOCATION :path",
+            {"path": folders.qualified(self.spark, path)},
         )
-        if self.spec.partition_by and folders.exists(self.spark, self.path):
-            self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
-        self.spark.catalog.refreshTable(name)
-        return name
 
-    def _require_plain_partitions(self) -> None:
-        if not self.spec.partition_by or self.spec.buckets:
-            raise ValueError(f"{self.spec.name} can only be replaced as a whole")
+    def _bucket_count(self, is_whole: bool) -> int:
+        stored = None if is_whole else self.stored_buckets()
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        return stored or self.spec.buckets.count or int(self.spark.conf.get(BUCKETS_SETTING, cores))
+
+    def _leaves(self, base: str, outer: str = "") -> list[str]:
+        """The innermost partition folders of the files in ``base``, within the ``outer`` one."""
+        parts = [outer]
+        for column in self.spec.partition_by[outer.count("/") :]:
+            parts = [
+                f"{part}/{name}"
+                for part in parts
+                for name in folders.names_in(self.spark, f"{base}{part}")
+                if name.startswith(f"{column}=")
+            ]
+        return parts
+
+    def _labelled(self, rows: DataFrame, period: Period) -> DataFrame:
+        return rows.withColumns({name: F.lit(v) for name, v in self._labels(period).items()})
+
+    def _labels(self, period: Period) -> dict:
+        values = period if isinstance(period, tuple) else (period,)
+        if not all(re.fullmatch(r"[\w.-]+", str(value)) for value in values):
+            raise ValueError(f"{period!r} is no valid partition name")
+        return dict(zip(self.spec.partition_by[: len(values)], values, strict=True))
 
-    def _can_use(self, buckets: Buckets) -> bool:
-        """Whether the files were written in just these buckets, and each one fits a task."""
-        if not folders.exists(self.spark, self._bucket_marker(buckets)):
-            return False
-        if folders.total_bytes(self.spark, self.path) <= buckets.max_bytes:
-            return True
-        bucket = F.regexp_extract("path", r"_(\d+)\.[^/]*$", 1)
-        sizes = folders.data_files(self.spark, self.path).groupBy(bucket).sum("length")
-        return sizes.where(F.col("sum(length)") > buckets.max_bytes).isEmpty()
-
-    def _bucket_marker(self, buckets: Buckets) -> str:
-        return f"{self.path}/_{buckets.count}_buckets_by_{buckets.column}"
-
-    def _replace_buckets(self, rows: DataFrame, buckets: Buckets) -> None:
-        # In ranges of equal size, a small bucket becomes one file and a large one is shared out.
-        bucket = F.pmod(F.hash(buckets.column), buckets.count)
-        rows = self.conform(rows).repartitionByRange(
-            shuffle_partitions(self.spark), *self.spec.partition_by, bucket, *self.spec.key
-        )
-        self.warehouse.create_database()
-        writer = self._writer(rows, "STATIC").bucketBy(buckets.count, buckets.column)
-        writer.sortBy(buckets.column).saveAsTable(self.catalog_name, "parquet", path=self.path)
-        folders.touch(self.spark, self._bucket_marker(buckets))
-
-    def _writer(
-        self, rows: DataFrame, overwrite_mode: str, partition_by: list[str] | None = None
-    ) -> DataFrameWriter:
-        if partition_by is None:
-            partition_by = list(self.spec.partition_by)
-        if self.spec.sort_by:
-            rows = rows.sortWithinPartitions(*partition_by, *self.spec.sort_by)
-        # The mode comes in capitals, as Spark would upper-case it by the machine's locale.
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        return writer.partitionBy(partition_by)
+    def _part(self, period: Period) -> str:
+        return "".join(f"/{name}={value}" for name, value in self._labels(period).items())
 
-    def _scan(self, path: str) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(path).select(*self.schema.names)
 
-    def _partition_path(self, period: Period) -> str:
-        if not re.fullmatch(r"[\w.-]+", str(period)):
-            raise ValueError(f"{period!r} is no valid partition name")
-        return f"{self.path}/{self.spec.partition_by[0]}={period}"
+@dataclass(frozen=True)
+class Draft:
+    """Finished files beside a table, which can be checked before they replace its ``parts``."""
+
+    table: Table
+    staging: Staging
+    parts: list[str]
+    facts: dict
+
+    def read(self) -> DataFrame:
+        """The rows that were written."""
+        return self.table.scan(self.staging.path, self.staging.path)
+
+    def publish(self, **facts) -> None:
+        """Swap the files in, and record the ``facts`` with their commit."""
+        self.staging.publish(self.parts, self.facts | facts)
+        if self.table.spark.catalog.tableExists(self.table.catalog_name):
+            self.table.register()
+        logger.info("replaced %s folders of %s", len(self.parts), self.table.path)
+
+
+def _same_key(key: Sequence[str]) -> Column:
+    return all_of(F.col(f"stored.{name}").eqNullSafe(F.col(f"new.{name}")) for name in key)

@@ -24,7 +24,8 @@ BROKEN_PAYLOADS = [None, "", "null", "[]", "7", "timed out", '{"host":"a"', '{"h
 def write_awkward_tables(folder: Path, seed: int) -> None:
     """Write all raw tables to ``folder``; the same ``seed`` gives the same rows."""
     chance = random.Random(seed)
-    write_tables(folder, {**_web(chance), **_feed(chance), **_sport(chance), **_gaming(chance)})
+    tables = {**_web(chance), **_feed(chance), **_sport(chance), **_gaming(chance)}
+    write_tables(folder, tables | _corrections(chance))
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> None:
@@ -179,6 +180,19 @@ def _sport(chance: random.Random) -> dict[str, list[dict]]:
     }
 
 
+def _corrections(chance: random.Random) -> dict[str, list[dict]]:
+    corrections = _draw(
+        chance,
+        80,
+        received_on=[date(2023, 7, day) for day in (3, 10, 17)],
+        player_name=["Ash", "ASH", "New", None, *(f"Player {number}" for number in range(12))],
+        season=[None, 2014, 2020, 2020, 2022, 2023],
+        pts=[None, 0.0, 10.0, 15.0, 20.5],
+        is_withdrawn=[True, True, False, None],
+    )
+    return {"player_season_corrections": _numbered(corrections, "correction_id")}
+
+
 def _gaming(chance: random.Random) -> dict[str, list[dict]]:
     # Ids and tags that look like numbers, and that differ only as text.
     match_ids, tags = [f"{number:03d}" for number in range(20)], ["007", "7", "1e3", "1000"]

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.joins import HOT_KEY_ROWS_SETTING
@@ -55,6 +56,13 @@ def data_files(folder: Path | str) -> set[Path]:
     return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
 
 
+def is_sorted(path: Path, *columns: str) -> bool:
+    """Whether a Parquet file's rows ascend by the ``columns``, nulls first."""
+    rows = pq.ParquetFile(path).read(list(columns)).to_pylist()
+    keys = [[(value is not None, value) for value in row.values()] for row in rows]
+    return keys == sorted(keys)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

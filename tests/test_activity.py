@@ -148,6 +148,22 @@ def test_metric_merge_leaves_other_months_and_metrics_untouched(frame, warehouse
     )
 
 
+@pytest.mark.parametrize(
+    ("seeded", "skipping"), [(day(28), day(31)), (date(2023, 2, 27), day(1)), (None, day(2))]
+)
+def test_a_skipped_day_is_refused_and_not_stored_as_zero(visits, warehouse, seeded, skipping):
+    hits = visits((1, 1), (1, 29), (1, 31))
+    if seeded:
+        monthly.seed_metric(warehouse, "hits", monthly.site_hits(hits), seeded)
+        monthly.seed_host_activity(warehouse, hits, seeded)
+    before = data_files(warehouse.root)
+    with pytest.raises(MissingPartitionError, match="lacks the day"):
+        monthly.merge_metric(warehouse, "hits", monthly.site_hits(hits), skipping)
+    with pytest.raises(MissingPartitionError, match="lacks the day"):
+        monthly.merge_host_activity(warehouse, hits, skipping)
+    assert data_files(warehouse.root) == before
+
+
 def test_correcting_an_earlier_day_keeps_the_arrays_aligned(frame):
     stored = frame(
         "user_id bigint, month_start date, metric_array array<bigint>", [(1, day(1), [1, 2, 3])]

@@ -9,6 +9,7 @@ from tallyhouse.jobs.activity import USER_LISTS, USERS, USERS_CUMULATED
 from tallyhouse.plans.registry import PLANS
 from tallyhouse.session import session_settings
 from tallyhouse.sources.raw import read_raw
+from tallyhouse.sources.warehouse import BUCKETS_SETTING, Table
 from tests.support import day, physical_plan
 
 
@@ -36,6 +37,58 @@ def test_a_days_filter_passes_through_the_daily_totals_to_the_scan(spark, sample
     assert "GreaterThanOrEqual(event_time,2023-03-02T00:00)" in physical_plan(merged)
 
 
+@pytest.fixture
+def last_write(spark, sample_dir, monkeypatch):
+    """Runs a plan, and gives the physical plan of the rows that it last wrote in their buckets."""
+    written, draft = [], Table.draft
+
+    def record(table, rows, period=(), buckets=None):
+        written.append((rows._jdf.queryExecution().executedPlan(), buckets))
+        return draft(table, rows, period, buckets)
+
+    def run(name, buckets):
+        with session_settings(spark, {BUCKETS_SETTING: str(buckets)}):
+            PLANS[name](spark, str(sample_dir.with_name("sf0.001")))
+        assert written[-1][1] == buckets
+        return written[-1][0].initialPlan()
+
+    monkeypatch.setattr(Table, "draft", record)
+    return run
+
+
+def shuffles_above(plan, marker: str, count: int = 0) -> list[int]:
+    """For each operator that mentions ``marker``: how often its rows are shuffled afterwards."""
+    found = [count] if marker in plan.simpleString(100) else []
+    count += plan.nodeName() == "Exchange"
+    children = (plan.children().apply(n) for n in range(plan.children().size()))
+    return found + [n for child in children for n in shuffles_above(child, marker, count)]
+
+
+@pytest.mark.parametrize(
+    ("name", "buckets"),
+    [
+        ("users_cumulated_step", 2),
+        ("users_cumulated_step", 7),
+        ("user_devices_cumulated_step", 2),
+        ("growth_accounting_step", 2),
+        ("monthly_user_site_hits_step", 2),
+        ("array_metrics_upsert", 2),
+        ("players_cumulative_step", 2),
+        ("actors_scd_incremental", 2),
+    ],
+)
+def test_a_step_never_shuffles_the_stored_snapshot(last_write, name, buckets):
+    assert set(shuffles_above(last_write(name, buckets), "spark_catalog.tallyhouse")) == {0}
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["growth_accounting_backfill", "players_cumulative_backfill", "monthly_hits_position_sums"],
+)
+def test_a_backfill_never_shuffles_unfolded_rows(last_write, name):
+    assert set(shuffles_above(last_write(name, 2), "Generate")) == {0}
+
+
 def test_each_payload_is_parsed_once(spark, sample_dir):
     hits = feed.timed_hits(read_raw(spark, str(sample_dir), "traffic_messages"))
     assert physical_plan(hits).count("from_json") == 1

@@ -20,8 +20,8 @@ from tallyhouse.sources import layout
 from tallyhouse.sources.csv_files import read_csv_inferred, read_csv_text, write_csv
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.warehouse import Buckets, TableSpec, Warehouse
-from tests.support import assert_rows, at, data_files, day, physical_plan
+from tallyhouse.sources.warehouse import TableSpec, Warehouse
+from tests.support import assert_rows, at, data_files, day, is_sorted, physical_plan
 
 NOTES = TableSpec(
     "notes", "k int, part int, note string", key=("k", "part"), partition_by=("part",)
@@ -41,12 +41,6 @@ def export(tmp_path):
     return write
 
 
-def is_sorted(path: Path, *columns: str) -> bool:
-    rows = pq.ParquetFile(path).read(list(columns)).to_pylist()
-    keys = [[(value is not None, value) for value in row.values()] for row in rows]
-    return keys == sorted(keys)
-
-
 def test_upsert_replaces_by_key_and_rewrites_only_touched_partitions(frame, warehouse):
     table = warehouse.table(NOTES)
     stored = [(1, 1, "old"), (None, 1, "old"), (2, 1, "kept"), (1, 2, "far")]
@@ -191,14 +185,14 @@ def test_rollups_share_the_staged_aggregate(raw, warehouse, export):
     assert_rows(rollups.per_device(staged, devices), [(5, None, [1, 2], 2)])
 
 
-def test_bucketed_tables_join_without_a_shuffle_in_any_catalog(spark, raw, warehouse, export):
+@pytest.mark.parametrize("buckets", [3, 8])
+def test_stored_buckets_join_without_a_shuffle_anywhere(spark, raw, warehouse, export, buckets):
     listed = raw("matches", "match_id completion_date", [("01", at(1)), ("1", None)])
     details = raw("match_details", "match_id player_gamertag", [("01", "007")] * 2 + [("1", "7")])
-    buckets = Buckets("match_id", 4)
     MatchTables(warehouse, buckets).load_files(export("m", listed), export("d", details))
 
     elsewhere = Warehouse(spark, warehouse.root, database=f"{warehouse.database}_again")
-    results = MatchTables(elsewhere, buckets).results()
+    results = MatchTables(elsewhere).results()
     assert "Exchange" not in physical_plan(results)
     assert_rows(
         results.select("match_id", "player_gamertag", "ds"),
@@ -209,28 +203,28 @@ def test_bucketed_tables_join_without_a_shuffle_in_any_catalog(spark, raw, wareh
 def test_a_reader_that_expects_other_buckets_loses_no_rows(spark, raw, warehouse):
     listed = raw("matches", "match_id", [(str(number),) for number in range(40)])
     details = raw("match_details", "match_id", [(str(number),) for number in range(40)])
-    MatchTables(warehouse, Buckets("match_id", 8)).load(listed, details)
+    MatchTables(warehouse, buckets=8).load(listed, details)
     elsewhere = Warehouse(spark, warehouse.root, database=f"{warehouse.database}_again")
-    results = MatchTables(elsewhere, Buckets("match_id", 3)).results()
+    results = MatchTables(elsewhere, buckets=3).results()
     assert_rows(results.select("match_id"), listed)
 
 
-def test_star_join_shuffles_only_once_a_bucket_is_too_large(spark, sample_dir, warehouse):
-    names = ("matches", "match_details", "medals_matches_players")
-    tables = MatchTables(warehouse)
-    tables.load(*(read_raw(spark, str(sample_dir), name) for name in names))
-    medal_bytes = sum(path.stat().st_size for path in data_files(tables.medals.path))
-    within, outgrown = (
-        MatchTables(warehouse, Buckets("match_id", 16, limit)).results_with_medals()
-        for limit in (medal_bytes // 2, 100)
-    )
-    assert "Exchange" not in physical_plan(within)
-    assert "Bucketed: true" not in physical_plan(outgrown)
-    assert_rows(outgrown, within)
+def test_star_join_never_shuffles_at_any_bucket_count(spark, sample_dir, warehouse):
+    names, results = ("matches", "match_details", "medals_matches_players"), []
+    for buckets in (3, 16):
+        MatchTables(warehouse, buckets).load(*(read_raw(spark, str(sample_dir), n) for n in names))
+        joined = MatchTables(warehouse).results_with_medals()
+        assert "Exchange" not in physical_plan(joined)
+        assert f"{buckets} out of {buckets}" in physical_plan(joined)
+        results.append(joined.collect())
+    assert_rows(joined, results[0])
+    plain = MatchTables(warehouse).details.read(bucketed=False).groupBy("match_id").count()
+    assert "Exchange" in physical_plan(plain)
 
 
-def test_one_days_results_read_only_that_day(raw, warehouse):
-    tables = MatchTables(warehouse, Buckets("match_id", 2))
+@pytest.mark.parametrize("buckets", [2, 7])
+def test_one_days_results_read_only_that_day(raw, warehouse, buckets):
+    tables = MatchTables(warehouse, buckets)
     tables.load_by_day(
         raw("matches", "match_id completion_date", [("a", at(1)), ("b", at(2))]),
         raw("match_details", "match_id player_gamertag", [("a", "x"), ("b", "x")]),
