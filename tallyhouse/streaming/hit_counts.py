@@ -8,21 +8,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.warehouse import Table, TableSpec
 from tallyhouse.streaming.event_time import clock_time, streamed_hits
-from tallyhouse.streaming.run import StreamRun
+from tallyhouse.streaming.run import GroupStream, StreamRun
 
 HITS_BY_HOST = TableSpec(
     "processed_events_aggregated",
-    "event_hour timestamp_ntz, host string, num_hits bigint",
+    "event_hour timestamp_ntz, host string, num_hits bigint, batch bigint",
     key=("event_hour", "host"),
+    partition_by=("batch",),
 )
 HITS_BY_REFERRER = TableSpec(
     "processed_events_aggregated_source",
-    "event_hour timestamp_ntz, host string, referrer string, num_hits bigint",
+    "event_hour timestamp_ntz, host string, referrer string, num_hits bigint, batch bigint",
     key=("event_hour", "host", "referrer"),
+    partition_by=("batch",),
 )
 RUNNING_HITS_BY_HOST = TableSpec(
     "processed_events_running",
-    f"{HITS_BY_HOST.columns}, event_date date",
+    "event_hour timestamp_ntz, host string, num_hits bigint, event_date date",
     key=HITS_BY_HOST.key,
     partition_by=("event_date",),
 )
@@ -47,16 +49,13 @@ class HitCounts:
         """
         return self._count(streamed_hits(messages, self.lateness))
 
-    def append_closed(self, messages: DataFrame, target: Table, run: StreamRun) -> StreamingQuery:
-        """Append the ``closed_windows`` to a table."""
-        return run.append_to(self.closed_windows(messages), target)
-
-    def closed_and_open(self, target: Table, run: StreamRun) -> DataFrame:
-        """All windows after ``append_closed`` has ended: those written and those still open."""
-        state = run.open_groups(target.spark)
-        if state is None:
-            return target.read()
-        return target.read().unionByName(self._rows(state.select("key.*", "value.count")))
+    def keep_windows(self, messages: DataFrame, target: Table, run: StreamRun) -> GroupStream:
+        """Store the ``closed_windows`` for good, and at the end of the run the open ones too."""
+        return run.keep_groups(
+            self.closed_windows(messages),
+            target,
+            lambda state: self._rows(state.select("key.*", "value.count")),
+        )
 
     def keep_current(self, messages: DataFrame, target: Table, run: StreamRun) -> StreamingQuery:
         """Update a window's row whenever a message for it comes, however late.

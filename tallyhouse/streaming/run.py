@@ -4,14 +4,43 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.session import is_local, session_settings, shuffle_partitions
+from tallyhouse.session import session_settings
 from tallyhouse.sources import folders
+from tallyhouse.sources.versions import VersionedTable
 from tallyhouse.sources.warehouse import Table
 
 DeliveryHandler = Callable[[DataFrame, str], None]
 
+# State lives on disk, so a backlog's groups need not fit the heap. A session's own choice wins.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@dataclass(frozen=True)
+class GroupStream:
+    """A running stream of groups. Waiting for its end also stores the groups still open."""
+
+    query: StreamingQuery
+    store_open: Callable[[], None]
+
+    def awaitTermination(self, timeout: int | None = None) -> bool:
+        """Wait as for a ``StreamingQuery``, and say whether the stream has ended."""
+        has_ended = self.query.awaitTermination(timeout) is not False
+        if has_ended:
+            self.store_open()
+        return has_ended
+
+    def stop(self) -> None:
+        """End the stream."""
+        self.query.stop()
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -25,24 +54,18 @@ class StreamRun:
     interval: str | None = None
 
     @classmethod
-    def of(cls, target: Table, interval: str | None = None) -> "StreamRun":
+    def of(cls, target: Table | VersionedTable, interval: str | None = None) -> "StreamRun":
         """The run of the stream that writes ``target``, checkpointed in the table's warehouse."""
         return cls(f"{target.warehouse.root}/checkpoints/{target.spec.name}", interval)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start the stream behind ``writer``.
-
-        Spark never merges a stream's partitions, and each one saves its state in every batch.
-        On one machine there are therefore no more of them than cores.
-        """
+        """Start the stream behind ``writer``."""
         if self.interval:
             writer = writer.trigger(processingTime=self.interval)
         else:
             writer = writer.trigger(availableNow=True)
-        partitions = shuffle_partitions(spark)
-        if is_local(spark):
-            partitions = min(partitions, spark.sparkContext.defaultParallelism)
-        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        with session_settings(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
     def append_to(self, rows: DataFrame, table: Table) -> StreamingQuery:
@@ -65,16 +88,43 @@ class StreamRun:
         writer = rows.writeStream.outputMode(mode).foreachBatch(deliver)
         return self.start(rows.sparkSession, writer)
 
+    def keep_groups(
+        self, closed: DataFrame, table: Table, from_state: Callable[[DataFrame], DataFrame]
+    ) -> GroupStream:
+        """Keep every group of an aggregation once in a table that is partitioned by ``batch``.
+
+        Each micro-batch stores the groups that it ``closed``. When the run ends, the open ones
+        are read ``from_state`` and stored under the number of the batch to come. The next run
+        thus replaces them, and since event time is not pushed on, they can still grow.
+        """
+        spark = closed.sparkSession
+
+        def store(rows: DataFrame, batch: int) -> None:
+            if table.has_partition(batch):
+                table.replace_partition(batch, rows)
+            else:
+                table.replace_partitions(rows.withColumn("batch", F.lit(batch)))
+
+        def store_open() -> None:
+            if (state := self.open_groups(spark)) is not None:
+                store(from_state(state), self._next_batch(spark))
+
+        return GroupStream(self.start(spark, closed.writeStream.foreachBatch(store)), store_open)
+
     def open_groups(self, spark: SparkSession) -> DataFrame | None:
         """The ``key`` and ``value`` of each group in the stream's state; None before it has any."""
-        if not folders.holds_finished_write(spark, f"{self.checkpoint}/commits"):
+        if not self._next_batch(spark):
             return None
         # State can be read only once the session's stream manager is up, which this access does.
         _ = spark.streams
         return spark.read.format("statestore").load(self.checkpoint)
 
+    def _next_batch(self, spark: SparkSession) -> int:
+        names = folders.names_in(spark, f"{self.checkpoint}/commits")
+        return max((int(name) + 1 for name in names if name.isdigit()), default=0)
+
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
+def await_all(queries: Sequence[StreamingQuery | GroupStream]) -> None:
     """Wait until all the streams have ended. If one fails, stop the others and raise its error."""
     running = list(queries)
     try:

@@ -4,12 +4,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.session import session_settings
 from tallyhouse.sources.warehouse import Table, TableSpec
 from tallyhouse.streaming.event_time import clock_time, streamed_hits
-from tallyhouse.streaming.run import StreamRun
+from tallyhouse.streaming.run import GroupStream, StreamRun
 
 VISITOR = ("ip", "host")
 SESSION_GAP = timedelta(minutes=5)
@@ -17,8 +16,9 @@ SESSION_GAP = timedelta(minutes=5)
 SESSIONS = TableSpec(
     "sessions",
     """ip string, host string, session_start timestamp_ntz, session_end timestamp_ntz,
-    num_events bigint""",
+    num_events bigint, batch bigint""",
     key=(*VISITOR, "session_start"),
+    partition_by=("batch",),
 )
 
 # Each task merges its own events into sessions before the shuffle. Otherwise every message of a
@@ -28,29 +28,28 @@ _MERGE_BEFORE_SHUFFLE = {
 }
 
 
-def append_closed(
+def keep_sessions(
     messages: DataFrame,
     target: Table,
     run: StreamRun,
     gap: timedelta = SESSION_GAP,
     lateness: str = "15 seconds",
-) -> StreamingQuery:
-    """Append each session once, when event time has passed its end by ``lateness``."""
+) -> GroupStream:
+    """Store each session for good when event time has passed its end by ``lateness``.
+
+    At the end of the run the open sessions are stored too, until the next run replaces them.
+    """
     sessions = (
         streamed_hits(messages, lateness)
         .groupBy(*VISITOR, F.session_window("stream_time", f"{gap.total_seconds()} seconds"))
         .count()
     )
     with session_settings(messages.sparkSession, _MERGE_BEFORE_SHUFFLE):
-        return run.append_to(_rows(sessions), target)
+        return run.keep_groups(_rows(sessions), target, _open_rows)
 
 
-def closed_and_open(target: Table, run: StreamRun) -> DataFrame:
-    """All sessions after ``append_closed`` has ended: those written and those still open."""
-    state = run.open_groups(target.spark)
-    if state is None:
-        return target.read()
-    return target.read().unionByName(_rows(state.select("value.*")))
+def _open_rows(state: DataFrame) -> DataFrame:
+    return _rows(state.select("value.*"))
 
 
 def _rows(sessions: DataFrame) -> DataFrame:

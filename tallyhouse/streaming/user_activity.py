@@ -9,56 +9,47 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.arrays import extend
 from tallyhouse.jobs.hits import daily_hits
 from tallyhouse.operators.joins import merge_by_key
-from tallyhouse.session import cached
-from tallyhouse.sources.warehouse import Table, TableSpec
+from tallyhouse.sources.versions import VersionedTable
+from tallyhouse.sources.warehouse import Buckets, TableSpec
 from tallyhouse.streaming.run import StreamRun
 
-DEFAULT_SHARDS = 8
-
 USER_ACTIVITY = TableSpec(
     "user_activity",
     """user_id bigint, first_active_date date, last_active_date date, dates_active array<date>,
-    num_hits bigint, last_delivery string, shard int""",
+    num_hits bigint, last_delivery string""",
     key=("user_id",),
-    partition_by=("shard",),
+    buckets=Buckets(("user_id",)),
 )
 
 
-def keep_current(
-    hits: DataFrame, target: Table, run: StreamRun, num_shards: int = DEFAULT_SHARDS
-) -> StreamingQuery:
-    """Merge each delivery of ``hits`` into the table. A table keeps its ``num_shards`` for life."""
-    merge = partial(merge_delivery, target, num_shards=num_shards)
+def keep_current(hits: DataFrame, target: VersionedTable, run: StreamRun) -> StreamingQuery:
+    """Merge each delivery of ``hits`` into the table."""
+    merge = partial(merge_delivery, target)
     return run.for_each_delivery(hits.select("user_id", "event_time"), merge)
 
 
-def merge_delivery(
-    target: Table, hits: DataFrame, delivery: str, num_shards: int = DEFAULT_SHARDS
-) -> None:
-    """Insert or update the users in ``hits``, rewriting only the shards that hold them.
+def merge_delivery(target: VersionedTable, hits: DataFrame, delivery: str) -> None:
+    """Insert or update the users in ``hits``, and write no others.
 
-    Each row names the last delivery that changed it, so a replay skips the rows that the first
-    attempt had already written and completes the others.
+    Each row names the last delivery that changed it, so a replay finds nothing left to do.
     """
-    shard = F.pmod(F.xxhash64("user_id"), num_shards).cast("int").alias("shard")
     arrived = (
         daily_hits(hits, "user_id", "hits")
         .groupBy("user_id")
         .agg(F.collect_list("event_date").alias("dates_active"), F.sum("hits").alias("num_hits"))
     )
     old, new = F.col("previous"), F.col("current")
-    applies = new.isNotNull() & ~old["last_delivery"].eqNullSafe(delivery)
+    added = F.when(old["last_delivery"].eqNullSafe(delivery), 0).otherwise(new["num_hits"])
     dates = F.sort_array(F.array_distinct(extend(old["dates_active"], new["dates_active"])))
-    num_hits = F.zeroifnull(old["num_hits"]) + F.when(applies, new["num_hits"]).otherwise(0)
-    with cached(arrived):
-        stored = target.read_touched_by(arrived.select(shard))
-        merged = merge_by_key(stored, arrived, ["user_id"]).select(
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return merge_by_key(stored, changes, ["user_id"], null_keys=False).select(
             "user_id",
             F.array_min(dates).alias("first_active_date"),
             F.array_max(dates).alias("last_active_date"),
             dates.alias("dates_active"),
-            num_hits.alias("num_hits"),
-            F.when(applies, delivery).otherwise(old["last_delivery"]).alias("last_delivery"),
-            shard,
+            (F.zeroifnull(old["num_hits"]) + added).alias("num_hits"),
+            F.lit(delivery).alias("last_delivery"),
         )
-        target.replace_partitions(merged, gather=True)
+
+    target.merge(arrived, combine)

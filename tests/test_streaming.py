@@ -4,6 +4,7 @@ import json
 import subprocess
 import sys
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,6 +18,7 @@ from tallyhouse.sources.database import (
 )
 from tallyhouse.sources.raw import RAW_SCHEMAS, stream_raw
 from tallyhouse.sources.topics import FolderTopic
+from tallyhouse.sources.versions import VersionedTable
 from tallyhouse.streaming import events, hit_counts, sessions, user_activity
 from tallyhouse.streaming.hit_counts import BY_HOST
 from tallyhouse.streaming.run import StreamRun, await_all
@@ -58,6 +60,7 @@ def ip_ranges(frame):
 
 def test_only_whole_json_objects_are_decoded(raw):
     refused = [*BROKEN_PAYLOADS, '[{"ip":"a"}]', '{"ip":"a"},{"ip":"b"}', "{'ip':'a'}"]
+    refused += ['{"host":"a"},null] junk', '{"host":"b"},{"x":1}]', '{},{"_seal":""}]']
     accepted = ["{}", ' {"ip":"\\u00e9"} ', '{"trace":{"ip":"inner"}}']
     messages = raw("traffic_messages", "payload", [(text,) for text in refused + accepted])
     assert_rows(feed.decode(messages).select("ip"), [(None,), ("é",), (None,)])
@@ -82,15 +85,20 @@ def test_a_window_closes_fifteen_seconds_after_its_end(deliver, warehouse):
     target = warehouse.table(hit_counts.HITS_BY_HOST)
     run = StreamRun.of(target)
 
-    def written_after(*payloads):
-        BY_HOST.append_closed(deliver(*payloads), target, run).awaitTermination()
-        return target.read()
+    def closed_and_open_after(*payloads):
+        stream = BY_HOST.keep_windows(deliver(*payloads), target, run)
+        stream.awaitTermination()
+        progress = stream.query.lastProgress
+        assert "rocksdbGetCount" in progress.stateOperators[0].customMetrics
+        rows = target.read().orderBy("event_hour", "host").collect()
+        return [[r[:3] for r in rows if (r.batch > progress.batchId) == side] for side in (0, 1)]
 
-    closed = [(at(1, "00:00"), "h", 2), (at(1, "00:00"), None, 0)]
-    assert_rows(written_after(hit("00:01"), hit("00:01", host=None), hit("00:05:14.999")), [])
-    assert_rows(written_after(hit("00:02"), hit("00:05:15")), closed)
-    assert_rows(written_after(hit("00:03"), hit("00:05")), closed)
-    assert_rows(BY_HOST.closed_and_open(target, run), [*closed, (at(1, "00:05"), "h", 3)])
+    start, later = at(1, "00:00"), at(1, "00:05")
+    first = closed_and_open_after(hit("00:01"), hit("00:01", host=None), hit("00:05:14.999"))
+    assert first == [[], [(start, None, 0), (start, "h", 1), (later, "h", 1)]]
+    closed = [(start, None, 0), (start, "h", 2)]
+    assert closed_and_open_after(hit("00:02"), hit("00:05:15")) == [closed, [(later, "h", 2)]]
+    assert closed_and_open_after(hit("00:03"), hit("00:05")) == [closed, [(later, "h", 3)]]
 
 
 def test_a_backlog_keeps_times_before_1970(deliver, warehouse):
@@ -99,12 +107,12 @@ def test_a_backlog_keeps_times_before_1970(deliver, warehouse):
     windows, visits = warehouse.table(hit_counts.HITS_BY_HOST), warehouse.table(sessions.SESSIONS)
     await_all(
         [
-            BY_HOST.append_closed(stream, windows, StreamRun.of(windows)),
-            sessions.append_closed(stream, visits, StreamRun.of(visits)),
+            BY_HOST.keep_windows(stream, windows, StreamRun.of(windows)),
+            sessions.keep_sessions(stream, visits, StreamRun.of(visits)),
         ]
     )
-    all_windows = BY_HOST.closed_and_open(windows, StreamRun.of(windows))
-    all_visits = sessions.closed_and_open(visits, StreamRun.of(visits))
+    all_windows = windows.read()
+    all_visits = visits.read()
     expected = [(time.isoformat(" "),) for time in times]
     assert_rows(all_windows.selectExpr("string(event_hour)"), expected)
     assert_rows(all_visits.selectExpr("string(session_start)"), expected)
@@ -113,7 +121,7 @@ def test_a_backlog_keeps_times_before_1970(deliver, warehouse):
 def test_another_application_can_read_the_open_windows(deliver, warehouse, pytestconfig):
     target = warehouse.table(hit_counts.HITS_BY_HOST)
     run = StreamRun.of(target)
-    BY_HOST.append_closed(deliver(hit("00:01")), target, run).awaitTermination()
+    BY_HOST.keep_windows(deliver(hit("00:01")), target, run).awaitTermination()
     script = (
         "from tallyhouse.session import build_session;"
         "from tallyhouse.streaming.run import StreamRun;"
@@ -149,11 +157,10 @@ def test_an_open_session_survives_a_restart(deliver, warehouse):
     target = warehouse.table(sessions.SESSIONS)
     run = StreamRun.of(target)
     for payloads in ([hit("00:00")], [hit("00:10:01"), hit("00:05"), hit("00:10:15")]):
-        sessions.append_closed(deliver(*payloads), target, run).awaitTermination()
+        sessions.keep_sessions(deliver(*payloads), target, run).awaitTermination()
     first = ("0.0.0.5", "h", at(1, "00:00"), at(1, "00:10"), 2)
     second = ("0.0.0.5", "h", at(1, "00:10:01"), at(1, "00:15:15"), 2)
-    assert_rows(target.read(), [first])
-    assert_rows(sessions.closed_and_open(target, run), [first, second])
+    assert_rows(target.read().drop("batch"), [first, second])
 
 
 def test_a_running_stream_polls_for_new_messages(deliver, warehouse):
@@ -188,7 +195,7 @@ def test_a_replayed_delivery_of_hits_is_counted_once(spark, raw, warehouse, tmp_
         hits.write.mode("append").parquet(f"{tmp_path}/web_events.parquet")
         return stream_raw(spark, str(tmp_path), "web_events")
 
-    target = warehouse.table(user_activity.USER_ACTIVITY)
+    target = VersionedTable(warehouse, user_activity.USER_ACTIVITY)
     run = StreamRun.of(target)
     merge = failing_after(lambda rows, name: user_activity.merge_delivery(target, rows, name))
     with pytest.raises(StreamingQueryException, match="made up"):
@@ -196,7 +203,7 @@ def test_a_replayed_delivery_of_hits_is_counted_once(spark, raw, warehouse, tmp_
     stream = deliver_hits((1, at(2)), (None, at(2)))
     user_activity.keep_current(stream, target, run).awaitTermination()
     assert_rows(
-        target.read().drop("last_delivery", "shard"),
+        target.read().drop("last_delivery"),
         [(1, day(2), day(5), [day(2), day(5)], 3), (2, day(1), day(1), [day(1)], 1)],
     )
 
@@ -226,6 +233,34 @@ def test_a_delivery_sent_again_after_a_failure_adds_no_rows(spark, database, del
     assert_rows(target.read().select("event_timestamp"), times)
 
 
+def test_an_owners_table_gains_only_the_rows(spark, database, deliver, ip_ranges, tmp_path):
+    text = "VARCHAR(200)"
+    with database.connect(spark) as connection:
+        connection.run(
+            f"CREATE TABLE owned (ip {text}, event_timestamp TIMESTAMP, referrer {text},"
+            f" host {text}, url {text}, geodata {text})"
+        )
+        connection.run("INSERT INTO owned (host) VALUES ('earlier')")
+    target, run = DeliveryTable(spark, database, "owned"), StreamRun(str(tmp_path / "progress"))
+    send = partial(events.send_located_events, deliver(*[hit("00:00:59.999")] * 2), ip_ranges)
+    with pytest.raises(StreamingQueryException, match="made up"):
+        send(failing_after(target.append), run).awaitTermination()
+    send(target.append, run).awaitTermination()
+    stored = target.read(split_by="event_timestamp")
+    assert tuple(map(str.lower, stored.columns)) == events.PUBLISHED_FIELDS
+    assert_rows(stored.select("host"), [("earlier",), ("h",), ("h",)])
+
+
+def test_a_delivery_that_the_table_refuses_is_not_recorded_as_done(spark, database, frame):
+    with database.connect(spark) as connection:
+        connection.run("CREATE TABLE strict (n INTEGER NOT NULL)")
+    target = DeliveryTable(spark, database, "strict")
+    with pytest.raises(Exception, match="NULL"):
+        target.append(frame("n int", [(1,), (None,)]), "first")
+    target.append(frame("n int", [(2,)]), "first")
+    assert_rows(target.read(), [(2,)])
+
+
 class RepeatingTasks(DeliveryTable):
     """Doubles the rows of its first writes, as tasks do that run again after their commit."""
 
