@@ -13,10 +13,10 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.cooccurrence import centrality, member_pairs, spanning_links
 from tallyhouse.operators.dedup import keep_greatest, keep_least
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.session import cached, run_together
 from tallyhouse.sources.catalog import replace_contents
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import TableSpec, Warehouse
+from tallyhouse.sources.versions import VersionedTable
+from tallyhouse.sources.warehouse import Draft, Table, TableSpec, Warehouse
 
 # One end of an edge: the column that holds its id, and its vertex type.
 End = tuple[str, str]
@@ -143,14 +143,14 @@ def named_player_pairs(game_details: DataFrame) -> DataFrame:
 
 
 def load_plays_in(warehouse: Warehouse, game_details: DataFrame) -> None:
-    """Insert the ``plays_in`` edges of some box scores; stored edges of other games stay."""
-    warehouse.table(EDGES).upsert(plays_in_edges(appearances(game_details)))
+    """Insert the ``plays_in`` edges of some box scores; only those that differ are written."""
+    VersionedTable(warehouse, EDGES).upsert(plays_in_edges(appearances(game_details)))
 
 
 def read_plays_in(warehouse: Warehouse) -> DataFrame:
     """The stored ``plays_in`` edges, with their properties parsed into columns."""
     types = "start_position string, pts float, team_id bigint, team_abbreviation string"
-    edges = warehouse.table(EDGES).read().where(F.col("edge_type") == "plays_in")
+    edges = VersionedTable(warehouse, EDGES).read().where(F.col("edge_type") == "plays_in")
     return edges.withColumn("parsed", F.from_json("properties", types)).select(
         *edges.columns, "parsed.*"
     )
@@ -171,31 +171,37 @@ def load_graph(
 
 
 def store_graph(warehouse: Warehouse, vertices: DataFrame, edges: DataFrame) -> None:
-    """Replace both tables, or neither if there are null or repeated keys or unknown types."""
-    with cached(vertices), cached(edges):
-        run_together(
-            warehouse.spark,
-            partial(VERTEX_RULES.enforce, vertices, VERTICES.name),
-            partial(EDGE_RULES.enforce, edges, EDGES.name),
-        )
-        run_together(
-            warehouse.spark,
-            partial(warehouse.table(VERTICES).replace, vertices),
-            partial(warehouse.table(EDGES).replace, edges),
-        )
+    """Replace both tables, or neither if there are null or repeated keys or unknown types.
+
+    The rows are written once, beside the tables, and only their key columns are read back.
+    """
+
+    def checked(table: Table | VersionedTable, rows: DataFrame, rules: Constraints) -> Draft:
+        draft = table.draft(rows)
+        rules.enforce(draft.read(), table.spec.name)
+        return draft
+
+    warehouse.publish_together(
+        partial(checked, warehouse.table(VERTICES), vertices, VERTEX_RULES),
+        partial(checked, VersionedTable(warehouse, EDGES), edges, EDGE_RULES),
+    )
 
 
 def graph_summary(warehouse: Warehouse) -> DataFrame:
-    """The stored rows of each type, and how many edges have an end that is no stored vertex."""
-    vertices, edges = warehouse.table(VERTICES).read(), warehouse.table(EDGES).read()
+    """The stored rows of each type, and how many edges have an end that is no stored vertex.
+
+    The distinct ends are looked up first, so the edges meet only the few that are missing.
+    """
+    vertices, edges = warehouse.table(VERTICES).read(), VersionedTable(warehouse, EDGES).read()
+    ends = {end: [f"{end}_identifier", f"{end}_type"] for end in ("subject", "object")}
+    named = edges.select(F.stack(F.lit(2), *ends["subject"], *ends["object"])).toDF(*VERTICES.key)
+    missing = named.distinct().join(vertices, list(VERTICES.key), "left_anti")
+    missing = materialize(missing.withColumn("is_missing", F.lit(True)), "missing-ends")
     checked = edges.select(*EDGES.key)
-    for end in ("subject", "object"):
-        keys = [f"{end}_identifier", f"{end}_type"]
-        stored = vertices.select(*VERTICES.key, F.lit(True)).toDF(*keys, f"{end}_stored")
-        checked = join_lookup(checked, stored, keys, "left", hot_keys_in=edges)
-    dangling = ~present("subject_stored", "object_stored")
+    for end, keys in ends.items():
+        checked = join_lookup(checked, missing.toDF(*keys, end), keys, "left", hot_keys_in=edges)
     rows = vertices.select(F.lit(VERTICES.name), "type", F.lit(False)).union(
-        checked.select(F.lit(EDGES.name), "edge_type", dangling)
+        checked.select(F.lit(EDGES.name), "edge_type", F.coalesce(*ends))
     )
     return (
         rows.toDF("table_name", "type", "dangling")

@@ -6,7 +6,7 @@ members stands for n(n-1)/2 links, so only ``member_pairs``, whose result they a
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.bitmasks import single_bit
@@ -16,6 +16,8 @@ from tallyhouse.sources.scratch import materialize
 
 # How many iterations of a loop go into one plan before its lineage is cut.
 ITERATIONS_PER_PLAN = 5
+# About how many members of one group are numbered together.
+SEATING_SLICE = 4_096
 
 
 def member_pairs(
@@ -127,29 +129,38 @@ def _count_links(linked: DataFrame, members: DataFrame) -> DataFrame:
     """Count each member's distinct partners exactly.
 
     Its largest group counts by size alone, so a huge group is never unfolded for its members.
-    The other groups add whoever is not in that one, as sets of 64 members to a word.
+    The other groups add whoever is not in that one, as sets of up to 64 members to a word.
     """
-    member = F.col("member").cast("long")
-    rosters = materialize(
-        linked.groupBy("group", F.shiftright(member, 6).alias("word")).agg(
-            F.bit_or(single_bit(member.bitwiseAND(63))).alias("bits")
-        ),
-        "rosters",
-    )
-    largest = members.select("member", F.col("largest.group").alias("largest"))
-    others = join_lookup(linked.select("member", "group"), largest, ["member"]).where(
-        F.col("group") != F.col("largest")
-    )
-    met = materialize(
-        join_lookup(others, rosters, ["group"])
+    seats = materialize(_seats(members), "seats")
+    seated = join_lookup(linked.select("member", "group"), seats, ["member"])
+    rosters = seated.groupBy("group", "word").agg(F.bit_or("bit").alias("bits"))
+    rosters = materialize(rosters, "rosters")
+    others = seated.where(F.col("group") != F.col("largest")).select("member", "largest", "group")
+    met = (
+        join_lookup(others, rosters, ["group"], hot_keys_in=linked)
         .groupBy("member", "largest", "word")
-        .agg(F.bit_or("bits").alias("met")),
-        "partners",
+        .agg(F.bit_or("bits").alias("met"))
     )
     known = rosters.withColumnRenamed("group", "largest")
     unknown = F.col("met").bitwiseAND(F.bitwise_not(F.coalesce("bits", F.lit(0))))
-    further = join_lookup(met, known, ["largest", "word"], "left").select(
+    further = met.join(known, ["largest", "word"], "left").select(
         "member", F.bit_count(unknown).alias("links")
     )
     in_largest = members.select("member", (F.col("largest.size") - 1).alias("links"))
     return in_largest.unionByName(further).groupBy("member").agg(F.sum("links").alias("num_links"))
+
+
+def _seats(members: DataFrame) -> DataFrame:
+    """Give each member a ``bit`` in a ``word``, next to those who share its ``largest`` group.
+
+    Such members tend to meet in their other groups too, so a group spans few words whatever the
+    ids are. A word is named after its first member.
+    """
+    part = F.pmod(F.xxhash64("member"), F.ceil(F.col("largest.size") / SEATING_SLICE))
+    sliced = members.select("member", F.col("largest.group").alias("largest"), part.alias("slice"))
+    in_order = Window.partitionBy("largest", "slice").orderBy("member")
+    numbered = sliced.withColumn("seat", (F.row_number().over(in_order) - 1) % 64)
+    word = F.max(F.when(F.col("seat") == 0, F.col("member"))).over(in_order)
+    return numbered.select(
+        "member", "largest", word.alias("word"), single_bit(F.col("seat")).alias("bit")
+    )

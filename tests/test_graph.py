@@ -10,7 +10,8 @@ from tallyhouse.jobs import graph
 from tallyhouse.operators.audits import ConstraintViolation
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.cooccurrence import centrality, member_pairs
-from tests.support import assert_rows
+from tallyhouse.sources.versions import VersionedTable
+from tests.support import assert_rows, data_files
 
 DETAILS = "game_id player_id team_abbreviation pts"
 
@@ -88,8 +89,12 @@ def test_team_vertex_comes_whole_from_the_first_line(raw):
 
 
 def test_loading_edges_again_updates_them_and_keeps_other_games(raw, warehouse):
-    for rows in ([(1, 7, "A", 5.0), (2, 7, "A", 6.0)], [(2, 7, "A", 8.0)]):
+    files = []
+    for rows in ([(1, 7, "A", 5.0), (2, 7, "A", 6.0)], [(2, 7, "A", 8.0)], [(2, 7, "A", 8.0)]):
         graph.load_plays_in(warehouse, raw("game_details", DETAILS, rows))
+        files.append(data_files(warehouse.root))
+    assert files[0] < files[1] == files[2]
+    assert warehouse.spark.read.parquet(*map(str, files[1] - files[0])).count() == 1
     stored = graph.read_plays_in(warehouse).select("object_identifier", "pts")
     assert_rows(stored, [("1", 5.0), ("2", 8.0)])
 
@@ -106,4 +111,4 @@ def test_an_unfit_graph_is_refused_and_nothing_is_stored(frame, warehouse, rows,
     edges = frame(graph.EDGES.columns, [("1", "player", "1", "team", "plays_on", "{}")])
     with pytest.raises(ConstraintViolation, match=f"vertices: 1 break {rule}"):
         graph.store_graph(warehouse, frame(graph.VERTICES.columns, rows), edges)
-    assert warehouse.table(graph.EDGES).read().isEmpty()
+    assert VersionedTable(warehouse, graph.EDGES).read().isEmpty()
