@@ -4,6 +4,7 @@ Many users share a history, so equal examples are merged into weighted ones befo
 """
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -12,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.bitmasks import MASK_DAYS, active_days
+from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize
 
 # The spans of days, ending on the day of the forecast, in which active days are counted.
 FEATURE_SPANS = (3, 7, 14, 32)
-# The numbers of active days at which the second, third and fourth plain band of users begin.
-BAND_STARTS = (2, 4, 8)
+KMEANS_STARTS = 3
 
 
 def predict_return(
@@ -59,26 +60,23 @@ def predict_return(
 
 
 def segment_patterns(bitmasks: DataFrame, num_segments: int = 8, seed: int = 1) -> DataFrame:
-    """Add a ``segment`` number that groups similar ``datelist_int`` patterns, by k-means.
-
-    K-means can settle in a poor local optimum. If it fits worse than the plain bands of 1, 2-3,
-    4-7 and 8 or more active days, those bands are used instead.
-    """
+    """Add a ``segment`` number that groups similar ``datelist_int`` patterns, by k-means."""
     mask = F.col("datelist_int")
     days = [F.getbit(mask, F.lit(bit)).cast("double") for bit in range(MASK_DAYS)]
     features = array_to_vector(F.array(*days))
-    passed = ((active_days(mask) >= start).cast("int") for start in BAND_STARTS[: num_segments - 1])
-    band = sum(passed, F.lit(0))
-
     patterns = materialize(bitmasks.groupBy(mask).agg(F.count("*").alias("weight")), "patterns")
-    band_cost = _squared_error(patterns, band, days)
-    if band_cost > 0:
-        k = min(num_segments, patterns.count())
-        learner = KMeans(k=k, maxIter=10, seed=seed, weightCol="weight", predictionCol="segment")
-        model = learner.fit(patterns.withColumn("features", features))
-        if model.summary.trainingCost <= band_cost:
-            return model.transform(bitmasks.withColumn("features", features)).drop("features")
-    return bitmasks.withColumn("segment", band)
+    k = min(num_segments, patterns.count())
+    if k < 2:
+        return bitmasks.withColumn("segment", F.lit(0))
+    examples = patterns.withColumn("features", features)
+    # K-means can settle in a poor local optimum, so the best of a few starts is kept.
+    learners = (
+        KMeans(k=k, maxIter=10, seed=seed + start, weightCol="weight", predictionCol="segment")
+        for start in range(KMEANS_STARTS)
+    )
+    models = run_together(bitmasks.sparkSession, *(partial(one.fit, examples) for one in learners))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(bitmasks.withColumn("features", features)).drop("features")
 
 
 def _with_features(date_lists: DataFrame) -> DataFrame:
@@ -97,18 +95,3 @@ def _with_features(date_lists: DataFrame) -> DataFrame:
         .withColumn("_ages", F.transform(known, lambda day: F.datediff(asked_on, day)))
         .withColumn("_features", F.array(*(F.log1p(count) for count in counts)))
     )
-
-
-def _squared_error(patterns: DataFrame, segment: Column, days: list[Column]) -> float:
-    """The summed squared distance of the weighted 0/1 patterns to the mean of their segment."""
-    ones, users = F.sum(F.col("_active") * F.col("weight")), F.sum("weight")
-    per_day = (
-        patterns.select(
-            segment.alias("_segment"),
-            "weight",
-            F.posexplode(F.array(*days)).alias("_day", "_active"),
-        )
-        .groupBy("_segment", "_day")
-        .agg((ones * (1 - ones / users)).alias("_error"))
-    )
-    return per_day.agg(F.sum("_error")).first()[0] or 0.0

@@ -96,7 +96,9 @@ def search_terms_custom_records(spark: SparkSession, data_dir: str) -> DataFrame
     """Count hits per page and search term, by an analyst's own rule from record to record."""
 
     def parse_address(record: Record) -> Record:
-        page, _, query = (record["url"] or "").partition("?")
+        if record["url"] is None:
+            return {"page": None, "search_term": None, "hits": record["count"]}
+        page, _, query = record["url"].partition("?")
         terms = (part.removeprefix("q=") for part in query.split("&") if part.startswith("q="))
         return {"page": page, "search_term": next(terms, None), "hits": record["count"]}
 

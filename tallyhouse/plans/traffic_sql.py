@@ -124,7 +124,7 @@ REFERRER_DOMAIN_CUSTOM_RULE = r"""
     FROM web_events GROUP BY ALL"""
 
 SEARCH_TERMS_CUSTOM_RECORDS = r"""
-    SELECT split_part(coalesce(url, ''), '?', 1) AS page,
+    SELECT string_split(url, '?')[1] AS page,
            regexp_extract_all(regexp_extract(url, '(?s)\?(.*)', 1), '(?:^|&)q=([^&]*)', 1)[1]
                AS search_term,
            count(*) AS num_hits

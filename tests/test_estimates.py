@@ -117,7 +117,7 @@ def test_segments_fit_better_than_bands_of_active_days(spark, data_dir):
     bands = np.digitize(patterns.sum(axis=1), [2, 4, 8])
     assert set(segments) <= set(range(8))
     assert len(set(zip(masks, segments))) == len(set(masks))
-    assert squared_error(patterns, segments) <= squared_error(patterns, bands)
+    assert squared_error(patterns, segments) < squared_error(patterns, bands)
 
 
 def test_fewer_patterns_than_segments_each_get_their_own(frame):
