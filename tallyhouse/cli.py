@@ -11,13 +11,28 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs import actors, daily, feed, graph, late_arrivals, monthly, players
+from tallyhouse.jobs import (
+    actors,
+    daily,
+    event_files,
+    game_facts,
+    graph,
+    late_arrivals,
+    marts,
+    monthly,
+    players,
+    profiles,
+)
+from tallyhouse.jobs.corrections import RestatedHistory
+from tallyhouse.jobs.matches import DEFAULT_BUCKETS, MatchTables
 from tallyhouse.operators.audits import ConstraintViolation
 from tallyhouse.plans.registry import PLANS, Plan
 from tallyhouse.session import build_session
+from tallyhouse.sources import layout
 from tallyhouse.sources.database import Database, DeliveryTable
 from tallyhouse.sources.raw import read_raw, stream_raw
 from tallyhouse.sources.topics import KafkaTopic
+from tallyhouse.sources.versions import VersionedTable
 from tallyhouse.sources.warehouse import MissingPartitionError, Table, TableSpec, Warehouse
 from tallyhouse.streaming import events, sessions, user_activity
 from tallyhouse.streaming.hit_counts import BY_HOST, BY_REFERRER, HITS_BY_HOST, HITS_BY_REFERRER
@@ -25,6 +40,11 @@ from tallyhouse.streaming.run import StreamRun, await_all
 
 Command = Callable[[SparkSession, Namespace], None]
 
+COMPACTABLE = {
+    spec.name: spec
+    for spec in (event_files.EVENTS, game_facts.GAME_FACTS, late_arrivals.DAILY_HOST_HITS)
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments``, by default those of the process, name."""
@@ -47,13 +67,56 @@ def report(spark: SparkSession, options: Namespace) -> None:
     """Run a plan, and show its first rows or write all of them."""
     plan = PLANS[options.plan]
     period = [_period(plan, options.period)] if options.period else []
-    result = plan(spark, options.data, *period)
-    if options.sort:
-        result = result.orderBy(*options.sort)
-    if options.output:
-        result.write.parquet(options.output)
+    _present(plan(spark, options.data, *period), options)
+
+
+def answer(spark: SparkSession, options: Namespace) -> None:
+    """Report from the stored match, event and dashboard tables alone."""
+    _present(marts.ANSWERS[options.question](_warehouse(spark, options)), options)
+
+
+def load(spark: SparkSession, options: Namespace) -> None:
+    """Replace the bucketed match tables, the events table or the device dashboard."""
+    source = partial(read_raw, spark, options.data)
+    marts.load_marts(_warehouse(spark, options), source, options.subjects, options.buckets)
+
+
+def load_csv(spark: SparkSession, options: Namespace) -> None:
+    """Replace the match tables or the events table from CSV files."""
+    warehouse = _warehouse(spark, options)
+    if options.matches:
+        MatchTables(warehouse, options.buckets).load_files(*options.matches)
     else:
-        result.show(options.rows, truncate=60)
+        event_files.load_events(warehouse, *options.events)
+
+
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of a partitioned table."""
+    table = _warehouse(spark, options).table(COMPACTABLE[options.table])
+    for period in layout.compact(table, options.target_mib * 2**20):
+        print(f"compacted {options.table} for {period}")
+
+
+def load_game_facts(spark: SparkSession, options: Namespace) -> None:
+    """Replace the fact table of players in games, and its quarantine."""
+    sources = (read_raw(spark, options.data, table) for table in ("game_details", "games"))
+    game_facts.load_game_facts(_warehouse(spark, options), *sources)
+
+
+def load_profiles(spark: SparkSession, options: Namespace) -> None:
+    """Merge one day's visitors into their profiles."""
+    store = profiles.seed_profiles if options.seed else profiles.merge_profiles
+    store(_warehouse(spark, options), read_raw(spark, options.data, "web_events"), options.day)
+
+
+def correct_players(spark: SparkSession, options: Namespace) -> None:
+    """Restate the players' history with the corrections received on some days."""
+    source = partial(read_raw, spark, options.data)
+    history = RestatedHistory(_warehouse(spark, options), source("player_seasons"), options.season)
+    if options.seed:
+        history.seed()
+    for day in options.days:
+        history.apply(source("player_season_corrections"), day)
 
 
 def load_players(spark: SparkSession, options: Namespace) -> None:
@@ -131,8 +194,8 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     """Run streams that keep tables of the warehouse current."""
     warehouse, messages = _warehouse(spark, options), partial(_feed, spark, options)
 
-    def into(spec: TableSpec) -> tuple[Table, StreamRun]:
-        target = warehouse.table(spec)
+    def into(spec: TableSpec, kind: type = Table) -> tuple[Table | VersionedTable, StreamRun]:
+        target = kind(warehouse, spec)
         return target, StreamRun.of(target, options.interval)
 
     starts = {
@@ -140,11 +203,12 @@ def stream(spark: SparkSession, options: Namespace) -> None:
         "events": lambda: events.process_events(
             messages(), _ip_ranges(spark, options), *into(events.PROCESSED_EVENTS)
         ),
-        "hosts": lambda: BY_HOST.append_closed(messages(), *into(HITS_BY_HOST)),
-        "referrers": lambda: BY_REFERRER.append_closed(messages(), *into(HITS_BY_REFERRER)),
-        "sessions": lambda: sessions.append_closed(messages(), *into(sessions.SESSIONS)),
+        "hosts": lambda: BY_HOST.keep_windows(messages(), *into(HITS_BY_HOST)),
+        "referrers": lambda: BY_REFERRER.keep_windows(messages(), *into(HITS_BY_REFERRER)),
+        "sessions": lambda: sessions.keep_sessions(messages(), *into(sessions.SESSIONS)),
         "users": lambda: user_activity.keep_current(
-            stream_raw(spark, options.data, "web_events"), *into(user_activity.USER_ACTIVITY)
+            stream_raw(spark, options.data, "web_events"),
+            *into(user_activity.USER_ACTIVITY, VersionedTable),
         ),
     }
     await_all([starts[job]() for job in dict.fromkeys(options.jobs)])
@@ -153,14 +217,15 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 def stream_to_database(spark: SparkSession, options: Namespace) -> None:
     """Append the feed's located events or its window counts to a relational database."""
     messages = _feed(spark, options)
-    if options.job == "events":
-        rows = feed.located_events(messages, _ip_ranges(spark, options))
-    else:
-        rows = {"hosts": BY_HOST, "referrers": BY_REFERRER}[options.job].closed_windows(messages)
     database = Database(options.url, _credentials("DATABASE", "user", "password"))
     target = DeliveryTable(spark, database, options.table)
     run = StreamRun(options.checkpoint, options.interval)
-    run.for_each_delivery(rows, target.append).awaitTermination()
+    if options.job == "events":
+        query = events.send_located_events(messages, _ip_ranges(spark, options), target.append, run)
+    else:
+        counts = {"hosts": BY_HOST, "referrers": BY_REFERRER}[options.job]
+        query = run.for_each_delivery(counts.closed_windows(messages), target.append)
+    query.awaitTermination()
 
 
 def publish(spark: SparkSession, options: Namespace) -> None:
@@ -170,6 +235,15 @@ def publish(spark: SparkSession, options: Namespace) -> None:
     events.publish_events(messages, ip_ranges, _topic(*options.to), run).awaitTermination()
 
 
+def _present(result: DataFrame, options: Namespace) -> None:
+    if options.sort:
+        result = result.orderBy(*options.sort)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=60)
+
+
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse)
 
@@ -208,8 +282,15 @@ def _credentials(service: str, *names: str) -> dict[str, str]:
 def _parser() -> ArgumentParser:
     data = ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="folder of the raw tables")
-    warehouse = ArgumentParser(add_help=False, parents=[data])
-    warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    stored = ArgumentParser(add_help=False)
+    stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    warehouse = ArgumentParser(add_help=False, parents=[data, stored])
+    bucketed = ArgumentParser(add_help=False)
+    bucketed.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="per match table")
+    shown = ArgumentParser(add_help=False)
+    shown.add_argument("--output", help="new folder for the result, as Parquet")
+    shown.add_argument("--sort", action="append", metavar="COLUMN", help="order by this column")
+    shown.add_argument("--rows", type=int, default=20, help="how many rows to show")
     periodic = ArgumentParser(add_help=False, parents=[warehouse])
     periodic.add_argument("--seed", action="store_true", help="build from all history instead")
     tables = ArgumentParser(add_help=False)
@@ -232,12 +313,22 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    reports = add(report, data)
+    reports = add(report, data, shown)
     reports.add_argument("plan", choices=PLANS, metavar="PLAN")
     reports.add_argument("--period", help="the day, season or year to report on")
-    reports.add_argument("--output", help="new folder for the result, as Parquet")
-    reports.add_argument("--sort", action="append", metavar="COLUMN", help="order by this column")
-    reports.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    add(answer, stored, shown).add_argument("question", choices=marts.ANSWERS)
+    add(load, warehouse, bucketed).add_argument("subjects", nargs="+", choices=marts.SUBJECTS)
+    files = add(load_csv, stored, bucketed).add_mutually_exclusive_group(required=True)
+    files.add_argument("--matches", nargs=2, metavar=("MATCHES", "DETAILS"))
+    files.add_argument("--events", nargs=2, metavar=("HITS", "DEVICES"))
+    compaction = add(compact, stored)
+    compaction.add_argument("table", choices=COMPACTABLE)
+    compaction.add_argument("--target-mib", type=int, default=128, help="size of a merged file")
+    add(load_game_facts, warehouse)
+    add(load_profiles, periodic).add_argument("day", type=date.fromisoformat)
+    corrections = add(correct_players, periodic)
+    corrections.add_argument("season", type=int)
+    corrections.add_argument("days", nargs="*", type=date.fromisoformat)
     add(load_players, periodic).add_argument("season", type=int)
     add(load_actors, periodic).add_argument("year", type=int)
     one_day = add(load_day, periodic)

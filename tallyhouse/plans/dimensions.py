@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import actors, players
+from tallyhouse.jobs.corrections import RestatedHistory
 from tallyhouse.plans.parameters import LAST_FILM_YEAR, LAST_SEASON
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.warehouse import Warehouse
@@ -46,6 +47,15 @@ def players_scd_incremental(
     return warehouse.table(players.PLAYERS_HISTORY).read_partition(season)
 
 
+def scd_late_correction(spark: SparkSession, data_dir: str, season: int = LAST_SEASON) -> DataFrame:
+    """Restate the stored history of the players whose past seasons were corrected, day by day."""
+    seasons = read_raw(spark, data_dir, "player_seasons")
+    history = RestatedHistory(Warehouse.scratch(spark), seasons, season)
+    history.seed()
+    history.apply_all(read_raw(spark, data_dir, "player_season_corrections"))
+    return history.read()
+
+
 def players_season_history(
     spark: SparkSession, data_dir: str, season: int = LAST_SEASON
 ) -> DataFrame:

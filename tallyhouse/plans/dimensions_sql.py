@@ -119,3 +119,36 @@ ACTORS_SCD_BACKFILL = f"""
     FROM runs"""
 
 ACTORS_SCD_INCREMENTAL = f"SELECT *, 2022 AS current_year FROM ({ACTORS_SCD_BACKFILL})"
+
+# The whole history is rebuilt as of each delivery, and compared with the one before.
+SCD_LATE_CORRECTION = f"""
+    WITH deliveries AS (
+        SELECT received_on AS as_of FROM player_season_corrections UNION SELECT DATE '0001-01-01'),
+    claims AS (
+        SELECT player_name, season, pts FROM player_seasons
+        UNION ALL BY NAME SELECT * FROM player_season_corrections),
+    played AS (
+        SELECT * FROM claims JOIN deliveries ON coalesce(received_on <= as_of, true)
+        WHERE player_name IS NOT NULL AND season <= 2022
+        QUALIFY is_withdrawn IS NOT TRUE AND row_number() OVER (
+            PARTITION BY as_of, player_name, season ORDER BY correction_id DESC, pts DESC) = 1),
+    states AS (
+        SELECT as_of, player_name, current_season, current_season = max(season) AS is_active,
+               {scoring_class("last(pts ORDER BY season)")} AS scoring_class
+        FROM (SELECT *, unnest(range(season, 2023))::INTEGER AS current_season FROM played)
+        GROUP BY as_of, player_name, current_season),
+    {_runs("states", "as_of, player_name", "current_season", "scoring_class, is_active")},
+    histories AS (
+        SELECT as_of, player_name,
+               list((run_start, scoring_class, is_active) ORDER BY run_start) AS history
+        FROM (SELECT DISTINCT as_of, player_name FROM deliveries, claims)
+        LEFT JOIN runs USING (as_of, player_name) GROUP BY ALL),
+    restated AS (
+        SELECT player_name, max(as_of) AS restated_on
+        FROM (SELECT * FROM histories QUALIFY history::VARCHAR <> lag(history::VARCHAR) OVER (
+                  PARTITION BY player_name ORDER BY as_of))
+        GROUP BY ALL)
+    SELECT player_name, scoring_class, is_active, run_start AS start_season,
+           run_end AS end_season, 2022 AS current_season, restated_on
+    FROM runs LEFT JOIN restated USING (player_name)
+    WHERE as_of = (SELECT max(as_of) FROM deliveries)"""

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs import games, players
+from tallyhouse.jobs import game_facts, games, players
 from tallyhouse.sources.raw import read_raw
+from tallyhouse.sources.warehouse import Warehouse
 
 
 def game_details_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -11,6 +12,13 @@ def game_details_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.deduplicate_details(read_raw(spark, data_dir, "game_details"))
 
 
+def game_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the fact table of players in games, setting aside the rows that can't be placed."""
+    warehouse = Warehouse.scratch(spark)
+    game_facts.load_game_facts(warehouse, *_details_and_games(spark, data_dir))
+    return warehouse.table(game_facts.GAME_FACTS).read()
+
+
 def game_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total points and wins by player and team, by player and season, and by team."""
     return games.points_and_wins(*_details_and_games(spark, data_dir))

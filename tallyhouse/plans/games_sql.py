@@ -21,6 +21,20 @@ GAME_DETAILS_DEDUP = """
                  ft_pct DESC, oreb DESC, dreb DESC, reb DESC, ast DESC, stl DESC, blk DESC,
                  turnovers DESC, pf DESC, plus_minus DESC) = 1"""
 
+GAME_FACT_LOAD = f"""
+    WITH listed AS (
+        SELECT game_id, game_date_est, season, home_team_id FROM games
+        QUALIFY row_number() OVER (
+            PARTITION BY game_id ORDER BY game_date_est DESC, season DESC, home_team_id DESC) = 1)
+    SELECT game_id, player_id, game_date_est AS game_date, season, team_id, player_name,
+           start_position, team_id = home_team_id AS is_home,
+           CASE WHEN regexp_full_match(min_played, '[0-9]{{1,3}}(:[0-5][0-9])?')
+                THEN 60 * string_split(min_played, ':')[1]::INTEGER
+                     + coalesce(string_split(min_played, ':')[2]::INTEGER, 0) END AS seconds_played,
+           fgm, fga, fg3m, fg3a, ftm, fta, oreb, dreb, reb, ast, stl, blk, turnovers, pf, pts,
+           plus_minus
+    FROM ({GAME_DETAILS_DEDUP}) JOIN listed USING (game_id) WHERE player_id IS NOT NULL"""
+
 GAME_GROUPING_SETS = f"""
     WITH {counted_rows("team_id DESC")},
     results AS (

@@ -1,13 +1,17 @@
 """Plans that audit the raw tables, lay hits out in files and roll them up."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs import audits, event_files, rollups
+from tallyhouse.jobs import audits, event_files, marts, profiles, rollups
+from tallyhouse.jobs.hits import ONE_DAY
+from tallyhouse.plans.parameters import LAST_DAY
 from tallyhouse.sources.layout import partition_stats
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.versions import VersionedTable
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -41,6 +45,23 @@ def events_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition_stats(warehouse.table(event_files.EVENTS))
 
 
+def warehouse_load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the match, event and dashboard tables once, and total them twice from storage."""
+    warehouse = Warehouse.scratch(spark)
+    marts.load_marts(warehouse, partial(read_raw, spark, data_dir))
+    marts.control_totals(warehouse).write.format("noop").mode("append").save()
+    return marts.control_totals(Warehouse(spark, warehouse.root))
+
+
+def visitor_profile_upsert(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
+    """Merge two days of visitors into their stored profiles, and the last again, to no effect."""
+    hits, warehouse = read_raw(spark, data_dir, "web_events"), Warehouse.scratch(spark)
+    profiles.seed_profiles(warehouse, hits, day - 2 * ONE_DAY)
+    for merged_day in (day - ONE_DAY, day, day):
+        profiles.merge_profiles(warehouse, hits, merged_day)
+    return VersionedTable(warehouse, profiles.VISITOR_PROFILES).read()
+
+
 def user_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the user and device aggregate up to each user's hits and devices."""
     return rollups.per_user(_aggregate(spark, data_dir))

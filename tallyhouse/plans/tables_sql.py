@@ -67,3 +67,33 @@ DEVICE_USER_PAGES = f"""
     FROM (SELECT *, row_number() OVER (PARTITION BY device_id, device_type ORDER BY user_id) place
           FROM ({_DEVICE_USERS}))
     GROUP BY ALL"""
+
+VISITOR_PROFILE_UPSERT = """
+    SELECT user_id, min(event_time) AS first_seen,
+           first(referrer ORDER BY event_time, referrer DESC) AS first_referrer,
+           max(event_time) AS last_seen,
+           first(url ORDER BY event_time DESC, url DESC) AS last_url,
+           first(device_id ORDER BY event_time DESC, url DESC, device_id DESC) AS last_device_id
+    FROM web_events WHERE user_id IS NOT NULL AND event_time < DATE '2023-04-01' GROUP BY user_id"""
+
+WAREHOUSE_LOAD_AND_REPORT = """
+    WITH details AS (SELECT DISTINCT * FROM match_details),
+    medals AS (SELECT DISTINCT * FROM medals_matches_players),
+    results AS (SELECT * FROM details SEMI JOIN matches USING (match_id)),
+    dashboard AS (
+        SELECT count(*) AS hits
+        FROM (SELECT coalesce(os_type, 'unknown') AS os, coalesce(device_type, 'unknown') AS device,
+                     coalesce(browser_type, 'unknown') AS browser
+              FROM web_events JOIN devices USING (device_id))
+        GROUP BY GROUPING SETS ((os, device, browser), (os), (device), (browser)))
+    SELECT table_name, num_rows, coalesce(total, 0)::BIGINT AS control_total FROM (
+        SELECT 'matches_bucketed' AS table_name, count(*) AS num_rows,
+               (SELECT count(DISTINCT match_id) FROM results) AS total FROM matches
+        UNION ALL SELECT 'match_details_bucketed', count(*),
+               (SELECT sum(player_total_kills) FROM results) FROM details
+        UNION ALL SELECT 'medals_matches_players_bucketed', count(*),
+               (SELECT sum(medal_count) FROM medals JOIN results USING (match_id, player_gamertag))
+               FROM medals
+        UNION ALL SELECT 'events', count(*), count(event_time)
+               FROM web_events LEFT JOIN devices USING (device_id)
+        UNION ALL SELECT 'device_hits_dashboard', count(*), sum(hits) FROM dashboard)"""

@@ -1,14 +1,18 @@
 """The command line."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import cli
-from tallyhouse.jobs import activity, actors, players
-from tallyhouse.plans import activity_sql, dimensions_sql, feed_sql, matches_sql
+from tallyhouse.jobs import activity, actors, marts, players
+from tallyhouse.jobs.matches import MatchTables
+from tallyhouse.plans import activity_sql, dimensions_sql, feed_sql, matches_sql, tables_sql
 from tallyhouse.plans.registry import PLANS
+from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.database import DeliveryTable, embedded_database
+from tallyhouse.sources.raw import read_raw
 from tallyhouse.streaming import events, hit_counts
-from tests.support import assert_matches_sql, assert_rows, day
+from tests.support import assert_matches_sql, assert_rows, data_files, day
 
 
 @pytest.fixture(autouse=True)
@@ -94,5 +98,35 @@ def test_closed_windows_reach_a_database_as_they_reach_a_table(
     cli.main(["stream-to-database", "hosts", "--data", str(data_dir), *target.split()])
     run("stream hosts")
     stored = warehouse.table(hit_counts.HITS_BY_HOST).read()
-    assert not stored.isEmpty()
-    assert_rows(DeliveryTable(spark, database, "windows").read(), stored)
+    assert_matches_sql(stored.drop("batch"), feed_sql.STREAM_HITS_BY_HOST, data_dir)
+    closed = stored.where(F.col("batch") < stored.agg(F.max("batch")).first()[0]).drop("batch")
+    assert not closed.isEmpty()
+    assert_rows(DeliveryTable(spark, database, "windows").read(), closed)
+
+
+def test_tables_loaded_once_answer_twice(spark, run, warehouse, data_dir, tmp_path):
+    run("load matches events dashboard --buckets 5")
+    files = data_files(warehouse.root)
+    for question, sql in (
+        ("control_totals", tables_sql.WAREHOUSE_LOAD_AND_REPORT),
+        ("top_maps", matches_sql.TOP_MAP),
+    ):
+        spark.sql(f"DROP DATABASE {warehouse.database} CASCADE")
+        output = str(tmp_path / question)
+        cli.main(["answer", question, "--warehouse", warehouse.root, "--output", output])
+        assert_matches_sql(spark.read.parquet(output), sql, data_dir)
+    assert data_files(warehouse.root) == files
+    assert MatchTables(warehouse).medals.stored_buckets() == 5
+
+
+def test_events_are_loaded_from_csv_and_compacted(spark, warehouse, data_dir, tmp_path):
+    exports = {name: str(tmp_path / name) for name in ("web_events", "devices")}
+    for name, folder in exports.items():
+        write_csv(read_raw(spark, str(data_dir), name), folder)
+    cli.main(["load-csv", "--warehouse", warehouse.root, "--events", *exports.values()])
+    cli.main(["compact", "events", "--warehouse", warehouse.root])
+    stats = marts.ANSWERS["event_partitions"](warehouse).drop("size_bytes")
+    sql = """
+        SELECT year(event_time)::INT AS event_year, count(*) AS num_rows, 1::BIGINT AS num_files
+        FROM web_events LEFT JOIN devices USING (device_id) GROUP BY 1"""
+    assert_matches_sql(stats, sql, data_dir)
