@@ -12,8 +12,9 @@ and is barred otherwise. The one path without a barred step is the model's own e
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -23,6 +24,8 @@ from tallyhouse.llm.piece_model import BPE, UNKNOWN, PieceModel
 
 NO_PIECE = -1
 UNKNOWN_PENALTY = 10.0
+# Longer strings are too rare to fill lanes, so array steps would be nearly all overhead.
+LONGEST_LANE = 128
 
 
 @dataclass
@@ -62,14 +65,54 @@ class StreamingViterbi:
         self._longest = np.array([self._piece_ending(prefix) for prefix in self._prefixes])
         self._shorter = np.array([self._piece_ending(piece[1:]) for piece in model.pieces])
         self._shorter[self._lengths == 1] = NO_PIECE
+        self._step = lru_cache(1 << 16)(self._state_and_pieces)
 
     def segment(self, characters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Per character of the strings between ``offsets``: the id that ends there, if any."""
-        order = np.argsort(-np.diff(offsets))
-        starts, lengths = offsets[order], np.diff(offsets)[order]
-        chosen = np.full(len(characters), NO_PIECE, np.int32)
-        states, committed = np.zeros((2, len(order)), np.int64)
-        window = _Window(0, np.zeros((1, len(order))), np.full((1, len(order)), self.unknown))
+        chosen, lengths = np.full(len(characters), NO_PIECE, np.int32), np.diff(offsets)
+        long, short = np.split(np.argsort(-lengths), [np.count_nonzero(lengths > LONGEST_LANE)])
+        for ends, pieces in self._search_lanes(characters, offsets[short], lengths[short]):
+            chosen[ends - 1] = pieces
+        for start, stop in zip(offsets[long].tolist(), offsets[long + 1].tolist(), strict=True):
+            for end, piece in self._search_one(characters[start:stop].data):
+                chosen[start + end - 1] = piece
+        return chosen
+
+    def _search_one(self, characters: Sequence[int]) -> Iterator[tuple[int, int]]:
+        """The end and the id of each piece of one string, as soon as it is final."""
+        window, base, state, next_check = [(0.0, self.unknown, 0)], 0, 0, 0
+        for read, character in enumerate(characters, start=1):
+            state, candidates = self._step(state, character)
+            best = (-math.inf,)
+            for score, piece, length in candidates:
+                score_before, piece_before, _ = window[-length]
+                if self._follows is not None:
+                    best = (0.0, piece, length)
+                    if self._follows.one(piece_before, piece):
+                        break
+                elif score_before + score > best[0]:
+                    best = (score_before + score, piece, length)
+            window.append(best)
+            if read < min(next_check, len(characters)):
+                continue
+            reach = self._depths[state] if read < len(characters) else 0
+            heads = set(range(len(window) - 1 - reach, len(window)))
+            while len(heads) > 1:
+                heads.remove(newest := max(heads))
+                heads.add(newest - window[newest][2])
+            row = met = heads.pop()
+            while row:
+                yield base + row, window[row][1]
+                row -= window[row][2]
+            window, base = window[met:], base + met
+            next_check = read + max(self._max_length, len(window))
+
+    def _search_lanes(
+        self, characters: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """As ``_search_one``, for strings in order of falling length, all in step."""
+        states, committed = np.zeros((2, len(starts)), np.int64)
+        window = _Window(0, np.zeros((1, len(starts))), np.full((1, len(starts)), self.unknown))
         read = 0
         while lanes := np.count_nonzero(lengths > read):
             lengths, states, committed = lengths[:lanes], states[:lanes], committed[:lanes]
@@ -85,9 +128,8 @@ class StreamingViterbi:
             reach = np.where(lengths > read, self._depths[states], 0)
             newest = np.minimum(lengths, read)
             for boundary, final, pieces in self._converged(window, newest, reach, committed.copy()):
-                chosen[starts[final] + boundary - 1] = pieces
+                yield starts[final] + boundary, pieces
                 committed[final] = np.maximum(committed[final], boundary)
-        return chosen
 
     def _relax(self, window: _Window, row: int, states: np.ndarray) -> None:
         """Try the pieces that end at the boundary ``row``; on a tie the longest wins."""
@@ -123,6 +165,15 @@ class StreamingViterbi:
             paths[lanes] -= on_path.take(origins)
             on_path.put(origins, True)
 
+    def _state_and_pieces(self, state: int, character: int) -> tuple[int, list[tuple]]:
+        """The next state, and the score, id and length of each piece ending there."""
+        state, candidates = self._next_state(state, character), []
+        piece = self._longest[state]
+        while piece != NO_PIECE:
+            candidates.append((float(self._scores[piece]), int(piece), int(self._lengths[piece])))
+            piece = self._shorter[piece]
+        return state, candidates
+
     def _next_state(self, state: int, character: int) -> int:
         text = self._prefixes[state] + chr(character)
         while text not in self._states:
@@ -182,7 +233,7 @@ class _Memo:
     BITS, MASK, SLOT_BITS = 21, (1 << 21) - 1, 21
 
     def __init__(self, function: Callable[[int, int], int]) -> None:
-        self._function = function
+        self._function, self.one = function, lru_cache(1 << 16)(function)
         self._slots = np.full(1 << self.SLOT_BITS, -1, np.int64)
 
     def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -84,23 +84,26 @@ def test_search_equals_the_library_on_random_vocabularies(tmp_path, algorithm, s
     # Whole scores from a small range make ties common and their sums exact.
     content = model_file({piece: -chance.randint(1, 12) for piece in pieces}, algorithm)
     (tmp_path / "model").write_bytes(content)
-    texts = ["".join(chance.choices("aab", k=n)) for n in range(120)] + ["a" * 501, "ab" * 99]
+    texts = ["".join(chance.choices("aab", k=n)) for n in range(160)] + ["a" * 501, "ab" * 99]
     found = segment(viterbi.StreamingViterbi(read_model(tmp_path / "model")), texts)
     assert found == SentencePieceProcessor(model_proto=content).encode(texts)
 
 
-def test_the_window_stays_small_on_a_long_text_without_spaces(model, monkeypatch):
-    sizes, extend = [], viterbi._Window.extend
+def test_ids_are_committed_while_a_text_without_spaces_is_still_being_read(model):
+    class Tape(list):
+        def __iter__(self):
+            for self.position, character in enumerate(super().__iter__()):
+                yield character
 
-    def measured(window, rows):
-        extend(window, rows)
-        sizes.append(len(window.scores))
+    tape = Tape(map(ord, filter(str.isalpha, prose(1, 1_000))))
+    lags = [tape.position - end for end, _ in viterbi.StreamingViterbi(model)._search_one(tape)]
+    assert max(lags) <= 3 * max(map(len, model.text_ids()))
 
-    monkeypatch.setattr(viterbi._Window, "extend", measured)
-    text = "".join(filter(str.isalpha, prose(1, 1_000)))
-    (ids,) = segment(viterbi.StreamingViterbi(model), [text])
-    assert "".join(model.pieces[n] for n in ids) == text
-    assert max(sizes) <= 3 * max(map(len, model.text_ids()))
+
+def test_very_long_runs_of_one_character(documents, model, library):
+    rows = list(enumerate(["x" * 300_001, " " * 100_003, "=-" * 50_000]))
+    expected = {n: library.encode(text) for n, text in rows}
+    assert dict(encode(documents(rows), model).select("doc_id", "ids").collect()) == expected
 
 
 def test_a_model_that_loses_text_is_refused(documents, tmp_path):
