@@ -31,7 +31,7 @@ FEATURE_BITS = 18
 MAX_LABELLERS = 12
 # Features are shares of a text's words. Counting this many more keeps a few odd words from
 # deciding a very short text.
-PADDING_WORDS = 4
+PADDING_WORDS = 12
 STEPS, BATCH_ROWS, LEARNING_RATE = 2_000, 32, 8.0
 SAMPLE_SCHEMA = "draw long, pattern long, features array<int>, values array<float>"
 
