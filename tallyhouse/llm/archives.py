@@ -75,7 +75,7 @@ def convert_arc(
     )
     revisits = materialize(revisits, "revisits")
     files = _files(spark, arc_path).join(revisits, "path", "left")
-    members = _per_record(files, _convert_file, "value binary")
+    members = _per_record(files, partial(_convert_file, salvage=salvage), "value binary")
     # The text writer copies each row's bytes and ends it with the zero that was left off.
     members.select(F.col("value").cast("string")).write.text(warc_path, "none", lineSep="\0")
     change_suffixes(spark, warc_path, ".txt", ".warc.gz")
@@ -165,7 +165,9 @@ def _describe_block(http_headers: bytes, payload: bytes) -> dict:
     }
 
 
-def _convert_file(path: str, content: bytes, revisits: list[dict] | None) -> Iterator[dict]:
+def _convert_file(
+    path: str, content: bytes, revisits: list[dict] | None, salvage: bool
+) -> Iterator[dict]:
     """The gzip members of a file's WARC records, each without its last byte."""
     originals = {revisit["record_id"]: revisit["original"] for revisit in revisits or ()}
     try:
@@ -175,8 +177,8 @@ def _convert_file(path: str, content: bytes, revisits: list[dict] | None) -> Ite
                 part = record[start : start + MEMBER_BYTES]
                 yield {"value": zlib.compress(part, zlib.Z_BEST_SPEED, wbits=31)[:-1]}
     except formats.DAMAGE:
-        # The index has reported this already, and the caller chose to salvage.
-        return
+        if not salvage:
+            raise
 
 
 def _hex_sha1(labelled: str) -> str | None:
