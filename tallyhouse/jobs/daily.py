@@ -19,7 +19,7 @@ Steps = Mapping[TableSpec, Callable[[Warehouse, DataFrame, date], None]]
 USER_STEPS: Steps = {
     USERS_CUMULATED: USERS.advance,
     USER_DATELIST_INT: lambda warehouse, _, day: activity.load_bitmasks(warehouse, day),
-    GROWTH_ACCOUNTING: lambda warehouse, _, day: _load_growth(warehouse, day),
+    GROWTH_ACCOUNTING: activity.advance_growth,
 }
 
 
@@ -37,7 +37,7 @@ def seed_user_tables(warehouse: Warehouse, hits: DataFrame, day: date) -> None:
     """Store the tables of the ``USER_STEPS`` as of ``day``, from all hits up to it."""
     USERS.seed(warehouse, hits, day)
     activity.load_bitmasks(warehouse, day)
-    _load_growth(warehouse, day)
+    activity.store_growth(warehouse, warehouse.table(USERS_CUMULATED).read_partition(day), day)
 
 
 def seed_all(warehouse: Warehouse, hits: DataFrame, devices: DataFrame, day: date) -> None:
@@ -100,11 +100,6 @@ def user_summary(warehouse: Warehouse, first_day: date, last_day: date) -> DataF
     )
 
 
-def _load_growth(warehouse: Warehouse, day: date) -> None:
-    # The day's date lists are already merged, so its states need no second join.
-    activity.store_growth(warehouse, warehouse.table(USERS_CUMULATED).read_partition(day), day)
-
-
 def _advance_monthly_tables(warehouse: Warehouse, hits: DataFrame, day: date) -> None:
     # These merges leave no partition for the day, so they come before the write that does.
     today = hits.where(F.to_date("event_time") == day)

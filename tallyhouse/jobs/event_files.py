@@ -11,6 +11,7 @@ from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.records import RecordType
 from tallyhouse.sources import layout
 from tallyhouse.sources.csv_files import read_csv_text
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import TableSpec, Warehouse
 
 FILE_ORDER = ("event_date", "host")
@@ -72,7 +73,8 @@ def enrich_typed(warehouse: Warehouse, hit_files: str, device_files: str) -> Dat
 
     The quarantine table is replaced with the records that don't fit ``HIT`` or ``DEVICE``.
     """
-    hits = read_csv_text(warehouse.spark, hit_files)
+    # Stored once as Parquet, because the hits are read several times and CSV is slow to parse.
+    hits = materialize(read_csv_text(warehouse.spark, hit_files), "hits")
     devices = read_csv_text(warehouse.spark, device_files)
     warehouse.table(QUARANTINE).replace(HIT.rejected(hits).unionByName(DEVICE.rejected(devices)))
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import present
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.joins import hot_among, join_salted
+from tallyhouse.sources.scratch import materialize
 
 _USER_DAY = ("user_id", "_day")
 
@@ -22,9 +23,12 @@ def page_conversion(hits: DataFrame, goal: str, include_exits: bool = False) ->
     time = F.col("event_time")
     steps = _identified(hits).select(*_USER_DAY, time, "url")
     day_ends = steps.groupBy(*_USER_DAY).agg(
-        F.max(time).alias("_last_hit"), F.max(_time_of(goal)).alias("_last_goal")
+        F.max(time).alias("_last_hit"),
+        F.max(_time_of(goal)).alias("_last_goal"),
+        F.count("*").alias("_rows"),
     )
-    counted = join_lookup(steps, day_ends, _USER_DAY)
+    day_ends = materialize(day_ends, "day-ends")
+    counted = join_salted(steps, day_ends, _USER_DAY, hot_among(day_ends, _USER_DAY))
     if not include_exits:
         counted = counted.where(time < F.col("_last_hit"))
     return (

@@ -49,15 +49,19 @@ def fits_in_broadcast(rows: DataFrame) -> bool:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """Every key that could overload a task, with its number of ``_salts``; None without any.
+    """Every key that could overload a task, with its number of ``_salts``; None without any."""
+    return hot_among(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), keys)
 
-    Such a key has more rows than ``spark.tallyhouse.hotKeyRows``, and at least a quarter of what
+
+def hot_among(counts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """As ``find_hot_keys``, from a table that already has each key's number of ``_rows``.
+
+    A hot key has more rows than ``spark.tallyhouse.hotKeyRows``, and at least a quarter of what
     a task gets when all rows of that kind are shared out evenly. So there can be no more than
     four per task, however large the table is, and they are safe to broadcast.
     """
-    spark = rows.sparkSession
+    spark = counts.sparkSession
     threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     large = materialize(counts.where(F.col("_rows") > threshold), "hot-keys")
     total = large.agg(F.sum("_rows")).first()[0]
     if total is None:

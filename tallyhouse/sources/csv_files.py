@@ -2,7 +2,8 @@
 
 Quotes are doubled as in RFC 4180, lines end in a line feed, spaces are kept, null is an empty
 field and empty text is ``""``. Values may span lines, so Spark reads each file in one task:
-large exports should come in many files.
+large exports should come in many files. Where no value does, setting
+``spark.tallyhouse.csvMultiLine`` to false lets tasks share a file.
 """
 
 from collections.abc import Collection
@@ -11,6 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
+MULTI_LINE_SETTING = "spark.tallyhouse.csvMultiLine"
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 
 
@@ -53,7 +55,7 @@ def read_csv_inferred(
 def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(
         **_DIALECT,
-        multiLine=True,
+        multiLine=spark.conf.get(MULTI_LINE_SETTING, "true"),
         mode="FAILFAST",
         # Text equal to this is read as null, besides empty fields. The default would swallow "".
         nullValue=uuid4().hex,

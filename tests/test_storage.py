@@ -112,6 +112,16 @@ def test_any_text_survives_csv(spark, frame, export):
     assert_rows(read_csv_text(spark, export("texts", frame("a string, b string", rows))), rows)
 
 
+def test_a_file_without_line_breaks_in_values_can_be_shared_by_tasks(spark, export):
+    rows = spark.range(0, 5_000, 1, 1).selectExpr("string(id) AS n")
+    folder = export("numbers", rows)
+    settings = {"spark.tallyhouse.csvMultiLine": "false", "spark.sql.files.maxPartitionBytes": "8k"}
+    with session_settings(spark, settings):
+        found = read_csv_text(spark, folder)
+        assert found.select(F.spark_partition_id()).distinct().count() > 1
+        assert_rows(found, rows)
+
+
 def test_inferred_types_keep_tags_and_clock_times(spark, frame, export):
     rows = [("007", 2**40, True, datetime(2023, 3, 12, 2, 30, 0, 123456)), ("8", None, None, None)]
     source = frame("tag string, n bigint, flag boolean, time timestamp_ntz", rows)
