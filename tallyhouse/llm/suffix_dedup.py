@@ -15,18 +15,19 @@ Hashes only decide where phrases meet; whether strings are equal is decided on t
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import (
     binary_array,
     flat_bytes,
     list_array,
+    mixed,
     offsets_of,
     owners_of,
     run_starts,
@@ -44,16 +45,24 @@ from tallyhouse.llm.prefix_free import (
     window_hashes,
 )
 from tallyhouse.operators.joins import join_lookup
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize, release
 
 Batches = Iterator[pa.RecordBatch]
-SPAN_SCHEMA = "doc_id long, version long, start long, stop long"
+SPAN_SCHEMA = "doc_id long, version int, start long, stop long"
 # A row is either a span that is settled, or a dictionary entry with its places in one document.
-ENTRY_SCHEMA = f"{SPAN_SCHEMA}, route long, context binary, positions array<long>"
+ENTRY_SCHEMA = f"{SPAN_SCHEMA}, crowded boolean, context binary, positions array<long>"
+TRIGGER_COUNT = np.dtype([("trigger", "<i8"), ("segment", "<i8"), ("n", "<i4")])
+# The triggers of about this much text are counted together.
+SLOT_BYTES = 8 << 20
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 50, crowd: int = 20_000, segment_bytes: int = 1 << 18
+    docs: DataFrame,
+    min_bytes: int = 50,
+    crowd: int = 20_000,
+    segment_bytes: int = 1 << 18,
+    passes: int = 2,
 ) -> DataFrame:
     """Remove each byte within a string of ``min_bytes`` that a smaller ``doc_id`` also has.
 
@@ -64,32 +73,28 @@ def remove_repeats(
     A null text is empty, and no rows give no rows. Rows with the same id take nothing from each
     other, and rows with a null id neither lose bytes nor cause any loss.
 
-    Two settings bound a task's memory and never change the result: long texts are parsed in
-    overlapping pieces of ``segment_bytes``, and the phrases of a trigger that occurs over
-    ``crowd`` times are dealt out string by string.
+    The other settings bound memory and disk, and never change the result. Long texts are parsed
+    in overlapping pieces of ``segment_bytes``. The phrases of a trigger that occurs over ``crowd``
+    times are dealt out string by string. The order is built in ``passes``, each on its share of
+    the triggers, because a phrase with its context is five times as long as what it covers.
     """
     if not MIN_DEPTH <= min_bytes <= MAX_DEPTH:
         raise ValueError(f"min_bytes must be between {MIN_DEPTH} and {MAX_DEPTH}")
     parser = Parser(min_bytes)
     texts = docs.select(doc_id(), text_bytes().alias("text"))
-    texts = texts.withColumn("version", F.xxhash64("text"))
+    texts = texts.withColumn("version", F.hash("text"))
     segments = _segments(texts, min_bytes, segment_bytes)
 
     repeated = materialize(_repeated_triggers(segments, parser), "triggers", free_shuffles=True)
-    entries = segments.join(_triggers_by_segment(repeated, crowd), "segment").mapInArrow(
-        partial(_dictionary_entries, parser), ENTRY_SCHEMA
-    )
-    entries = materialize(entries, "phrases", free_shuffles=True)
-    ordered = entries.where("route is not null").drop("start", "stop").repartition("route")
-    found = ordered.sortWithinPartitions("route").mapInArrow(
-        partial(_repeated_strings, parser), SPAN_SCHEMA
-    )
-    spans = found.unionByName(entries.where("route is null").select(*found.columns))
-    gathered = spans.groupBy("doc_id", "version").agg(
-        F.collect_list(F.struct("start", "stop")).alias("spans")
-    )
-    gathered = materialize(gathered, "spans", free_shuffles=True)
-    release(repeated, entries)
+    crowded = materialize(repeated.where(F.col("total") > crowd).drop("segment"), "crowded")
+    shares = (repeated.where(F.pmod("trigger", F.lit(passes)) == n) for n in range(passes))
+    spans = [
+        materialize(_spans(segments, share, crowded, parser), "spans", free_shuffles=True)
+        for share in shares
+    ]
+    release(repeated, crowded)
+    by_document = reduce(DataFrame.union, spans).groupBy("doc_id", "version")
+    gathered = by_document.agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     return texts.join(gathered, ["doc_id", "version"], "left").mapInArrow(
         _cut_spans,
         "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary",
@@ -109,52 +114,87 @@ def _segments(texts: DataFrame, depth: int, step: int) -> DataFrame:
 
 
 def _repeated_triggers(segments: DataFrame, parser: Parser) -> DataFrame:
-    """The ``trigger`` of each ``segment`` that occurs again; ``total`` is its count, or 0."""
+    """Each ``segment``'s ``trigger`` values that occur again; one row of each has its ``total``."""
+    size = segments.agg(F.sum(F.length("text"))).first()[0] or 0
+    slots = max(size // SLOT_BYTES, 4 * shuffle_partitions(segments.sparkSession))
     counts = segments.select("segment", "text").mapInArrow(
-        partial(_count_triggers, parser), "segment long, trigger long, n long"
+        partial(_count_triggers, parser, slots), "slot long, counts binary"
     )
-    meeting = F.when(F.col("n") > 0, F.col("trigger")).otherwise(F.xxhash64("trigger", "segment"))
-    totals = counts.withColumn("total", F.sum("n").over(Window.partitionBy(meeting)))
-    return totals.where("n = 0 or total > 1").drop("n")
+    return counts.groupBy("slot").applyInArrow(_sum_slot, "segment long, trigger long, total long")
 
 
-def _triggers_by_segment(repeated: DataFrame, crowd: int) -> DataFrame:
-    crowded = repeated.where(F.col("total") > crowd).select("trigger", "total").distinct()
-    flagged = join_lookup(
-        repeated.drop("total"), materialize(crowded, "crowded"), ["trigger"], "left"
-    )
+def _spans(
+    segments: DataFrame, repeated: DataFrame, crowded: DataFrame, parser: Parser
+) -> DataFrame:
+    """The spans to remove, as far as the phrases of the ``repeated`` triggers show them."""
+    is_crowded = F.col("total").isNotNull()
 
     def listed(condition: Column) -> Column:
         return F.collect_list(F.when(condition, F.col("trigger")))
 
-    by_segment = flagged.repartition("segment").groupBy("segment")
-    is_crowded = F.col("total").isNotNull()
-    return by_segment.agg(listed(~is_crowded).alias("usual"), listed(is_crowded).alias("crowded"))
+    wanted = (
+        join_lookup(repeated.drop("total"), crowded, ["trigger"], "left")
+        .repartition("segment")
+        .groupBy("segment")
+        .agg(listed(~is_crowded).alias("usual"), listed(is_crowded).alias("crowded"))
+    )
+    trigger = F.substring("context", parser.reach + 1, parser.window)
+    route = F.xxhash64(F.when(F.col("crowded"), F.col("context")).otherwise(trigger))
+    route = F.when(F.isnull("context"), F.xxhash64("doc_id")).otherwise(route)
+    return (
+        segments.join(wanted, "segment")
+        .mapInArrow(partial(_dictionary_entries, parser), ENTRY_SCHEMA)
+        .repartition(route)
+        .withColumn("route", route)
+        .sortWithinPartitions("route")
+        .mapInArrow(partial(_repeated_strings, parser), SPAN_SCHEMA)
+    )
 
 
-def _count_triggers(parser: Parser, batches: Batches) -> Batches:
-    """A row per trigger and segment. A block's first has the block's count, its others have 0.
+def _count_triggers(parser: Parser, slots: int, batches: Batches) -> Batches:
+    """A ``TRIGGER_COUNT`` per trigger and segment, packed by slot.
 
-    Those others are known to repeat, so only one row per block goes to the trigger's own task.
+    A trigger's first in a block has the block's count and goes to the trigger's own slot. The
+    others are known to repeat; they count 0 and are scattered, so no slot gets all of a hot one.
     """
     for block in text_blocks(batches):
         data, offsets = flat_bytes(block["text"])
         phrases = parser.parse(data, offsets)
         triggers = window_hashes(data, phrases.position, parser.window)
-        order = np.argsort(triggers, kind="stable")
-        triggers, owner = triggers[order], phrases.owner[order]
-        firsts = np.flatnonzero(run_starts(triggers))
-        counts = np.zeros(len(order), np.int64)
-        counts[firsts] = np.diff(firsts, append=len(order))
-        rows = run_starts(triggers, owner)
-        segments = block["segment"].take(owner[rows])
-        yield pa.record_batch({"segment": segments, "trigger": triggers[rows], "n": counts[rows]})
+        codes = pa.array(triggers).dictionary_encode().indices.to_numpy()
+        rows = np.flatnonzero(_is_first(phrases.owner << 32 | codes))
+        counts = np.empty(len(rows), TRIGGER_COUNT)
+        counts["trigger"] = triggers[rows]
+        counts["segment"] = block["segment"].to_numpy()[phrases.owner[rows]]
+        counts["n"] = np.bincount(codes)[codes[rows]] * _is_first(codes[rows])
+
+        slot = (mixed(counts["trigger"], counts["segment"] * (counts["n"] == 0)) >> 1) % slots
+        order = np.argsort(slot.astype(np.min_scalar_type(slots)), kind="stable")
+        cuts = np.flatnonzero(run_starts(slot[order]))
+        extents = np.append(cuts, len(order)) * TRIGGER_COUNT.itemsize
+        packed = binary_array(counts.take(order).view(np.uint8), extents)
+        yield pa.record_batch({"slot": slot[order[cuts]].view(np.int64), "counts": packed})
+
+
+def _sum_slot(slot: pa.Table) -> pa.Table:
+    counts = flat_bytes(slot["counts"].combine_chunks())[0].view(TRIGGER_COUNT)
+    codes = pa.array(counts["trigger"].copy()).dictionary_encode().indices.to_numpy()
+    totals = np.bincount(codes, counts["n"]).astype(np.int64)[codes]
+    repeats = (counts["n"] == 0) | (totals > 1)
+    found = {name: counts[name][repeats] for name in ("segment", "trigger")}
+    return pa.table({**found, "total": totals[repeats] * _is_first(codes[repeats])})
+
+
+def _is_first(values: np.ndarray) -> np.ndarray:
+    """Marks the first occurrence of each value."""
+    codes = pa.array(values).dictionary_encode().indices.to_numpy()
+    return run_starts(np.maximum.accumulate(codes))
 
 
 def _dictionary_entries(parser: Parser, batches: Batches) -> Batches:
     for block in text_blocks(batches):
         data, offsets = flat_bytes(block["text"])
-        phrases, routes = _routed_phrases(parser, block, data, offsets)
+        phrases, crowded = _wanted_phrases(parser, block, data, offsets)
         contexts = parser.contexts(data, phrases)
         owner = phrases.owner
         position = phrases.position + (block["offset"].to_numpy() - offsets[:-1])[owner]
@@ -171,32 +211,34 @@ def _dictionary_entries(parser: Parser, batches: Batches) -> Batches:
         yield _entry_rows(
             block,
             owner[early[cuts]],
-            route=routes[early[cuts]],
+            crowded=crowded[early[cuts]],
             context=rows_as_binary(contexts[early[cuts]]),
             positions=list_array(position[early], np.append(cuts, len(early))),
         )
 
 
-def _routed_phrases(
+def _wanted_phrases(
     parser: Parser, block: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray
 ) -> tuple[Phrases, np.ndarray]:
-    """The phrases whose triggers repeat, and the keys under which equal strings will meet."""
+    """The phrases whose triggers repeat, and which are single strings of crowded ones."""
     phrases = parser.parse(data, offsets)
     triggers = window_hashes(data, phrases.position, parser.window)
     usual, crowded = (
         pc.is_in(triggers, block[kind].flatten()).to_numpy(False) for kind in ("usual", "crowded")
     )
     singles = parser.single_strings(phrases.take(crowded))
-    strings = window_hashes(data, singles.position - singles.lead, parser.depth)
     both = Phrases(*map(np.concatenate, zip(phrases.take(usual), singles, strict=True)))
-    return both, np.concatenate([triggers[usual], strings])
+    return both, np.arange(len(both.owner)) >= usual.sum()
 
 
 def _repeated_strings(parser: Parser, batches: Batches) -> Batches:
     """The spans to remove, from dictionary entries in order of their routes."""
     carried = []
     for batch in batches:
-        entries = pa.concat_batches([*carried, batch])
+        yield batch.filter(batch["context"].is_null()).select(range(4))
+        entries = pa.concat_batches([*carried, batch.filter(batch["context"].is_valid())])
+        if not len(entries):
+            continue
         routes, ids = entries["route"].to_numpy(), entries["doc_id"].to_numpy()
         contexts = flat_bytes(entries["context"])[0].reshape(len(entries), -1)
         late = _after_earliest(distinct_rows(contexts)[0], ids)
@@ -270,7 +312,7 @@ def _unnest(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 def _entry_rows(source: pa.RecordBatch, rows: np.ndarray, **columns) -> pa.RecordBatch:
     """Rows of ``ENTRY_SCHEMA`` for the documents of ``source``; columns not given are null."""
-    kinds = dict.fromkeys(("start", "stop", "route"), pa.int64())
+    kinds = {"start": pa.int64(), "stop": pa.int64(), "crowded": pa.bool_()}
     kinds |= {"context": pa.binary(), "positions": pa.list_(pa.int64())}
     documents = {name: source[name].take(rows) for name in ("doc_id", "version")}
     nulls = {name: pa.nulls(len(rows), kind) for name, kind in kinds.items()}
