@@ -1,5 +1,6 @@
 """Joins that stay balanced when a few keys hold most of the rows."""
 
+import math
 import operator
 from collections.abc import Sequence
 
@@ -27,7 +28,8 @@ def join_lookup(
     """Join ``rows``, which may have hot keys, to a ``lookup`` that has few rows per key.
 
     The lookup is broadcast if its size allows. Otherwise the hot keys are found and salted. A
-    stream's hot keys can't be known ahead, so each of its keys is spread over all tasks.
+    stream's hot keys can't be known ahead, so all of its keys are salted. Each salt costs a copy
+    of the lookup, so their number grows with the square root of the number of tasks.
 
     Finding them takes a pass over ``rows``. Where those are costly to compute, ``hot_keys_in``
     names a table with the same hot keys, such as the raw table that they come from.
@@ -35,7 +37,7 @@ def join_lookup(
     if fits_in_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if rows.isStreaming:
-        salts = F.lit(shuffle_partitions(rows.sparkSession))
+        salts = F.lit(math.isqrt(SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)))
         sides = (side.withColumn("_salts", salts) for side in (rows, lookup))
         return _join_on_salt(*sides, keys, how)
     hot_keys = find_hot_keys(rows if hot_keys_in is None else hot_keys_in, keys)

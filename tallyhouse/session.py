@@ -24,6 +24,7 @@ DEFAULT_SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
     "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
+    "spark.tallyhouse.buckets": "4",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.codegen.useIdInClassName": "false",

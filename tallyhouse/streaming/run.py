@@ -100,6 +100,7 @@ class StreamRun:
         spark = closed.sparkSession
 
         def store(rows: DataFrame, batch: int) -> None:
+            table.recover()
             if table.has_partition(batch):
                 table.replace_partition(batch, rows)
             else:
