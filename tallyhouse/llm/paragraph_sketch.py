@@ -124,10 +124,16 @@ def _peel(cells: Column, width: Column) -> Column:
         found = (F.sort_array(end[side]).alias(side) for side in ("only_left", "only_right"))
         return F.struct(*found, (F.size(end["rest"]) == 0).alias("complete"))
 
+    def more_sweeps(now: Column, power: Column) -> Column:
+        turns = F.array_repeat(F.lit(0), F.pow(2, power).cast("int"))
+        return F.when(now["open"], F.aggregate(turns, now, sweep)).otherwise(now)
+
     def all_sweeps(table: Column) -> Column:
+        # Each sweep empties a cell for good, so one per cell is enough. A fold can't stop early
+        # and copies its state at every turn, so the sweeps are granted in doubling lots.
+        powers = F.sequence(F.lit(1), F.ceil(F.log2(F.size(table) + 2)))
         none = F.array().cast("array<long>")
-        # Each sweep empties a cell for good, so one sweep per cell is enough.
-        return F.aggregate(table, state(table, none, none, F.lit(True)), sweep, outcome)
+        return F.aggregate(powers, state(table, none, none, F.lit(True)), more_sweeps, outcome)
 
     return _with(cells, all_sweeps)
 

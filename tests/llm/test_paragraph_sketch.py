@@ -29,7 +29,7 @@ def lines(numbers) -> str:
 def test_differences_of_any_size_are_recovered_exactly(frame):
     texts = [text for _, text, _ in odd_rows()]
     pairs = [*zip(texts, texts[1:]), (None, None), ("a\nb\na", "b\r\n\na"), ("a", "b"), ("a", "b")]
-    pairs += [(lines(range(500)), lines(range(n, 500 + 2 * n))) for n in (0, 1, 8, 12, 60, 700)]
+    pairs += [(lines(range(500)), lines(range(n, 500 + 2 * n))) for n in (0, 1, 8, 12, 60, 20_000)]
     rows = frame("doc_id int, old string, new string", [(None, *pair) for pair in pairs])
     compared = compare_versions(with_clashing_columns(rows), "old", ["new"])
     assert not re.search("Python|Arrow|Exchange", physical_plan(compared))
