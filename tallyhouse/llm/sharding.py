@@ -46,6 +46,34 @@ def assign_shards(
     repeated rows get slots of their own. A text larger than a shard is not split and can leave
     other shards empty. No rows give no rows.
     """
+    placed = _place(docs, dimensions, target_bytes, shards)
+    numbered = with_offsets(placed, "shard", ["draw", "doc_id"], F.lit(1))
+    return numbered.select("doc_id", "size", "text_crc32", "shard", F.col("offset").alias("slot"))
+
+
+def write_shards(
+    docs: DataFrame,
+    path: str,
+    dimensions: Sequence[str],
+    target_bytes: int | None = None,
+    shards: int | None = None,
+) -> None:
+    """Write each row, as the struct ``document``, into its ``shard`` under the new folder ``path``.
+
+    Read in name order, a shard's Parquet files have the rows in the slots of ``assign_shards``.
+    """
+    placed = _place(docs, dimensions, target_bytes, shards)
+    shard_of = placed.groupBy("draw").agg(F.min("shard").alias("shard"))
+    draw = F.xxhash64(doc_id(), F.xxhash64(text_bytes())).alias("draw")
+    rows = docs.select(F.struct("*").alias("document"), draw).join(shard_of, "draw")
+    ordered = rows.repartitionByRange("shard", "draw").sortWithinPartitions("shard", "draw")
+    ordered.drop("draw").write.partitionBy("shard").parquet(path)
+
+
+def _place(
+    docs: DataFrame, dimensions: Sequence[str], target_bytes: int | None, shards: int | None
+) -> DataFrame:
+    """Build the tree, and give each row its ``shard`` and a hash to ``draw`` its slot by."""
     if (target_bytes is None) == (shards is None) or not dimensions:
         raise ValueError("give dimensions, and exactly one of target_bytes and shards")
     measured = docs.select(
@@ -68,11 +96,9 @@ def assign_shards(
         points = _split_level(points, leaves, axes)
         leaves = [half for count in leaves for half in (count - count // 2, count // 2)]
     first_shards = list(accumulate(leaves, initial=0))
-    placed = points.withColumns(
-        {"shard": _of_node(first_shards).cast("int"), "draw": F.xxhash64("doc_id", "text_crc32")}
+    return points.withColumns(
+        {"shard": _of_node(first_shards).cast("int"), "draw": F.xxhash64("doc_id", "text_hash")}
     ).select("doc_id", "size", "text_crc32", "shard", "draw")
-    numbered = with_offsets(placed, "shard", ["draw", "doc_id"], F.lit(1))
-    return numbered.select("doc_id", "size", "text_crc32", "shard", F.col("offset").alias("slot"))
 
 
 def _coordinate(docs: DataFrame, name: str) -> Column:
@@ -101,7 +127,7 @@ def _positions(measured: DataFrame, bounds: list[float], whole_bytes: float) ->
         return F.shiftleft(F.floor(share * (2**COORDINATE_BITS - 1)), TIE_BITS) + tie
 
     positions = map(position, range(len(bounds)), bounds[::2], bounds[1::2])
-    return rows.select("doc_id", "size", "text_crc32", F.array(*positions).alias("positions"))
+    return rows.select(*measured.drop("point").columns, F.array(*positions).alias("positions"))
 
 
 def _split_level(points: DataFrame, leaves: list[int], axes: range) -> DataFrame:

@@ -6,12 +6,13 @@ from collections import defaultdict
 from datetime import date, timedelta
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.llm import plans
-from tallyhouse.llm.sharding import assign_shards
+from tallyhouse.llm.sharding import assign_shards, write_shards
 from tests.llm.odd_documents import odd_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, data_files
 
 
 def shard_sizes(rows) -> dict[int, int]:
@@ -69,6 +70,18 @@ def test_odd_rows_are_placed_alike_in_any_partitioning(odd_docs):
     assert_rows(again, placed)
 
 
+def test_written_shards_hold_whole_rows_in_their_slots(spark, odd_docs, tmp_path):
+    write_shards(odd_docs, f"{tmp_path}/shards", ["source"], target_bytes=100_000)
+    stored = []
+    for folder in tmp_path.glob("shards/shard=*"):
+        files = (pq.ParquetFile(path).read().to_pylist() for path in sorted(data_files(folder)))
+        ids = (row["document"]["doc_id"] for rows in files for row in rows)
+        stored += [(n, int(folder.name[6:]), slot) for slot, n in enumerate(ids)]
+    placed = assign_shards(odd_docs, ["source"], target_bytes=100_000)
+    assert_rows(placed.select("doc_id", "shard", "slot"), stored)
+    assert_rows(spark.read.parquet(f"{tmp_path}/shards").select("document.*"), odd_docs)
+
+
 def test_no_rows_give_no_rows(documents):
     assert assign_shards(documents([]), ["source"], shards=2).isEmpty()
 
