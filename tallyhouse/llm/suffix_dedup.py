@@ -4,7 +4,7 @@ The corpus's suffix array is never built in one place. Texts are parsed into phr
 ``prefix_free``), and the phrases that close with the same trigger meet in one task:
 
 1. Triggers are counted. A phrase whose trigger occurs once in the corpus shares no string with
-   any other, so it needs no place in the order and its text is never shuffled.
+   any other, so it needs no place in the order and is never sent anywhere.
 2. Each task reduces its other phrases to a dictionary. Later copies within a block are settled at
    once, so a passage in a third of all documents is shuffled once per block.
 3. Each task sorts the suffixes of its part of the dictionary and of the parse, and combines them
@@ -113,11 +113,16 @@ def _segments(texts: DataFrame, depth: int, step: int) -> DataFrame:
     return numbered.withColumns({"segment": label, "offset": number * step}).drop("number")
 
 
+def _in_fixed_order(segments: DataFrame) -> DataFrame:
+    """What a task sends where depends on its blocks, so a repeated task must form the same ones."""
+    return segments.sortWithinPartitions("segment", "doc_id", "version")
+
+
 def _repeated_triggers(segments: DataFrame, parser: Parser) -> DataFrame:
     """Each ``segment``'s ``trigger`` values that occur again; one row of each has its ``total``."""
     size = segments.agg(F.sum(F.length("text"))).first()[0] or 0
     slots = max(size // SLOT_BYTES, 4 * shuffle_partitions(segments.sparkSession))
-    counts = segments.select("segment", "text").mapInArrow(
+    counts = _in_fixed_order(segments).mapInArrow(
         partial(_count_triggers, parser, slots), "slot long, counts binary"
     )
     return counts.groupBy("slot").applyInArrow(_sum_slot, "segment long, trigger long, total long")
@@ -142,7 +147,7 @@ def _spans(
     route = F.xxhash64(F.when(F.col("crowded"), F.col("context")).otherwise(trigger))
     route = F.when(F.isnull("context"), F.xxhash64("doc_id")).otherwise(route)
     return (
-        segments.join(wanted, "segment")
+        _in_fixed_order(segments.join(wanted, "segment"))
         .mapInArrow(partial(_dictionary_entries, parser), ENTRY_SCHEMA)
         .repartition(route)
         .withColumn("route", route)
