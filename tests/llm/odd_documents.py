@@ -29,7 +29,7 @@ def odd_rows() -> list[tuple[int | None, str | None, str | None]]:
         (3, " \t\r\n\x0b\x0c ", "a"),
         (4, "one", "B"),
         (5, "Two  WORDS\n", "é"),
-        (6, "nul\0 é É 😀 梦想 no break   \x1c\x85 <s> \\n", ""),
+        (6, "nul\0 é É 😀 梦想 no\u00a0break \u2028 \x1c\x85 <s> \\n", ""),
         (7, copied, "a"),
         (8, copied, "B"),
         (8, copied, "B"),

@@ -72,7 +72,7 @@ def test_a_space_mark_in_the_text_comes_back(documents, model):
 
 def test_ids_that_spell_no_text_decode_to_placeholders(frame, model):
     rows = [(1, None), (2, [1, 2]), (3, [0xFF + 3]), (4, [3 + ord("a"), None, -1, 10**6])]
-    expected = [(1, ""), (2, ""), (3, "�"), (4, "a" + " ⁇ " * 3)]
+    expected = [(1, ""), (2, ""), (3, "\ufffd"), (4, "a" + " ⁇ " * 3)]
     assert_rows(decode(frame("doc_id long, ids array<int>", rows), model), expected)
 
 
