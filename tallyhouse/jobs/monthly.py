@@ -89,8 +89,8 @@ class ArraysInPlace:
         if is_stored:
             self.table.advance(month, month, lambda rows: self.arrays.set_day(rows, daily, day))
         else:
-            nothing = self.table.spark.createDataFrame([], self.table.schema).limit(0)
-            self.table.replace_partition(month, self.arrays.set_day(nothing, daily, day))
+            first = self.arrays.set_day(self.table.no_rows(), daily, day)
+            self.table.replace_partition(month, first)
         self._record(max(day, loaded))
 
     def _record(self, day: date) -> None:

@@ -153,12 +153,16 @@ class Table:
         if folders.exists(self.spark, self.path):
             rows = self.scan(self.path, self.path)
         else:
-            rows = self.spark.createDataFrame([], self.schema).limit(0)
+            rows = self.no_rows()
         for staging in self._unfinished():
             for folder in staging.in_transit():
                 rows = rows.union(self.scan(staging.path, folder))
         return rows
 
+    def no_rows(self) -> DataFrame:
+        """What a scan of the table gives before anything is written."""
+        return self.spark.read.schema(self.schema).parquet()
+
     def periods(self) -> list[str]:
         """The values of the first partition column, as the folders spell them."""
         prefix = f"{self.spec.partition_by[0]}="

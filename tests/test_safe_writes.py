@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.sources import folders, staging
-from tallyhouse.sources.layout import compact
+from tallyhouse.sources.layout import compact, partition_stats
 from tallyhouse.sources.scratch import materialize, release
 from tallyhouse.sources.versions import VersionedTable
 from tallyhouse.sources.warehouse import Buckets, TableSpec
@@ -122,6 +122,11 @@ def test_a_null_key_is_refused(frame, warehouse):
         VersionedTable(warehouse, PEOPLE).upsert(frame(PEOPLE.columns, [(None, "a", "a")]))
 
 
+def test_a_table_that_was_never_written_has_nothing_to_compact(warehouse):
+    assert compact(warehouse.table(NOTES)) == []
+    assert partition_stats(warehouse.table(NOTES)).isEmpty()
+
+
 def test_compaction_survives_a_failure_and_then_has_nothing_to_do(spark, warehouse, dies_mid_swap):
     table, target = warehouse.table(NOTES), 20_000
     rows = spark.range(0, 4_000, 1, 10).selectExpr(
