@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import (
@@ -54,13 +54,18 @@ def drop_near_copies(
     """One row of ``docs`` per component of ``find_near_copies``: one that has its smallest id."""
     members = _members(docs, shingle_words, max_distance, partitions)
     founders = members.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = founders.groupBy("component").agg(F.min(F.struct("doc_id", "version")).alias("key"))
-    key = F.struct(doc_id(), F.xxhash64(text_bytes()).alias("version"))
-    rows = docs.select(F.struct("*").alias("row"), key.alias("key")).join(kept, "key", "left_semi")
+    kept = founders.groupBy("component").agg(F.min(_row_key(F.col("version"))).alias("key"))
+    key = _row_key(F.xxhash64(text_bytes())).alias("key")
+    rows = docs.select(F.struct("*").alias("row"), key).join(kept, "key")
     place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     return rows.withColumn("place", place).where("place = 1").select("row.*")
 
 
+def _row_key(version: Column) -> Column:
+    """Tells a row by its id and the hash of its text, even if the id is null or repeated."""
+    return F.concat_ws(":", doc_id(), version)
+
+
 def _members(docs: DataFrame, shingle_words: int, max_distance: int, partitions: int) -> DataFrame:
     """The rows' fingerprints, each with its ``component`` and that one's smallest id."""
 
