@@ -12,6 +12,7 @@ import json
 import math
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,6 +71,23 @@ def write_shards(
     ordered.drop("draw").write.partitionBy("shard").parquet(path)
 
 
+class _Tree(NamedTuple):
+    """The axis and the cut of each inner node, level by level from the root."""
+
+    axes: tuple[int, ...]
+    cuts: tuple[int, ...]
+
+    def leaf(self) -> Column:
+        """The number, from the left, of the leaf that a row's ``positions`` lead to."""
+
+        def descend(node: Column, _: Column) -> Column:
+            position = F.col("positions")[_of_node(self.axes, node).cast("int")]
+            return 2 * node + 1 + (position > _of_node(self.cuts, node)).cast("int")
+
+        levels = F.array_repeat(F.lit(0), len(self.cuts).bit_length())
+        return F.aggregate(levels, F.lit(0), descend) - len(self.cuts)
+
+
 def _place(
     docs: DataFrame, dimensions: Sequence[str], target_bytes: int | None, shards: int | None
 ) -> DataFrame:
@@ -89,16 +107,18 @@ def _place(
     total, *bounds = (value or 0 for value in measured.agg(F.sum("size"), *extremes).first())
     leaves = [shards or max(math.ceil(total / target_bytes), 1)]
     points = _positions(measured, bounds, LARGEST_WHOLE_GROUP * total / leaves[0])
-    points = materialize(points, "points").withColumn("node", F.lit(0))
+    points = materialize(points, "points")
     release(measured)
 
+    tree = _Tree((), ())
     while max(leaves) > 1:
-        points = _split_level(points, leaves, axes)
+        widest, cuts = _split_level(points.withColumn("node", tree.leaf()), leaves, axes)
+        tree = _Tree((*tree.axes, *widest), (*tree.cuts, *cuts))
         leaves = [half for count in leaves for half in (count - count // 2, count // 2)]
     first_shards = list(accumulate(leaves, initial=0))
-    return points.withColumns(
-        {"shard": _of_node(first_shards).cast("int"), "draw": F.xxhash64("doc_id", "text_hash")}
-    ).select("doc_id", "size", "text_crc32", "shard", "draw")
+    shard = _of_node(first_shards, tree.leaf()).cast("int").alias("shard")
+    draw = F.xxhash64("doc_id", "text_hash").alias("draw")
+    return points.select("doc_id", "size", "text_crc32", shard, draw)
 
 
 def _coordinate(docs: DataFrame, name: str) -> Column:
@@ -130,8 +150,8 @@ def _positions(measured: DataFrame, bounds: list[float], whole_bytes: float) ->
     return rows.select(*measured.drop("point").columns, F.array(*positions).alias("positions"))
 
 
-def _split_level(points: DataFrame, leaves: list[int], axes: range) -> DataFrame:
-    """Move each row from its ``node`` n to the child 2n or 2n + 1.
+def _split_level(points: DataFrame, leaves: list[int], axes: range) -> tuple[list[int], list[int]]:
+    """For each ``node`` of a level: its widest axis, and where to cut it.
 
     ``leaves`` has the number of shards that each node is to become.
     """
@@ -147,8 +167,7 @@ def _split_level(points: DataFrame, leaves: list[int], axes: range) -> DataFrame
             right_bytes = size * (leaves[node] // 2) // leaves[node]
             searches[node] = lows[axis], highs[axis], size - right_bytes
     along = points.withColumn("position", F.col("positions")[_of_node(widest).cast("int")])
-    goes_right = F.col("position") > _of_node(_weighted_medians(along, searches, len(leaves)))
-    return along.withColumn("node", 2 * F.col("node") + goes_right.cast("int"))
+    return widest, _weighted_medians(along, searches, len(leaves))
 
 
 def _weighted_medians(
@@ -182,6 +201,6 @@ def _weighted_medians(
     return cuts
 
 
-def _of_node(values: Sequence[int]) -> Column:
+def _of_node(values: Sequence[int], node: Column | str = "node") -> Column:
     """The item of ``values`` for the row's ``node``."""
-    return F.get(F.from_json(F.lit(json.dumps(values)), "array<long>"), F.col("node"))
+    return F.get(F.from_json(F.lit(json.dumps(values)), "array<long>"), node)

@@ -58,6 +58,12 @@ def test_one_source_and_one_text_with_half_the_rows_are_still_balanced(documents
     assert shard_sizes(rows) == dict.fromkeys(range(8), 1_000)
 
 
+def test_a_deep_tree(spark):
+    docs = spark.range(3_000).selectExpr("id AS doc_id", "lpad(id, 9) AS text", "hash(id) AS x")
+    rows = assign_shards(docs, ["doc_id", "x"], shards=1_000).collect()
+    assert shard_sizes(rows) == dict.fromkeys(range(1_000), 30)
+
+
 def test_odd_rows_are_placed_alike_in_any_partitioning(odd_docs):
     placed, again = (
         assign_shards(docs, ["source", "lang", "doc_id", "size"], shards=3)
