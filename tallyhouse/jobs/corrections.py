@@ -53,6 +53,7 @@ class RestatedHistory:
 
         Per season the greatest ``correction_id`` so far wins, so a repeat changes nothing.
         """
+        self.table.require_base()
         usable = present("player_name") & (F.col("season") <= self.season)
         received = corrections.where((F.col("received_on") == day) & usable)
         self.table.merge(received.select("player_name", *CORRECTION), partial(self._restate, day))

@@ -4,14 +4,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import cli
-from tallyhouse.jobs import activity, actors, marts, players
+from tallyhouse.jobs import activity, actors, game_facts, marts, players, profiles
+from tallyhouse.jobs.corrections import RestatedHistory
 from tallyhouse.jobs.matches import MatchTables
-from tallyhouse.plans import activity_sql, dimensions_sql, feed_sql, matches_sql, tables_sql
+from tallyhouse.plans import (
+    activity_sql,
+    dimensions_sql,
+    feed_sql,
+    games_sql,
+    matches_sql,
+    tables_sql,
+)
 from tallyhouse.plans.registry import PLANS
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.database import DeliveryTable, embedded_database
 from tallyhouse.sources.raw import read_raw
-from tallyhouse.streaming import events, hit_counts
+from tallyhouse.sources.versions import VersionedTable
+from tallyhouse.streaming import events, hit_counts, sessions, user_activity
 from tests.support import assert_matches_sql, assert_rows, data_files, day
 
 
@@ -83,7 +92,10 @@ def test_catch_up_follows_a_seeded_day(run, warehouse, data_dir, capsys):
 
 
 def test_streams_work_off_the_backlog_together(run, warehouse, data_dir):
-    run("stream archive events")
+    run("stream archive events sessions users")
+    visits = warehouse.table(sessions.SESSIONS).read().drop("batch")
+    assert_matches_sql(visits, feed_sql.STREAM_SESSIONS, data_dir)
+    assert not VersionedTable(warehouse, user_activity.USER_ACTIVITY).read().isEmpty()
     archive = warehouse.table(events.MESSAGE_ARCHIVE).read().drop("received_date")
     assert_matches_sql(archive, "SELECT * FROM traffic_messages", data_dir)
     processed = warehouse.table(events.PROCESSED_EVENTS).read()
@@ -130,3 +142,21 @@ def test_events_are_loaded_from_csv_and_compacted(spark, warehouse, data_dir, tm
         SELECT year(event_time)::INT AS event_year, count(*) AS num_rows, 1::BIGINT AS num_files
         FROM web_events LEFT JOIN devices USING (device_id) GROUP BY 1"""
     assert_matches_sql(stats, sql, data_dir)
+
+
+def test_game_facts_and_profiles_are_loaded(run, warehouse, data_dir):
+    for line in ("load-game-facts", "load-profiles 2023-03-30 --seed", "load-profiles 2023-03-31"):
+        run(line)
+    facts = warehouse.table(game_facts.GAME_FACTS).read()
+    assert_matches_sql(facts, games_sql.GAME_FACT_LOAD, data_dir)
+    stored = VersionedTable(warehouse, profiles.VISITOR_PROFILES).read()
+    assert_matches_sql(stored, tables_sql.VISITOR_PROFILE_UPSERT, data_dir)
+
+
+def test_corrections_need_a_seeded_history(spark, run, warehouse, data_dir):
+    with pytest.raises(SystemExit, match="--seed"):
+        run("correct-players 2022 2023-07-03")
+    run("correct-players 2022 2023-07-03 --seed")
+    run("correct-players 2022 2023-07-10 2023-07-17")
+    history = RestatedHistory(warehouse, read_raw(spark, str(data_dir), "player_seasons"), 2022)
+    assert_matches_sql(history.read(), dimensions_sql.SCD_LATE_CORRECTION, data_dir)
