@@ -18,10 +18,12 @@ def even_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*cuts, len(sizes)]))
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in blocks of about ``BLOCK_BYTES`` of their non-null column ``text``."""
+def text_blocks(
+    batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The rows in blocks of about ``size`` bytes of their non-null column ``text``."""
     for batch in batches:
-        for rows in even_slices(pc.binary_length(batch["text"]).to_numpy(), BLOCK_BYTES):
+        for rows in even_slices(pc.binary_length(batch["text"]).to_numpy(), size):
             yield batch[rows]
 
 

@@ -28,6 +28,9 @@ from tallyhouse.llm.corpus import doc_id, valid_text
 from tallyhouse.llm.piece_model import BPE, BYTE, UNIGRAM, UNKNOWN, UNUSED, USER_DEFINED, PieceModel
 from tallyhouse.llm.viterbi import NO_PIECE, StreamingViterbi
 
+# Encoding needs some fifty times a block's size in memory.
+ENCODING_BLOCK_BYTES = 1 << 20
+
 
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Per row: ``doc_id``, ``ids``, ``n_tokens``, and whether the ids ``round_trip`` to the text.
@@ -41,7 +44,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = _Encoder(model), _Decoder(model)
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, ENCODING_BLOCK_BYTES):
             ids = encoder(block["text"])
             yield pa.record_batch(
                 {

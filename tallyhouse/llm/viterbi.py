@@ -230,7 +230,7 @@ class _Merges:
 class _Memo:
     """Applies a function of two 21-bit integers to arrays, through a cache of fixed size."""
 
-    BITS, MASK, SLOT_BITS = 21, (1 << 21) - 1, 21
+    BITS, MASK, SLOT_BITS = 21, (1 << 21) - 1, 20
 
     def __init__(self, function: Callable[[int, int], int]) -> None:
         self._function, self.one = function, lru_cache(1 << 16)(function)
