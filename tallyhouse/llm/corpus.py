@@ -53,18 +53,11 @@ def sum_vectors(
     return vector
 
 
-def with_offsets(
-    rows: DataFrame,
-    group: str,
-    order: Sequence[str],
-    weight: Column,
-    totals_from: DataFrame | None = None,
-) -> DataFrame:
+def with_offsets(rows: DataFrame, group: str, order: Sequence[str], weight: Column) -> DataFrame:
     """Add ``offset``: the ``weight`` of the rows that come earlier in the same non-null ``group``.
 
     ``order`` starts with a 64-bit hash. Its leading bits cut every group into even ranges, which
-    are summed apart, so no task holds a whole group. ``totals_from`` is a cheaper copy of the
-    same rows to take the sums of the ranges from.
+    are summed apart, so no task holds a whole group.
     """
     bits = (8 * shuffle_partitions(rows.sparkSession)).bit_length()
     hash_range = F.shiftright(order[0], 64 - bits).alias("_range")
@@ -72,7 +65,7 @@ def with_offsets(
     def sum_before(value: Column, window) -> Column:
         return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)) - value
 
-    ranges = (rows if totals_from is None else totals_from).groupBy(group, hash_range)
+    ranges = rows.groupBy(group, hash_range)
     bases = ranges.agg(F.sum(weight).alias("_sum")).select(
         group,
         "_range",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import WORD, doc_id, with_offsets
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, release
 
 
 def named_weights(weights: Mapping[str | None, float]) -> Column:
@@ -57,19 +57,37 @@ class Mix:
         is their sum. Each source's taken tokens are within half a block of its ``target``,
         however long its documents are.
         """
-        sizes = materialize(self._measure(docs), "sizes")
-        placed = self._place(sizes, sizes)
+        placed = self._place(docs)
         return placed.select("doc_id", "size", "source_size", "target", "taken", "source", "pieces")
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: each row of ``docs`` as often as the plan takes it.
 
         Texts stay whole. The at most two per source that the plan cuts are rounded to a copy.
+
+        Around a source's ring, the documents form a few runs with equally many copies. Each row
+        looks up its run where it is read, so texts are never sorted into the ring. Only repeated
+        rows that lie on the border of two runs have to meet, to be shared out between them.
         """
-        sizes = materialize(self._measure(docs), "sizes")
-        placed = self._place(self._measure(docs, F.struct("*").alias("row")), sizes)
-        copies = F.round(F.try_divide("taken", "size")).cast("int")
-        return placed.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
+        start, offset = self._ring_start(), F.col("offset")
+        planned = self._place(docs).where("size > 0")
+        decided = planned.select(
+            "source_key",
+            "draw",
+            F.array(offset >= start, offset + F.col("size") > start).alias("past_start"),
+            F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"),
+        )
+        decided = materialize(decided, "copies")
+        runs = materialize(_runs(decided), "runs")
+        seated = docs.select(F.struct("*").alias("row"), *self._seat())
+        rows = _with_choices(seated.where(F.col("row.text").rlike(WORD)), runs, decided)
+        mixed = rows.where("size(choices) = 1").select("row", F.col("choices")[0].alias("copies"))
+        shared = materialize(_on_borders(_with_choices(decided, runs, decided)), "borders")
+        if not shared.isEmpty():
+            tied = _on_borders(rows).join(shared, ["source_key", "draw", "turn"])
+            mixed = mixed.union(tied.select("row", "copies"))
+        release(decided)
+        return mixed.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
     def targets(self, sources: DataFrame) -> DataFrame:
         """Add the ``target`` to a row per ``source`` with its ``source_size``.
@@ -128,36 +146,36 @@ class Mix:
             .agg((F.min("certain") + F.count_if("wins")).alias("blocks"))
         )
 
-    def _measure(self, docs: DataFrame, *carried: Column) -> DataFrame:
-        source = F.col("source").cast("string")
-        return docs.select(
-            doc_id(),
-            source.alias("source"),
-            F.coalesce(F.concat(F.lit("0"), source), F.lit("1")).alias("source_key"),
-            F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            F.xxhash64(F.lit(self.seed), doc_id(), "text").alias("draw"),
-            *carried,
-        )
-
-    def _place(self, rows: DataFrame, sizes: DataFrame) -> DataFrame:
-        """Add the source's figures, the ``pieces`` and ``taken`` to measured ``rows``."""
+    def _seat(self) -> tuple[Column, Column]:
+        """A document's ring, named by a key that is never null, and its seeded order in there."""
+        named = F.concat(F.lit("0"), F.col("source").cast("string"))
+        draw = F.xxhash64(F.lit(self.seed), doc_id(), "text")
+        return F.coalesce(named, F.lit("1")).alias("source_key"), draw.alias("draw")
+
+    def _place(self, docs: DataFrame) -> DataFrame:
+        """Per row, without its text: its seat, its source's figures, ``pieces`` and ``taken``."""
+        size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
+        source = F.col("source").cast("string").alias("source")
+        sizes = materialize(docs.select(doc_id(), source, size, *self._seat()), "sizes")
         sources = sizes.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"))
         targets = materialize(self.targets(sources).drop("source"), "targets")
         ends = F.sort_array(F.collect_list(F.col("blocks") * self.block_tokens))
         draws = self.quotas(targets).groupBy("source_key").agg(ends.alias("ends"))
         drawn = materialize(targets.join(draws, "source_key"), "quotas")
-        laid_out = with_offsets(rows, "source_key", ["draw", "doc_id"], F.col("size"), sizes)
+        laid_out = with_offsets(sizes, "source_key", ["draw", "doc_id"], F.col("size"))
         pieces = join_lookup(laid_out, drawn, ["source_key"]).withColumn("pieces", self._pieces())
         taken = F.aggregate(F.col("pieces.tokens"), F.lit(0).cast("long"), lambda a, b: a + b)
         return pieces.withColumn("taken", taken)
 
+    def _ring_start(self) -> Column:
+        """The offset of the seeded first block of the source's ring."""
+        blocks = F.ceil(F.greatest("source_size", F.lit(1)) / self.block_tokens)
+        return F.pmod(F.xxhash64(F.lit(self.seed), "source_key"), blocks) * self.block_tokens
+
     def _pieces(self) -> Column:
         """Where the document, on each lap of its source's ring, overlaps each shard's blocks."""
         ring = F.greatest("source_size", F.lit(1))
-        first_block = F.pmod(
-            F.xxhash64(F.lit(self.seed), "source_key"), F.ceil(ring / self.block_tokens)
-        )
-        place = F.pmod(F.col("offset") - first_block * self.block_tokens, ring)
+        place = F.pmod(F.col("offset") - self._ring_start(), ring)
         laps = F.array(*(place + lap * ring for lap in range(-1, self.max_repeats)))
 
         def overlaps(start: Column) -> Column:
@@ -170,3 +188,27 @@ class Mix:
             return F.filter(F.transform("ends", piece), lambda found: found["tokens"] > 0)
 
         return F.flatten(F.transform(laps, overlaps))
+
+
+def _runs(decided: DataFrame) -> DataFrame:
+    """Per source: its ``runs`` of draws with equal ``copies``.
+
+    Copies change only where the source's blocks start and end, so there are at most five.
+    """
+    ends = F.min("draw").alias("first"), F.max("draw").alias("last")
+    runs = decided.groupBy("source_key", "past_start", "copies").agg(*ends)
+    listed = F.collect_list(F.struct("first", "last", "copies"))
+    return runs.groupBy("source_key").agg(listed.alias("runs"))
+
+
+def _with_choices(rows: DataFrame, runs: DataFrame, hot_keys_in: DataFrame) -> DataFrame:
+    """Add ``choices``: the copies of each run that holds the row's ``draw``."""
+    holding = F.filter("runs", lambda run: F.col("draw").between(run["first"], run["last"]))
+    joined = join_lookup(rows, runs, ["source_key"], hot_keys_in=hot_keys_in)
+    return joined.withColumn("choices", holding["copies"]).drop("runs")
+
+
+def _on_borders(rows: DataFrame) -> DataFrame:
+    """The rows with several ``choices``, each with a ``turn`` of its own among its equals."""
+    turn = F.row_number().over(Window.partitionBy("source_key", "draw").orderBy("draw"))
+    return rows.where(F.size("choices") > 1).drop("choices").withColumn("turn", turn)

@@ -8,7 +8,7 @@ import pytest
 
 from tallyhouse.llm import plans
 from tallyhouse.llm.corpus import read_corpus
-from tallyhouse.llm.mixing import Mix, named_weights
+from tallyhouse.llm.mixing import Mix, cycling_weights, named_weights
 from tests.llm.odd_documents import odd_rows, prose
 from tests.support import assert_rows, physical_plan
 
@@ -94,7 +94,26 @@ def test_applying_the_mix_follows_the_plan_on_odd_rows(odd_docs):
     assert_rows(mixed.select("doc_id"), [(n,) for n, count in copies for _ in range(count)])
 
 
+@pytest.mark.parametrize("budget", [0.4, 1.7])
+def test_repeated_rows_are_shared_out_as_the_plan_has_them(documents, as_if_large, budget):
+    distinct = [(n, prose(n, 1 + n % 23), f"source {n % 12}") for n in range(60)]
+    docs = documents(3 * distinct + [(99, prose(99, 10), None)] * 40)
+    mix = Mix(cycling_weights([3, 1]), budget=budget, max_repeats=3, block_tokens=4)
+    plan = mix.plan(docs).collect()
+    expected = [(row.doc_id,) for row in plan for _ in range(int(row.taken / row.size + 0.5))]
+    assert_rows(mix.apply(docs).select("doc_id"), expected)
+
+
+def test_applying_the_mix_shuffles_no_text(spark, sample_dir):
+    docs = read_corpus(spark, str(sample_dir))
+    mixed, plan = plans.training_mix().apply(docs), plans.training_mix().plan(docs)
+    assert not re.search(r"\bExchange|Python|Arrow", physical_plan(mixed))
+    copies = plan.selectExpr("doc_id", "int(round(try_divide(taken, size))) count")
+    assert_rows(mixed.groupBy("doc_id").count(), copies.where("count > 0"))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]], ids=["no rows", "no text"])
 def test_a_corpus_without_text(documents, rows):
     plan = plans.training_mix().plan(documents(rows))
     assert_rows(plan, [(1, 0, 0, 0.0, 0, None, [])] * len(rows))
+    assert plans.training_mix().apply(documents(rows)).isEmpty()
