@@ -43,22 +43,24 @@ class Tile:
 
 
 def spanning_links(
-    nodes: DataFrame, max_distance: int, partitions: int = 3, tile: Tile = Tile()
+    nodes: DataFrame, max_distance: int, partitions: int | None = None, tile: Tile = Tile()
 ) -> DataFrame:
     """Links ``a``-``b`` between fingerprints that connect them just as all close pairs would.
 
     ``nodes`` is a stored table with distinct ``fingerprint`` values. Fewer ``partitions`` make
-    more probes and fewer candidates: three suit up to about 10^8 fingerprints, two suit more.
+    more probes and fewer candidates, and find the same; by default their number is the cheapest.
     Cells are hashed into slots, and a crowded slot is split into a grid of tiles. A tile returns
     a spanning forest, so a dense cluster never turns into its pairs.
     """
-    if not 2 <= partitions <= BITS or max_distance < 0:
+    if max_distance < 0 or partitions not in (None, *range(2, BITS + 1)):
         raise ValueError("give 2 to 64 partitions and a distance that is not negative")
-    index = _Index.fit(nodes, max_distance, partitions)
+    size = nodes.count()
+    partitions = partitions or cheapest_partitions(size, max_distance)
+    index = _Index.fit(nodes, size, max_distance, partitions)
     slots = max(
         4 * shuffle_partitions(nodes.sparkSession),
-        2 * index.size * partitions // tile.indexed,
-        2 * index.size * index.usual_probes() // tile.probes,
+        2 * size * partitions // tile.indexed,
+        2 * size * index.usual_probes() // tile.probes,
     )
     entries = nodes.mapInArrow(index.entries, "cell long, fingerprint long, is_probe boolean")
     entries = entries.withColumn("slot", F.pmod(F.xxhash64("cell"), F.lit(slots)))
@@ -86,6 +88,21 @@ def spanning_links(
     return tiled.groupBy("tile").applyInArrow(link_tile, "a long, b long")
 
 
+def cheapest_partitions(size: int, max_distance: int) -> int:
+    """The number of partitions that costs least for ``size`` evenly spread fingerprints.
+
+    A fixed number would make the candidates of each probe grow in proportion to the corpus.
+    """
+
+    def cost(partitions: int) -> float:
+        widths = [(BITS + number) // partitions for number in range(partitions)]
+        per_probe = PROBE_COST + size / np.exp2(widths)
+        probing = _least_cost(_probe_counts(widths, max_distance) * per_probe[:, None])
+        return PROBE_COST * partitions + probing
+
+    return min(range(2, min(max_distance + 2, BITS) + 1), key=cost)
+
+
 def group_correlated_bits(together: np.ndarray, size: int, partitions: int) -> list[list[int]]:
     """Even groups of bits, each grown by the bit that correlates most with its members.
 
@@ -124,6 +141,18 @@ def allocate_thresholds(costs: np.ndarray) -> np.ndarray:
     return np.array([left, *reversed(units)]) - 1
 
 
+def _least_cost(costs: np.ndarray) -> float:
+    """What the cheapest thresholds cost, given one fingerprint's costs by partition and unit."""
+    units = allocate_thresholds(costs[:, None, :]) + 1
+    return np.take_along_axis(costs, units, axis=1).sum()
+
+
+def _probe_counts(widths: list[int], max_distance: int) -> np.ndarray:
+    """The number of cells within each threshold, from -1 on, for partitions of these widths."""
+    shells = [[0, *(math.comb(width, d) for d in range(max_distance + 1))] for width in widths]
+    return np.cumsum(shells, axis=1, dtype=np.float64)
+
+
 @dataclass(frozen=True)
 class _Index:
     """The partitions' bits and their histograms: all that tasks need, and of a fixed size."""
@@ -134,12 +163,11 @@ class _Index:
     histograms: np.ndarray
 
     @staticmethod
-    def fit(nodes: DataFrame, max_distance: int, partitions: int) -> "_Index":
+    def fit(nodes: DataFrame, size: int, max_distance: int, partitions: int) -> "_Index":
         def count_bit_pairs(batch: pa.RecordBatch) -> np.ndarray:
             bits = _bit_matrix(batch).astype(np.float64)
             return (bits.T @ bits).astype(np.int64).ravel()
 
-        size = nodes.count()
         together = sum_vectors(nodes, count_bit_pairs, BITS * BITS).reshape(BITS, BITS)
         groups = group_correlated_bits(together, size, partitions)
         shape = (partitions, math.ceil(len(groups[-1]) / HISTOGRAM_BITS), 1 << HISTOGRAM_BITS)
@@ -153,9 +181,7 @@ class _Index:
 
     def usual_probes(self) -> int:
         """The probes of a fingerprint that expects no candidates."""
-        probes = self._probes()
-        units = allocate_thresholds(probes[:, None, :]) + 1
-        return int(np.take_along_axis(probes, units, axis=1).sum())
+        return int(_least_cost(self._probes()))
 
     def entries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each fingerprint in its own cell of every partition, and in each cell that it probes."""
@@ -176,10 +202,7 @@ class _Index:
                         yield _entry_rows(batch, probing[some].repeat(len(masks)), probed, True)
 
     def _probes(self) -> np.ndarray:
-        """The number of cells within each threshold, from -1 on, per partition."""
-        distances = range(self.max_distance + 1)
-        shells = [[0, *(math.comb(len(group), d) for d in distances)] for group in self.groups]
-        return np.cumsum(shells, axis=1, dtype=np.float64)
+        return _probe_counts([len(group) for group in self.groups], self.max_distance)
 
     def _shares_by_distance(self) -> np.ndarray:
         """Per histogram, value and distance: the share of fingerprints exactly that far away."""
@@ -201,14 +224,18 @@ class _Index:
 
 
 def _link_tile(tile: pa.Table, max_distance: int) -> pa.Table:
-    """Verify a tile's probes against its cells; link each node to the smallest that it reaches."""
+    """Verify a tile's probes against its cells; link each node to the smallest that it reaches.
+
+    Both ends of a close pair find it, so a probe is verified against greater fingerprints only.
+    """
     cells, is_probe = tile["cell"].to_numpy(), tile["is_probe"].to_numpy()
     fingerprints = tile["fingerprint"].to_numpy().view(np.uint64)
     nodes, numbers = np.unique(fingerprints.view(np.int64), return_inverse=True)
     roots = np.arange(len(nodes))
     probes, indexed = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
-    indexed = indexed[np.argsort(cells[indexed])]
-    firsts = np.searchsorted(cells[indexed], cells[probes])
+    places = cells * len(nodes) + numbers
+    indexed = indexed[np.argsort(places[indexed])]
+    firsts = np.searchsorted(places[indexed], places[probes], side="right")
     counts = np.searchsorted(cells[indexed], cells[probes], side="right") - firsts
     for some in even_slices(counts, STEP):
         left, right = probes[some].repeat(counts[some]), indexed[ranges(firsts[some], counts[some])]

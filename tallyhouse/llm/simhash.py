@@ -36,7 +36,7 @@ SEED = 42
 
 
 def find_near_copies(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, partitions: int = 3
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, partitions: int | None = None
 ) -> DataFrame:
     """Per row: ``doc_id``, its 64 ``fingerprint`` bits as a long, and its ``component_id``.
 
@@ -49,7 +49,7 @@ def find_near_copies(
 
 
 def drop_near_copies(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, partitions: int = 3
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, partitions: int | None = None
 ) -> DataFrame:
     """One row of ``docs`` per component of ``find_near_copies``: one that has its smallest id."""
     members = _members(docs, shingle_words, max_distance, partitions)
@@ -66,7 +66,9 @@ def _row_key(version: Column) -> Column:
     return F.concat_ws(":", doc_id(), version)
 
 
-def _members(docs: DataFrame, shingle_words: int, max_distance: int, partitions: int) -> DataFrame:
+def _members(
+    docs: DataFrame, shingle_words: int, max_distance: int, partitions: int | None
+) -> DataFrame:
     """The rows' fingerprints, each with its ``component`` and that one's smallest id."""
 
     def fingerprint_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,7 @@ from tallyhouse.llm.corpus import read_corpus
 from tallyhouse.llm.pigeonhole import (
     Tile,
     allocate_thresholds,
+    cheapest_partitions,
     group_correlated_bits,
     spanning_links,
 )
@@ -67,7 +68,9 @@ def test_sample_corpus(spark, sample_dir):
     assert_rows(found, [(n, f"{value:016x}", first) for n, value, first in expected])
 
 
-@pytest.mark.parametrize(("distance", "partitions"), [(4, 3), (4, 2), (3, 6), (1, 3), (6, 4)])
+@pytest.mark.parametrize(
+    ("distance", "partitions"), [(4, None), (4, 3), (4, 2), (3, 6), (1, 3), (6, 4)]
+)
 def test_links_connect_what_all_close_pairs_do(frame, distance, partitions):
     chance, values = random.Random(distance), set()
     for _ in range(40):
@@ -97,6 +100,11 @@ def test_thresholds_are_the_cheapest_that_obey_the_rule():
         assert tuple(thresholds + 1) == min(allowed, key=lambda u: costs[range(3), lane, u].sum())
 
 
+def test_partitions_widen_as_the_corpus_grows():
+    assert [cheapest_partitions(size, 4) for size in (0, 10**5, 10**8, 10**11)] == [5, 5, 3, 2]
+    assert cheapest_partitions(10**5, 0) == 2
+
+
 def test_bits_that_move_together_share_a_partition():
     bits = np.tile(np.random.default_rng(0).integers(2, size=(500, 4)), 16)
     groups = group_correlated_bits(bits.T @ bits, len(bits), 4)
