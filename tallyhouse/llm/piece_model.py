@@ -15,14 +15,18 @@ UNIGRAM, BPE = 1, 2
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A vocabulary by id. In ``pieces`` a real space stands for the file's space mark."""
+    """A vocabulary by id. In ``pieces`` a real space stands for the file's space mark.
+
+    ``normalizer`` is the model's file if that has rules to rewrite text or trim its spaces.
+    """
 
     pieces: list[str]
     scores: list[float]
     kinds: list[int]
     algorithm: int
     adds_space: bool
-    is_lossless: bool
+    marks_word_ends: bool
+    normalizer: bytes | None
 
     def text_ids(self) -> dict[str, int]:
         """The ids of the pieces that match text."""
@@ -46,7 +50,6 @@ def read_model(path: str | Path | None = None) -> PieceModel:
             entries.append(dict(_fields(message)))
         elif number in (2, 3):
             (trainer if number == 2 else normalizer).update(_fields(message))
-    has_bytes, marks_word_ends = trainer.get(35, 0), trainer.get(24, 0)
     rewrites_text, trims_spaces = normalizer.get(2, b""), normalizer.get(4, 1)
     return PieceModel(
         pieces=[entry[1].decode().replace(SPACE_MARK, " ") for entry in entries],
@@ -54,7 +57,8 @@ def read_model(path: str | Path | None = None) -> PieceModel:
         kinds=[entry.get(3, NORMAL) for entry in entries],
         algorithm=trainer.get(3, UNIGRAM),
         adds_space=bool(normalizer.get(3, 1)),
-        is_lossless=bool(has_bytes and not (marks_word_ends or rewrites_text or trims_spaces)),
+        marks_word_ends=bool(trainer.get(24, 0)),
+        normalizer=content if rewrites_text or trims_spaces else None,
     )
 
 

@@ -1,11 +1,14 @@
 """Encoding documents as SentencePiece ids, and decoding them again.
 
 Both directions are single passes without a shuffle; the search is in ``viterbi``. The ids are
-those of SentencePiece itself, but for a U+2581 in the text: SentencePiece reads that as a space,
-while here it is spelled in bytes, so that every text comes back exactly.
+those of SentencePiece itself, but for a U+2581 in text that isn't normalised: SentencePiece reads
+that as a space, while here it is a character without a piece.
 
-Models must be lossless unigram or BPE models: with byte pieces, without text normalisation, and
-without user-defined or unused pieces.
+A model with byte pieces and no normalisation gives every text back exactly. Others lose what their
+rules rewrite, or turn each run of characters without a piece into one unknown id.
+
+Models must be unigram or BPE models that mark the starts of words and have no user-defined or
+unused pieces.
 """
 
 from collections.abc import Iterator
@@ -14,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from sentencepiece import SentencePieceProcessor
 
 from tallyhouse.llm.batches import (
     binary_array,
@@ -21,11 +25,22 @@ from tallyhouse.llm.batches import (
     flat_bytes,
     list_array,
     offsets_of,
+    owners_of,
+    run_starts,
     starts_character,
     text_blocks,
 )
 from tallyhouse.llm.corpus import doc_id, valid_text
-from tallyhouse.llm.piece_model import BPE, BYTE, UNIGRAM, UNKNOWN, UNUSED, USER_DEFINED, PieceModel
+from tallyhouse.llm.piece_model import (
+    BPE,
+    BYTE,
+    SPACE_MARK,
+    UNIGRAM,
+    UNKNOWN,
+    UNUSED,
+    USER_DEFINED,
+    PieceModel,
+)
 from tallyhouse.llm.viterbi import NO_PIECE, StreamingViterbi
 
 # Encoding needs some fifty times a block's size in memory.
@@ -39,8 +54,8 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     are encoded whole. Null ids and repeated rows pass through, and no rows give no rows.
     """
     unsupported = model.algorithm not in (UNIGRAM, BPE) or {USER_DEFINED, UNUSED} & {*model.kinds}
-    if unsupported or not model.is_lossless:
-        raise ValueError("only lossless unigram and BPE models with plain pieces are supported")
+    if unsupported or model.marks_word_ends:
+        raise ValueError("give a unigram or BPE model with plain pieces that mark word starts")
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = _Encoder(model), _Decoder(model)
@@ -85,7 +100,10 @@ class _Encoder:
 
     def __init__(self, model: PieceModel) -> None:
         self._search = StreamingViterbi(model)
-        self._adds_space = model.adds_space
+        self._normalizer = model.normalizer and SentencePieceProcessor(model_proto=model.normalizer)
+        # A normaliser adds the leading space itself.
+        self._adds_space = model.adds_space and not model.normalizer
+        self._has_bytes = BYTE in model.kinds
         self._byte_ids = np.zeros(256, np.int32)
         for number, (piece, kind) in enumerate(zip(model.pieces, model.kinds, strict=True)):
             if kind == BYTE:
@@ -96,7 +114,7 @@ class _Encoder:
         self._separates[_byte_pairs(listed)] = False
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        data, offsets = flat_bytes(texts)
+        data, offsets = flat_bytes(self._normalized(texts))
         if self._adds_space:
             filled = np.diff(offsets) > 0
             data = np.insert(data, offsets[:-1][filled], ord(" "))
@@ -107,13 +125,23 @@ class _Encoder:
         cuts = np.flatnonzero(is_cut)
         stretches = binary_array(data, cuts).dictionary_encode()
         ids = self._encode_each(stretches.dictionary).take(stretches.indices)
-        return list_array(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
+        ids, offsets = ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+        if not self._has_bytes:
+            kept = (ids != self._search.unknown) | run_starts(ids, owners_of(np.diff(offsets)))
+            ids, offsets = ids[kept], offsets_of(kept)[offsets]
+        return list_array(ids, offsets)
+
+    def _normalized(self, texts: pa.Array) -> pa.Array:
+        if self._normalizer is None:
+            return texts
+        marked = [self._normalizer.normalize(text.decode()) for text in texts.to_pylist()]
+        return pc.replace_substring(pa.array(marked, pa.string()), SPACE_MARK, " ")
 
     def _encode_each(self, stretches: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(stretches)
         leads = starts_character(data)
         ids = self._search.segment(*code_points(stretches))[np.cumsum(leads) - 1]
-        in_bytes = ids == self._search.unknown
+        in_bytes = (ids == self._search.unknown) & self._has_bytes
         ids[in_bytes] = self._byte_ids[data[in_bytes]]
         emitted = in_bytes | (leads & (ids != NO_PIECE))
         return list_array(ids[emitted], offsets_of(emitted)[offsets])

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from tokenizers.models import WordPiece
 
 from tallyhouse.llm import plans, viterbi
@@ -27,19 +27,22 @@ def library():
     return SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)))
 
 
-def model_file(scores: dict[str, float], algorithm: int, trims_spaces: bool = False) -> bytes:
-    """A hand-written model with byte pieces and the given ones, made up for the tests."""
+def model_file(
+    scores: dict[str, float], algorithm: int, tidies_spaces: bool = False, has_bytes: bool = True
+) -> bytes:
+    """A hand-written model with the given pieces, made up for the tests."""
 
     def field(number: int, content: bytes) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
 
-    listed = [("<unk>", 0, UNKNOWN), *((f"<0x{n:02X}>", 0, BYTE) for n in range(256))]
+    listed = [("<unk>", 0, UNKNOWN), *((f"<0x{n:02X}>", 0, BYTE) for n in range(256 * has_bytes))]
     listed += [(piece, score, 1) for piece, score in scores.items()]
     entries = (
         field(1, field(1, piece.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]))
         for piece, score, kind in listed
     )
-    trainer, normalizer = bytes([24, algorithm, 152, 2, 1]), bytes([24, 0, 32, trims_spaces])
+    trainer = bytes([24, algorithm, 152, 2, has_bytes])
+    normalizer = bytes([24, tidies_spaces, 32, tidies_spaces, 40, 1])
     return b"".join(entries) + field(2, trainer) + field(3, normalizer)
 
 
@@ -106,9 +109,27 @@ def test_very_long_runs_of_one_character(documents, model, library):
     assert dict(encode(documents(rows), model).select("doc_id", "ids").collect()) == expected
 
 
-def test_a_model_that_loses_text_is_refused(documents, tmp_path):
-    (tmp_path / "model").write_bytes(model_file({"a": -1}, UNIGRAM, trims_spaces=True))
-    with pytest.raises(ValueError, match="lossless"):
+@pytest.mark.parametrize("algorithm", [UNIGRAM, BPE])
+@pytest.mark.parametrize(("normalises", "has_bytes"), [(True, True), (True, False), (False, False)])
+def test_models_that_lose_text_lose_what_the_library_does(
+    documents, tmp_path, algorithm, normalises, has_bytes
+):
+    pieces = [*"▁abefinrsth", "▁t", "th", "▁th", "an", "er", "fi", "in", "ab", "abab"]
+    scores = {piece: -1 - n % 5 for n, piece in enumerate(pieces)}
+    rules = SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_model_proto()
+    content = rules * normalises + model_file(scores, algorithm, normalises, has_bytes)
+    (tmp_path / "model").write_bytes(content)
+    model, library = read_model(tmp_path / "model"), SentencePieceProcessor(model_proto=content)
+    texts = [text or "" for _, text, _ in odd_rows()] + ["  The \ufb01rst  ", "梦想", "想a梦"]
+    encoded, ids = encode(documents(enumerate(texts)), model), library.encode(texts)
+    expected = [(n, own, len(own), library.decode(own) == texts[n]) for n, own in enumerate(ids)]
+    assert sorted(map(tuple, encoded.collect())) == expected
+    assert dict(decode(encoded, model).collect()) == dict(enumerate(map(library.decode, ids)))
+
+
+def test_a_model_of_whole_words_is_refused(documents, tmp_path):
+    (tmp_path / "model").write_bytes(model_file({"a": -1}, algorithm=3))
+    with pytest.raises(ValueError, match="unigram or BPE"):
         encode(documents([]), read_model(tmp_path / "model"))
 
 
