@@ -16,6 +16,7 @@ Hashes only decide where phrases meet; whether strings are equal is decided on t
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,7 @@ ENTRY_SCHEMA = f"{SPAN_SCHEMA}, crowded boolean, context binary, positions array
 TRIGGER_COUNT = np.dtype([("trigger", "<i8"), ("segment", "<i8"), ("n", "<i4")])
 # The triggers of about this much text are counted together.
 SLOT_BYTES = 8 << 20
+BATCHES_PER_SUM = 32
 
 
 def remove_repeats(
@@ -181,13 +183,30 @@ def _count_triggers(parser: Parser, slots: int, batches: Batches) -> Batches:
         yield pa.record_batch({"slot": slot[order[cuts]].view(np.int64), "counts": packed})
 
 
-def _sum_slot(slot: pa.Table) -> pa.Table:
-    counts = flat_bytes(slot["counts"].combine_chunks())[0].view(TRIGGER_COUNT)
-    codes = pa.array(counts["trigger"].copy()).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(codes, counts["n"]).astype(np.int64)[codes]
-    repeats = (counts["n"] == 0) | (totals > 1)
-    found = {name: counts[name][repeats] for name in ("segment", "trigger")}
-    return pa.table({**found, "total": totals[repeats] * _is_first(codes[repeats])})
+def _sum_slot(batches: Batches) -> Batches:
+    """The rows of a slot's repeated triggers.
+
+    Only the first count of each trigger is held back, to gather its total. The others are passed
+    on as they come, so memory doesn't grow with the number of blocks that have a trigger.
+    """
+    held = np.empty(0, TRIGGER_COUNT)
+    arriving = (flat_bytes(batch["counts"])[0].view(TRIGGER_COUNT) for batch in batches)
+    while lot := list(islice(arriving, BATCHES_PER_SUM)):
+        counts = np.concatenate([held, *lot])
+        codes = pa.array(counts["trigger"].copy()).dictionary_encode().indices.to_numpy()
+        sums = np.bincount(codes, counts["n"]).clip(max=np.iinfo(np.int32).max)
+        counted = counts["n"] > 0
+        stays = counted & _is_first(np.where(counted, codes, -1))
+        held = counts[stays]
+        held["n"] = sums[codes[stays]]
+        counts["n"] = 0
+        yield _trigger_rows(counts, ~stays)
+    yield _trigger_rows(held, held["n"] > 1)
+
+
+def _trigger_rows(counts: np.ndarray, which: np.ndarray) -> pa.RecordBatch:
+    columns = [counts[name][which].astype(np.int64) for name in ("segment", "trigger", "n")]
+    return pa.record_batch(columns, ["segment", "trigger", "total"])
 
 
 def _is_first(values: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from tallyhouse.llm import plans
 from tallyhouse.llm.batches import offsets_of
 from tallyhouse.llm.corpus import read_corpus
 from tallyhouse.llm.prefix_free import Parser
-from tallyhouse.llm.suffix_dedup import remove_repeats
+from tallyhouse.llm.suffix_dedup import BATCHES_PER_SUM, TRIGGER_COUNT, _sum_slot, remove_repeats
 from tallyhouse.session import session_settings
 from tests.llm.odd_documents import odd_rows, prose
 from tests.support import assert_rows
@@ -70,6 +71,20 @@ def test_crowds_segments_and_batches_change_nothing(
         assert_rows(found, brute_force(rows, length))
 
 
+def test_the_counts_of_a_hot_trigger_are_passed_on_as_they_come():
+    hot, twice, once, scattered, huge = range(5)
+    counts = [(hot, segment, 3) for segment in range(10 * BATCHES_PER_SUM)]
+    counts = [(twice, 0, 1), (hot, -1, 0), (huge, 0, 2**31 - 1), *counts, (twice, 1, 1)]
+    counts += [(once, 0, 1), (scattered, 0, 0), (huge, 1, 5)]
+    packed = (count.tobytes() for count in np.array(counts, TRIGGER_COUNT))
+    passed_on = list(_sum_slot(pa.record_batch({"counts": [one]}) for one in packed))
+    assert max(map(len, passed_on)) <= BATCHES_PER_SUM
+    rows = [tuple(row.values()) for row in pa.concat_batches(passed_on).to_pylist()]
+    assert sorted(row[:2] for row in rows) == sorted((s, t) for t, s, _ in counts if t != once)
+    totals = [(hot, 30 * BATCHES_PER_SUM), (twice, 2), (huge, 2**31 - 1)]
+    assert sorted(row[1:] for row in rows if row[2]) == totals
+
+
 def test_sample_corpus(spark, sample_dir):
     data_dir = str(sample_dir.with_name("sf0.001"))
     expected = [
