@@ -4,12 +4,16 @@ Each stage takes the documents that the one before kept. Its result is stored as
 shared checkpoint folder, so a lost executor costs at most part of one stage.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm import exact_dedup, quality, sentence_pieces, simhash
 from tallyhouse.llm.corpus import read_corpus
 from tallyhouse.llm.piece_model import read_model
 from tallyhouse.llm.plans import training_mix
+from tallyhouse.session import build_session
 from tallyhouse.sources.scratch import materialize, release
 
 
@@ -55,3 +59,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*superseded)
         superseded = [docs]
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline with ``arguments``, by default those of the process."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--master", help="Spark master; by default the one that spark-submit set")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the token ids")
+    options = parser.parse_args(arguments)
+    spark = build_session("tallyhouse-corpus", options.master)
+    run(spark, options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
