@@ -31,9 +31,11 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, documents, mo
 
 
 @pytest.mark.parametrize("count", [0, 4])
-def test_a_run_over_a_folder(spark, documents, tmp_path, count):
+def test_a_run_over_a_folder(spark, documents, tmp_path, monkeypatch, count):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda *_: spark)
     documents([(n, prose(n, 64)) for n in range(count)]).write.parquet(
         f"{tmp_path}/documents.parquet"
     )
-    encoded = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    corpus_pipeline.main(["--data", str(tmp_path), "--output", f"{tmp_path}/ids"])
+    encoded = spark.read.parquet(f"{tmp_path}/ids").collect()
     assert [row.round_trip for row in encoded] == [True] * (count * 3 // 2)
