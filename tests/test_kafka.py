@@ -14,6 +14,7 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from tallyhouse import cli
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.topics import KafkaTopic, broker_messages
 from tallyhouse.streaming import events
@@ -98,6 +99,24 @@ def test_events_are_published_from_topic_to_topic(spark, topic, awkward_dir, tmp
     assert (published["host"], published["geodata"]) == ("a", "{}")
 
 
+def test_commands_follow_a_topic_and_publish_each_message_once(
+    spark, connector, awkward_dir, warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(cli, "build_session", lambda **_: spark)
+    monkeypatch.setattr(cli, "KafkaTopic", partial(KafkaTopic, connector=connector))
+    source = ["--data", str(awkward_dir), "--kafka", str(tmp_path), "traffic"]
+    target = ["--to", str(tmp_path), "processed", "--checkpoint", str(tmp_path / "progress")]
+    for host in ("before", "first", "second"):
+        with (tmp_path / "traffic").open("a") as log:
+            print(json.dumps({"host": host}), file=log)
+        cli.main(["stream", "events", *source, "--warehouse", warehouse.root])
+        cli.main(["publish", *source, *target])
+    stored = warehouse.table(events.PROCESSED_EVENTS).read()
+    assert_rows(stored.select("host"), [("first",), ("second",)])
+    published = (tmp_path / "processed").read_text().splitlines()
+    assert [json.loads(line)["host"] for line in published] == ["first", "second"]
+
+
 def test_kafka_subscription_starts_at_the_latest_offset_and_authenticates():
     # The address and the credentials are made up for the test.
     topic = KafkaTopic("broker.invalid:9093", "traffic", "reader", 'se"cret')
