@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import present
 from tallyhouse.operators.joins import hot_among, join_salted
+from tallyhouse.session import tasks_for
 from tallyhouse.sources.scratch import materialize
 
 _USER_DAY = ("user_id", "_day")
@@ -18,7 +19,7 @@ def page_conversion(hits: DataFrame, goal: str, include_exits: bool = False) ->
     """Per url: its ``num_hits`` and the share that the ``goal`` url follows later that day.
 
     A hit logged twice counts once. A user's last hits of a day can lead nowhere, and count only
-    with ``include_exits``.
+    with ``include_exits``. More hits make for more tasks, not for larger ones.
     """
     time = F.col("event_time")
     steps = _identified(hits).select(*_USER_DAY, time, "url")
@@ -28,12 +29,17 @@ def page_conversion(hits: DataFrame, goal: str, include_exits: bool = False) ->
         F.count("*").alias("_rows"),
     )
     day_ends = materialize(day_ends, "day-ends")
-    counted = join_salted(steps, day_ends, _USER_DAY, hot_among(day_ends, _USER_DAY))
+    tasks = tasks_for(hits.sparkSession, day_ends.agg(F.sum("_rows")).first()[0] or 0)
+    hot_days = hot_among(day_ends, _USER_DAY, tasks)
+    counted = join_salted(steps, day_ends, _USER_DAY, hot_days, tasks=tasks)
     if not include_exits:
         counted = counted.where(time < F.col("_last_hit"))
+    counted = counted.select(*steps.columns, (time < F.col("_last_goal")).alias("_converts"))
+    if hot_days is not None:
+        # Salting can part the copies of a hit, which must meet again to count once.
+        counted = counted.repartition(tasks, *steps.columns)
     return (
-        counted.select(*_USER_DAY, time, "url", (time < F.col("_last_goal")).alias("_converts"))
-        .distinct()
+        counted.distinct()
         .groupBy("url")
         .agg(
             F.count("*").alias("num_hits"),

@@ -55,12 +55,13 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return hot_among(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), keys)
 
 
-def hot_among(counts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def hot_among(counts: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame | None:
     """As ``find_hot_keys``, from a table that already has each key's number of ``_rows``.
 
     A hot key has more rows than ``spark.tallyhouse.hotKeyRows``, and at least a quarter of what
     a task gets when all rows of that kind are shared out evenly. So there can be no more than
-    four per task, however large the table is, and they are safe to broadcast.
+    four per task, however large the table is, and they are safe to broadcast. The number of
+    ``tasks`` is by default that of the session's shuffles.
     """
     spark = counts.sparkSession
     threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
@@ -69,7 +70,7 @@ def hot_among(counts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     if total is None:
         release(large)
         return None
-    max_salts = SALTS_PER_TASK * shuffle_partitions(spark)
+    max_salts = SALTS_PER_TASK * (tasks or shuffle_partitions(spark))
     salts = F.least(SALTS_PER_TASK * F.ceil(F.col("_rows") / threshold), F.lit(max_salts))
     return large.where(F.col("_rows") >= total / max_salts).select(*keys, salts.alias("_salts"))
 
@@ -80,19 +81,21 @@ def join_salted(
     keys: Sequence[str],
     hot_keys: DataFrame | None,
     how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join with the rows of each hot key spread over many tasks and its lookup rows copied there.
 
     ``hot_keys`` come from ``find_hot_keys``; a loop that joins the same rows finds them once.
+    With ``tasks``, at least that many share the join, however well its rows compress.
     """
     if hot_keys is None:
-        return rows.join(lookup, list(keys), how)
+        return _join_in_tasks(rows, lookup, keys, how, tasks)
     if hot_keys.select(*keys).dtypes != lookup.select(*keys).dtypes:
         # The union widens the keys as the join will, which can make two of them equal.
         widened = hot_keys.unionByName(lookup.select(*keys).limit(0), allowMissingColumns=True)
         hot_keys = widened.groupBy(*keys).agg(F.max("_salts").alias("_salts"))
     sides = (side.join(F.broadcast(hot_keys), list(keys), "left") for side in (rows, lookup))
-    return _join_on_salt(*sides, keys, how)
+    return _join_on_salt(*sides, keys, how, tasks)
 
 
 def merge_by_key(
@@ -115,7 +118,9 @@ def merge_by_key(
     )
 
 
-def _join_on_salt(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _join_on_salt(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, tasks: int | None = None
+) -> DataFrame:
     """Join two sides whose column ``_salts`` says how far to split each key; null means one."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
@@ -128,7 +133,16 @@ def _join_on_salt(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     # id also separates rows that are exact copies of each other.
     salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    sides = (side.drop("_salts") for side in (salted, copies))
+    return _join_in_tasks(*sides, [*keys, "_salt"], how, tasks).drop("_salt")
+
+
+def _join_in_tasks(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, tasks: int | None
+) -> DataFrame:
+    if tasks:
+        rows, lookup = (side.repartition(tasks, *keys) for side in (rows, lookup))
+    return rows.join(lookup, list(keys), how)
 
 
 def _hash_partitions(rows: DataFrame) -> int | None:

@@ -1,5 +1,6 @@
 """Building a Spark session, and small helpers for working with one."""
 
+import math
 import os
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -11,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+TASK_ROWS_SETTING = "spark.tallyhouse.taskRows"
+DEFAULT_TASK_ROWS = 500_000
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -61,6 +65,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About how many rows a task should get if it has to hold them all, to sort or group them."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def tasks_for(spark: SparkSession, num_rows: int) -> int:
+    """How many tasks it takes to hold ``num_rows``, and at least one per core.
+
+    Spark's own choice goes by compressed bytes, a fraction of what narrow rows take in memory.
+    """
+    return max(math.ceil(num_rows / task_rows(spark)), spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block and restore the session afterwards."""
