@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs.hits import ONE_DAY, daily_hits, dated
 from tallyhouse.operators.daily_arrays import DailyArrays, sum_leading_days
+from tallyhouse.operators.periods import unfold_periods
+from tallyhouse.session import tasks_for
 from tallyhouse.sources import folders
 from tallyhouse.sources.catalog import replace_contents
 from tallyhouse.sources.warehouse import (
@@ -104,7 +106,9 @@ class ArraysInPlace:
 
 def user_hit_arrays(hits: DataFrame, last_day: date) -> DataFrame:
     """Each user's months through ``last_day``: daily hits, null when idle, and the first date."""
-    daily = daily_hits(hits, "user_id", "hit_array")
+    # Users are gathered first, or each of their days would take up a whole month's slots.
+    tasks = tasks_for(hits.sparkSession, hits.count())
+    daily = daily_hits(hits, "user_id", "hit_array").repartition(tasks, "user_id")
     return _with_first_found(USER_HIT_ARRAYS.backfill(daily, last_day))
 
 
@@ -129,13 +133,14 @@ def advance_user_hits(warehouse: Warehouse, hits: DataFrame, day: date) -> None:
 
 def backfill_user_hits(warehouse: Warehouse, hits: DataFrame, last_day: date) -> None:
     """Store the partition of every day through ``last_day``, each cut from its month's arrays."""
-    days = F.sequence("first_found_date", F.date_add("month_start", F.size("hit_array") - 1))
+    first, last = F.col("first_found_date"), F.date_add("month_start", F.size("hit_array") - 1)
     so_far = F.slice("hit_array", 1, F.dayofmonth("date_partition"))
 
-    def unfold(months: DataFrame) -> DataFrame:
-        return months.withColumn("date_partition", F.explode(days)).withColumn("hit_array", so_far)
+    def unfold(months: DataFrame, shares: int) -> DataFrame:
+        days = unfold_periods(months, "date_partition", first, last, shares)
+        return days.withColumn("hit_array", so_far)
 
-    warehouse.table(MONTHLY_USER_HITS).backfill(user_hit_arrays(hits, last_day), unfold)
+    warehouse.table(MONTHLY_USER_HITS).backfill_snapshots(user_hit_arrays(hits, last_day), unfold)
 
 
 def opening_day_totals(user_hits: DataFrame, partition: date) -> DataFrame:

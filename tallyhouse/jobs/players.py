@@ -106,8 +106,9 @@ def seed_players(warehouse: Warehouse, player_seasons: DataFrame, season: int) -
 
 def backfill_players(warehouse: Warehouse, player_seasons: DataFrame, last_season: int) -> None:
     """Store the snapshot of every season through ``last_season``."""
-    warehouse.table(PLAYERS).backfill(
-        observations(player_seasons), lambda observed: DIMENSION.backfill(observed, last_season)
+    warehouse.table(PLAYERS).backfill_snapshots(
+        observations(player_seasons),
+        lambda observed, shares: DIMENSION.backfill(observed, last_season, shares),
     )
 
 

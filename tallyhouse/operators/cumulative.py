@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import extend
 from tallyhouse.operators.joins import merge_by_key
+from tallyhouse.operators.periods import unfold_periods
 
 
 @dataclass(frozen=True)
@@ -52,11 +53,12 @@ class CumulativeDimension:
             .withColumn(self.period, F.lit(period))
         )
 
-    def backfill(self, observations: DataFrame, last: int) -> DataFrame:
+    def backfill(self, observations: DataFrame, last: int, shares: int = 1) -> DataFrame:
         """The snapshots from each entity's first period through ``last``.
 
         Each observation is cumulated once and then repeated for the periods until the next one.
-        That takes one shuffle, and the snapshots are unfolded only after it.
+        That takes one shuffle, and the snapshots are unfolded only after it, in ``shares`` as in
+        ``unfold_periods``.
         """
         timeline = Window.partitionBy(*self.keys).orderBy(self.period)
         so_far = timeline.rowsBetween(Window.unboundedPreceding, 0)
@@ -68,8 +70,8 @@ class CumulativeDimension:
             F.col(self.period).alias("_observed"),
             (F.lead(self.period, 1, last + 1).over(timeline) - 1).alias("_until"),
         )
-        unfolded = cumulated.withColumn(self.period, F.explode(F.sequence("_observed", "_until")))
-        return unfolded.select(
+        span = F.col("_observed"), F.col("_until")
+        return unfold_periods(cumulated, self.period, *span, shares).select(
             *self.keys,
             *self.static,
             *self.history,

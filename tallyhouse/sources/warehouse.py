@@ -8,6 +8,7 @@ table's columns by name and cast to the declared types. A table takes one writer
 import atexit
 import hashlib
 import logging
+import math
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -19,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.conditions import all_of
-from tallyhouse.session import cached, run_together
+from tallyhouse.session import cached, run_together, task_rows
 from tallyhouse.sources import folders
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import materialize, release, scratch_folder
 from tallyhouse.sources.staging import Staging, commit_of
 
 logger = logging.getLogger(__name__)
@@ -290,6 +291,22 @@ class Table:
         dealt = compact.withColumns(keys).repartition(count, *keys)
         self.draft(unfold(dealt), None, count).publish()
 
+    def backfill_snapshots(
+        self, compact: DataFrame, unfold: Callable[[DataFrame, int], DataFrame]
+    ) -> None:
+        """As ``backfill``, for rows that repeat in more snapshots than a bucket's task can sort.
+
+        ``unfold`` is also given the number of shares for ``unfold_periods``. It grows with the
+        unfolded rows, until a task has one bucket of one snapshot. The files stay the same.
+        """
+        compact, period = materialize(compact, "backfill"), self.spec.partition_by[0]
+        sizes = unfold(compact, 1).groupBy(period).count()
+        num_rows, num_periods = sizes.agg(F.sum("count"), F.count("*")).first()
+        share_rows = self._bucket_count(is_whole=False) * task_rows(self.spark)
+        shares = min(math.ceil(num_rows / share_rows), num_periods) if num_rows else 1
+        self.backfill(compact, lambda dealt: unfold(dealt, shares))
+        release(compact)
+
     def upsert(self, rows: DataFrame, columns: Sequence[str] | None = None) -> None:
         """Insert ``rows``, one per key. A stored key takes their ``columns``, by default all.
 
