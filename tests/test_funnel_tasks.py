@@ -48,3 +48,9 @@ def test_conversion_with_exits_keeps_its_tasks_small(convert):
 def test_conversion_of_anonymous_hits_has_no_pages(raw):
     hits = raw("web_events", "url event_time", [("/a", at(1))])
     assert_rows(funnels.page_conversion(hits, "/goal", include_exits=True), [])
+
+
+def test_conversion_without_exits_keeps_its_tasks_small(convert):
+    pages, largest_task = convert(include_exits=False)
+    assert_rows(pages, [("/a", USERS, 1.0), (None, 29, 0.0)])
+    assert largest_task <= 2 * TASK_ROWS
