@@ -130,7 +130,8 @@ def advance_growth(warehouse: Warehouse, hits: DataFrame, day: date) -> None:
 
 def backfill_growth(warehouse: Warehouse, hits: DataFrame, last_day: date) -> None:
     """Store the growth states of every day through ``last_day``."""
-    warehouse.table(GROWTH_ACCOUNTING).backfill(
-        USERS.snapshot(hits, last_day),
-        lambda lists: growth_states(earlier_date_lists(lists, ["user_id"]), ["user_id"]),
-    )
+
+    def unfold(date_lists: DataFrame, shares: int) -> DataFrame:
+        return growth_states(earlier_date_lists(date_lists, ["user_id"], shares), ["user_id"])
+
+    warehouse.table(GROWTH_ACCOUNTING).backfill_snapshots(USERS.snapshot(hits, last_day), unfold)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import lifecycle
 from tallyhouse.functions.bitmasks import MASK_DAYS
 from tallyhouse.functions.times import week_start
+from tallyhouse.operators.periods import unfold_periods
 
 WEEK_DAYS = 7
 
@@ -34,13 +35,14 @@ def growth_states(date_lists: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def earlier_date_lists(date_lists: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The date lists as they stood on every day from each user's first through ``date``."""
-    return _visits(date_lists).select(
-        *keys,
-        F.slice("dates_active", 1, F.col("_index") + 1).alias("dates_active"),
-        F.explode(_days(F.col("_visit"), F.col("_days_to_next"))).alias("date"),
-    )
+def earlier_date_lists(date_lists: DataFrame, keys: Sequence[str], shares: int = 1) -> DataFrame:
+    """The date lists as they stood on every day from each user's first through ``date``.
+
+    The days are split into ``shares`` as in ``unfold_periods``.
+    """
+    days = unfold_periods(date_lists, "_day", F.get("dates_active", 0), F.col("date"), shares)
+    so_far = F.filter("dates_active", lambda visit: visit <= F.col("_day"))
+    return days.select(*keys, so_far.alias("dates_active"), F.col("_day").alias("date"))
 
 
 def daily_growth(date_lists: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs import monthly, players
+from tallyhouse.jobs import activity, monthly, players
 from tallyhouse.operators.periods import unfold_periods
 from tallyhouse.session import TASK_ROWS_SETTING, session_settings
 from tallyhouse.sources.warehouse import BUCKETS_SETTING, Table
@@ -92,3 +92,18 @@ def test_players_are_backfilled_by_small_tasks(raw, warehouse, assert_shared_out
 def test_a_backfill_of_no_hits_stores_nothing(hits, warehouse):
     monthly.backfill_user_hits(warehouse, hits, date(2023, 2, 1))
     assert_rows(warehouse.table(monthly.MONTHLY_USER_HITS).read(), [])
+
+
+def test_growth_states_are_backfilled_by_small_tasks(hits, warehouse, assert_shared_out):
+    table = warehouse.table(activity.GROWTH_ACCOUNTING)
+    activity.backfill_growth(warehouse, hits, day(10))
+    assert_shared_out(table)
+    activity.advance_growth(warehouse, hits, day(11))
+    states = ["New", "Churned", "Resurrected", "Churned", *["Stale"] * 6, "Resurrected"]
+    expected = [
+        (str(user), day(n), state, [day(visit) for visit in (1, 3, 11) if visit <= n])
+        for user in KEYS
+        for n, state in enumerate(states, start=1)
+    ]
+    stored = table.read().select("user_id", "date", "daily_active_state", "dates_active")
+    assert_rows(stored, expected)
