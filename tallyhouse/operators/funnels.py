@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import present
 from tallyhouse.operators.joins import hot_among, join_salted
-from tallyhouse.session import tasks_for
+from tallyhouse.session import small_tasks
 from tallyhouse.sources.scratch import materialize
 
 _USER_DAY = ("user_id", "_day")
@@ -21,6 +21,35 @@ def page_conversion(hits: DataFrame, goal: str, include_exits: bool = False) ->
     A hit logged twice counts once. A user's last hits of a day can lead nowhere, and count only
     with ``include_exits``. More hits make for more tasks, not for larger ones.
     """
+    with small_tasks(hits.sparkSession, hits.count()) as tasks:
+        # Stored here, since an action after the block would size its tasks by bytes again.
+        return materialize(_page_conversion(hits, goal, include_exits, tasks), "pages")
+
+
+def user_journeys(hits: DataFrame, step: str, goal: str) -> DataFrame:
+    """Per user: the ``first_referrer``, and whether they ``reached_step`` and ``reached_goal``.
+
+    The goal counts only if it comes strictly later than the step on the same day. Of first hits
+    that tie in time, the one with the smallest referrer counts, nulls last.
+    """
+    arrival = F.struct("event_time", F.col("referrer").isNull().alias("_direct"), "referrer")
+    days = (
+        _identified(hits)
+        .groupBy(*_USER_DAY)
+        .agg(
+            F.min(arrival).alias("_arrival"),
+            F.min(_time_of(step)).alias("_first_step"),
+            F.max(_time_of(goal)).alias("_last_goal"),
+        )
+    )
+    return days.groupBy("user_id").agg(
+        F.min("_arrival")["referrer"].alias("first_referrer"),
+        (F.count("_first_step") > 0).alias("reached_step"),
+        (F.count_if(F.col("_first_step") < F.col("_last_goal")) > 0).alias("reached_goal"),
+    )
+
+
+def _page_conversion(hits: DataFrame, goal: str, include_exits: bool, tasks: int) -> DataFrame:
     time = F.col("event_time")
     steps = _identified(hits).select(*_USER_DAY, time, "url")
     day_ends = steps.groupBy(*_USER_DAY).agg(
@@ -29,7 +58,6 @@ def page_conversion(hits: DataFrame, goal: str, include_exits: bool = False) ->
         F.count("*").alias("_rows"),
     )
     day_ends = materialize(day_ends, "day-ends")
-    tasks = tasks_for(hits.sparkSession, day_ends.agg(F.sum("_rows")).first()[0] or 0)
     hot_days = hot_among(day_ends, _USER_DAY, tasks)
     counted = join_salted(steps, day_ends, _USER_DAY, hot_days, tasks=tasks)
     if not include_exits:
@@ -48,29 +76,6 @@ def page_conversion(hits: DataFrame, goal: str, include_exits: bool = False) ->
     )
 
 
-def user_journeys(hits: DataFrame, step: str, goal: str) -> DataFrame:
-    """Per user: the ``first_referrer``, and whether they ``reached_step`` and ``reached_goal``.
-
-    The goal counts only if it comes strictly later than the step on the same day. Of first hits
-    that tie in time, the one with the smallest referrer counts, nulls last.
-    """
-    arrival = F.struct("event_time", F.col("referrer").isNull().alias("_direct"), "referrer")
-    days = (
-        _identified(hits)
-        .groupBy(*_USER_DAY)
-        .agg(
-            F.min(arrival).alias("_arrival"),
-            F.min(_time_of(step)).alias("_first_step"),
-            F.max(_time_of(goal)).alias("_last_goal"),
-        )
-    )
-    return days.groupBy("user_id").agg(
-        F.min("_arrival")["referrer"].alias("first_referrer"),
-        (F.count("_first_step") > 0).alias("reached_step"),
-        (F.count_if(F.col("_first_step") < F.col("_last_goal")) > 0).alias("reached_goal"),
-    )
-
-
 def _identified(hits: DataFrame) -> DataFrame:
     return hits.where(present("user_id", "event_time")).withColumn("_day", F.to_date("event_time"))
 

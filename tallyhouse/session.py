@@ -14,6 +14,8 @@ Result = TypeVar("Result")
 
 TASK_ROWS_SETTING = "spark.tallyhouse.taskRows"
 DEFAULT_TASK_ROWS = 500_000
+# About what a narrow row takes in a compressed shuffle file.
+SHUFFLED_ROW_BYTES = 16
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -94,6 +96,24 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, num_rows: int) -> Iterator[int]:
+    """Size the block's scans and shuffles for ``num_rows``, and give their number of tasks.
+
+    This reaches the tasks that ``repartition`` can't: those that read files and buffer their rows
+    for a shuffle, and those that finish an aggregation. A Parquet row group is never divided.
+    """
+    tasks = tasks_for(spark, num_rows)
+    merged_bytes = task_rows(spark) * SHUFFLED_ROW_BYTES
+    settings = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.shuffle.partitions": str(max(tasks, shuffle_partitions(spark))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(merged_bytes),
+    }
+    with session_settings(spark, settings):
+        yield tasks
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for all the actions in the block, and release them afterwards."""

@@ -1,10 +1,13 @@
 """Page conversion spreads its hits over as many tasks as their number calls for."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import funnels
 from tallyhouse.session import TASK_ROWS_SETTING, session_settings
+from tallyhouse.sources.raw import read_raw
+from tallyhouse.sources.scratch import materialize
 from tests.support import AS_IF_LARGE, assert_rows, at
 
 USERS = 1500
@@ -14,6 +17,12 @@ JOINS = {
     "shuffled": {"spark.sql.autoBroadcastJoinThreshold": "-1"},
     "salted": AS_IF_LARGE,
 }
+# Without Spark's least sizes for a task, a few kilobytes are divided as a large table would be.
+TINY_TASKS = {
+    TASK_ROWS_SETTING: str(TASK_ROWS),
+    "spark.sql.files.openCostInBytes": "1",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+}
 
 
 @pytest.fixture(params=JOINS)
@@ -54,3 +63,38 @@ def test_conversion_without_exits_keeps_its_tasks_small(convert):
     pages, largest_task = convert(include_exits=False)
     assert_rows(pages, [("/a", USERS, 1.0), (None, 29, 0.0)])
     assert largest_task <= 2 * TASK_ROWS
+
+
+@pytest.fixture
+def stored_hits(spark, raw, tmp_path):
+    """A hit per user on each of two days, read from one file of small row groups."""
+    rows = [(user, "/a", at(day)) for user in range(USERS) for day in (1, 2)]
+    hits = raw("web_events", "user_id url event_time", rows)
+    pq.write_table(hits.toArrow(), tmp_path / "web_events.parquet", row_group_size=TASK_ROWS // 2)
+    with session_settings(spark, TINY_TASKS):
+        yield read_raw(spark, str(tmp_path), "web_events")
+
+
+def test_conversion_reads_its_hits_in_small_tasks(stored_hits):
+    by_reader = stored_hits.withColumn("url", F.spark_partition_id().cast("string"))
+    pages = funnels.page_conversion(by_reader, "/goal", include_exits=True)
+    sizes = [page.num_hits for page in pages.collect()]
+    assert sum(sizes) == 2 * USERS
+    assert max(sizes) <= 2 * TASK_ROWS
+
+
+@pytest.mark.parametrize("partitions", ["4", "100"])
+def test_conversion_sums_up_days_in_small_tasks(spark, stored_hits, monkeypatch, partitions):
+    stored = {}
+
+    def record(rows, label):
+        return stored.setdefault(label, materialize(rows, label))
+
+    monkeypatch.setattr(funnels, "materialize", record)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        settings = spark.conf.getAll
+        funnels.page_conversion(stored_hits, "/goal")
+        assert spark.conf.getAll == settings
+    sizes = [days for _, days in stored["day-ends"].groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 2 * USERS
+    assert max(sizes) <= 2 * TASK_ROWS
