@@ -6,14 +6,19 @@ The corpus's suffix array is never built in one place. Texts are parsed into phr
 1. Triggers are counted. A phrase whose trigger occurs once in the corpus shares no string with
    any other, so it needs no place in the order and is never sent anywhere.
 2. Each task reduces its other phrases to a dictionary. Later copies within a block are settled at
-   once, so a passage in a third of all documents is shuffled once per block.
+   once, so a passage in a third of all documents is shuffled once per shelf.
 3. Each task sorts the suffixes of its part of the dictionary and of the parse, and combines them
    into corpus order. There equal strings are neighbours, and all but the earliest document's go.
-4. The spans are gathered per document and cut out.
+4. The spans go back to their documents and are cut out.
+
+Texts are shuffled once, into small groups called shelves, and stored bucketed by shelf. From then
+on they stay in place, and triggers and spans are sent to the shelf that they concern. A long text
+is shelved in segments, so that no shelf grows with it, and is kept whole apart until it is cut.
 
 Hashes only decide where phrases meet; whether strings are equal is decided on their bytes.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import islice
@@ -21,7 +26,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import (
@@ -46,14 +51,26 @@ from tallyhouse.llm.prefix_free import (
     window_hashes,
 )
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.scratch import materialize, release
+from tallyhouse.session import session_settings, shuffle_partitions
+from tallyhouse.sources.scratch import FREE_SHUFFLES, materialize, release
+from tallyhouse.sources.warehouse import Buckets, TableSpec, Warehouse
 
 Batches = Iterator[pa.RecordBatch]
-SPAN_SCHEMA = "doc_id long, version int, start long, stop long"
+# ``row_id`` numbers the texts. It is negative for the long ones, which have a row per segment.
+TEXTS = TableSpec(
+    "texts",
+    "shelf long, row_id long, doc_id long, offset long, text binary",
+    buckets=Buckets(("shelf",)),
+)
+# A task reads a bucket, shelf by shelf. Shelves are hashed to buckets, so it takes several to make
+# those even.
+SHELF_BYTES = 1 << 20
+SHELVES_PER_BUCKET = 8
+SPAN_SCHEMA = "shelf long, row_id long, start long, stop long"
 # A row is either a span that is settled, or a dictionary entry with its places in one document.
-ENTRY_SCHEMA = f"{SPAN_SCHEMA}, crowded boolean, context binary, positions array<long>"
-TRIGGER_COUNT = np.dtype([("trigger", "<i8"), ("segment", "<i8"), ("n", "<i4")])
+ENTRY_SCHEMA = f"{SPAN_SCHEMA}, doc_id long, crowded boolean, context binary, positions array<long>"
+CUT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
+TRIGGER_COUNT = np.dtype([("trigger", "<i8"), ("shelf", "<i8"), ("n", "<i4")])
 # The triggers of about this much text are counted together.
 SLOT_BYTES = 8 << 20
 BATCHES_PER_SUM = 32
@@ -84,73 +101,82 @@ def remove_repeats(
         raise ValueError(f"min_bytes must be between {MIN_DEPTH} and {MAX_DEPTH}")
     parser = Parser(min_bytes)
     texts = docs.select(doc_id(), text_bytes().alias("text"))
-    texts = texts.withColumn("version", F.hash("text"))
-    segments = _segments(texts, min_bytes, segment_bytes)
-
-    repeated = materialize(_repeated_triggers(segments, parser), "triggers", free_shuffles=True)
-    crowded = materialize(repeated.where(F.col("total") > crowd).drop("segment"), "crowded")
+    length = F.length("text")
+    is_long = length >= segment_bytes + min_bytes
+    size, num_long = texts.agg(F.coalesce(F.sum(length), F.lit(0)), F.count_if(is_long)).first()
+    long_texts = texts.where(is_long) if num_long else texts.limit(0)
+    long_texts = long_texts.withColumn("row_id", -1 - F.monotonically_increasing_id())
+    long_texts = materialize(long_texts, "long-texts")
+    shelved = _shelve(texts.where(~is_long), _segments(long_texts, min_bytes, segment_bytes), size)
+    segments = _in_fixed_order(shelved.where(F.col("doc_id").isNotNull() & (length >= min_bytes)))
+
+    triggers = _repeated_triggers(segments, size, parser)
+    repeated = materialize(triggers, "triggers", free_shuffles=True)
+    crowded = materialize(repeated.where(F.col("total") > crowd).drop("shelf"), "crowded")
     shares = (repeated.where(F.pmod("trigger", F.lit(passes)) == n) for n in range(passes))
     spans = [
         materialize(_spans(segments, share, crowded, parser), "spans", free_shuffles=True)
         for share in shares
     ]
     release(repeated, crowded)
-    by_document = reduce(DataFrame.union, spans).groupBy("doc_id", "version")
-    gathered = by_document.agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return texts.join(gathered, ["doc_id", "version"], "left").mapInArrow(
-        _cut_spans,
-        "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary",
-    )
+    return _cut(shelved, long_texts, reduce(DataFrame.union, spans))
+
+
+def _shelve(short_texts: DataFrame, segments: DataFrame, size: int) -> DataFrame:
+    """Store both, about ``size`` bytes in all, as ``TEXTS``, and read them back in its buckets."""
+    spark = segments.sparkSession
+    whole = short_texts.withColumn("offset", F.lit(0))
+    texts = whole.unionByName(segments, allowMissingColumns=True)
+    cores = spark.sparkContext.defaultParallelism
+    shelves = max(math.ceil(size / SHELF_BYTES), SHELVES_PER_BUCKET * cores)
+    max_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    buckets = min(shelves // SHELVES_PER_BUCKET, max_buckets)
+    # The partition id separates rows that are exact copies of each other.
+    shelf = F.pmod(F.xxhash64(F.spark_partition_id(), "doc_id", "offset", "text"), F.lit(shelves))
+    dealt = texts.withColumn("shelf", shelf).repartition(buckets, "shelf")
+    numbered = dealt.withColumn("row_id", F.coalesce("row_id", F.monotonically_increasing_id()))
+    table = Warehouse.scratch(spark).table(TEXTS)
+    with session_settings(spark, FREE_SHUFFLES):
+        table.draft(numbered, buckets=buckets).publish()
+    return table.read()
 
 
 def _segments(texts: DataFrame, depth: int, step: int) -> DataFrame:
-    """Pieces of the texts that between them hold each string of ``depth`` bytes once."""
-    long_enough = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= depth))
+    """Pieces of long texts that between them hold each string of ``depth`` bytes once."""
     starts = F.sequence(F.lit(0), F.length("text") - depth, F.lit(step))
     pieces = F.transform(starts, lambda start: F.substring("text", start + 1, step + depth - 1))
-    numbered = long_enough.select("doc_id", "version", F.posexplode(pieces).alias("number", "text"))
-    number = F.col("number").cast("long")
-    # Segments that share this label merely learn of each other's triggers too.
-    label = F.col("doc_id").bitwiseXOR(F.shiftleft(number, 44))
-    return numbered.withColumns({"segment": label, "offset": number * step}).drop("number")
+    numbered = texts.select("row_id", "doc_id", F.posexplode(pieces).alias("number", "text"))
+    return numbered.withColumn("offset", F.col("number").cast("long") * step).drop("number")
 
 
 def _in_fixed_order(segments: DataFrame) -> DataFrame:
     """What a task sends where depends on its blocks, so a repeated task must form the same ones."""
-    return segments.sortWithinPartitions("segment", "doc_id", "version")
+    return segments.sortWithinPartitions("shelf", "row_id", "offset")
 
 
-def _repeated_triggers(segments: DataFrame, parser: Parser) -> DataFrame:
-    """Each ``segment``'s ``trigger`` values that occur again; one row of each has its ``total``."""
-    size = segments.agg(F.sum(F.length("text"))).first()[0] or 0
+def _repeated_triggers(segments: DataFrame, size: int, parser: Parser) -> DataFrame:
+    """Each ``shelf``'s ``trigger`` values that occur again; one row of each has its ``total``."""
     slots = max(size // SLOT_BYTES, 4 * shuffle_partitions(segments.sparkSession))
-    counts = _in_fixed_order(segments).mapInArrow(
+    counts = segments.mapInArrow(
         partial(_count_triggers, parser, slots), "slot long, counts binary"
     )
-    return counts.groupBy("slot").applyInArrow(_sum_slot, "segment long, trigger long, total long")
+    return counts.groupBy("slot").applyInArrow(_sum_slot, "shelf long, trigger long, total long")
 
 
 def _spans(
     segments: DataFrame, repeated: DataFrame, crowded: DataFrame, parser: Parser
 ) -> DataFrame:
     """The spans to remove, as far as the phrases of the ``repeated`` triggers show them."""
-    is_crowded = F.col("total").isNotNull()
-
-    def listed(condition: Column) -> Column:
-        return F.collect_list(F.when(condition, F.col("trigger")))
-
-    wanted = (
-        join_lookup(repeated.drop("total"), crowded, ["trigger"], "left")
-        .repartition("segment")
-        .groupBy("segment")
-        .agg(listed(~is_crowded).alias("usual"), listed(is_crowded).alias("crowded"))
+    wanted = join_lookup(repeated.drop("total"), crowded, ["trigger"], "left").select(
+        "shelf", "trigger", F.col("total").isNotNull().alias("crowded")
     )
     trigger = F.substring("context", parser.reach + 1, parser.window)
     route = F.xxhash64(F.when(F.col("crowded"), F.col("context")).otherwise(trigger))
-    route = F.when(F.isnull("context"), F.xxhash64("doc_id")).otherwise(route)
+    route = F.when(F.isnull("context"), F.xxhash64("shelf", "row_id")).otherwise(route)
     return (
-        _in_fixed_order(segments.join(wanted, "segment"))
-        .mapInArrow(partial(_dictionary_entries, parser), ENTRY_SCHEMA)
+        segments.groupBy("shelf")
+        .cogroup(wanted.groupBy("shelf"))
+        .applyInArrow(partial(_shelf_entries, parser), ENTRY_SCHEMA)
         .repartition(route)
         .withColumn("route", route)
         .sortWithinPartitions("route")
@@ -158,8 +184,21 @@ def _spans(
     )
 
 
+def _cut(shelved: DataFrame, long_texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """Cut short texts on their shelves, and long ones after each shelf has merged its spans."""
+    is_long = F.col("row_id") < 0
+    merged = spans.where(is_long).groupBy("shelf").applyInArrow(_merge_shelf, SPAN_SCHEMA)
+
+    def cut(texts: DataFrame, their_spans: DataFrame, key: str) -> DataFrame:
+        groups = texts.groupBy(key).cogroup(their_spans.groupBy(key))
+        return groups.applyInArrow(_cut_spans, CUT_SCHEMA)
+
+    short = cut(shelved.where(~is_long), spans.where(~is_long), "shelf")
+    return short.union(cut(long_texts, merged, "row_id"))
+
+
 def _count_triggers(parser: Parser, slots: int, batches: Batches) -> Batches:
-    """A ``TRIGGER_COUNT`` per trigger and segment, packed by slot.
+    """A ``TRIGGER_COUNT`` per trigger and shelf, packed by slot.
 
     A trigger's first in a block has the block's count and goes to the trigger's own slot. The
     others are known to repeat; they count 0 and are scattered, so no slot gets all of a hot one.
@@ -169,13 +208,14 @@ def _count_triggers(parser: Parser, slots: int, batches: Batches) -> Batches:
         phrases = parser.parse(data, offsets)
         triggers = window_hashes(data, phrases.position, parser.window)
         codes = pa.array(triggers).dictionary_encode().indices.to_numpy()
-        rows = np.flatnonzero(_is_first(phrases.owner << 32 | codes))
+        shelf = block["shelf"].to_numpy()[phrases.owner]
+        rows = np.flatnonzero(_is_first(shelf << 32 | codes))
         counts = np.empty(len(rows), TRIGGER_COUNT)
         counts["trigger"] = triggers[rows]
-        counts["segment"] = block["segment"].to_numpy()[phrases.owner[rows]]
+        counts["shelf"] = shelf[rows]
         counts["n"] = np.bincount(codes)[codes[rows]] * _is_first(codes[rows])
 
-        slot = (mixed(counts["trigger"], counts["segment"] * (counts["n"] == 0)) >> 1) % slots
+        slot = (mixed(counts["trigger"], counts["shelf"] * (counts["n"] == 0)) >> 1) % slots
         order = np.argsort(slot.astype(np.min_scalar_type(slots)), kind="stable")
         cuts = np.flatnonzero(run_starts(slot[order]))
         extents = np.append(cuts, len(order)) * TRIGGER_COUNT.itemsize
@@ -205,8 +245,8 @@ def _sum_slot(batches: Batches) -> Batches:
 
 
 def _trigger_rows(counts: np.ndarray, which: np.ndarray) -> pa.RecordBatch:
-    columns = [counts[name][which].astype(np.int64) for name in ("segment", "trigger", "n")]
-    return pa.record_batch(columns, ["segment", "trigger", "total"])
+    columns = [counts[name][which].astype(np.int64) for name in ("shelf", "trigger", "n")]
+    return pa.record_batch(columns, ["shelf", "trigger", "total"])
 
 
 def _is_first(values: np.ndarray) -> np.ndarray:
@@ -215,15 +255,20 @@ def _is_first(values: np.ndarray) -> np.ndarray:
     return run_starts(np.maximum.accumulate(codes))
 
 
-def _dictionary_entries(parser: Parser, batches: Batches) -> Batches:
+def _shelf_entries(parser: Parser, segments: pa.Table, wanted: pa.Table) -> pa.Table:
+    return pa.Table.from_batches(_dictionary_entries(parser, segments.to_batches(), wanted))
+
+
+def _dictionary_entries(parser: Parser, batches: Batches, wanted: pa.Table) -> Batches:
     for block in text_blocks(batches):
         data, offsets = flat_bytes(block["text"])
-        phrases, crowded = _wanted_phrases(parser, block, data, offsets)
+        phrases, crowded = _wanted_phrases(parser, wanted, data, offsets)
         contexts = parser.contexts(data, phrases)
         owner = phrases.owner
         position = phrases.position + (block["offset"].to_numpy() - offsets[:-1])[owner]
         entry, _ = distinct_rows(contexts)
-        late = _after_earliest(entry, block["doc_id"].to_numpy()[owner])
+        ids = block["doc_id"].to_numpy()[owner]
+        late = _after_earliest(entry, ids)
 
         start, stop = position - phrases.lead, position + phrases.tail
         late_owner, start, stop = _merge_spans(owner[late], start[late], stop[late])
@@ -235,6 +280,7 @@ def _dictionary_entries(parser: Parser, batches: Batches) -> Batches:
         yield _entry_rows(
             block,
             owner[early[cuts]],
+            doc_id=ids[early[cuts]],
             crowded=crowded[early[cuts]],
             context=rows_as_binary(contexts[early[cuts]]),
             positions=list_array(position[early], np.append(cuts, len(early))),
@@ -242,13 +288,14 @@ def _dictionary_entries(parser: Parser, batches: Batches) -> Batches:
 
 
 def _wanted_phrases(
-    parser: Parser, block: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray
+    parser: Parser, wanted: pa.Table, data: np.ndarray, offsets: np.ndarray
 ) -> tuple[Phrases, np.ndarray]:
     """The phrases whose triggers repeat, and which are single strings of crowded ones."""
     phrases = parser.parse(data, offsets)
     triggers = window_hashes(data, phrases.position, parser.window)
     usual, crowded = (
-        pc.is_in(triggers, block[kind].flatten()).to_numpy(False) for kind in ("usual", "crowded")
+        pc.is_in(triggers, wanted["trigger"].filter(kind)).to_numpy(False)
+        for kind in (pc.invert(wanted["crowded"]), wanted["crowded"])
     )
     singles = parser.single_strings(phrases.take(crowded))
     both = Phrases(*map(np.concatenate, zip(phrases.take(usual), singles, strict=True)))
@@ -291,25 +338,32 @@ def _placed_spans(
     return _entry_rows(entries, row, start=start, stop=stop).select(range(4))
 
 
-def _cut_spans(batches: Batches) -> Batches:
-    for block in text_blocks(batches):
-        data, offsets = flat_bytes(block["text"])
-        owner, spans = _unnest(block["spans"])
-        owner, start, stop = _merge_spans(owner, *(side.to_numpy() for side in spans.flatten()))
-        edges = (np.column_stack([start, stop]) + offsets[owner, None]).ravel()
-        stretches = np.diff(edges, prepend=0, append=len(data))
-        is_kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
-        first_spans = np.searchsorted(owner, np.arange(len(offsets)))
-        merged = pa.StructArray.from_arrays([start, stop], ["start", "stop"])
-        kept_offsets = offsets - offsets_of(stop - start)[first_spans]
-        yield pa.record_batch(
-            {
-                "doc_id": block["doc_id"],
-                "n_bytes": np.diff(offsets),
-                "spans": list_array(merged, first_spans),
-                "kept": binary_array(data[is_kept], kept_offsets),
-            }
-        )
+def _merge_shelf(spans: pa.Table) -> pa.Table:
+    """The ``spans`` of one shelf, with those united that overlap or touch."""
+    row_ids, owner = np.unique(spans["row_id"], return_inverse=True)
+    owner, start, stop = _merge_spans(owner, spans["start"].to_numpy(), spans["stop"].to_numpy())
+    return pa.table([spans["shelf"][: len(owner)], row_ids[owner], start, stop], spans.column_names)
+
+
+def _cut_spans(texts: pa.Table, spans: pa.Table) -> pa.Table:
+    """The ``texts`` of one shelf, or one long text, without their ``spans``."""
+    data, offsets = flat_bytes(texts["text"].combine_chunks())
+    owner = pc.index_in(spans["row_id"], texts["row_id"]).to_numpy()
+    owner, start, stop = _merge_spans(owner, spans["start"].to_numpy(), spans["stop"].to_numpy())
+    edges = (np.column_stack([start, stop]) + offsets[owner, None]).ravel()
+    stretches = np.diff(edges, prepend=0, append=len(data))
+    is_kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
+    first_spans = np.searchsorted(owner, np.arange(len(offsets)))
+    merged = pa.StructArray.from_arrays([start, stop], ["start", "stop"])
+    kept_offsets = offsets - offsets_of(stop - start)[first_spans]
+    return pa.table(
+        {
+            "doc_id": texts["doc_id"],
+            "n_bytes": np.diff(offsets),
+            "spans": list_array(merged, first_spans),
+            "kept": binary_array(data[is_kept], kept_offsets),
+        }
+    )
 
 
 def _after_earliest(group: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -336,8 +390,8 @@ def _unnest(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 def _entry_rows(source: pa.RecordBatch, rows: np.ndarray, **columns) -> pa.RecordBatch:
     """Rows of ``ENTRY_SCHEMA`` for the documents of ``source``; columns not given are null."""
-    kinds = {"start": pa.int64(), "stop": pa.int64(), "crowded": pa.bool_()}
+    kinds = {"start": pa.int64(), "stop": pa.int64(), "doc_id": pa.int64(), "crowded": pa.bool_()}
     kinds |= {"context": pa.binary(), "positions": pa.list_(pa.int64())}
-    documents = {name: source[name].take(rows) for name in ("doc_id", "version")}
+    documents = {name: source[name].take(rows) for name in ("shelf", "row_id")}
     nulls = {name: pa.nulls(len(rows), kind) for name, kind in kinds.items()}
     return pa.record_batch(documents | nulls | columns)

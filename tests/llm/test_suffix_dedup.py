@@ -9,15 +9,17 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tallyhouse.llm import plans
+from tallyhouse.llm import plans, suffix_dedup
 from tallyhouse.llm.batches import offsets_of
 from tallyhouse.llm.corpus import read_corpus
 from tallyhouse.llm.prefix_free import Parser
 from tallyhouse.llm.suffix_dedup import BATCHES_PER_SUM, TRIGGER_COUNT, _sum_slot, remove_repeats
 from tallyhouse.session import session_settings
+from tallyhouse.sources.scratch import materialize
 from tests.llm.odd_documents import odd_rows, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_columns
 
 
 def brute_force(rows, length):
@@ -71,6 +73,52 @@ def test_crowds_segments_and_batches_change_nothing(
         assert_rows(found, brute_force(rows, length))
 
 
+def test_stored_texts_are_not_shuffled_again(odd_docs, as_if_large, monkeypatch):
+    shuffles = []
+
+    def record(rows, *args, **options):
+        shuffles.extend(shuffled_columns(rows))
+        return materialize(rows, *args, **options)
+
+    monkeypatch.setattr(suffix_dedup, "materialize", record)
+    cutting = shuffled_columns(remove_repeats(odd_docs))
+    assert shuffles
+    assert not any("text" in columns for columns in shuffles)
+    # Only the long texts, which are kept apart from the shelves, travel to meet their spans.
+    assert [set(names) for names in cutting if "text" in names] == [{"doc_id", "text", "row_id"}]
+
+
+def test_more_text_makes_more_tasks_even_if_rows_are_equal(spark, documents, monkeypatch):
+    text, tasks = prose(1, 20), 2 * spark.sparkContext.defaultParallelism
+    rows = [(n, text) for n in (None, 1, 2)] * tasks * suffix_dedup.SHELVES_PER_BUCKET
+    monkeypatch.setattr(suffix_dedup, "SHELF_BYTES", 3 * len(text.encode()))
+    found = remove_repeats(documents(rows).repartition(12))
+    assert_rows(found, brute_force(rows, 50))
+    assert found.rdd.getNumPartitions() >= tasks
+    assert found.select(F.spark_partition_id()).distinct().count() >= min(tasks, 4)
+
+
+def test_long_texts_are_spread_over_shelves(documents, monkeypatch):
+    shelved, shelve = [], suffix_dedup._shelve
+
+    def record(*args):
+        shelved.append(shelve(*args))
+        return shelved[-1]
+
+    monkeypatch.setattr(suffix_dedup, "_shelve", record)
+    # Made-up text, in which no string of 50 bytes comes twice.
+    text = random.Random(1).randbytes(1_200_000).hex()
+    found = remove_repeats(documents([(1, text), (2, f"<{text}>")])).where("doc_id = 2")
+    assert_rows(found, [(2, len(text) + 2, [(1, len(text) + 1)], b"<>")])
+    sizes = shelved[0].groupBy("shelf").agg(F.sum(F.length("text"))).collect()
+    assert max(size for _, size in sizes) < len(text)
+
+
+def test_rows_without_any_string_to_compare(documents):
+    rows = [(1, None), (1, None), (2, ""), (None, None), (None, prose(1, 20)), (3, "short")]
+    assert_rows(remove_repeats(documents(rows)), brute_force(rows, 50))
+
+
 def test_the_counts_of_a_hot_trigger_are_passed_on_as_they_come():
     hot, twice, once, scattered, huge = range(5)
     counts = [(hot, segment, 3) for segment in range(10 * BATCHES_PER_SUM)]

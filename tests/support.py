@@ -67,6 +67,19 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(rows: DataFrame) -> list[list[str]]:
+    """The columns of each shuffle in the plan of ``rows``."""
+
+    def walk(node) -> list[list[str]]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return walk(node.initialPlan())
+        own = [list(node.schema().fieldNames())] if node.nodeName() == "Exchange" else []
+        children = (node.children().apply(n) for n in range(node.children().size()))
+        return own + [columns for child in children for columns in walk(child)]
+
+    return walk(rows._jdf.queryExecution().executedPlan())
+
+
 def _fetch(relation: duckdb.DuckDBPyRelation) -> list[tuple]:
     """The rows, with JSON text parsed so that its spacing and escapes don't matter."""
     names = relation.columns
