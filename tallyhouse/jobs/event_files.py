Shuffle the hits only once in events_layout_comparison

Symptom: With too many devices to broadcast, events_layout_comparison shuffled 433 MB for 0.05 GB of input.
Evidence: Every hit was shuffled twice: 192 MB by device for the join, then 236 MB by date with the device columns attached.
Fix: Hits go straight to the partitions of their date, and each partition is sent the devices that it needs. Large dates and hot devices are split. Only a row per date and the bounded list of hot keys are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 737 -> 687 s, shuffle 3.61 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3190 -> 3470 s, shuffle 26.63 -> 13.09 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 5.26 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 806 -> 906 MB; with hot keys, at 1 GB of input CPU 717 -> 799 s, shuffle 3.61 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import present
 from tallyhouse.functions.text import unicode_upper
+from tallyhouse.operators.clustered_join import join_clustered
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.records import RecordType
 from tallyhouse.sources import layout
@@ -37,10 +38,17 @@ DEVICE = RecordType(
 )
 
 
-def with_devices(hits: DataFrame, devices: DataFrame) -> DataFrame:
-    """Every hit with its ``event_date``, once per listing of its device or once without any."""
-    enriched = join_lookup(hits, devices, ["device_id"], "left")
-    return enriched.withColumn("event_date", F.to_date("event_time"))
+def with_devices(hits: DataFrame, devices: DataFrame, by_date: bool = False) -> DataFrame:
+    """Every hit with its ``event_date``, once per listing of its device or once without any.
+
+    With ``by_date``, a date's rows share a partition, or several if they are too many for one.
+    """
+    date = F.to_date("event_time")
+    if by_date:
+        enriched = join_clustered(hits, devices, ["device_id"], date)
+    else:
+        enriched = join_lookup(hits, devices, ["device_id"], "left")
+    return enriched.withColumn("event_date", date)
 
 
 def load_events(warehouse: Warehouse, hit_files: str, device_files: str) -> None:
@@ -106,10 +114,10 @@ def export_sorted(hits: DataFrame, path: str) -> DataFrame:
 
 def compare_event_layouts(warehouse: Warehouse, hits: DataFrame, devices: DataFrame) -> DataFrame:
     """Store the enriched hits with and without sorting each file, and measure both tables."""
-    rows = with_devices(hits, devices)
+    rows = with_devices(hits, devices, by_date=True)
     unsorted = TableSpec("events_unsorted", rows.schema.toDDL())
     tables = {
         "sorted": warehouse.table(replace(unsorted, name="events_sorted", sort_by=FILE_ORDER)),
         "unsorted": warehouse.table(unsorted),
     }
-    return layout.compare_layouts(rows, ["event_date"], tables)
+    return layout.compare_layouts(rows, [], tables)

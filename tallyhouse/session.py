@@ -72,6 +72,14 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def partition_rows(rows: DataFrame) -> int:
+    """About how many of ``rows`` fill a shuffle partition of the advised size, or else a task."""
+    spark = rows.sparkSession
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
+    return min(math.ceil(size / rows._jdf.schema().defaultSize()), task_rows(spark))
+
+
 def tasks_for(spark: SparkSession, num_rows: int) -> int:
     """How many tasks it takes to hold ``num_rows``, and at least one per core.
 

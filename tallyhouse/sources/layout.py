@@ -56,10 +56,11 @@ def compare_layouts(
     """Store ``rows`` in each of the tables, which differ in sort order, and measure them.
 
     The rows are divided into files once, so that only the order within the files differs. Rows
-    equal in ``cluster_by`` share a file, or several if they are too many for one.
+    equal in ``cluster_by`` share a file, or several if they are too many for one. Without such
+    columns, each partition of ``rows`` becomes a file.
     """
     spark = rows.sparkSession
-    divided = checkpoint(rows.hint("rebalance", *cluster_by))
+    divided = checkpoint(rows.hint("rebalance", *cluster_by) if cluster_by else rows)
     run_together(spark, *(partial(table.replace, divided) for table in layouts.values()))
     measured = (
         file_stats(spark, table.path).select(
