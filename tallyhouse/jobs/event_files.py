@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.conditions import present
 from tallyhouse.functions.text import unicode_upper
 from tallyhouse.operators.clustered_join import join_clustered
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.joins import fits_in_broadcast, join_lookup
 from tallyhouse.operators.records import RecordType
+from tallyhouse.session import cached_on_disk
 from tallyhouse.sources import layout
 from tallyhouse.sources.csv_files import read_csv_text
 from tallyhouse.sources.scratch import materialize
@@ -55,7 +56,13 @@ def load_events(warehouse: Warehouse, hit_files: str, device_files: str) -> None
     """Replace the events table with the hits in the CSV files, read as text."""
     hits, devices = (read_csv_text(warehouse.spark, files) for files in (hit_files, device_files))
     timed = hits.withColumn("event_time", F.col("event_time").cast("timestamp_ntz"))
-    store_events(warehouse, timed, devices)
+    if fits_in_broadcast(_families(devices)):
+        store_events(warehouse, timed, devices)
+        return
+    # The join will read the hits twice, first to find hot devices, and CSV is slow to parse.
+    used = timed.select("device_id", "url", "referrer", "host", "event_time")
+    with cached_on_disk(used) as parsed:
+        store_events(warehouse, parsed, devices)
 
 
 def store_events(warehouse: Warehouse, hits: DataFrame, devices: DataFrame) -> None:
@@ -65,13 +72,7 @@ def store_events(warehouse: Warehouse, hits: DataFrame, devices: DataFrame) -> N
 
 def events(hits: DataFrame, devices: DataFrame) -> DataFrame:
     """The rows of the events table."""
-    families = devices.select(
-        "device_id",
-        F.col("browser_type").alias("browser_family"),
-        F.col("os_type").alias("os_family"),
-        F.col("device_type").alias("device_family"),
-    )
-    rows = with_devices(hits, families).withColumn("event_year", F.year("event_date"))
+    rows = with_devices(hits, _families(devices)).withColumn("event_year", F.year("event_date"))
     # Files that span few dates let a query for some days skip most of a year.
     return rows.hint("rebalance", "event_date")
 
@@ -121,3 +122,12 @@ def compare_event_layouts(warehouse: Warehouse, hits: DataFrame, devices: DataFr
         "unsorted": warehouse.table(unsorted),
     }
     return layout.compare_layouts(rows, [], tables)
+
+
+def _families(devices: DataFrame) -> DataFrame:
+    return devices.select(
+        "device_id",
+        F.col("browser_type").alias("browser_family"),
+        F.col("os_type").alias("os_family"),
+        F.col("device_type").alias("device_family"),
+    )

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
@@ -132,6 +132,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def cached_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """As ``cached``, but on the executors' disks alone, so the rows need not fit in memory."""
+    # Spark compresses the blocks that it stores; encoding their columns as well is slow.
+    unencoded = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+    with session_settings(rows.sparkSession, unencoded):
+        rows.persist(StorageLevel.DISK_ONLY)
+        try:
+            yield rows
+        finally:
+            rows.unpersist()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent actions at once, so that one's last tasks don't idle the cluster.
 

@@ -10,6 +10,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import event_files, matches, rollups
@@ -147,6 +148,46 @@ def test_events_are_stored_by_year_in_sorted_files(raw, warehouse, export):
     assert all(is_sorted(path, "event_date", "host") for path in data_files(table.path))
 
 
+def test_hit_files_are_parsed_once(spark, raw, warehouse, export, as_if_large, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def tally():
+        parsed.add(1)
+        return True
+
+    def read_and_tally(spark, path):
+        rows = read_csv_text(spark, path)
+        return rows.where(tally.asNondeterministic()()) if "url" in rows.columns else rows
+
+    monkeypatch.setattr(event_files, "read_csv_text", read_and_tally)
+    hits = raw("web_events", HITS, [(user, user % 2, "/", None, "a", at(1)) for user in range(20)])
+    devices = raw("devices", DEVICES, [(0, "x", "y", "z")])
+    event_files.load_events(warehouse, export("hits", hits), export("devices", devices))
+    assert parsed.value == 20
+
+
+@pytest.mark.parametrize("copies", [0, 6])
+def test_odd_hits_survive_a_load_without_broadcast(raw, warehouse, export, as_if_large, copies):
+    # Made-up text with every character that CSV has to escape.
+    texts = [None, "", "NULL", ' é,"\\\n ']
+    rows = [(None, d, s, s, s, t) for d in (0, 1, None) for s in texts for t in (at(1), None)]
+    hits = raw("web_events", HITS, rows * copies)
+    devices = raw("devices", DEVICES, [(0, "x", "", None)] * 2 + [(None, "y", "y", "y")])
+    event_files.load_events(warehouse, export("hits", hits), export("devices", devices))
+    assert_rows(warehouse.table(event_files.EVENTS).read(), event_files.events(hits, devices))
+
+
+def test_a_failed_load_releases_the_parsed_hits(spark, raw, warehouse, export, as_if_large):
+    # The time is corrupted on purpose.
+    hits = raw("web_events", "device_id", [(0,)]).withColumn("event_time", F.lit("never"))
+    files = export("hits", hits), export("devices", raw("devices", "device_id", [(0,)]))
+    spark.catalog.clearCache()
+    with pytest.raises(PySparkException, match="CAST_INVALID_INPUT"):
+        event_files.load_events(warehouse, *files)
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_partition_stats_equal_the_files_on_disk(spark, awkward_dir):
     stats = events_partition_stats(spark, str(awkward_dir))
     files = defaultdict(list)
